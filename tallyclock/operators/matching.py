@@ -32,9 +32,9 @@ from pyspark.sql import types as T
 from ..functions.timecalc import is_rest_day_or_false, norm_code
 
 # Margin around the planned start and end of a workday shift.
-WINDOW_MARGIN = F.expr("INTERVAL 5 HOURS")
+WINDOW_MARGIN = "INTERVAL 5 HOURS"
 # A rest-day window ends one second before midnight.
-REST_DAY_LAST_SECOND = F.expr("INTERVAL 86399 SECONDS")
+REST_DAY_LAST_SECOND = "INTERVAL 86399 SECONDS"
 
 # Columns identifying a rostered shift joined to the employee holding it.
 SHIFT_KEY = [
@@ -95,9 +95,9 @@ def punch_windows(shifts: DataFrame, strict: bool = False) -> DataFrame:
     """
     rest = is_rest_day_or_false("SHIFT")
     day_start = F.col("shift_date").cast("timestamp_ntz")
-    start = F.when(rest, day_start).otherwise(F.col("expected_in") - WINDOW_MARGIN)
-    end = F.when(rest, day_start + REST_DAY_LAST_SECOND).otherwise(
-        F.col("expected_out") + WINDOW_MARGIN
+    start = F.when(rest, day_start).otherwise(F.col("expected_in") - F.expr(WINDOW_MARGIN))
+    end = F.when(rest, day_start + F.expr(REST_DAY_LAST_SECOND)).otherwise(
+        F.col("expected_out") + F.expr(WINDOW_MARGIN)
     )
     if strict:
         start = F.when(F.col("SHIFT").isNotNull(), start)

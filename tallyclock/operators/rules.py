@@ -23,7 +23,10 @@ from ..functions.timecalc import (
     whole_minutes,
 )
 
-N = F.col("punch_count")
+
+def _n() -> Column:
+    return F.col("punch_count")
+
 
 # Session length limits, in hundredths of an hour after rounding: a session
 # below 0.20 h is very short and one above 16.00 h very long.
@@ -54,7 +57,7 @@ def actual_in() -> Column:
         <= F.abs(micros_between("expected_out", "first_punch")),
         F.col("first_punch"),
     )
-    return F.when(N == 0, F.lit(None)).when(N == 1, lone).otherwise(F.col("first_punch"))
+    return F.when(_n() == 0, F.lit(None)).when(_n() == 1, lone).otherwise(F.col("first_punch"))
 
 
 def actual_out() -> Column:
@@ -64,7 +67,7 @@ def actual_out() -> Column:
         < F.abs(micros_between("expected_in", "first_punch")),
         F.col("first_punch"),
     )
-    return F.when(N == 0, F.lit(None)).when(N == 1, lone).otherwise(F.col("last_punch"))
+    return F.when(_n() == 0, F.lit(None)).when(_n() == 1, lone).otherwise(F.col("last_punch"))
 
 
 def break_seconds() -> Column:
@@ -84,7 +87,7 @@ def net_micros(otherwise=None) -> Column:
     net = F.greatest(
         span() - break_seconds().cast("long") * F.lit(1_000_000), F.lit(0).cast("long")
     )
-    expr = F.when(N > 1, net)
+    expr = F.when(_n() > 1, net)
     if otherwise is not None:
         expr = expr.otherwise(F.lit(otherwise).cast("long"))
     return expr
@@ -99,14 +102,14 @@ def regular_ot_micros() -> Column:
         MICROS_PER_MINUTE
     )
     over = micros_between("expected_out", "last_punch") - grace
-    return F.when(is_workday_code("SHIFT") & (N > 1) & (over > 0), over).otherwise(
+    return F.when(is_workday_code("SHIFT") & (_n() > 1) & (over > 0), over).otherwise(
         F.lit(0).cast("long")
     )
 
 
 def rest_day_ot_micros(code: str) -> Column:
     """Whole punched span on a rest day of the given code, no break taken."""
-    return F.when((F.col("SHIFT") == code) & (N > 1), span()).otherwise(
+    return F.when((F.col("SHIFT") == code) & (_n() > 1), span()).otherwise(
         F.lit(0).cast("long")
     )
 
@@ -133,7 +136,7 @@ def excess_ot_micros() -> Column:
     excess = span() - brk - planned
     return F.when(
         is_workday_code("SHIFT")
-        & (N > 1)
+        & (_n() > 1)
         & F.col("expected_in").isNotNull()
         & F.col("expected_out").isNotNull()
         & (excess > 0),
@@ -176,10 +179,10 @@ def daily_status(covered: Column, leave_name: Column) -> Column:
     return (
         F.when(F.col("SHIFT") == HOLIDAY, F.lit(STATUS_HOLIDAY))
         .when(F.col("SHIFT") == WEEKLY_OFF, F.lit(STATUS_WEEKLY_OFF))
-        .when((N == 0) & covered, F.concat(F.lit(STATUS_LEAVE_PREFIX), leave_name))
-        .when(N == 0, F.lit(STATUS_ABSENT))
-        .when((N == 1) & F.col("actual_in").isNotNull(), F.lit(STATUS_MISSING_OUT))
-        .when((N == 1) & F.col("actual_out").isNotNull(), F.lit(STATUS_MISSING_IN))
+        .when((_n() == 0) & covered, F.concat(F.lit(STATUS_LEAVE_PREFIX), leave_name))
+        .when(_n() == 0, F.lit(STATUS_ABSENT))
+        .when((_n() == 1) & F.col("actual_in").isNotNull(), F.lit(STATUS_MISSING_OUT))
+        .when((_n() == 1) & F.col("actual_out").isNotNull(), F.lit(STATUS_MISSING_IN))
         .when(F.col("actual_in").isNull(), F.lit(STATUS_MISSING_IN))
         .when(F.col("actual_out").isNull(), F.lit(STATUS_MISSING_OUT))
         .when(h < VERY_SHORT_BELOW, F.lit(STATUS_SHORT))

@@ -8,12 +8,13 @@ summarized once per shift, then projected.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timecalc import (
     contains_ci,
     hhmm,
+    micros_between,
     hours_2dp,
     micros_to_seconds,
     whole_minutes,
@@ -22,6 +23,7 @@ from ..operators.leave import overlay_leave
 from ..operators.matching import (
     DAILY_POLICY,
     SHIFT_KEY,
+    match_punches,
     punch_windows,
     roster_employees,
     summarize_punches,
@@ -284,6 +286,74 @@ def leave_overlay_view(rows: DataFrame) -> DataFrame:
     )
 
 
+def punch_matches(tables: Tables, as_of=None, strict: bool = False) -> DataFrame:
+    """Every (shift, punch) pair with the punch inside the shift's window.
+
+    ``strict``: the calendar's variant, where a NULL code collects nothing
+    and there is no cutoff date.
+    """
+    re = roster_employees(tables.roster, tables.employees)
+    w = punch_windows(re, strict=strict).select(*SHIFT_KEY, "window_start", "window_end")
+    cutoff = None if strict else as_of_or_today(as_of)
+    m = match_punches(w, tables.attendance, as_of=cutoff)
+    return m.select(
+        "employee_id",
+        "emp_key",
+        "shift_date",
+        "SHIFT",
+        "expected_in",
+        "expected_out",
+        "punch_id",
+        "punch_time",
+    )
+
+
+def single_shift_assignment(matches: DataFrame) -> DataFrame:
+    """Give each punch to exactly one of the shifts whose windows hold it.
+
+    Preference: a punch inside the planned span beats one outside it; then
+    the shift whose planned start or end is nearest; rest days (no planned
+    times) come last; ties go to the earlier shift date, then the smaller
+    employee key, code and planned start. ``candidates`` tells how many
+    shifts competed.
+    """
+    pairs = matches.dropDuplicates(
+        ["punch_id", "emp_key", "shift_date", "SHIFT", "expected_in", "expected_out"]
+    )
+    inside = F.coalesce(
+        F.col("punch_time").between(F.col("expected_in"), F.col("expected_out")), F.lit(False)
+    )
+    dist = F.least(
+        F.abs(micros_between("expected_in", "punch_time")),
+        F.abs(micros_between("expected_out", "punch_time")),
+    )
+    by_punch = Window.partitionBy("punch_id")
+    ranked = by_punch.orderBy(
+        inside.desc(),
+        dist.asc_nulls_last(),
+        F.col("shift_date").asc(),
+        F.col("emp_key").asc(),
+        F.col("SHIFT").asc_nulls_last(),
+        F.col("expected_in").asc_nulls_last(),
+    )
+    return (
+        pairs.withColumn("candidates", F.count(F.lit(1)).over(by_punch).cast("int"))
+        .withColumn("_rank", F.row_number().over(ranked))
+        .where(F.col("_rank") == 1)
+        .select(
+            "punch_id",
+            "employee_id",
+            "punch_time",
+            "emp_key",
+            "shift_date",
+            "SHIFT",
+            "expected_in",
+            "expected_out",
+            "candidates",
+        )
+    )
+
+
 def windows_view(tables: Tables, strict: bool = False) -> DataFrame:
     re = roster_employees(tables.roster, tables.employees)
     return punch_windows(re, strict=strict).select(

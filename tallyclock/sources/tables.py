@@ -23,6 +23,19 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, name)
 
 
+def feed_path(base_dir: str, name: str) -> str:
+    """Path a file stream can watch for table ``name``.
+
+    A folder is watched as is. A single ``name.parquet`` file is turned into
+    a glob that matches just that file, since a stream source must list a
+    folder or a pattern.
+    """
+    path = table_path(base_dir, name)
+    if path.endswith(".parquet") and (("://" in path) or os.path.isfile(path)):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     schema = TABLE_SCHEMAS[name]
