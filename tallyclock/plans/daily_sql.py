@@ -8,7 +8,13 @@ Tests run both and compare; the SQL is never used to compute results.
 AS_OF = "DATE '2025-07-15'"
 
 
-def _facts(as_of: str | None = AS_OF, policy=("deduct_break", "break_time", "ot_starts_after"), strict=False) -> str:
+def _facts(
+    as_of: str | None = AS_OF,
+    policy=("deduct_break", "break_time", "ot_starts_after"),
+    strict=False,
+    punches: str = "attendance",
+    prefix: str = "",
+) -> str:
     cut = f" AND w.shift_date < {as_of}" if as_of else ""
     pol = ", ".join(f"sh.{c}" for c in policy)
     rest = "w.SHIFT IN ('HOLIDAY', 'WEEKLY OFF')"
@@ -19,20 +25,20 @@ def _facts(as_of: str | None = AS_OF, policy=("deduct_break", "break_time", "ot_
         ws = f"CASE WHEN {rest} THEN CAST(w.shift_date AS TIMESTAMP) ELSE w.expected_in - INTERVAL 5 HOUR END"
         we = f"CASE WHEN {rest} THEN CAST(w.shift_date AS TIMESTAMP) + INTERVAL 86399 SECOND ELSE w.expected_out + INTERVAL 5 HOUR END"
     return f"""
-re AS (
+{prefix}re AS (
   SELECT s.EMPID AS employee_id, e.id AS emp_key, e.name, s.PDATE AS shift_date, s.SHIFT,
          s.INPUNCH AS expected_in, s.OUTPUNCH AS expected_out, s.published_at
   FROM tbl_shift_schedule s JOIN employees e ON e.employee_id = s.EMPID
 ),
-w AS (
-  SELECT w.*, {ws} AS ws, {we} AS we FROM re w
+{prefix}w AS (
+  SELECT w.*, {ws} AS ws, {we} AS we FROM {prefix}re w
 ),
-facts AS (
+{prefix}facts AS (
   SELECT w.employee_id, w.emp_key, w.name, w.shift_date, w.SHIFT, w.expected_in, w.expected_out, {pol},
          CAST(COUNT(a.datetime) AS INTEGER) AS punch_count,
          MIN(a.datetime) AS first_punch, MAX(a.datetime) AS last_punch
-  FROM w
-  LEFT JOIN attendance a ON a.employee_id = w.employee_id
+  FROM {prefix}w w
+  LEFT JOIN {punches} a ON a.employee_id = w.employee_id
        AND a.datetime BETWEEN w.ws AND w.we{cut}
   LEFT JOIN shifts sh ON upper(trim(w.SHIFT)) = upper(trim(sh.shift_code))
   GROUP BY ALL
