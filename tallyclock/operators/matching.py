@@ -107,15 +107,27 @@ def punch_windows(shifts: DataFrame, strict: bool = False) -> DataFrame:
     ).withColumn("window_end", end)
 
 
-def _valid_windows(windows: DataFrame, as_of) -> DataFrame:
-    w = windows.where(
+def window_days(windows: DataFrame, as_of=None) -> DataFrame:
+    """Each window once per calendar day it touches, in column ``_wday``.
+
+    A window that can hold no punch (a NULL bound, start after end, or a
+    shift dated on or after ``as_of``) keeps one row with a NULL day, so the
+    same DataFrame also lists every shift, punched or not.
+    """
+    valid = (
         F.col("window_start").isNotNull()
         & F.col("window_end").isNotNull()
         & (F.col("window_start") <= F.col("window_end"))
     )
     if as_of is not None:
-        w = w.where(F.col("shift_date") < F.lit(as_of).cast("date"))
-    return w
+        valid = valid & (F.col("shift_date") < F.lit(as_of).cast("date"))
+    days = F.when(
+        valid,
+        F.sequence(
+            F.to_date("window_start"), F.to_date("window_end"), F.expr("INTERVAL 1 DAY")
+        ),
+    )
+    return windows.withColumn("_wday", F.explode_outer(days))
 
 
 def hot_badge_days(
@@ -159,58 +171,46 @@ def default_hot_rows(spark) -> int:
     return int(spark.conf.get(HOT_ROWS_CONF, "0") or 0)
 
 
-def match_punches(
-    windows: DataFrame,
+def join_window_days(
+    wdays: DataFrame,
     punches: DataFrame,
-    as_of=None,
     hot_rows: int | None = None,
     bound_punches: bool = False,
 ) -> DataFrame:
-    """Pairs of (shift window, punch) with the punch inside the window.
+    """Inner join of :func:`window_days` rows with the punches inside them.
 
-    ``windows`` carries ``employee_id`` (the badge), ``shift_date``,
-    ``window_start`` and ``window_end`` plus any payload columns; the result
-    adds ``punch_id`` and ``punch_time``. ``as_of`` (a date) keeps only shifts
-    dated before it. With ``bound_punches`` the punch scan is limited to the
-    span of the selected windows, which pays off when the roster was cut to a
-    date range. ``hot_rows``: salt badge-days with at least this many punches
-    (``0`` disables salting; ``None`` reads the session setting).
+    The join key is (badge, day); the time test is a residual. Rows with a
+    NULL day never match. See :func:`match_punches` for the parameters.
     """
-    spark = windows.sparkSession
-    w = _valid_windows(windows, as_of)
+    spark = wdays.sparkSession
+    # The time test reads bounds defined after the explode, so the NOT NULL
+    # checks Catalyst derives from it stay above the explode and the roster
+    # scan below is identical to the one listing every shift (its exchanges
+    # are then reused).
+    live = F.col("_wday").isNotNull()
+    w = wdays.withColumn("_lo", F.when(live, F.col("window_start"))).withColumn(
+        "_hi", F.when(live, F.col("window_end"))
+    )
     p = punches.select(
         F.col("employee_id").alias("_pbadge"),
         "punch_id",
         F.col("datetime").alias("punch_time"),
     ).where(F.col("_pbadge").isNotNull() & F.col("punch_time").isNotNull())
     if bound_punches:
-        lo = w.select(F.min("window_start")).scalar()
-        hi = w.select(F.max("window_end")).scalar()
+        lo = w.select(F.min("_lo")).scalar()
+        hi = w.select(F.max("_hi")).scalar()
         p = p.where((F.col("punch_time") >= lo) & (F.col("punch_time") <= hi))
     p = p.withColumn("_pday", F.to_date("punch_time"))
-    w = w.withColumn(
-        "_wday",
-        F.explode(
-            F.sequence(
-                F.to_date("window_start"),
-                F.to_date("window_end"),
-                F.expr("INTERVAL 1 DAY"),
-            )
-        ),
-    )
 
     if hot_rows is None:
         hot_rows = default_hot_rows(spark)
     hot = []
     if hot_rows and hot_rows > 0:
-        hot = hot_badge_days(
-            punches.select("employee_id", "datetime"), hot_rows
-        )
+        hot = hot_badge_days(punches.select("employee_id", "datetime"), hot_rows)
     if hot:
-        hot_df = spark.createDataFrame(
-            hot, "h_badge string, h_day date, h_salts int"
+        hot_df = F.broadcast(
+            spark.createDataFrame(hot, "h_badge string, h_day date, h_salts int")
         )
-        hot_df = F.broadcast(hot_df)
         p = (
             p.join(
                 hot_df,
@@ -234,9 +234,7 @@ def match_punches(
             )
             .withColumn(
                 "_salt",
-                F.explode(
-                    F.sequence(F.lit(0), F.coalesce(F.col("h_salts"), F.lit(1)) - 1)
-                ),
+                F.explode(F.sequence(F.lit(0), F.coalesce(F.col("h_salts"), F.lit(1)) - 1)),
             )
             .drop("h_badge", "h_day", "h_salts")
         )
@@ -247,8 +245,30 @@ def match_punches(
         )
     else:
         cond = (w["employee_id"] == p["_pbadge"]) & (w["_wday"] == p["_pday"])
-    cond = cond & p["punch_time"].between(w["window_start"], w["window_end"])
-    return w.join(p, cond, "inner").drop("_wday", "_pday", "_pbadge", "_salt")
+    cond = cond & p["punch_time"].between(w["_lo"], w["_hi"])
+    return w.join(p, cond, "inner").drop("_wday", "_pday", "_pbadge", "_salt", "_lo", "_hi")
+
+
+def match_punches(
+    windows: DataFrame,
+    punches: DataFrame,
+    as_of=None,
+    hot_rows: int | None = None,
+    bound_punches: bool = False,
+) -> DataFrame:
+    """Pairs of (shift window, punch) with the punch inside the window.
+
+    ``windows`` carries ``employee_id`` (the badge), ``shift_date``,
+    ``window_start`` and ``window_end`` plus any payload columns; the result
+    adds ``punch_id`` and ``punch_time``. ``as_of`` (a date) keeps only shifts
+    dated before it. With ``bound_punches`` the punch scan is limited to the
+    span of the selected windows, which pays off when the roster was cut to a
+    date range. ``hot_rows``: salt badge-days with at least this many punches
+    (``0`` disables salting; ``None`` reads the session setting).
+    """
+    return join_window_days(
+        window_days(windows, as_of), punches, hot_rows=hot_rows, bound_punches=bound_punches
+    )
 
 
 def policies_by_code(shifts: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -297,15 +317,14 @@ def summarize_punches(
     partial aggregation. Policies are joined after grouping, already merged
     per distinct value set, so they add no shuffle.
     """
-    windows = punch_windows(shifts_df, strict=strict)
-    matched = match_punches(
-        windows.select(*SHIFT_KEY, "window_start", "window_end"),
-        punches,
-        as_of=as_of,
-        hot_rows=hot_rows,
-        bound_punches=bound_punches,
+    wdays = window_days(
+        punch_windows(shifts_df, strict=strict).select(*SHIFT_KEY, "window_start", "window_end"),
+        as_of,
     )
-    bare = shifts_df.select(*SHIFT_KEY, F.lit(None).cast(T.TimestampNTZType()).alias("punch_time"))
+    matched = join_window_days(wdays, punches, hot_rows=hot_rows, bound_punches=bound_punches)
+    # Every shift, punched or not, from the same exploded rows: both branches
+    # share one roster scan and its exchanges.
+    bare = wdays.select(*SHIFT_KEY, F.lit(None).cast(T.TimestampNTZType()).alias("punch_time"))
     facts = (
         bare.unionByName(matched.select(*SHIFT_KEY, "punch_time"))
         .groupBy(*SHIFT_KEY)
@@ -334,6 +353,8 @@ __all__ = [
     "roster_employees",
     "punch_windows",
     "match_punches",
+    "window_days",
+    "join_window_days",
     "hot_badge_days",
     "policies_by_code",
     "shift_policy_lookup",
