@@ -15,8 +15,13 @@ from pyspark.sql import functions as F
 
 
 def with_total(df: DataFrame, name: str, dtype: str = "long") -> DataFrame:
-    """Add the number of rows of ``df`` as column ``name`` on every row."""
-    total = df.select(F.count(F.lit(1)).cast(dtype)).scalar()
+    """Add the number of rows of ``df`` as column ``name`` on every row.
+
+    The count reads every column, so its plan keeps the same shuffles as the
+    rows it counts and adaptive execution runs those shuffles once for both.
+    """
+    every_column = F.struct(*[F.col(c) for c in df.columns])
+    total = df.select(F.count(every_column).cast(dtype)).scalar()
     return df.withColumn(name, total)
 
 

@@ -185,8 +185,11 @@ def excess_hours_ot(facts_with_applied: DataFrame) -> DataFrame:
 
 
 def _roster_date_bounds(tables: Tables):
-    d = tables.roster.select(F.min("PDATE").alias("lo"), F.max("PDATE").alias("hi"))
-    return d.select("lo").scalar(), d.select("hi").scalar()
+    """First and last roster date, as one scalar subquery over the date column."""
+    bounds = tables.roster.select(
+        F.struct(F.min("PDATE").alias("lo"), F.max("PDATE").alias("hi"))
+    ).scalar()
+    return bounds.getField("lo"), bounds.getField("hi")
 
 
 def leave_overlay(tables: Tables, facts: DataFrame, start=None, end=None) -> DataFrame:

@@ -189,3 +189,67 @@ def restate_shift_facts_table(restated: DataFrame, path: str) -> None:
         return
     part = restated.where(F.col("shift_date").isin(dates)).drop("restated")
     write_shift_facts(part, path)
+
+
+def write_month_table(df: DataFrame, path: str, month) -> None:
+    """Write one month's grid or calendar into a table partitioned by month.
+
+    Only that month's partition is replaced, so months can be rebuilt alone.
+    """
+    (
+        df.withColumn("month", F.lit(month).cast("date"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("month")
+        .parquet(path)
+    )
+
+
+def merge_roster_tables(spark: SparkSession, incoming: DataFrame, folder: str) -> int:
+    """Merge roster lines into ``folder``/current, keeping replaced lines in ``folder``/history.
+
+    The current roster is kept as numbered versions (partition ``version``);
+    readers take the highest. A merge writes the next version and appends to
+    the history only the replaced lines it does not hold yet, so merging the
+    same lines again changes neither table. Returns the new version number.
+    """
+    current_path = posixpath.join(folder, "current")
+    history_path = posixpath.join(folder, "history")
+    current = None
+    version = 0
+    if table_exists(spark, current_path):
+        versions = spark.read.parquet(current_path)
+        version = versions.select(F.max("version")).first()[0]
+        current = versions.where(F.col("version") == version).drop("version")
+    new_current, replaced = ingest.merge_roster(current, incoming)
+    if table_exists(spark, history_path):
+        old = spark.read.parquet(history_path)
+        replaced = replaced.exceptAll(old.select(*ingest.ROSTER_COLUMNS)).distinct()
+    replaced.write.mode("append").parquet(history_path)
+    new_current.withColumn("version", F.lit(version + 1)).write.mode("append").partitionBy(
+        "version"
+    ).parquet(current_path)
+    return version + 1
+
+
+def current_roster(spark: SparkSession, folder: str) -> DataFrame:
+    versions = spark.read.parquet(posixpath.join(folder, "current"))
+    latest = versions.select(F.max("version")).first()[0]
+    return versions.where(F.col("version") == latest).drop("version")
+
+
+def load_reference_tables(spark: SparkSession, tables: Tables, folder: str) -> None:
+    """Load employees, shift policies and leave spans, each with its quarantine."""
+    ingest.write_table(ingest.employee_load(tables.employees), posixpath.join(folder, "employees"))
+    ingest.write_table(
+        ingest.employee_quarantine(tables.employees), posixpath.join(folder, "employee_quarantine")
+    )
+    ingest.write_table(ingest.shift_policy_load(tables.shifts), posixpath.join(folder, "shift_policies"))
+    ingest.write_table(
+        ingest.leave_span_load(tables.employee_leaves, tables.employees, tables.leaves),
+        posixpath.join(folder, "leave_spans"),
+    )
+    ingest.write_table(
+        ingest.leave_span_quarantine(tables.employee_leaves, tables.employees),
+        posixpath.join(folder, "leave_quarantine"),
+    )

@@ -139,8 +139,10 @@ def day_rows(
     leaves = tables.employee_leaves
     punches = tables.attendance
     if whole_roster:
-        lo = tables.roster.select(F.min("PDATE")).scalar()
-        hi = tables.roster.select(F.max("PDATE")).scalar()
+        bounds = tables.roster.select(
+            F.struct(F.min("PDATE").alias("lo"), F.max("PDATE").alias("hi"))
+        ).scalar()
+        lo, hi = bounds.getField("lo"), bounds.getField("hi")
     else:
         lo, hi = month_bounds(start, end, as_of)
         shifts = shifts.where(F.col("shift_date").between(lo, hi))

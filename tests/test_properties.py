@@ -314,3 +314,27 @@ def test_golden_night_punch_counts_twice(spark):
             daily.daily_report(t2, as_of="2025-07-01").collect()}
     assert rows[("G11", dt.date(2025, 6, 2))] == 2
     assert rows[("G11", dt.date(2025, 6, 3))] == 1
+
+
+def test_roster_merge_is_idempotent_and_keeps_history(spark, tables, scratch):
+    v1 = jobs.merge_roster_tables(spark, tables.roster, scratch)
+    current1 = _sorted(jobs.current_roster(spark, scratch))
+    history1 = _sorted(spark.read.parquet(scratch + "/history"))
+    v2 = jobs.merge_roster_tables(spark, tables.roster, scratch)
+    assert (v1, v2) == (1, 2)
+    assert _sorted(jobs.current_roster(spark, scratch)) == current1
+    assert _sorted(spark.read.parquet(scratch + "/history")) == history1
+    assert current1 == _sorted(ingest.roster_upsert(tables.roster))
+    assert len(history1) > 0
+
+
+def test_month_tables_replace_only_their_month(spark, tables, scratch):
+    march = monthly.monthly_grid(monthly.day_rows(tables, "2025-03-01", "2025-03-31"))
+    april = monthly.monthly_grid(monthly.day_rows(tables, "2025-04-01", "2025-04-30"))
+    path = scratch + "/grids"
+    jobs.write_month_table(march, path, "2025-03-01")
+    jobs.write_month_table(april, path, "2025-04-01")
+    jobs.write_month_table(march, path, "2025-03-01")
+    stored = spark.read.parquet(path)
+    assert stored.where("month = DATE'2025-03-01'").count() == march.count()
+    assert stored.where("month = DATE'2025-04-01'").count() == april.count()
