@@ -297,7 +297,7 @@ def shift_policy_lookup(shifts_df: DataFrame, policies: DataFrame) -> DataFrame:
 
 def summarize_punches(
     shifts_df: DataFrame,
-    punches: DataFrame,
+    punches: DataFrame | None,
     shifts: DataFrame,
     as_of=None,
     policy: Sequence[str] = DAILY_POLICY,
@@ -307,7 +307,8 @@ def summarize_punches(
 ) -> DataFrame:
     """One row per rostered shift and policy: punch count, first and last punch.
 
-    ``shifts_df`` is :func:`roster_employees` output, possibly filtered. The
+    ``shifts_df`` is :func:`roster_employees` output, possibly filtered;
+    ``punches=None`` summarizes the shifts with no punches at all. The
     result is grouped by the shift key plus ``policy`` columns; identical
     roster rows and identical policy rows multiply ``punch_count``, and a
     shift with no punches keeps ``punch_count = 0``.
@@ -317,16 +318,23 @@ def summarize_punches(
     partial aggregation. Policies are joined after grouping, already merged
     per distinct value set, so they add no shuffle.
     """
-    wdays = window_days(
-        punch_windows(shifts_df, strict=strict).select(*SHIFT_KEY, "window_start", "window_end"),
-        as_of,
-    )
-    matched = join_window_days(wdays, punches, hot_rows=hot_rows, bound_punches=bound_punches)
-    # Every shift, punched or not, from the same exploded rows: both branches
-    # share one roster scan and its exchanges.
-    bare = wdays.select(*SHIFT_KEY, F.lit(None).cast(T.TimestampNTZType()).alias("punch_time"))
+    no_time = F.lit(None).cast(T.TimestampNTZType()).alias("punch_time")
+    if punches is None:
+        # The shifts alone: every summary with no punches (used to count
+        # report rows, which do not depend on punches).
+        pairs = shifts_df.select(*SHIFT_KEY, no_time)
+    else:
+        wdays = window_days(
+            punch_windows(shifts_df, strict=strict).select(*SHIFT_KEY, "window_start", "window_end"),
+            as_of,
+        )
+        matched = join_window_days(wdays, punches, hot_rows=hot_rows, bound_punches=bound_punches)
+        # Every shift, punched or not, from the same exploded rows: both
+        # branches share one roster scan and its exchanges.
+        bare = wdays.select(*SHIFT_KEY, no_time)
+        pairs = bare.unionByName(matched.select(*SHIFT_KEY, "punch_time"))
     facts = (
-        bare.unionByName(matched.select(*SHIFT_KEY, "punch_time"))
+        pairs
         .groupBy(*SHIFT_KEY)
         .agg(
             F.count("punch_time").alias("_n"),

@@ -117,7 +117,7 @@ def shift_facts(
     """
     shifts = selected_shifts(tables, **filters)
     punches = tables.attendance
-    if filters.get("employee") is not None:
+    if punches is not None and filters.get("employee") is not None:
         punches = punches.where(F.col("employee_id") == F.lit(filters["employee"]))
     cutoff = None if as_of is False else as_of_or_today(as_of)
     bounded = filters.get("start") is not None or filters.get("end") is not None
@@ -249,11 +249,25 @@ def daily_report(
     filter_by: str | None = None,
     hot_rows: int | None = None,
 ) -> DataFrame:
-    """The unpaged daily report with ``total_records`` on every row."""
+    """The unpaged daily report with ``total_records`` on every row.
+
+    Which rows the report has does not depend on punches (every rostered
+    shift appears once per covering leave span) unless it is filtered on the
+    punch side (an employee) or on the status. In the other cases the count
+    comes from the same plan run without punches, so counting never repeats
+    the punch join.
+    """
     rows = daily_rows(
         tables, as_of, employee, start, end, search_term, filter_by, hot_rows
     ).select(*DAILY_COLUMNS)
-    return with_total(rows, "total_records", "long")
+    punch_dependent = employee is not None or (search_term is not None and filter_by == "status")
+    if punch_dependent:
+        return with_total(rows, "total_records", "long")
+    skeleton = daily_rows(
+        tables.replace(attendance=None), as_of, None, start, end, search_term, filter_by, 0
+    )
+    total = skeleton.select(F.count(F.lit(1))).scalar()
+    return rows.withColumn("total_records", total)
 
 
 def daily_report_page(
