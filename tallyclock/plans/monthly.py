@@ -194,6 +194,39 @@ def day_rows(
     return rows
 
 
+def people(
+    tables: Tables,
+    start=None,
+    end=None,
+    as_of=None,
+    employee: str | None = None,
+    search_term: str | None = None,
+) -> DataFrame:
+    """The (badge, name) pairs a monthly report shows, without matching punches.
+
+    The same pairs as the distinct ``employee_id``/``name`` of :func:`day_rows`
+    with these arguments, read from the roster side only; used to count a
+    report's people cheaply.
+    """
+    lo, hi = month_bounds(start, end, as_of)
+    shifts = roster_employees(tables.roster, tables.employees).where(
+        F.col("shift_date").between(lo, hi)
+    )
+    if employee is not None:
+        shifts = shifts.where(F.col("employee_id") == F.lit(employee))
+    if search_term is not None:
+        shifts = shifts.where(
+            contains_ci("name", search_term) | contains_ci("employee_id", search_term)
+        )
+    return shifts.select("employee_id", "name").distinct()
+
+
+def _with_count(df: DataFrame, counted: DataFrame | None) -> DataFrame:
+    if counted is None:
+        return with_total(df, "total_count", "int")
+    return df.withColumn("total_count", counted.select(F.count(F.lit(1)).cast("int")).scalar())
+
+
 def day_cells(rows: DataFrame) -> DataFrame:
     return rows.select(
         "employee_id",
@@ -293,12 +326,15 @@ def monthly_grid_paged(
     rows: DataFrame,
     limit: int | None = DEFAULT_MONTHLY_LIMIT,
     offset: int | None = 0,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Workdays-only grid with the unpaged person count, one page of it.
 
     An explicit ``limit=None`` returns every row after the offset.
+    ``counted``: the report's people (see :func:`people`), counted instead
+    of the grid itself so the count does not repeat the punch matching.
     """
-    grid = with_total(_grid(rows, "_wd_us"), "total_count", "int")
+    grid = _with_count(_grid(rows, "_wd_us"), counted)
     return page(grid, PERSON_ORDER, limit, offset or 0)
 
 
@@ -338,9 +374,13 @@ def attendance_calendar(
     rows: DataFrame,
     limit: int | None = DEFAULT_MONTHLY_LIMIT,
     offset: int | None = 0,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
-    """Date-keyed calendar with the unpaged person count, one page of it."""
-    cal = with_total(_calendar(rows), "total_count", "int")
+    """Date-keyed calendar with the unpaged person count, one page of it.
+
+    ``counted`` as in :func:`monthly_grid_paged`.
+    """
+    cal = _with_count(_calendar(rows), counted)
     return page(cal, PERSON_ORDER, limit, offset or 0)
 
 

@@ -179,11 +179,15 @@ def monthly_attendance_grid_run(spark, base_dir, start=MONTH_START, end=MONTH_EN
 
 
 def monthly_grid_paged_run(spark, base_dir, start=MONTH_START, end=MONTH_END, limit=50, offset=100):
-    return monthly.monthly_grid_paged(_days(spark, base_dir, start, end), limit, offset)
+    t = _t(spark, base_dir)
+    rows = monthly.day_rows(t, start, end)
+    return monthly.monthly_grid_paged(rows, limit, offset, monthly.people(t, start, end))
 
 
 def attendance_calendar_run(spark, base_dir, start=MONTH_START, end=MONTH_END, limit=None, offset=0):
-    return monthly.attendance_calendar(_days(spark, base_dir, start, end), limit, offset)
+    t = _t(spark, base_dir)
+    rows = monthly.day_rows(t, start, end)
+    return monthly.attendance_calendar(rows, limit, offset, monthly.people(t, start, end))
 
 
 def monthly_default_range_run(spark, base_dir, as_of="2025-04-20"):
@@ -191,8 +195,10 @@ def monthly_default_range_run(spark, base_dir, as_of="2025-04-20"):
 
 
 def monthly_search_run(spark, base_dir, start=MONTH_START, end=MONTH_END, search_term="ka", limit=10, offset=0):
-    rows = _days(spark, base_dir, start, end, search_term=search_term)
-    return monthly.monthly_grid_paged(rows, limit, offset)
+    t = _t(spark, base_dir)
+    rows = monthly.day_rows(t, start, end, search_term=search_term)
+    counted = monthly.people(t, start, end, search_term=search_term)
+    return monthly.monthly_grid_paged(rows, limit, offset, counted)
 
 
 def monthly_cross_month_run(spark, base_dir, start="2025-05-15", end="2025-06-15"):
@@ -200,7 +206,9 @@ def monthly_cross_month_run(spark, base_dir, start="2025-05-15", end="2025-06-15
 
 
 def calendar_cross_month_run(spark, base_dir, start="2025-05-15", end="2025-06-15", limit=50, offset=0):
-    return monthly.attendance_calendar(_days(spark, base_dir, start, end), limit, offset)
+    t = _t(spark, base_dir)
+    rows = monthly.day_rows(t, start, end)
+    return monthly.attendance_calendar(rows, limit, offset, monthly.people(t, start, end))
 
 
 def monthly_close_calendars_run(spark, base_dir):

@@ -338,3 +338,17 @@ def test_month_tables_replace_only_their_month(spark, tables, scratch):
     stored = spark.read.parquet(path)
     assert stored.where("month = DATE'2025-03-01'").count() == march.count()
     assert stored.where("month = DATE'2025-04-01'").count() == april.count()
+
+
+def test_people_count_equals_report_people(tables):
+    for kw in ({}, {"search_term": "ka"}):
+        rows = monthly.day_rows(tables, "2025-05-15", "2025-06-15", **kw)
+        counted = monthly.people(tables, "2025-05-15", "2025-06-15", **kw)
+        assert _sorted(counted) == _sorted(monthly.employee_list(rows))
+
+
+def test_report_count_without_punches_equals_rows(tables):
+    for kw in ({}, {"start": "2025-03-01", "end": "2025-03-31"}, {"search_term": "ka", "filter_by": "shift"}):
+        report = daily.daily_report(tables, as_of=AS_OF, **kw)
+        totals = {r[0] for r in report.select("total_records").distinct().collect()}
+        assert totals == {report.count()}
