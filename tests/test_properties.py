@@ -348,7 +348,9 @@ def test_people_count_equals_report_people(tables):
 
 
 def test_report_count_without_punches_equals_rows(tables):
-    for kw in ({}, {"start": "2025-03-01", "end": "2025-03-31"}, {"search_term": "ka", "filter_by": "shift"}):
+    for kw in ({}, {"start": "2025-03-01", "end": "2025-03-31"}, {"search_term": "ay", "filter_by": "shift"}):
         report = daily.daily_report(tables, as_of=AS_OF, **kw)
+        n = report.count()
+        assert n > 0
         totals = {r[0] for r in report.select("total_records").distinct().collect()}
-        assert totals == {report.count()}
+        assert totals == {n}
