@@ -32,7 +32,9 @@ from .rules import (
     STATUS_OK,
     STATUS_SHORT,
     STATUS_WEEKLY_OFF,
+    excess_ot_micros,
     net_micros,
+    regular_ot_micros,
     with_daily_measures,
 )
 
@@ -333,3 +335,19 @@ def double_tap_collapse(clean: DataFrame, gap_seconds: int = 3) -> DataFrame:
         F.col("_group.device_id").alias("device_id"),
         "reads",
     )
+
+
+def overtime_rules_by_employee_month(facts: DataFrame) -> DataFrame:
+    """Regular overtime beside the alternative excess-hours rule, per person and month.
+
+    ``facts`` must be grouped with ``break_time_applied`` as well. Minutes
+    are whole minutes per shift, summed; ``shifts_differing`` counts shifts
+    where the two rules disagree.
+    """
+    reg = whole_minutes(regular_ot_micros())
+    exc = whole_minutes(excess_ot_micros())
+    return facts.groupBy("employee_id", "name", month_start("shift_date").alias("month")).agg(
+        F.sum(reg).cast("long").alias("regular_minutes"),
+        F.sum(exc).cast("long").alias("excess_minutes"),
+        _count_if(reg != exc, "int").alias("shifts_differing"),
+    )

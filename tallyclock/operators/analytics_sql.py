@@ -208,3 +208,30 @@ FROM facts a LEFT JOIN first_facts f
  AND a.deduct_break IS NOT DISTINCT FROM f.deduct_break AND a.break_time IS NOT DISTINCT FROM f.break_time
  AND a.ot_starts_after IS NOT DISTINCT FROM f.ot_starts_after"""
 )
+
+OVERTIME_RULES_BY_EMPLOYEE_MONTH_SQL = (
+    "WITH "
+    + _facts(policy=("deduct_break", "break_time", "ot_starts_after", "break_time_applied"))
+    + """,
+o AS (
+  SELECT f.*,
+    CASE WHEN SHIFT NOT IN ('HOLIDAY', 'WEEKLY OFF') AND punch_count > 1
+              AND epoch_us(last_punch) - epoch_us(expected_out) - CAST(coalesce(ot_starts_after, 0) AS BIGINT) * 60000000 > 0
+         THEN epoch_us(last_punch) - epoch_us(expected_out) - CAST(coalesce(ot_starts_after, 0) AS BIGINT) * 60000000
+         ELSE 0 END // 60000000 AS reg_min,
+    CASE WHEN SHIFT NOT IN ('HOLIDAY', 'WEEKLY OFF') AND punch_count > 1
+              AND expected_in IS NOT NULL AND expected_out IS NOT NULL
+              AND epoch_us(last_punch) - epoch_us(first_punch)
+                  - CASE WHEN break_time_applied THEN CAST(coalesce(break_time, 0) AS BIGINT) * 60000000 ELSE 0 END
+                  - (epoch_us(expected_out) - epoch_us(expected_in)) > 0
+         THEN epoch_us(last_punch) - epoch_us(first_punch)
+                  - CASE WHEN break_time_applied THEN CAST(coalesce(break_time, 0) AS BIGINT) * 60000000 ELSE 0 END
+                  - (epoch_us(expected_out) - epoch_us(expected_in))
+         ELSE 0 END // 60000000 AS exc_min
+  FROM facts f
+)
+SELECT employee_id, name, CAST(date_trunc('month', shift_date) AS DATE) AS month,
+  CAST(sum(reg_min) AS BIGINT) AS regular_minutes, CAST(sum(exc_min) AS BIGINT) AS excess_minutes,
+  CAST(count_if(reg_min <> exc_min) AS INTEGER) AS shifts_differing
+FROM o GROUP BY ALL"""
+)

@@ -413,3 +413,25 @@ def buddy_punch_clusters_run(spark, base_dir):
 def employee_identity_clusters_run(spark, base_dir):
     return clusters.employee_identity_clusters(_t(spark, base_dir).employees)
 
+
+
+# --- side outputs and comparisons ------------------------------------------------------
+
+
+def employee_quarantine_run(spark, base_dir):
+    return ingest.employee_quarantine(_t(spark, base_dir).employees)
+
+
+def leave_span_quarantine_run(spark, base_dir):
+    t = _t(spark, base_dir)
+    return ingest.leave_span_quarantine(t.employee_leaves, t.employees)
+
+
+def roster_history_run(spark, base_dir):
+    return ingest.roster_replaced(_t(spark, base_dir).roster)
+
+
+def overtime_rules_by_employee_month_run(spark, base_dir, as_of=RUN_DATE):
+    policy = ("deduct_break", "break_time", "ot_starts_after", "break_time_applied")
+    facts = daily.shift_facts(_t(spark, base_dir), as_of=as_of, policy=policy)
+    return analytics.overtime_rules_by_employee_month(facts)

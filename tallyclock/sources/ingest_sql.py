@@ -54,3 +54,20 @@ WITH k AS (
   FROM k GROUP BY ALL
 )
 SELECT *, count(*) OVER (PARTITION BY code) > 1 AS conflict FROM d"""
+
+EMPLOYEE_QUARANTINE_SQL = """
+SELECT *, 'no_badge' AS reason FROM employees
+WHERE employee_id IS NULL OR trim(employee_id) = ''"""
+
+LEAVE_SPAN_QUARANTINE_SQL = """
+SELECT s.*, CASE WHEN s.leave_end_date IS NULL THEN 'open_end'
+                 WHEN s.leave_end_date < s.leave_start_date THEN 'inverted'
+                 ELSE 'unknown_employee' END AS reason
+FROM employee_leaves s
+WHERE s.leave_end_date IS NULL OR s.leave_end_date < s.leave_start_date
+   OR s.employee_id NOT IN (SELECT id FROM employees WHERE id IS NOT NULL)"""
+
+ROSTER_HISTORY_SQL = """
+SELECT DISTINCT s.* FROM tbl_shift_schedule s
+WHERE s.published_at < (SELECT max(published_at) FROM tbl_shift_schedule x
+                        WHERE x.EMPID = s.EMPID AND x.PDATE = s.PDATE)"""
