@@ -141,13 +141,12 @@ def merge_roster(current: DataFrame | None, incoming: DataFrame) -> tuple[DataFr
 def roster_change_log(lines: DataFrame) -> DataFrame:
     """Every publication of a re-published roster day, numbered.
 
-    The repartition on (badge, date) lets the per-publication aggregate and
-    the per-day window share one shuffle.
+    Lines are first reduced to one row per publication (combined map-side,
+    so repeated lines never travel), then numbered per badge and day over
+    those few rows.
     """
-    per_pub = (
-        lines.repartition("EMPID", "PDATE")
-        .groupBy("EMPID", "PDATE", "published_at")
-        .agg(F.array_sort(F.collect_set("SHIFT")).alias("shift_codes"))
+    per_pub = lines.groupBy("EMPID", "PDATE", "published_at").agg(
+        F.array_sort(F.collect_set("SHIFT")).alias("shift_codes")
     )
     day = Window.partitionBy("EMPID", "PDATE")
     return (
