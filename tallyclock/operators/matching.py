@@ -197,9 +197,17 @@ def join_window_days(
         F.col("datetime").alias("punch_time"),
     ).where(F.col("_pbadge").isNotNull() & F.col("punch_time").isNotNull())
     if bound_punches:
-        lo = w.select(F.min("_lo")).scalar()
-        hi = w.select(F.max("_hi")).scalar()
-        p = p.where((F.col("punch_time") >= lo) & (F.col("punch_time") <= hi))
+        # Two scalars from the (already cut) shift side become literal time
+        # bounds, which reach the Parquet scan and skip row groups outside
+        # the reported span.
+        lo, hi = w.agg(F.min("_lo"), F.max("_hi")).first()
+        if lo is None:
+            p = p.where(F.lit(False))
+        else:
+            p = p.where(
+                (F.col("punch_time") >= F.lit(lo).cast("timestamp_ntz"))
+                & (F.col("punch_time") <= F.lit(hi).cast("timestamp_ntz"))
+            )
     p = p.withColumn("_pday", F.to_date("punch_time"))
 
     if hot_rows is None:

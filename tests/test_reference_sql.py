@@ -53,3 +53,34 @@ def test_query_matches_reference(spark, small_dir, con, name):
 def test_report_sql_entry_first_page(spark, small_dir, con):
     df = runs.report_sql_entry_run(spark, small_dir)
     assert_same_rows(df, con, daily_sql.REPORT_SQL_ENTRY_SQL, ordered=True)
+
+
+ODD_SAMPLE = [
+    "shift_facts",
+    "daily_attendance_report",
+    "daily_search_status",
+    "monthly_attendance_grid",
+    "attendance_calendar",
+    "monthly_totals",
+    "punch_ingest",
+    "punch_quarantine",
+    "roster_upsert",
+    "roster_change_log",
+    "leave_span_load",
+    "unknown_badge_punches",
+    "overlapping_leave_spans",
+    "double_tap_collapse",
+    "department_daily_attendance",
+]
+
+
+@pytest.mark.parametrize("name", ODD_SAMPLE)
+def test_odd_rows_match_reference(spark, name):
+    """The same comparisons on a copy of the tables with nulls, repeats and repeated keys."""
+    import os
+
+    odd_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(odd_dir):
+        pytest.skip("no odd-rows tables")
+    fn, sql = CASES[name]
+    assert_same_rows(fn(spark, odd_dir), duck(odd_dir), sql, ordered=name in ORDERED)
