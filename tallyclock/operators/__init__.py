@@ -1,0 +1 @@
+"""DataFrame operators: matching, rules, leave, paging, analytics, quality, clusters."""

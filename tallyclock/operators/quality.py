@@ -124,8 +124,10 @@ def overlapping_leave_spans(leaves: DataFrame) -> DataFrame:
         & (later["l_leave_id"] != covering["c_leave_id"]),
     ).where(
         (F.col("l_leave_start_date") > F.col("c_leave_start_date"))
-        | (F.col("l_leave_id") > F.col("c_leave_id"))
-        & (F.col("l_leave_start_date") == F.col("c_leave_start_date"))
+        | (
+            (F.col("l_leave_start_date") == F.col("c_leave_start_date"))
+            & (F.col("l_leave_id") > F.col("c_leave_id"))
+        )
     )
     start = F.col("l_leave_start_date")
     end = F.least("l_leave_end_date", "c_leave_end_date")

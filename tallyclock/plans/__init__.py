@@ -1,0 +1 @@
+"""Reports and jobs assembled from the operators."""

@@ -36,23 +36,28 @@ def _t(spark: SparkSession, base_dir: str) -> Tables:
 
 
 def roster_employees_run(spark, base_dir):
+    """Roster lines with the employee records holding their badge; unknown badges drop out."""
     t = _t(spark, base_dir)
     return roster_employees(t.roster, t.employees)
 
 
 def punch_windows_run(spark, base_dir):
+    """The inclusive time window in which each rostered shift collects punches."""
     return daily.windows_view(_t(spark, base_dir))
 
 
 def punch_matches_run(spark, base_dir, as_of=RUN_DATE):
+    """Every (shift, punch) pair with the punch inside the shift's window, before the run date."""
     return daily.punch_matches(_t(spark, base_dir), as_of=as_of)
 
 
 def punch_matches_strict_run(spark, base_dir):
+    """Pairs as the calendar forms them: a NULL shift code collects nothing, no run-date cutoff."""
     return daily.punch_matches(_t(spark, base_dir), strict=True)
 
 
 def shift_policy_lookup_run(spark, base_dir):
+    """Each rostered shift with every policy row of its normalized code."""
     t = _t(spark, base_dir)
     re = roster_employees(t.roster, t.employees)
     return _policy_lookup(re, t.shifts).select(
@@ -68,41 +73,50 @@ def shift_policy_lookup_run(spark, base_dir):
 
 
 def shift_facts_run(spark, base_dir, as_of=RUN_DATE):
+    """Per shift and policy: punch count, first and last punch."""
     f = daily.shift_facts(_t(spark, base_dir), as_of=as_of)
     return f.select(*daily.FACT_KEY, "punch_count", "first_punch", "last_punch")
 
 
 def punch_in_out_run(spark, base_dir, as_of=RUN_DATE):
+    """Actual in and out per shift; a lone punch goes to the nearer planned end."""
     return daily.punch_in_out(daily.shift_facts(_t(spark, base_dir), as_of=as_of))
 
 
 def net_worked_run(spark, base_dir, as_of=RUN_DATE):
+    """Net worked time per shift: punched span minus the policy break."""
     return daily.net_worked(daily.shift_facts(_t(spark, base_dir), as_of=as_of))
 
 
 def regular_ot_run(spark, base_dir, as_of=RUN_DATE):
+    """Regular overtime: time past the planned end plus the grace."""
     return daily.regular_ot(daily.shift_facts(_t(spark, base_dir), as_of=as_of))
 
 
 def rest_day_ot_run(spark, base_dir, as_of=RUN_DATE):
+    """Holiday and weekly-off overtime: the whole punched span of a rest day."""
     return daily.rest_day_ot(daily.shift_facts(_t(spark, base_dir), as_of=as_of))
 
 
 def total_ot_run(spark, base_dir, as_of=RUN_DATE):
+    """The three overtime kinds added in whole minutes."""
     return daily.total_ot(daily.shift_facts(_t(spark, base_dir), as_of=as_of))
 
 
 def excess_hours_ot_run(spark, base_dir, as_of=RUN_DATE):
+    """Alternative overtime: punched span minus break beyond the planned length."""
     policy = ("deduct_break", "break_time", "ot_starts_after", "break_time_applied")
     facts = daily.shift_facts(_t(spark, base_dir), as_of=as_of, policy=policy)
     return daily.excess_hours_ot(facts)
 
 
 def leave_overlay_run(spark, base_dir, as_of=RUN_DATE):
+    """Each shift with every leave span covering its date and the leave name."""
     return daily.leave_overlay_view(daily.daily_rows(_t(spark, base_dir), as_of=as_of))
 
 
 def daily_status_run(spark, base_dir, as_of=RUN_DATE):
+    """Final status of each shift and covering span."""
     return daily.daily_status_view(daily.daily_rows(_t(spark, base_dir), as_of=as_of))
 
 
@@ -110,10 +124,12 @@ def daily_status_run(spark, base_dir, as_of=RUN_DATE):
 
 
 def daily_attendance_report_run(spark, base_dir, as_of=RUN_DATE):
+    """The whole daily report with the row count on every row."""
     return daily.daily_report(_t(spark, base_dir), as_of=as_of)
 
 
 def daily_report_page_run(spark, base_dir, as_of=RUN_DATE, limit=1000, offset=2000):
+    """One page of the daily report in its fixed order."""
     return daily.daily_report_page(_t(spark, base_dir), as_of=as_of, limit=limit, offset=offset)
 
 
@@ -126,18 +142,22 @@ def daily_by_employee_run(spark, base_dir, as_of=RUN_DATE, employee=None, employ
 
 
 def daily_date_range_run(spark, base_dir, as_of=RUN_DATE, start=MONTH_START, end=MONTH_END):
+    """Daily report for a range of roster dates; punches outside the range still count."""
     return daily.daily_report(_t(spark, base_dir), as_of=as_of, start=start, end=end)
 
 
 def daily_search_field_run(spark, base_dir, as_of=RUN_DATE, search_term="KA", filter_by="name"):
+    """Daily report searched by a substring of badge, name or shift code."""
     return daily.daily_report(_t(spark, base_dir), as_of=as_of, search_term=search_term, filter_by=filter_by)
 
 
 def daily_search_status_run(spark, base_dir, as_of=RUN_DATE, search_term="missing"):
+    """Daily report searched by a substring of the final status."""
     return daily.daily_report(_t(spark, base_dir), as_of=as_of, search_term=search_term, filter_by="status")
 
 
 def daily_as_of_cutoff_run(spark, base_dir, as_of="2025-03-15"):
+    """Daily report as of an earlier run date."""
     return daily.daily_report(_t(spark, base_dir), as_of=as_of)
 
 
@@ -155,46 +175,56 @@ def _days(spark, base_dir, start=MONTH_START, end=MONTH_END, **kw):
 
 
 def leave_window_spans_run(spark, base_dir, start=MONTH_START, end=MONTH_END):
+    """Leave spans overlapping the reporting range."""
     return monthly.leave_window_spans(_t(spark, base_dir).employee_leaves, start, end)
 
 
 def day_cells_run(spark, base_dir, start=MONTH_START, end=MONTH_END):
+    """Per rostered day: grid cell and credited seconds under both grid policies."""
     return monthly.day_cells(_days(spark, base_dir, start, end))
 
 
 def calendar_day_cells_run(spark, base_dir, start=MONTH_START, end=MONTH_END):
+    """Per rostered day: calendar cell and credited seconds under the except-leave policy."""
     return monthly.calendar_day_cells(_days(spark, base_dir, start, end))
 
 
 def employee_list_run(spark, base_dir, start=MONTH_START, end=MONTH_END):
+    """The (badge, name) pairs a monthly report shows."""
     return monthly.employee_list(_days(spark, base_dir, start, end))
 
 
 def monthly_totals_run(spark, base_dir, start=MONTH_START, end=MONTH_END):
+    """Per person: credited totals under all three policies, absences and leave days."""
     return monthly.monthly_totals(_days(spark, base_dir, start, end))
 
 
 def monthly_attendance_grid_run(spark, base_dir, start=MONTH_START, end=MONTH_END):
+    """The 31-column grid with total hours, absences and leave days."""
     return monthly.monthly_grid(_days(spark, base_dir, start, end))
 
 
 def monthly_grid_paged_run(spark, base_dir, start=MONTH_START, end=MONTH_END, limit=50, offset=100):
+    """One page of the workdays-only grid with the person count."""
     t = _t(spark, base_dir)
     rows = monthly.day_rows(t, start, end)
     return monthly.monthly_grid_paged(rows, limit, offset, monthly.people(t, start, end))
 
 
 def attendance_calendar_run(spark, base_dir, start=MONTH_START, end=MONTH_END, limit=None, offset=0):
+    """Date-keyed calendar with totals and the person count."""
     t = _t(spark, base_dir)
     rows = monthly.day_rows(t, start, end)
     return monthly.attendance_calendar(rows, limit, offset, monthly.people(t, start, end))
 
 
 def monthly_default_range_run(spark, base_dir, as_of="2025-04-20"):
+    """The grid for the run date's month when no range is given."""
     return monthly.monthly_grid(monthly.day_rows(_t(spark, base_dir), as_of=as_of))
 
 
 def monthly_search_run(spark, base_dir, start=MONTH_START, end=MONTH_END, search_term="ka", limit=10, offset=0):
+    """One page of the grid for people whose name or badge matches a term."""
     t = _t(spark, base_dir)
     rows = monthly.day_rows(t, start, end, search_term=search_term)
     counted = monthly.people(t, start, end, search_term=search_term)
@@ -202,16 +232,19 @@ def monthly_search_run(spark, base_dir, start=MONTH_START, end=MONTH_END, search
 
 
 def monthly_cross_month_run(spark, base_dir, start="2025-05-15", end="2025-06-15"):
+    """The grid over a range spanning two months."""
     return monthly.monthly_grid(_days(spark, base_dir, start, end))
 
 
 def calendar_cross_month_run(spark, base_dir, start="2025-05-15", end="2025-06-15", limit=50, offset=0):
+    """First calendar page over a range spanning two months."""
     t = _t(spark, base_dir)
     rows = monthly.day_rows(t, start, end)
     return monthly.attendance_calendar(rows, limit, offset, monthly.people(t, start, end))
 
 
 def monthly_close_calendars_run(spark, base_dir):
+    """Calendars of every person for every month of the roster."""
     return monthly.monthly_close_calendars(monthly.day_rows(_t(spark, base_dir), whole_roster=True))
 
 
@@ -219,31 +252,38 @@ def monthly_close_calendars_run(spark, base_dir):
 
 
 def punch_ingest_run(spark, base_dir):
+    """Valid punches, one per punch id, badge trimmed, with the punch date."""
     return ingest.punch_ingest(_t(spark, base_dir).attendance)
 
 
 def punch_quarantine_run(spark, base_dir):
+    """Rejected punches with the reason."""
     return ingest.punch_quarantine(_t(spark, base_dir).attendance)
 
 
 def roster_upsert_run(spark, base_dir):
+    """The current roster: the latest publication of each badge and day."""
     return ingest.roster_upsert(_t(spark, base_dir).roster)
 
 
 def roster_change_log_run(spark, base_dir):
+    """Every publication of re-published roster days, numbered."""
     return ingest.roster_change_log(_t(spark, base_dir).roster)
 
 
 def employee_load_run(spark, base_dir):
+    """Employees with the number of records holding each badge."""
     return ingest.employee_load(_t(spark, base_dir).employees)
 
 
 def leave_span_load_run(spark, base_dir):
+    """Leave spans that can cover days, with name and length."""
     t = _t(spark, base_dir)
     return ingest.leave_span_load(t.employee_leaves, t.employees, t.leaves)
 
 
 def shift_policy_load_run(spark, base_dir):
+    """Policies by normalized code, flagging codes whose variants disagree."""
     return ingest.shift_policy_load(_t(spark, base_dir).shifts)
 
 
@@ -255,6 +295,7 @@ def _punch_source(base_dir: str) -> str:
 
 
 def punch_stream_ingest_run(spark, base_dir, folder=None):
+    """Drain the punch feed as a stream into the punch table; returns the table."""
     folder = folder or new_run_folder(spark, "punch_stream_ingest")
     punches, _ = punch_feed.run_punch_ingest(spark, _punch_source(base_dir), folder)
     return spark.read.parquet(punches).select(
@@ -263,18 +304,21 @@ def punch_stream_ingest_run(spark, base_dir, folder=None):
 
 
 def device_hourly_counts_stream_run(spark, base_dir, folder=None):
+    """Keep hourly terminal counts current from the punch feed; returns the table."""
     folder = folder or new_run_folder(spark, "device_hourly_counts_stream")
     path = punch_feed.run_device_hourly(spark, _punch_source(base_dir), folder)
     return spark.read.parquet(path).select("device_id", "hour", "punches", "badges", "late")
 
 
 def punch_stream_shift_facts_run(spark, base_dir, as_of=RUN_DATE, folder=None):
+    """Keep shift summaries current from the punch feed; returns the table."""
     folder = folder or new_run_folder(spark, "punch_stream_shift_facts")
     path = punch_feed.run_shift_facts(spark, _t(spark, base_dir), _punch_source(base_dir), folder, as_of)
     return spark.read.parquet(path).select(*daily.FACT_KEY, "punch_count", "first_punch", "last_punch")
 
 
 def calendar_stream_refresh_run(spark, base_dir, start="2025-06-01", end="2025-06-30", folder=None):
+    """Rebuild one month's calendar after each batch of the feed; returns the table."""
     folder = folder or new_run_folder(spark, "calendar_stream_refresh")
     path = punch_feed.run_calendar_refresh(
         spark, _t(spark, base_dir), _punch_source(base_dir), folder, start, end
@@ -283,10 +327,12 @@ def calendar_stream_refresh_run(spark, base_dir, start="2025-06-01", end="2025-0
 
 
 def late_punch_restatement_run(spark, base_dir, received_before="2025-04-01 00:00:00", as_of=RUN_DATE):
+    """Shift summaries restated after late punches, flagging what changed."""
     return jobs.late_punch_restatement(_t(spark, base_dir), received_before, as_of)
 
 
 def nightly_attendance_run_run(spark, base_dir, as_of=RUN_DATE, out_dir=None):
+    """Load and refresh every derived table for a run date; one row per table."""
     out_dir = out_dir or new_run_folder(spark, "nightly_attendance_run")
     return jobs.nightly_attendance_run(spark, _t(spark, base_dir), out_dir, as_of)
 
@@ -295,71 +341,87 @@ def nightly_attendance_run_run(spark, base_dir, as_of=RUN_DATE, out_dir=None):
 
 
 def overtime_by_employee_month_run(spark, base_dir, as_of=RUN_DATE):
+    """Overtime minutes per person and month."""
     return analytics.overtime_by_employee_month(daily.shift_facts(_t(spark, base_dir), as_of=as_of))
 
 
 def attendance_exceptions_run(spark, base_dir, as_of=RUN_DATE):
+    """Shifts with a missing punch or an implausible session."""
     return analytics.attendance_exceptions(daily.daily_rows(_t(spark, base_dir), as_of=as_of))
 
 
 def status_counts_by_date_run(spark, base_dir, as_of=RUN_DATE):
+    """Shifts per status for each roster date."""
     return analytics.status_counts_by_date(daily.daily_rows(_t(spark, base_dir), as_of=as_of))
 
 
 def department_daily_attendance_run(spark, base_dir, as_of=RUN_DATE):
+    """Workday shifts per department and date: punched, absent, on leave."""
     t = _t(spark, base_dir)
     return analytics.department_daily_attendance(daily.daily_rows(t, as_of=as_of), t.employees)
 
 
 def leave_utilization_run(spark, base_dir):
+    """Leave days per person, type and month, each date once."""
     t = _t(spark, base_dir)
     spans = ingest.leave_span_load(t.employee_leaves, t.employees, t.leaves)
     return analytics.leave_utilization(spans, t.employees, t.roster)
 
 
 def rest_day_work_run(spark, base_dir, as_of=RUN_DATE):
+    """Rest days worked and their overtime per person and month."""
     return analytics.rest_day_work(daily.shift_facts(_t(spark, base_dir), as_of=as_of))
 
 
 def hours_by_shift_month_run(spark, base_dir, as_of=RUN_DATE):
+    """Worked hours per shift code and month."""
     return analytics.hours_by_shift_month(daily.shift_facts(_t(spark, base_dir), as_of=as_of))
 
 
 def attendance_rate_by_month_run(spark, base_dir, as_of=RUN_DATE):
+    """Share of rostered workdays punched, per person and month."""
     return analytics.attendance_rate_by_month(daily.shift_facts(_t(spark, base_dir), as_of=as_of))
 
 
 def overtime_top_by_department_run(spark, base_dir, as_of=RUN_DATE):
+    """Top five overtime earners per department and month."""
     t = _t(spark, base_dir)
     ot = analytics.overtime_by_employee_month(daily.shift_facts(t, as_of=as_of))
     return analytics.overtime_top_by_department(ot, t.employees)
 
 
 def device_hourly_punch_counts_run(spark, base_dir):
+    """Valid punches per terminal and hour."""
     return analytics.device_hourly_punch_counts(ingest.punch_ingest(_t(spark, base_dir).attendance))
 
 
 def punch_delay_stats_run(spark, base_dir):
+    """How late punches reach the server, per punch date."""
     return analytics.punch_delay_stats(ingest.punch_ingest(_t(spark, base_dir).attendance))
 
 
 def double_tap_collapse_run(spark, base_dir):
+    """Reads of a badge within three seconds of the previous one merged into one punch."""
     return analytics.double_tap_collapse(ingest.punch_ingest(_t(spark, base_dir).attendance))
 
 
 def approx_daily_punchers_run(spark, base_dir):
+    """Estimated distinct badges punching per day."""
     return analytics.approx_daily_punchers(ingest.punch_ingest(_t(spark, base_dir).attendance))
 
 
 def approx_shift_hours_quantiles_run(spark, base_dir, as_of=RUN_DATE):
+    """Approximate median and 90th percentile of net hours per code and month."""
     return analytics.approx_shift_hours_quantiles(daily.shift_facts(_t(spark, base_dir), as_of=as_of))
 
 
 def approx_heavy_badges_run(spark, base_dir):
+    """Badges holding at least one percent of the punch feed."""
     return analytics.approx_heavy_badges(_t(spark, base_dir).attendance)
 
 
 def single_shift_punch_assignment_run(spark, base_dir, as_of=RUN_DATE):
+    """Each punch given to exactly one of the shifts whose windows hold it."""
     return daily.single_shift_assignment(daily.punch_matches(_t(spark, base_dir), as_of=as_of))
 
 
@@ -367,50 +429,61 @@ def single_shift_punch_assignment_run(spark, base_dir, as_of=RUN_DATE):
 
 
 def unknown_badge_punches_run(spark, base_dir):
+    """Badges nobody holds, with a likely intended badge."""
     t = _t(spark, base_dir)
     return quality.unknown_badge_punches(t.attendance, t.employees)
 
 
 def unmatched_punches_run(spark, base_dir):
+    """Punches of known badges that no roster window holds."""
     t = _t(spark, base_dir)
     return quality.unmatched_punches(t.attendance, t.roster, t.employees)
 
 
 def multi_matched_punches_run(spark, base_dir, as_of=RUN_DATE):
+    """Punches counted for two or more shifts."""
     return quality.multi_matched_punches(daily.punch_matches(_t(spark, base_dir), as_of=as_of))
 
 
 def overlapping_leave_spans_run(spark, base_dir):
+    """Pairs of one person's leave spans sharing days."""
     return quality.overlapping_leave_spans(_t(spark, base_dir).employee_leaves)
 
 
 def duplicate_roster_rows_run(spark, base_dir):
+    """Roster lines stored more than once."""
     return quality.duplicate_roster_rows(_t(spark, base_dir).roster)
 
 
 def unpolicied_shift_codes_run(spark, base_dir):
+    """Workday codes with no break or overtime policy."""
     t = _t(spark, base_dir)
     return quality.unpolicied_shift_codes(t.roster, t.shifts)
 
 
 def rest_day_marker_variants_run(spark, base_dir):
+    """Misspelt rest-day markers the reports treat as workdays."""
     return quality.rest_day_marker_variants(_t(spark, base_dir).roster)
 
 
 def shared_badges_run(spark, base_dir):
+    """Badges held by more than one employee record."""
     return quality.shared_badges(_t(spark, base_dir).employees)
 
 
 def roster_without_employee_run(spark, base_dir):
+    """Roster badges no employee holds."""
     t = _t(spark, base_dir)
     return quality.roster_without_employee(t.roster, t.employees)
 
 
 def buddy_punch_clusters_run(spark, base_dir):
+    """Groups of badges that repeatedly punch together at one terminal."""
     return clusters.buddy_punch_clusters(ingest.punch_ingest(_t(spark, base_dir).attendance))
 
 
 def employee_identity_clusters_run(spark, base_dir):
+    """Employee records resolved into persons."""
     return clusters.employee_identity_clusters(_t(spark, base_dir).employees)
 
 
@@ -419,19 +492,23 @@ def employee_identity_clusters_run(spark, base_dir):
 
 
 def employee_quarantine_run(spark, base_dir):
+    """Employee records the load sets aside, with the reason."""
     return ingest.employee_quarantine(_t(spark, base_dir).employees)
 
 
 def leave_span_quarantine_run(spark, base_dir):
+    """Leave spans the load sets aside, with the reason."""
     t = _t(spark, base_dir)
     return ingest.leave_span_quarantine(t.employee_leaves, t.employees)
 
 
 def roster_history_run(spark, base_dir):
+    """Roster lines replaced by a later publication."""
     return ingest.roster_replaced(_t(spark, base_dir).roster)
 
 
 def overtime_rules_by_employee_month_run(spark, base_dir, as_of=RUN_DATE):
+    """Regular and excess-hours overtime side by side per person and month."""
     policy = ("deduct_break", "break_time", "ot_starts_after", "break_time_applied")
     facts = daily.shift_facts(_t(spark, base_dir), as_of=as_of, policy=policy)
     return analytics.overtime_rules_by_employee_month(facts)

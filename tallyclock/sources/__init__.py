@@ -1,0 +1 @@
+"""Readers, declared schemas and loaders of the input tables."""

@@ -188,7 +188,8 @@ def run_shift_facts(
             roster=tables.roster.where(F.col("PDATE").isin(dates)),
             attendance=raw_landed(spark, landing),
         )
-        facts = daily.shift_facts(t, as_of=as_of, hot_rows=0)
+        # The date span of the touched shifts also bounds the punch scan.
+        facts = daily.shift_facts(t, as_of=as_of, hot_rows=0, start=min(dates), end=max(dates))
         _dynamic_overwrite(facts, facts_path, "shift_date")
 
     _run(punch_feed(spark, source, max_files_per_trigger), handle, posixpath.join(folder, "_checkpoint"))

@@ -354,3 +354,31 @@ def test_report_count_without_punches_equals_rows(tables):
         assert n > 0
         totals = {r[0] for r in report.select("total_records").distinct().collect()}
         assert totals == {n}
+
+
+def test_approx_daily_punchers_within_two_percent(tables):
+    clean = ingest.punch_ingest(tables.attendance)
+    exact = {r[0]: r[1] for r in clean.groupBy("punch_date").agg(F.countDistinct("employee_id")).collect()}
+    for r in analytics.approx_daily_punchers(clean).collect():
+        assert abs(r["badges_est"] - exact[r["punch_date"]]) <= 0.02 * exact[r["punch_date"]]
+
+
+def test_approx_quantiles_within_rank_tolerance(tables):
+    import math
+
+    facts = daily.shift_facts(tables, as_of=AS_OF)
+    got = {(r["code"], r["month"]): r for r in analytics.approx_shift_hours_quantiles(facts).collect()}
+    hours = {}
+    net = daily.net_worked(facts).where("punch_count > 1")
+    for r in net.select(F.upper(F.trim("SHIFT")).alias("code"), F.trunc("shift_date", "month").alias("m"),
+                        (F.col("net_seconds").cast("double") / 3600).alias("h")).collect():
+        hours.setdefault((r["code"], r["m"]), []).append(r["h"])
+    for key, values in hours.items():
+        values.sort()
+        n = len(values)
+        assert got[key]["n"] == n
+        for q, col in ((0.5, "p50_hours"), (0.9, "p90_hours")):
+            target = math.ceil(q * n)
+            tol = max(1, math.ceil(0.01 * n))
+            ranks = [i + 1 for i, v in enumerate(values) if abs(v - got[key][col]) < 1e-9]
+            assert any(abs(rank - target) <= tol for rank in ranks)
