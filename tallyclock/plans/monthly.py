@@ -265,6 +265,16 @@ def employee_list(rows: DataFrame) -> DataFrame:
     return rows.select("employee_id", "name").distinct()
 
 
+def greatest_string(c: Column) -> Column:
+    """Aggregate: the greatest non-NULL string in binary order, NULL if none.
+
+    Written as the maximum of the set of distinct values so the aggregation
+    stays hash-based (a plain ``max`` of strings forces a sort-based
+    aggregate); each set holds the few distinct cells of one day.
+    """
+    return F.array_max(F.collect_set(c))
+
+
 def _count_if(cond: Column) -> Column:
     return F.count_if(cond).cast("int")
 
@@ -295,7 +305,7 @@ def monthly_totals(rows: DataFrame) -> DataFrame:
 def _grid(rows: DataFrame, credit: str) -> DataFrame:
     """One row per person: the greatest cell per day number and totals."""
     cells = [
-        F.max(F.when(F.col("day_number") == i + 1, F.col("cell"))).alias(d)
+        greatest_string(F.when(F.col("day_number") == i + 1, F.col("cell"))).alias(d)
         for i, d in enumerate(DAY_NUMBERS)
     ]
     agg = rows.groupBy("employee_id", "name").agg(
@@ -341,7 +351,7 @@ def monthly_grid_paged(
 def _calendar(rows: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     keys = [*extra_keys, "employee_id", "name"]
     per_day = rows.groupBy(*keys, "shift_date").agg(
-        F.max("cal_cell").alias("_cell"),
+        greatest_string(F.col("cal_cell")).alias("_cell"),
         F.sum("_exl_us").alias("_exl"),
         F.count_if(F.col("cal_cell") == CODE_ABSENT).alias("_a"),
         F.count_if(F.col("cal_cell") == CODE_LEAVE).alias("_l"),
