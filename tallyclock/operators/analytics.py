@@ -140,8 +140,8 @@ def leave_utilization(spans: DataFrame, employees: DataFrame, roster: DataFrame)
     )
     d = days.join(badge, days["employee_id"] == badge["_eid"], "left")
     d = d.join(work, (d["_badge"] == work["_rb"]) & (d["day"] == work["_rd"]), "left")
-    return d.groupBy("employee_id", "leave_type_id", month_start("day").alias("month")).agg(
-        F.first("leave_name").alias("leave_name"),
+    # The name is fixed by the type, so it joins the key.
+    return d.groupBy("employee_id", "leave_type_id", "leave_name", month_start("day").alias("month")).agg(
         F.count(F.lit(1)).cast("int").alias("leave_days"),
         _count_if(F.col("_rb").isNotNull(), "int").alias("rostered_leave_days"),
     ).select("employee_id", "leave_type_id", "leave_name", "month", "leave_days", "rostered_leave_days")
@@ -299,11 +299,11 @@ def double_tap_collapse(clean: DataFrame, gap_seconds: int = 3) -> DataFrame:
     p = p.withColumn("_prev", F.lag("datetime").over(day_w)).withColumn(
         "_rn", F.row_number().over(day_w)
     )
-    last_of_day = p.groupBy("employee_id", "_d").agg(F.max(key).alias("_last"))
+    last_of_day = p.groupBy("employee_id", "_d").agg(F.max("datetime").alias("_last"))
     prev_day = last_of_day.select(
         F.col("employee_id").alias("_pb"),
         F.date_add("_d", 1).alias("_pd"),
-        F.col("_last.datetime").alias("_prev_day_last"),
+        F.col("_last").alias("_prev_day_last"),
     )
     p = p.join(
         prev_day, (p["employee_id"] == prev_day["_pb"]) & (p["_d"] == prev_day["_pd"]), "left"

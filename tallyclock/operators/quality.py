@@ -90,12 +90,12 @@ def multi_matched_punches(matches: DataFrame) -> DataFrame:
         "expected_in",
         "expected_out",
     ).distinct()
-    agg = shifts.groupBy("punch_id").agg(
+    # Rows sharing a punch id are copies, so badge and time ride along in
+    # the key and the aggregation stays hash-based.
+    agg = shifts.groupBy("punch_id", "employee_id", F.col("punch_time").alias("datetime")).agg(
         F.count(F.lit(1)).cast("int").alias("n_shifts"),
         F.min("shift_date").alias("first_shift_date"),
         F.max("shift_date").alias("last_shift_date"),
-        F.first("employee_id").alias("employee_id"),
-        F.first("punch_time").alias("datetime"),
     )
     return agg.where(F.col("n_shifts") >= 2).select(
         "punch_id", "employee_id", "datetime", "n_shifts", "first_shift_date", "last_shift_date"
@@ -168,8 +168,7 @@ def unpolicied_shift_codes(roster: DataFrame, shifts: DataFrame) -> DataFrame:
 def rest_day_marker_variants(roster: DataFrame) -> DataFrame:
     marker = norm_code("SHIFT")
     v = roster.where(marker.isin(HOLIDAY, WEEKLY_OFF) & ~is_rest_day("SHIFT"))
-    return v.groupBy("SHIFT").agg(
-        F.first(marker).alias("marker"),
+    return v.groupBy("SHIFT", marker.alias("marker")).agg(
         F.count(F.lit(1)).alias("roster_rows"),
         F.count_if(F.col("INPUNCH").isNotNull() & F.col("OUTPUNCH").isNotNull()).alias("with_times"),
     )
