@@ -286,46 +286,48 @@ def approx_heavy_badges(raw: DataFrame, share: float = 0.01) -> DataFrame:
 def double_tap_collapse(clean: DataFrame, gap_seconds: int = 3) -> DataFrame:
     """Merge reads of a badge that follow the previous read within ``gap_seconds``.
 
-    Chains extend a group. Work is partitioned by (badge, day), so a busy
-    shared badge is spread over its days; the only cross-day links are a
-    day's first read and the previous day's last read, joined from a
-    one-row-per-badge-day table, and groups still open at midnight take
-    their starter from a running maximum over that same small table.
+    Chains extend a group. Work is partitioned by (badge, clock hour), so a
+    busy shared badge is spread over every hour it punches in; the only
+    links between hours are an hour's first read and the previous hour's
+    last read (an hour with no reads is a gap longer than any merge), joined
+    from a one-row-per-badge-hour table, and groups still open at the end of
+    an hour take their starter from a running maximum over that same small
+    table.
     """
     gap = gap_seconds * MICROS_PER_SECOND
     key = F.struct("datetime", "punch_id", "device_id")
-    p = clean.select("punch_id", "employee_id", "datetime", "device_id", F.to_date("datetime").alias("_d"))
-    day_w = Window.partitionBy("employee_id", "_d").orderBy("datetime", "punch_id")
-    p = p.withColumn("_prev", F.lag("datetime").over(day_w)).withColumn(
-        "_rn", F.row_number().over(day_w)
+    p = clean.select("punch_id", "employee_id", "datetime", "device_id", hour_start("datetime").alias("_h"))
+    hour_w = Window.partitionBy("employee_id", "_h").orderBy("datetime", "punch_id")
+    p = p.withColumn("_prev", F.lag("datetime").over(hour_w)).withColumn(
+        "_rn", F.row_number().over(hour_w)
     )
-    last_of_day = p.groupBy("employee_id", "_d").agg(F.max("datetime").alias("_last"))
-    prev_day = last_of_day.select(
+    last_of_hour = p.groupBy("employee_id", "_h").agg(F.max("datetime").alias("_last"))
+    prev_hour = last_of_hour.select(
         F.col("employee_id").alias("_pb"),
-        F.date_add("_d", 1).alias("_pd"),
-        F.col("_last").alias("_prev_day_last"),
+        (F.col("_h") + F.expr("INTERVAL 1 HOUR")).alias("_ph"),
+        F.col("_last").alias("_prev_hour_last"),
     )
     p = p.join(
-        prev_day, (p["employee_id"] == prev_day["_pb"]) & (p["_d"] == prev_day["_pd"]), "left"
-    ).drop("_pb", "_pd")
-    prev = F.when(F.col("_rn") == 1, F.col("_prev_day_last")).otherwise(F.col("_prev"))
+        prev_hour, (p["employee_id"] == prev_hour["_pb"]) & (p["_h"] == prev_hour["_ph"]), "left"
+    ).drop("_pb", "_ph")
+    prev = F.when(F.col("_rn") == 1, F.col("_prev_hour_last")).otherwise(F.col("_prev"))
     p = p.withColumn(
         "_start", prev.isNull() | (micros_between(prev, F.col("datetime")) > gap)
     )
-    # Starter of the group of each read within its day (NULL before the
-    # day's first starter), and the last starter of each badge-day.
-    running = day_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Starter of the group of each read within its hour (NULL before the
+    # hour's first starter), and the last starter of each badge-hour.
+    running = hour_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     p = p.withColumn("_starter", F.max(F.when(F.col("_start"), key)).over(running))
-    day_last_starter = p.groupBy("employee_id", "_d").agg(
+    hour_last_starter = p.groupBy("employee_id", "_h").agg(
         F.max(F.when(F.col("_start"), key)).alias("_ls")
     )
-    carry_w = Window.partitionBy("employee_id").orderBy("_d").rowsBetween(
+    carry_w = Window.partitionBy("employee_id").orderBy("_h").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    carry = day_last_starter.withColumn("_carry", F.max("_ls").over(carry_w)).select(
-        F.col("employee_id").alias("_cb"), F.col("_d").alias("_cd"), "_carry"
+    carry = hour_last_starter.withColumn("_carry", F.max("_ls").over(carry_w)).select(
+        F.col("employee_id").alias("_cb"), F.col("_h").alias("_ch"), "_carry"
     )
-    p = p.join(carry, (p["employee_id"] == carry["_cb"]) & (p["_d"] == carry["_cd"]), "left")
+    p = p.join(carry, (p["employee_id"] == carry["_cb"]) & (p["_h"] == carry["_ch"]), "left")
     p = p.withColumn("_group", F.coalesce("_starter", "_carry"))
     g = p.groupBy("employee_id", "_group").agg(F.count(F.lit(1)).cast("int").alias("reads"))
     return g.select(

@@ -382,3 +382,15 @@ def test_approx_quantiles_within_rank_tolerance(tables):
             tol = max(1, math.ceil(0.01 * n))
             ranks = [i + 1 for i, v in enumerate(values) if abs(v - got[key][col]) < 1e-9]
             assert any(abs(rank - target) <= tol for rank in ranks)
+
+
+def test_double_tap_chain_across_hours_matches_brute_force(spark):
+    # One badge reads every 2 s from 10:59:58 to 12:00:10, then once more later;
+    # the whole run is one chain spanning three clock hours.
+    start = 10 * 3600 + 59 * 60 + 58
+    rows = [(i + 1, "A", start + 2 * i, "D1") for i in range(((12 * 3600 + 10) - start) // 2 + 1)]
+    rows.append((len(rows) + 1, "A", 13 * 3600, "D1"))
+    rows.append((len(rows) + 1, "B", start, "D2"))
+    got = {(r["punch_id"], r["reads"]) for r in analytics.double_tap_collapse(_punches(spark, rows)).collect()}
+    a_reads = [r for r in rows if r[1] == "A"]
+    assert got == {(1, len(a_reads) - 1), (len(a_reads), 1), (len(rows), 1)}
