@@ -115,12 +115,31 @@ RETURN
 
 
 def register_report_function(
-    spark: SparkSession, tables: Tables, name: str = "attendance_report"
+    spark: SparkSession,
+    tables: Tables,
+    name: str = "attendance_report",
+    folder: str | None = None,
 ) -> str:
-    """Publish the daily report to SQL users as table function ``name``."""
+    """Publish the daily report to SQL users as table function ``name``.
+
+    With ``folder`` the report rows are computed once and stored there
+    (partitioned by shift month); every call then reads the stored rows, so
+    a page and its row count never repeat the punch matching. Without it the
+    view is the lazy plan itself.
+    """
     rows = daily_rows(tables, as_of=False)
-    rows = rows.withColumn("status_unpunched", _unpunched_status())
-    rows.select(*[c for c, _ in _COLUMNS], "status_unpunched").createOrReplaceTempView(ROWS_VIEW)
+    rows = rows.withColumn("status_unpunched", _unpunched_status()).select(
+        *[c for c, _ in _COLUMNS], "status_unpunched"
+    )
+    if folder is not None:
+        (
+            rows.withColumn("shift_month", F.trunc("shift_date", "month"))
+            .write.mode("overwrite")
+            .partitionBy("shift_month")
+            .parquet(folder)
+        )
+        rows = spark.read.parquet(folder).drop("shift_month")
+    rows.createOrReplaceTempView(ROWS_VIEW)
     spark.sql(_function_sql(name))
     return name
 

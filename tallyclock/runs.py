@@ -163,7 +163,8 @@ def daily_as_of_cutoff_run(spark, base_dir, as_of="2025-03-15"):
 
 def report_sql_entry_run(spark, base_dir, as_of=RUN_DATE):
     """Call the daily report through its SQL table function."""
-    name = register_report_function(spark, _t(spark, base_dir))
+    folder = new_run_folder(spark, "report_rows")
+    name = register_report_function(spark, _t(spark, base_dir), folder=folder)
     return spark.sql(f"SELECT * FROM {name}(as_of => DATE'{as_of}')")
 
 
