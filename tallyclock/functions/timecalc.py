@@ -131,8 +131,8 @@ def like_pattern(term: str) -> str:
     """``%term%`` for a case-insensitive substring search.
 
     ``%`` and ``_`` in the term stay wildcards. A backslash that does not
-    escape a wildcard or another backslash is dropped, as the SQL engines the
-    reports came from do, instead of raising.
+    escape a wildcard or another backslash is dropped (the usual SQL reading
+    of such a pattern) instead of making Spark raise.
     """
     out = []
     i = 0

@@ -2,7 +2,7 @@
 
 Min-label propagation: every vertex starts with its own label and takes the
 smallest label among itself and its neighbours until nothing changes. Each
-round is a join and a ``groupBy``; the loop in the driver only checks
+round is a join and a ``groupBy``; the loop in Spark's driver only checks
 whether any label changed. Labels are checkpointed each round into the
 session's checkpoint folder, so the plan does not grow with the number of
 rounds and a lost executor costs at most one round.
