@@ -133,6 +133,34 @@ def shift_facts(
     )
 
 
+def with_cutoff(facts: DataFrame, as_of) -> DataFrame:
+    """Summaries without a cutoff turned into summaries as of ``as_of``.
+
+    The cutoff only takes every punch away from shifts dated on or after the
+    run date, so one summary without a cutoff serves any run date.
+    """
+    closed = F.col("shift_date") < as_of_or_today(as_of)
+    return facts.withColumn(
+        "punch_count", F.when(closed, F.col("punch_count")).otherwise(F.lit(0))
+    ).withColumn("first_punch", F.when(closed, F.col("first_punch"))).withColumn(
+        "last_punch", F.when(closed, F.col("last_punch"))
+    )
+
+
+def monthly_grouping(facts: DataFrame) -> DataFrame:
+    """Daily-grouped summaries regrouped without the overtime grace column.
+
+    Policy rows that differ only in grace merge into one group, whose count
+    is the sum of theirs, exactly as grouping by break policy alone gives.
+    """
+    key = SHIFT_KEY + ["deduct_break", "break_time"]
+    return facts.groupBy(*key).agg(
+        F.sum("punch_count").cast("int").alias("punch_count"),
+        F.min("first_punch").alias("first_punch"),
+        F.max("last_punch").alias("last_punch"),
+    )
+
+
 def punch_in_out(facts: DataFrame) -> DataFrame:
     m = with_daily_measures(facts)
     return m.select(*FACT_KEY, "punch_count", "actual_in", "actual_out")
@@ -211,22 +239,25 @@ def daily_rows(
     search_term: str | None = None,
     filter_by: str | None = None,
     hot_rows: int | None = None,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """Every daily-report row with its status, before counting and paging.
 
     Keeps ``emp_key``, ``leave_id`` and ``leave_name`` next to the report
-    columns for views that need them.
+    columns for views that need them. ``facts``: shift summaries computed
+    already for the same cutoff (see :func:`with_cutoff`); used as given.
     """
-    facts = shift_facts(
-        tables,
-        as_of=as_of,
-        hot_rows=hot_rows,
-        employee=employee,
-        start=start,
-        end=end,
-        search_term=search_term,
-        filter_by=filter_by,
-    )
+    if facts is None:
+        facts = shift_facts(
+            tables,
+            as_of=as_of,
+            hot_rows=hot_rows,
+            employee=employee,
+            start=start,
+            end=end,
+            search_term=search_term,
+            filter_by=filter_by,
+        )
     rows = with_daily_measures(leave_overlay(tables, facts, start, end))
     rows = rows.withColumn(
         "status", daily_status(F.col("leave_id").isNotNull(), F.col("leave_name"))
@@ -248,6 +279,7 @@ def daily_report(
     search_term: str | None = None,
     filter_by: str | None = None,
     hot_rows: int | None = None,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """The unpaged daily report with ``total_records`` on every row.
 
@@ -258,7 +290,7 @@ def daily_report(
     the punch join.
     """
     rows = daily_rows(
-        tables, as_of, employee, start, end, search_term, filter_by, hot_rows
+        tables, as_of, employee, start, end, search_term, filter_by, hot_rows, facts
     ).select(*DAILY_COLUMNS)
     punch_dependent = employee is not None or (search_term is not None and filter_by == "status")
     if punch_dependent:

@@ -63,7 +63,8 @@ def write_shift_facts(facts: DataFrame, path: str) -> None:
     )
 
 
-def _nightly_builders(tables: Tables, as_of):
+def _nightly_builders(tables: Tables, as_of, base_facts):
+    """How each nightly table is built; ``base_facts()`` gives the shared summaries."""
     raw = tables.attendance
     return {
         "punches": (lambda: ingest.punch_ingest(raw), lambda df, p: ingest.write_punches(df, p)),
@@ -73,10 +74,15 @@ def _nightly_builders(tables: Tables, as_of):
             lambda: ingest.leave_span_load(tables.employee_leaves, tables.employees, tables.leaves),
             ingest.write_table,
         ),
-        "shift_facts": (lambda: daily.shift_facts(tables, as_of=as_of), write_shift_facts),
-        "daily_report": (lambda: daily.daily_report(tables, as_of=as_of), write_daily_report),
+        "shift_facts": (lambda: daily.with_cutoff(base_facts(), as_of), write_shift_facts),
+        "daily_report": (
+            lambda: daily.daily_report(tables, as_of=as_of, facts=daily.with_cutoff(base_facts(), as_of)),
+            write_daily_report,
+        ),
         "monthly_calendars": (
-            lambda: monthly.monthly_close_calendars(monthly.day_rows(tables, whole_roster=True)),
+            lambda: monthly.monthly_close_calendars(
+                monthly.day_rows(tables, whole_roster=True, facts=daily.monthly_grouping(base_facts()))
+            ),
             write_monthly_calendars,
         ),
     }
@@ -100,7 +106,17 @@ def nightly_attendance_run(
     per table with its row count. ``stop_after`` ends the run after that many
     tables (used to rehearse a stop).
     """
-    builders = _nightly_builders(tables, as_of)
+    summaries_path = posixpath.join(out_dir, "_work", str(as_of), "shift_summaries")
+
+    def base_facts() -> DataFrame:
+        # One punch matching for the whole run: summaries without a cutoff,
+        # stored once, then cut for the daily tables and regrouped for the
+        # monthly ones. A resumed run reads them back.
+        if not table_exists(spark, summaries_path):
+            daily.shift_facts(tables, as_of=False).write.mode("overwrite").parquet(summaries_path)
+        return spark.read.parquet(summaries_path)
+
+    builders = _nightly_builders(tables, as_of, base_facts)
     done = 0
     for name in NIGHTLY_TABLES:
         marker = _marker_path(out_dir, as_of, name)

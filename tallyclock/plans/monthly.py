@@ -128,12 +128,15 @@ def day_rows(
     search_term: str | None = None,
     whole_roster: bool = False,
     hot_rows: int | None = None,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """Day rows of a monthly report with cells and credits of all policies.
 
     ``whole_roster`` skips the range filter (month-end close of every month).
     Monthly reports apply no as-of cutoff: every date in range collects
-    punches. ``as_of`` only sets the default range.
+    punches. ``as_of`` only sets the default range. ``facts``: summaries
+    grouped by break policy without a cutoff, computed already (see
+    ``daily.monthly_grouping``); they are cut to the range here.
     """
     shifts = roster_employees(tables.roster, tables.employees)
     leaves = tables.employee_leaves
@@ -154,15 +157,18 @@ def day_rows(
         shifts = shifts.where(
             contains_ci("name", search_term) | contains_ci("employee_id", search_term)
         )
-    facts = summarize_punches(
-        shifts,
-        punches,
-        tables.shifts,
-        as_of=None,
-        policy=MONTHLY_POLICY,
-        hot_rows=hot_rows,
-        bound_punches=not whole_roster,
-    )
+    if facts is None:
+        facts = summarize_punches(
+            shifts,
+            punches,
+            tables.shifts,
+            as_of=None,
+            policy=MONTHLY_POLICY,
+            hot_rows=hot_rows,
+            bound_punches=not whole_roster,
+        )
+    elif not whole_roster:
+        facts = facts.where(F.col("shift_date").between(lo, hi))
     rows = overlay_leave(facts, leaves, None, lo, hi)
     covered = F.col("leave_id").isNotNull()
     # The calendar's matching gives a NULL shift code no punches at all.

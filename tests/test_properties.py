@@ -394,3 +394,27 @@ def test_double_tap_chain_across_hours_matches_brute_force(spark):
     got = {(r["punch_id"], r["reads"]) for r in analytics.double_tap_collapse(_punches(spark, rows)).collect()}
     a_reads = [r for r in rows if r[1] == "A"]
     assert got == {(1, len(a_reads) - 1), (len(a_reads), 1), (len(rows), 1)}
+
+
+def test_one_summary_serves_cutoff_and_monthly_grouping(tables):
+    base = daily.shift_facts(tables, as_of=False)
+    cols = [*daily.FACT_KEY, "punch_count", "first_punch", "last_punch"]
+    for as_of in ("2025-03-15", AS_OF):
+        assert _sorted(daily.with_cutoff(base, as_of).select(*cols)) == _sorted(
+            daily.shift_facts(tables, as_of=as_of).select(*cols)
+        )
+    rows_direct = monthly.day_rows(tables, "2025-03-01", "2025-03-31")
+    rows_derived = monthly.day_rows(tables, "2025-03-01", "2025-03-31", facts=daily.monthly_grouping(base))
+    assert _sorted(monthly.day_cells(rows_direct)) == _sorted(monthly.day_cells(rows_derived))
+
+
+def test_nightly_tables_equal_direct_results(spark, tables, scratch):
+    jobs.nightly_attendance_run(spark, tables, scratch, AS_OF)
+    cols = [*daily.FACT_KEY, "punch_count", "first_punch", "last_punch"]
+    stored = spark.read.parquet(scratch + "/shift_facts").select(*cols)
+    assert _sorted(stored) == _sorted(daily.shift_facts(tables, as_of=AS_OF).select(*cols))
+    report = spark.read.parquet(scratch + "/daily_report").drop("shift_month")
+    assert _sorted(report) == _sorted(daily.daily_report(tables, as_of=AS_OF))
+    cal = spark.read.parquet(scratch + "/monthly_calendars")
+    direct = monthly.monthly_close_calendars(monthly.day_rows(tables, whole_roster=True))
+    assert _sorted(cal.select(*direct.columns)) == _sorted(direct)
