@@ -37,6 +37,7 @@ from ..operators.rules import (
     with_daily_measures,
 )
 from ..sources.tables import Tables
+from ..workspace import ensure_checkpoint_dir
 
 DAILY_COLUMNS = [
     "employee_id",
@@ -292,8 +293,14 @@ def daily_report(
     rows = daily_rows(
         tables, as_of, employee, start, end, search_term, filter_by, hot_rows, facts
     ).select(*DAILY_COLUMNS)
-    punch_dependent = employee is not None or (search_term is not None and filter_by == "status")
-    if punch_dependent:
+    if search_term is not None and filter_by == "status":
+        # Which rows pass depends on punches: store the (filtered, smaller)
+        # result once in the checkpoint folder so rows and count share one
+        # punch matching.
+        ensure_checkpoint_dir(tables.spark)
+        return with_total(rows.checkpoint(), "total_records", "long")
+    if employee is not None:
+        # One badge: the punch scan is cut to that badge, recounting is cheap.
         return with_total(rows, "total_records", "long")
     skeleton = daily_rows(
         tables.replace(attendance=None), as_of, None, start, end, search_term, filter_by, 0
