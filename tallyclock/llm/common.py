@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +13,8 @@ from ..workspace import new_run_folder
 
 #: One word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Weighs the words of a run by their places.
+BASE = 0x9E3779B97F4A7C15
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,6 +43,16 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def word_places(text: str, numbers: list[int]) -> list[tuple[int, int]]:
+    """First and end character of the words with the given numbers."""
+    data = text.encode("utf-8", "surrogatepass")
+    codes = np.frombuffer(data, np.uint8)
+    inside = (codes != 32) & ((codes < 9) | (codes > 13))
+    edges = np.flatnonzero(np.diff(np.r_[False, inside, False]))
+    characters = np.r_[0, np.cumsum((codes & 0xC0) != 0x80)]
+    return [(int(characters[edges[2 * n]]), int(characters[edges[2 * n + 1]])) for n in numbers]
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every output bit depends on every input bit."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -46,14 +60,23 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+@lru_cache(8)
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.r_[np.uint64(1), np.full(n, base, np.uint64)])
+
+
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
-    """A 64-bit hash of every run of ``n`` words; empty when there are fewer."""
+    """A 64-bit hash of every run of ``n`` words; empty when there are fewer.
+
+    Word hashes are weighed by powers of an odd number and summed up once, so
+    each run is a difference of two sums, whatever its length.
+    """
     if len(words) < n:
         return words[:0]
-    total = np.zeros(len(words) - n + 1, np.uint64)
-    for i in range(n):
-        total = mixed(total + words[i : i + len(total)])
-    return total
+    room = 1 << len(words).bit_length()
+    up, down = _powers(BASE, room), _powers(pow(BASE, -1, 1 << 64), room)
+    sums = np.r_[np.uint64(0), np.cumsum(words * up[: len(words)])]
+    return mixed((sums[n:] - sums[: len(sums) - n]) * down[: len(sums) - n])
 
 
 def with_texts(pairs: DataFrame, docs: DataFrame, one: str, other: str) -> DataFrame:

@@ -10,8 +10,6 @@ extended to both sides over the real words.
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from .common import WORD, ngram_hashes, stored, with_texts, word_hashes
+from .common import mixed, ngram_hashes, stored, with_texts, word_hashes, word_places
 
 #: Positions of which one is kept, and words that decide which.
 WINDOW, KEY_WORDS = 16, 8
@@ -51,7 +49,10 @@ def _suffixes(docs: DataFrame, min_words: int) -> DataFrame:
                     head = ngram_hashes(words, head_words)
                     at = minimisers(words)
                     at = at[at < len(head)]
-                    after = ngram_hashes(np.concatenate([words, np.zeros(min_words, np.uint64)]), WINDOW - 1)
+                    after = ngram_hashes(np.r_[words, np.zeros(min_words, np.uint64)], WINDOW - 1)
+                    # Of suffixes that begin alike one is enough; the others are found again below.
+                    _, once = np.unique(head[at] + mixed(after[at + head_words]), return_index=True)
+                    at = at[once]
                     ids.append(np.full(len(at), doc_id.as_py()))
                     places.append(at)
                     heads.append(head[at])
@@ -71,21 +72,32 @@ def _suffixes(docs: DataFrame, min_words: int) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, at int, head long, tail int")
 
 
-def _extended(one: np.ndarray, other: np.ndarray, matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Word ranges of ``one`` that equal ``other`` around the given matching positions."""
+def _equal_runs(one: np.ndarray, other: np.ndarray, shifts: list[int], min_words: int) -> list[tuple[int, int]]:
+    """Word ranges of ``one`` that equal ``other`` moved by one of ``shifts``."""
     found = []
-    by_shift = defaultdict(list)
-    for at, other_at in matches:
-        by_shift[at - other_at].append(at)
-    for shift, places in by_shift.items():
+    for shift in shifts:
         low, high = max(0, shift), min(len(one), len(other) + shift)
         differs = np.flatnonzero(one[low:high] != other[low - shift : high - shift]) + low
-        edges = np.concatenate([[low - 1], differs, [high]])
-        after = np.unique(np.searchsorted(edges, places))
-        found += [(int(edges[i - 1]) + 1, int(edges[i])) for i in after]
+        edges = np.r_[low - 1, differs, high]
+        long = np.flatnonzero(np.diff(edges) > min_words)
+        found += [(int(edges[i]) + 1, int(edges[i + 1])) for i in long]
     return found
 
 
+def _everywhere(words: np.ndarray, ranges: list[tuple[int, int]], min_words: int) -> list[tuple[int, int]]:
+    """All places where runs of ``min_words`` words from ``ranges`` occur, merged."""
+    runs = ngram_hashes(words, min_words)
+    known = np.unique(np.concatenate([runs[low : high - min_words + 1] for low, high in ranges]))
+    inside = np.isin(runs, known)
+    edges = np.flatnonzero(np.diff(np.r_[False, inside, False]))
+    merged: list[tuple[int, int]] = []
+    for low, high in zip(edges[::2].tolist(), (edges[1::2] + min_words - 1).tolist()):
+        if merged and low <= merged[-1][1]:
+            low = merged.pop()[0]
+        merged.append((low, high))
+    return merged
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Find passages of at least ``min_words`` words that other documents repeat.
 
@@ -117,24 +129,33 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         .withColumn("match", F.coalesce(*(elsewhere(F.col(c)) for c in ("before", "after", "lowest", "highest"))))
         .where("match is not null")
     )
+    # Where a match lies doesn't matter, only how far the two copies are shifted.
     pairs = stored(
         neighbours.groupBy("doc_id", F.col("match.doc_id").alias("other_id")).agg(
-            F.collect_list(F.struct("at", F.col("match.at").alias("other_at"))).alias("matches")
+            F.collect_set(F.col("at") - F.col("match.at")).alias("shifts")
         ),
         "matching_suffixes",
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_id, last_text, last_words = None, None, None
         for batch in batches:
             rows = []
-            for row in zip(*batch.columns):
-                doc_id, other_id, matches, text, other_text = (x.as_py() for x in row)
-                places = [(m["at"], m["other_at"]) for m in matches]
-                found = _extended(word_hashes(text), word_hashes(other_text), places)
-                found = [f for f in found if f[1] - f[0] >= min_words]
+            for doc_id, other_id, shifts, text, other_text in zip(*batch.columns):
+                key = other_id.as_py()
+                # Rows with the same partner follow each other.
+                if last_words is None or key != last_id or other_text != last_text:
+                    last_id, last_text, last_words = key, other_text, word_hashes(other_text.as_py())
+                whole = text.as_py()
+                words = word_hashes(whole)
+                found = _equal_runs(words, last_words, shifts.as_py(), min_words)
                 if found:
-                    spans = [m.span() for m in re.finditer(WORD, text)]
-                    rows += [(doc_id, other_id, a, b, spans[a][0], spans[b - 1][1]) for a, b in found]
+                    found = _everywhere(words, found, min_words)
+                    places = word_places(whole, [w for low, high in found for w in (low, high - 1)])
+                    rows += [
+                        (doc_id.as_py(), key, *found[i], places[2 * i][0], places[2 * i + 1][1])
+                        for i in range(len(found))
+                    ]
             columns = list(zip(*rows)) or [[]] * 6
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int64()) for c in columns],
@@ -142,7 +163,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
             )
 
     texts = with_texts(pairs, docs, "doc_id", "other_id")
-    found = texts.select("doc_id", "other_id", "matches", "doc_id_text", "other_id_text").mapInArrow(
+    found = texts.select("doc_id", "other_id", "shifts", "doc_id_text", "other_id_text").mapInArrow(
         run, "doc_id long, other_id long, first_word long, end_word long, start long, end long"
     )
     # Merge what overlaps within a document.
