@@ -6,11 +6,12 @@ a whole block, and all other blocks are skipped unread. Two sets above the
 threshold differ in so few n-grams that some block stays whole.
 
 Lists of near copies may be long, so their members aren't compared with each
-other. Every member is compared with the first one; members linked to it are in
-one group, which settles all pairs among them. What remains are members of a
-list in different groups. Their distance to the first member is known by then,
-and the triangle inequality rules out most of these pairs without a look at
-their sets.
+other, only with the first one, the head. The answers for all other pairs follow
+from how members differ from the head, corrected by what most of them have in
+common. Two members with few differences are linked whatever these are; two with
+more can only be linked if they share some. So links among close members need no
+further look, and a second index, over differences, finds the pairs that are left
+to compare.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ from .common import mixed, ngram_hashes, stored, with_texts, word_hashes
 
 #: Sizes in a class differ by this factor; a class has one way to cut sets.
 CLASS_RATIO = 1.6
+#: Members at least this similar to their head are described by all differences,
+#: those below the second limit by what they have beyond it. Linked members lie on
+#: the same side of one of the limits, as these are further apart than linked sets.
+NEAR, FAR = 0.4, 0.65
 #: The odds that two linked sets share no whole block are below exp(-SURE).
 SURE = 20
 
@@ -43,7 +48,7 @@ def _cuts(size_class: int, threshold: float) -> tuple[int, int]:
     if not differing:  # only equal sets can be linked
         return 0, 0
     common, best = max(1, floor(least * threshold)), (0, 0)
-    for blocks in range(2, max(4, differing * 2)):
+    for blocks in np.unique(np.geomspace(max(2, differing / 20), max(4, differing * 2), 100).astype(int)).tolist():
         whole = (1 - 1 / blocks) ** differing * (1 - exp(-common / blocks))
         ways = ceil(SURE / (blocks * whole))
         if not best[0] or blocks * ways < best[0] * best[1]:
@@ -76,7 +81,10 @@ def block_keys(shingles: np.ndarray, threshold: float) -> np.ndarray:
 def shingle_set(text: str | None, words: int) -> np.ndarray:
     """Hashes of the distinct runs of ``words`` words; shorter texts count as one run."""
     hashes = word_hashes(text)
-    return np.unique(ngram_hashes(hashes, min(words, len(hashes)))) if len(hashes) else hashes
+    if not len(hashes):
+        return hashes
+    ordered = np.sort(ngram_hashes(hashes, min(words, len(hashes))))
+    return ordered[np.r_[True, ordered[1:] != ordered[:-1]]]
 
 
 def _index_sets(docs: DataFrame, words: int, threshold: float) -> DataFrame:
@@ -100,27 +108,95 @@ def _index_sets(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     )
 
 
-def _overlaps(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """Exact sizes of intersection and union for pairs of ids (``id``, ``other``)."""
+def _compared(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Compare pairs of ids (``id``, ``other``) exactly.
+
+    Returns the ``size`` of the first set, whether they are ``linked``, and how
+    the first differs from the second: ``apart`` has all n-grams that only one
+    of them has (null if they are far apart), ``beyond`` (null if they are near)
+    enough n-grams that the second lacks to share one with every linked set.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, last_set = None, None
+        last_text, last_set = None, None
         for batch in batches:
-            shared, total = [], []
+            rows = []
             for text, other in zip(batch.column(2), batch.column(3)):
-                one, key = shingle_set(text.as_py(), words), other.as_py()
-                if last_set is None or key != last:  # rows with the same partner follow each other
-                    last, last_set = key, shingle_set(key, words)
-                both = len(np.intersect1d(one, last_set, assume_unique=True))
-                shared.append(both)
-                total.append(len(one) + len(last_set) - both)
+                one = shingle_set(text.as_py(), words)
+                if other != last_text:  # rows with the same partner follow each other
+                    last_text, last_set = other, shingle_set(other.as_py(), words)
+                shared = len(np.intersect1d(one, last_set, assume_unique=True))
+                total = len(one) + len(last_set) - shared
+                apart = beyond = None
+                if shared >= NEAR * total:
+                    apart = np.setxor1d(one, last_set, assume_unique=True).view(np.int64)
+                if shared < FAR * total:
+                    beyond = np.setdiff1d(one, last_set, assume_unique=True)
+                    beyond = beyond[: len(one) * (100 - percent) // 100 + 1].view(np.int64)
+                rows.append((len(one), shared * 100 >= total * percent, apart, beyond))
+            columns = list(zip(*rows)) or [[]] * 4
+            kinds = pa.int64(), pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(shared, pa.int64()), pa.array(total, pa.int64())],
-                names=["id", "other", "shared", "total"],
+                [batch.column(0), batch.column(1), *(pa.array(c, k) for c, k in zip(columns, kinds))],
+                names=["id", "other", "size", "linked", "apart", "beyond"],
             )
 
     texts = with_texts(pairs, docs, "id", "other").select("id", "other", "id_text", "other_text")
-    return texts.mapInArrow(run, "id long, other long, shared long, total long")
+    return texts.mapInArrow(
+        run, "id long, other long, size long, linked boolean, apart array<long>, beyond array<long>"
+    )
+
+
+def _centred(members: DataFrame, percent: int) -> DataFrame:
+    """Describe near members by their differences from what most members of a head have.
+
+    Adds ``differences`` and ``excess``: two members are linked for sure if their
+    excesses add up to 0 or less, and otherwise only if they share differences.
+    """
+    near = members.where("apart is not null")
+    half = near.groupBy("other").agg((F.count("*") / 2).alias("half"))
+    usual = (
+        near.select("other", F.explode("apart").alias("shingle")).groupBy("other", "shingle").count()
+        .join(half, "other").where("count > half").groupBy("other").agg(F.collect_set("shingle").alias("usual"))
+    )
+    usual_ones = F.coalesce("usual", F.array().cast("array<long>"))
+    differences = F.concat(F.array_except("apart", usual_ones), F.array_except(usual_ones, "apart"))
+    return (
+        near.join(usual, "other", "left")
+        .select("id", "other", "size", F.array_sort(differences).alias("differences"))
+        .withColumn("excess", F.size("differences") * (100 + percent) - F.col("size") * (100 - percent))
+    )
+
+
+def _traits(compared: DataFrame, links: DataFrame, ids: DataFrame, percent: int):
+    """What members that may still have unknown links share with these.
+
+    Returns all links known so far, the groups they make, and index entries
+    (``list``, ``id``, ``size``, ``label``) of which linked members share one.
+    """
+    groups = stored(connected_components(ids, links), "groups_around_heads")
+    # Only heads with members outside their group leave pairs open.
+    own = groups.withColumnRenamed("label", "own")
+    apart = compared.select("id", "other").join(own, "id").join(groups.withColumnRenamed("id", "other"), "other")
+    members = compared.join(apart.where("own != label").select("other").distinct(), "other", "left_semi")
+
+    # Whoever is linked to another member for sure is linked to the most usual one.
+    centred = stored(_centred(members, percent), "differences")
+    centre = centred.groupBy("other").agg(F.min(F.struct("excess", "id")).alias("centre"))
+    centred = centred.join(centre, "other")
+    sure = centred.where("excess + centre.excess <= 0 and id != centre.id")
+    sure = stored(sure.select(F.col("id").alias("src"), F.col("centre.id").alias("dst")).distinct(), "sure_links")
+    if not sure.isEmpty():
+        links = links.unionByName(sure)
+        groups = stored(connected_components(ids, links), "groups_around_centres")
+
+    # Other linked members share one of the first n-grams of these.
+    shares = F.greatest(F.ceil((F.col("excess") + F.col("centre.excess")) / (2 * (100 + percent))), F.lit(1))
+    first_ones = F.slice("differences", F.lit(1), F.greatest(F.size("differences") - shares + 1, F.lit(0)).cast("int"))
+    near = centred.select("id", "size", "other", F.lit(1).alias("kind"), F.explode(first_ones).alias("shingle"))
+    far = members.select("id", "size", "other", F.lit(2).alias("kind"), F.explode("beyond").alias("shingle"))
+    entries = near.unionByName(far).select("id", "size", F.xxhash64("other", "kind", "shingle").alias("list"))
+    return links, groups, entries.join(groups, "id")
 
 
 def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -144,62 +220,29 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         "first_of_equal_sets",
     )
     entries = sets.join(first.withColumnRenamed("first_id", "doc_id"), ["doc_id", "set_id"], "left_semi").select(
-        F.explode("blocks").alias("block"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n")
-    )
-    in_list = W.partitionBy("block").orderBy("id")
-    members = stored(
-        entries.withColumn("head", F.first(F.struct("id", "n")).over(in_list))
-        .where(F.col("id") != F.col("head.id"))
-        .select("block", "id", "n", F.col("head.id").alias("other"), F.col("head.n").alias("other_n")),
-        "index_lists",
+        F.col("doc_id").alias("id"), F.explode("blocks").alias("list")
     )
-
-    def near_in_size(a, b):
-        return F.least(a, b) * 100 >= F.greatest(a, b) * percent
-
-    def linked(tested: DataFrame) -> DataFrame:
-        similar = tested.where(F.col("shared") * 100 >= F.col("total") * percent)
-        return similar.select(F.col("id").alias("src"), F.col("other").alias("dst"))
-
-    heads = stored(members.select("id", "n", "other", "other_n").distinct(), "list_heads")
-    tested = stored(
-        _overlaps(heads.where(near_in_size(F.col("n"), F.col("other_n"))).select("id", "other"), docs, words),
-        "compared_with_heads",
+    in_list = W.partitionBy("list").orderBy("id")
+    heads = entries.select("id", F.first("id").over(in_list).alias("other")).where("id != other").distinct()
+    heads = stored(heads, "list_heads")
+    ids = heads.select(F.explode(F.array("id", "other")).alias("id")).distinct()
+    compared = stored(_compared(heads, docs, words, percent), "compared_with_heads")
+    links = compared.where("linked").select(F.col("id").alias("src"), F.col("other").alias("dst"))
+    links, groups, entries = _traits(compared, links, ids, percent)
+
+    in_two_groups = entries.groupBy("list").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b")
+    entries = stored(entries.join(in_two_groups.select("list"), "list", "left_semi"), "open_lists")
+    near_in_size = F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent
+    pairs = entries.alias("a").join(
+        entries.alias("b"), F.expr("a.list = b.list and a.id < b.id and a.label != b.label") & near_in_size
     )
-    links = linked(tested)
-    ids = heads.select(F.explode(F.array("id", "other")).alias("id"))
-    groups = stored(connected_components(ids, links), "groups_around_heads")
+    pairs = stored(pairs.select(F.col("a.id").alias("id"), F.col("b.id").alias("other")).distinct(), "open_pairs")
+    if not pairs.isEmpty():
+        more = stored(_compared(pairs, docs, words, percent).where("linked").select("id", "other"), "more_links")
+        links = links.unionByName(more.toDF("src", "dst"))
+        groups = stored(connected_components(ids, links), "groups_of_similar_sets")
 
-    # Members that are not in the group of their list's head.
-    distance = (1 - F.col("shared") / F.col("total")).alias("distance")
-    placed = stored(
-        heads.join(tested, ["id", "other"], "left")
-        .select("id", "n", "other", distance)
-        .join(groups.withColumnRenamed("label", "own"), "id")
-        .join(groups.select(F.col("id").alias("other"), F.col("label").alias("heads")), "other"),
-        "placed_members",
-    )
-    apart = placed.where("own != heads").select("id", "other").distinct()
-    open_lists = stored(members.join(apart, ["id", "other"], "left_semi").select("block", "id", "other"), "open_lists")
-    if open_lists.isEmpty():
-        final = groups
-    else:
-        lists = members.join(open_lists.select("block").distinct(), "block", "left_semi").select("block", "id", "other")
-        of_member = placed.select("id", "n", "other", "distance", "own")
-        left = open_lists.join(of_member, ["id", "other"]).alias("a")
-        right = lists.join(of_member, ["id", "other"]).alias("b")
-        apart_at_most = 1 - threshold + 1e-9
-        pairs = left.join(
-            right,
-            (F.col("a.block") == F.col("b.block"))
-            & (F.col("a.own") != F.col("b.own"))
-            & near_in_size(F.col("a.n"), F.col("b.n"))
-            & F.coalesce(F.abs(F.col("a.distance") - F.col("b.distance")) <= apart_at_most, F.lit(True)),
-        ).select(F.least("a.id", "b.id").alias("id"), F.greatest("a.id", "b.id").alias("other"))
-        more = stored(_overlaps(stored(pairs.distinct(), "open_pairs"), docs, words), "compared_across_groups")
-        final = stored(connected_components(ids, links.unionByName(linked(more))), "groups_of_similar_sets")
-
-    labels = first.join(final.withColumnRenamed("id", "first_id"), "first_id", "left").select(
+    labels = first.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         "set_id", F.coalesce("label", "first_id").alias("component_id")
     )
     return (

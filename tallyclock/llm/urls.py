@@ -87,7 +87,7 @@ def spread(edges: DataFrame, seeds: DataFrame, rounds: int, keep: float) -> Data
 
 
 def judge_pages(
-    pages: DataFrame, allow: list[str], block: list[str], rounds: int = 8, keep: float = 0.85, threshold: float = 0.5
+    pages: DataFrame, allow: list[str], block: list[str], rounds: int = 8, keep: float = 0.85, threshold: float = 0.75
 ) -> DataFrame:
     """Give every page a verdict, ``allow`` or ``block``.
 
