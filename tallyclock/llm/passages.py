@@ -77,6 +77,8 @@ def _equal_runs(one: np.ndarray, other: np.ndarray, shifts: list[int], min_words
     found = []
     for shift in shifts:
         low, high = max(0, shift), min(len(one), len(other) + shift)
+        if high - low < min_words:  # a shift between other rows with the same ids
+            continue
         differs = np.flatnonzero(one[low:high] != other[low - shift : high - shift]) + low
         edges = np.r_[low - 1, differs, high]
         long = np.flatnonzero(np.diff(edges) > min_words)
