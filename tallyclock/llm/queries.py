@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import exact, jaccard, mixing, packing, passages, pii, quality, secrets, top_k, urls
-from .common import table
+from .common import stored, table
 
 ALLOWED = ["org/", "com/fr/"]
 BLOCKED = ["example.org/es/", "example.org/en/1", "com/de/"]
@@ -34,7 +34,8 @@ def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in the documents, with their places and probabilities."""
     docs = table(spark, folder, "documents")
-    judge = secrets.fit_filter(secrets.label_by_format(secrets.candidates(docs)))
+    findings = stored(secrets.label_by_format(secrets.candidates(docs)), "secret_candidates")
+    judge = secrets.fit_filter(findings)
     return secrets.find_secrets(docs, judge)
 
 

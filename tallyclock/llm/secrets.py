@@ -65,7 +65,6 @@ def _features(found: DataFrame, dictionary: list[str]) -> DataFrame:
     def share(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern)) / F.length(value)
 
-    known = F.array(*map(F.lit, dictionary)) if dictionary else F.array().cast("array<string>")
     triples = F.array_distinct(_triples(value))
     return found.select(
         "*",
@@ -74,7 +73,7 @@ def _features(found: DataFrame, dictionary: list[str]) -> DataFrame:
         share("[0-9]").alias("digits"),
         share("[A-Z]").alias("capitals"),
         share("[+/_-]").alias("signs"),
-        (F.size(F.array_intersect(triples, known)) / F.size(triples)).alias("coverage"),
+        (F.size(F.filter(triples, lambda t: t.isin(dictionary))) / F.size(triples)).alias("coverage"),
         F.lower(F.regexp_extract("ahead", r"(\p{L}+)[^\p{L}]*$", 1)).alias("before"),
         F.lower(F.regexp_extract("behind", r"^[^\p{L}]*(\p{L}+)", 1)).alias("after"),
     )
