@@ -14,15 +14,12 @@ Scale: the interval join is planned as an equi-join on (badge, calendar
 day) with the time test as a residual. Each window is exploded into the
 one to three days it touches, and a punch has exactly one day, so a pair is
 produced once. Badge-days that hold far more punches than a task should take (a shared
-pool badge, say) are split: either by adaptive execution's skew-join
-handling at run time, or, when ``tallyclock.skew.hotRows`` is set, by
-explicit salting: their punches are spread over several sub-keys and their
-windows replicated to each, so no single task receives a hot key whole.
+pool badge, say) are split at run time by adaptive execution's skew-join
+handling, which this inner equi-join allows.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -130,51 +127,9 @@ def window_days(windows: DataFrame, as_of=None) -> DataFrame:
     return windows.withColumn("_wday", F.explode_outer(days))
 
 
-def hot_badge_days(
-    punches: DataFrame, hot_rows: int, max_keys: int = 10_000
-) -> list[tuple[str, object, int]]:
-    """Badge-days holding at least ``hot_rows`` punches, with a salt count.
-
-    The result is tiny by construction: at most ``max_keys`` keys, each of
-    which needs ``hot_rows`` punches. Keys past ``max_keys`` are the least
-    hot ones and are still matched exactly, just unsalted.
-    """
-    counts = (
-        punches.where(F.col("employee_id").isNotNull())
-        .groupBy(
-            F.col("employee_id").alias("b"),
-            F.to_date("datetime").alias("d"),
-        )
-        .count()
-        .where(F.col("count") >= hot_rows)
-        .orderBy(F.desc("count"))
-        .limit(max_keys)
-    )
-    return [
-        (r["b"], r["d"], max(2, math.ceil(r["count"] / hot_rows)))
-        for r in counts.collect()
-    ]
-
-
-HOT_ROWS_CONF = "tallyclock.skew.hotRows"
-
-
-def default_hot_rows(spark) -> int:
-    """Punches per badge-day above which explicit salting kicks in.
-
-    Read from the session setting ``tallyclock.skew.hotRows``; 0 (the
-    default) leaves hot keys to adaptive execution, whose skew-join handling
-    splits an oversized partition of this inner join across tasks at run
-    time. Set it on clusters where a shared badge dominates the feed: the
-    extra pass that finds hot keys is one column-pruned aggregation.
-    """
-    return int(spark.conf.get(HOT_ROWS_CONF, "0") or 0)
-
-
 def join_window_days(
     wdays: DataFrame,
     punches: DataFrame,
-    hot_rows: int | None = None,
     bound_punches: bool = False,
 ) -> DataFrame:
     """Inner join of :func:`window_days` rows with the punches inside them.
@@ -182,7 +137,6 @@ def join_window_days(
     The join key is (badge, day); the time test is a residual. Rows with a
     NULL day never match. See :func:`match_punches` for the parameters.
     """
-    spark = wdays.sparkSession
     # The time test reads bounds defined after the explode, so the NOT NULL
     # checks Catalyst derives from it stay above the explode and the roster
     # scan below is identical to the one listing every shift (its exchanges
@@ -210,58 +164,16 @@ def join_window_days(
             )
     p = p.withColumn("_pday", F.to_date("punch_time"))
 
-    if hot_rows is None:
-        hot_rows = default_hot_rows(spark)
-    hot = []
-    if hot_rows and hot_rows > 0:
-        hot = hot_badge_days(punches.select("employee_id", "datetime"), hot_rows)
-    if hot:
-        hot_df = F.broadcast(
-            spark.createDataFrame(hot, "h_badge string, h_day date, h_salts int")
-        )
-        p = (
-            p.join(
-                hot_df,
-                (p["_pbadge"] == hot_df["h_badge"]) & (p["_pday"] == hot_df["h_day"]),
-                "left",
-            )
-            .withColumn(
-                "_salt",
-                F.pmod(
-                    F.xxhash64("punch_id", "punch_time"),
-                    F.coalesce(F.col("h_salts"), F.lit(1)),
-                ).cast("int"),
-            )
-            .drop("h_badge", "h_day", "h_salts")
-        )
-        w = (
-            w.join(
-                hot_df,
-                (w["employee_id"] == hot_df["h_badge"]) & (w["_wday"] == hot_df["h_day"]),
-                "left",
-            )
-            .withColumn(
-                "_salt",
-                F.explode(F.sequence(F.lit(0), F.coalesce(F.col("h_salts"), F.lit(1)) - 1)),
-            )
-            .drop("h_badge", "h_day", "h_salts")
-        )
-        cond = (
-            (w["employee_id"] == p["_pbadge"])
-            & (w["_wday"] == p["_pday"])
-            & (w["_salt"] == p["_salt"])
-        )
-    else:
-        cond = (w["employee_id"] == p["_pbadge"]) & (w["_wday"] == p["_pday"])
+    # Adaptive execution splits the partition of a hot badge-day by itself.
+    cond = (w["employee_id"] == p["_pbadge"]) & (w["_wday"] == p["_pday"])
     cond = cond & p["punch_time"].between(w["_lo"], w["_hi"])
-    return w.join(p, cond, "inner").drop("_wday", "_pday", "_pbadge", "_salt", "_lo", "_hi")
+    return w.join(p, cond, "inner").drop("_wday", "_pday", "_pbadge", "_lo", "_hi")
 
 
 def match_punches(
     windows: DataFrame,
     punches: DataFrame,
     as_of=None,
-    hot_rows: int | None = None,
     bound_punches: bool = False,
 ) -> DataFrame:
     """Pairs of (shift window, punch) with the punch inside the window.
@@ -271,11 +183,10 @@ def match_punches(
     adds ``punch_id`` and ``punch_time``. ``as_of`` (a date) keeps only shifts
     dated before it. With ``bound_punches`` the punch scan is limited to the
     span of the selected windows, which pays off when the roster was cut to a
-    date range. ``hot_rows``: salt badge-days with at least this many punches
-    (``0`` disables salting; ``None`` reads the session setting).
+    date range.
     """
     return join_window_days(
-        window_days(windows, as_of), punches, hot_rows=hot_rows, bound_punches=bound_punches
+        window_days(windows, as_of), punches, bound_punches=bound_punches
     )
 
 
@@ -310,7 +221,6 @@ def summarize_punches(
     as_of=None,
     policy: Sequence[str] = DAILY_POLICY,
     strict: bool = False,
-    hot_rows: int | None = None,
     bound_punches: bool = False,
 ) -> DataFrame:
     """One row per rostered shift and policy: punch count, first and last punch.
@@ -336,7 +246,7 @@ def summarize_punches(
             punch_windows(shifts_df, strict=strict).select(*SHIFT_KEY, "window_start", "window_end"),
             as_of,
         )
-        matched = join_window_days(wdays, punches, hot_rows=hot_rows, bound_punches=bound_punches)
+        matched = join_window_days(wdays, punches, bound_punches=bound_punches)
         # Every shift, punched or not, from the same exploded rows: both
         # branches share one roster scan and its exchanges.
         bare = wdays.select(*SHIFT_KEY, no_time)
@@ -371,7 +281,6 @@ __all__ = [
     "match_punches",
     "window_days",
     "join_window_days",
-    "hot_badge_days",
     "policies_by_code",
     "shift_policy_lookup",
     "summarize_punches",

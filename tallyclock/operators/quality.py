@@ -68,7 +68,7 @@ def unmatched_punches(attendance: DataFrame, roster: DataFrame, employees: DataF
             F.col("OUTPUNCH").alias("expected_out"),
         )
     ).select("employee_id", "shift_date", "window_start", "window_end").distinct()
-    matched = match_punches(windows, punches, hot_rows=0).select(
+    matched = match_punches(windows, punches).select(
         F.col("punch_id").alias("_mid")
     ).distinct()
     return (

@@ -109,7 +109,6 @@ def shift_facts(
     as_of=None,
     policy=DAILY_POLICY,
     strict: bool = False,
-    hot_rows: int | None = None,
     **filters,
 ) -> DataFrame:
     """Per-shift punch count and first/last punch (see ``summarize_punches``).
@@ -129,7 +128,6 @@ def shift_facts(
         as_of=cutoff,
         policy=policy,
         strict=strict,
-        hot_rows=hot_rows,
         bound_punches=bounded,
     )
 
@@ -239,7 +237,6 @@ def daily_rows(
     end=None,
     search_term: str | None = None,
     filter_by: str | None = None,
-    hot_rows: int | None = None,
     facts: DataFrame | None = None,
 ) -> DataFrame:
     """Every daily-report row with its status, before counting and paging.
@@ -252,7 +249,6 @@ def daily_rows(
         facts = shift_facts(
             tables,
             as_of=as_of,
-            hot_rows=hot_rows,
             employee=employee,
             start=start,
             end=end,
@@ -279,7 +275,6 @@ def daily_report(
     end=None,
     search_term: str | None = None,
     filter_by: str | None = None,
-    hot_rows: int | None = None,
     facts: DataFrame | None = None,
 ) -> DataFrame:
     """The unpaged daily report with ``total_records`` on every row.
@@ -291,7 +286,7 @@ def daily_report(
     the punch join.
     """
     rows = daily_rows(
-        tables, as_of, employee, start, end, search_term, filter_by, hot_rows, facts
+        tables, as_of, employee, start, end, search_term, filter_by, facts
     ).select(*DAILY_COLUMNS)
     if search_term is not None and filter_by == "status":
         # Which rows pass depends on punches: store the (filtered, smaller)
@@ -303,7 +298,7 @@ def daily_report(
         # One badge: the punch scan is cut to that badge, recounting is cheap.
         return with_total(rows, "total_records", "long")
     skeleton = daily_rows(
-        tables.replace(attendance=None), as_of, None, start, end, search_term, filter_by, 0
+        tables.replace(attendance=None), as_of, None, start, end, search_term, filter_by
     )
     total = skeleton.select(F.count(F.lit(1))).scalar()
     return rows.withColumn("total_records", total)

@@ -9,6 +9,7 @@ from the first unfinished one after a stop.
 from __future__ import annotations
 
 import posixpath
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,20 +45,27 @@ def write_daily_report(report: DataFrame, path: str) -> None:
     )
 
 
-def write_monthly_calendars(calendars: DataFrame, path: str) -> None:
-    """Write month calendars partitioned by month; a rerun replaces its months only."""
+def write_monthly_calendars(calendars: DataFrame, path: str, whole: bool = False) -> None:
+    """Write month calendars partitioned by month.
+
+    Replaces the months it holds, or with ``whole`` the entire table.
+    """
     (
         calendars.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy("month")
         .parquet(path)
     )
 
 
-def write_shift_facts(facts: DataFrame, path: str) -> None:
+def write_shift_facts(facts: DataFrame, path: str, whole: bool = False) -> None:
+    """Write shift facts partitioned by date.
+
+    Replaces the dates they hold, or with ``whole`` the entire table.
+    """
     (
         facts.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy("shift_date")
         .parquet(path)
     )
@@ -74,7 +82,7 @@ def _nightly_builders(tables: Tables, as_of, base_facts):
             lambda: ingest.leave_span_load(tables.employee_leaves, tables.employees, tables.leaves),
             ingest.write_table,
         ),
-        "shift_facts": (lambda: daily.with_cutoff(base_facts(), as_of), write_shift_facts),
+        "shift_facts": (lambda: daily.with_cutoff(base_facts(), as_of), partial(write_shift_facts, whole=True)),
         "daily_report": (
             lambda: daily.daily_report(tables, as_of=as_of, facts=daily.with_cutoff(base_facts(), as_of)),
             write_daily_report,
@@ -83,7 +91,7 @@ def _nightly_builders(tables: Tables, as_of, base_facts):
             lambda: monthly.monthly_close_calendars(
                 monthly.day_rows(tables, whole_roster=True, facts=daily.monthly_grouping(base_facts()))
             ),
-            write_monthly_calendars,
+            partial(write_monthly_calendars, whole=True),
         ),
     }
 
@@ -163,7 +171,7 @@ def late_punch_restatement(
         "employee_id", "shift_date", "window_start", "window_end"
     )
     touched = (
-        match_punches(windows, late, as_of=daily.as_of_or_today(as_of), hot_rows=0)
+        match_punches(windows, late, as_of=daily.as_of_or_today(as_of))
         .select(F.col("employee_id").alias("_tb"), F.col("shift_date").alias("_td"))
         .distinct()
     )

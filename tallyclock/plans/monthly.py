@@ -127,7 +127,6 @@ def day_rows(
     employee: str | None = None,
     search_term: str | None = None,
     whole_roster: bool = False,
-    hot_rows: int | None = None,
     facts: DataFrame | None = None,
 ) -> DataFrame:
     """Day rows of a monthly report with cells and credits of all policies.
@@ -164,7 +163,6 @@ def day_rows(
             tables.shifts,
             as_of=None,
             policy=MONTHLY_POLICY,
-            hot_rows=hot_rows,
             bound_punches=not whole_roster,
         )
     elif not whole_roster:

@@ -71,7 +71,11 @@ def _dynamic_overwrite(df: DataFrame, path: str, partition: str) -> None:
 
 
 def ingest_batch(batch: DataFrame, punches_path: str, quarantine_path: str) -> list:
-    """Load one batch; returns the punch dates it added rows to."""
+    """Load one batch; returns the dates of its valid punches.
+
+    These include dates whose punches an interrupted run has stored already, so
+    whatever is derived from them is brought up to date on the second attempt.
+    """
     spark = batch.sparkSession
     validated = validate_punches(batch).persist()
     try:
@@ -82,17 +86,14 @@ def ingest_batch(batch: DataFrame, punches_path: str, quarantine_path: str) -> l
         if existing is not None and dates:
             seen = existing.where(F.col("punch_date").isin(dates)).select(F.col("punch_id").alias("_seen"))
             clean = clean.join(seen, clean["punch_id"] == seen["_seen"], "left_anti")
-        clean = clean.persist()
-        added = _dates(clean, "punch_date")
-        if added:
+        if dates:
             clean.write.mode("append").partitionBy("punch_date").parquet(punches_path)
-        clean.unpersist()
         old_bad = read_if_exists(spark, quarantine_path)
         if old_bad is not None:
             seen = old_bad.select(F.col("punch_id").alias("_seen"))
             bad = bad.join(seen, bad["punch_id"] == seen["_seen"], "left_anti")
         bad.write.mode("append").parquet(quarantine_path)
-        return added
+        return dates
     finally:
         validated.unpersist()
 
@@ -126,12 +127,12 @@ def run_device_hourly(
     hourly_path = posixpath.join(folder, "device_hourly")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        added = ingest_batch(batch, punches_path, quarantine_path)
-        if not added:
+        dates = ingest_batch(batch, punches_path, quarantine_path)
+        if not dates:
             return
         # Hours of a date only hold punches of that date: recount those
         # dates whole and replace their partitions.
-        punches = spark.read.parquet(punches_path).where(F.col("punch_date").isin(added))
+        punches = spark.read.parquet(punches_path).where(F.col("punch_date").isin(dates))
         counts = device_hourly_punch_counts(punches).withColumn("hour_date", F.to_date("hour"))
         _dynamic_overwrite(counts, hourly_path, "hour_date")
 
@@ -157,7 +158,7 @@ def touched_shift_dates(tables: Tables, punches: DataFrame, as_of) -> list:
     windows = punch_windows(roster_employees(tables.roster, tables.employees)).select(
         "employee_id", "shift_date", "window_start", "window_end"
     )
-    m = match_punches(windows, punches, as_of=as_of, hot_rows=0)
+    m = match_punches(windows, punches, as_of=as_of)
     return _dates(m, "shift_date")
 
 
@@ -176,7 +177,7 @@ def run_shift_facts(
 
     if read_if_exists(spark, facts_path) is None:
         # Every rostered shift starts with no punches.
-        start = daily.shift_facts(tables.replace(attendance=empty), as_of=as_of, hot_rows=0)
+        start = daily.shift_facts(tables.replace(attendance=empty), as_of=as_of)
         _dynamic_overwrite(start, facts_path, "shift_date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -189,7 +190,7 @@ def run_shift_facts(
             attendance=raw_landed(spark, landing),
         )
         # The date span of the touched shifts also bounds the punch scan.
-        facts = daily.shift_facts(t, as_of=as_of, hot_rows=0, start=min(dates), end=max(dates))
+        facts = daily.shift_facts(t, as_of=as_of, start=min(dates), end=max(dates))
         _dynamic_overwrite(facts, facts_path, "shift_date")
 
     _run(punch_feed(spark, source, max_files_per_trigger), handle, posixpath.join(folder, "_checkpoint"))
@@ -212,7 +213,7 @@ def run_calendar_refresh(
     def handle(batch: DataFrame, batch_id: int) -> None:
         land_raw(batch, landing, batch_id)
         t = tables.replace(attendance=raw_landed(spark, landing))
-        rows = monthly.day_rows(t, start, end, hot_rows=0)
+        rows = monthly.day_rows(t, start, end)
         monthly.attendance_calendar(rows, None, 0).write.mode("overwrite").parquet(calendar_path)
 
     _run(punch_feed(spark, source, max_files_per_trigger), handle, posixpath.join(folder, "_checkpoint"))

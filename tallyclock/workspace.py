@@ -35,11 +35,13 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    """Whether a complete table lies at ``path``.
+
+    A write leaves its success marker last, so a half-written folder counts as
+    no table. Any other storage error is raised.
+    """
+    marker = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(path, "_SUCCESS"))
+    return marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(marker)
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:

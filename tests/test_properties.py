@@ -11,11 +11,12 @@ from compare import rows_of_spark
 from golden import golden_tables
 from tallyclock.operators import analytics, clusters, quality
 from tallyclock.operators.graph import connected_components
+from tallyclock.operators.matching import match_punches, punch_windows, roster_employees
 from tallyclock.plans import daily, jobs, monthly
 from tallyclock.plans.sql_entry import register_report_function
 from tallyclock.sources import ingest
 from tallyclock.sources.schemas import ATTENDANCE, EMPLOYEE_LEAVES, EMPLOYEES
-from tallyclock.sources.tables import Tables
+from tallyclock.sources.tables import Tables, feed_path
 from tallyclock.streaming import punch_feed
 
 AS_OF = "2025-07-15"
@@ -37,10 +38,40 @@ def test_punch_order_does_not_matter(tables):
     assert _sorted(a) == _sorted(b)
 
 
-def test_salted_matching_equals_plain(tables):
-    plain = daily.shift_facts(tables, as_of=AS_OF, hot_rows=0)
-    salted = daily.shift_facts(tables, as_of=AS_OF, hot_rows=20)
-    assert _sorted(plain) == _sorted(salted)
+def test_hot_badge_day_is_split_and_counted_exactly(spark, tables):
+    """One badge-day with far more punches than all others."""
+    shift = tables.roster.where("SHIFT = 'DAY' AND EMPID = 'POOL-0001'").orderBy("PDATE").limit(1)
+    hot = shift.select(
+        F.explode(F.sequence(F.lit(0), F.lit(299_999))).alias("n"), "EMPID", "INPUNCH"
+    ).select(
+        (F.col("n") + 10_000_000).cast("long").alias("punch_id"),
+        F.col("EMPID").alias("employee_id"),
+        (F.col("INPUNCH") + F.make_dt_interval(secs=F.pmod("n", F.lit(3600)))).alias("datetime"),
+        F.lit("T").alias("device_id"),
+        F.lit(None).cast("string").alias("punch_type"),
+        F.col("INPUNCH").alias("received_at"),
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        windows = punch_windows(roster_employees(tables.roster, tables.employees))
+        matches = match_punches(windows, hot.repartition(8))
+        assert matches.select("punch_id").distinct().count() == 300_000
+        matches.write.format("noop").mode("overwrite").save()
+        rows = matches.groupBy("shift_date").count()
+        rows.collect()
+        assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def test_pages_concatenate_to_the_report(tables):
@@ -418,3 +449,27 @@ def test_nightly_tables_equal_direct_results(spark, tables, scratch):
     cal = spark.read.parquet(scratch + "/monthly_calendars")
     direct = monthly.monthly_close_calendars(monthly.day_rows(tables, whole_roster=True))
     assert _sorted(cal.select(*direct.columns)) == _sorted(direct)
+
+
+def test_hourly_counts_recover_hours_of_an_interrupted_batch(spark, small_dir, scratch):
+    """Punches stored before a stop are counted when the batch runs again."""
+    feed = feed_path(small_dir, "attendance")
+    punches, quarantine = f"{scratch}/punches", f"{scratch}/quarantine"
+    punch_feed.ingest_batch(spark.read.parquet(feed), punches, quarantine)
+    path = punch_feed.run_device_hourly(spark, feed, scratch)
+    want = analytics.device_hourly_punch_counts(spark.read.parquet(punches))
+    assert _sorted(spark.read.parquet(path).select(*want.columns)) == _sorted(want)
+
+
+def test_half_written_summaries_are_rebuilt(spark, tables, scratch):
+    """A nightly run ignores summaries whose write was stopped, and drops dates that left the roster."""
+    half = f"{scratch}/_work/{AS_OF}/shift_summaries"
+    daily.shift_facts(tables, as_of=False).limit(10).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(half)
+    counts = dict(jobs.nightly_attendance_run(spark, tables, scratch, AS_OF).collect())
+    assert counts["shift_facts"] == daily.shift_facts(tables, as_of=AS_OF).count()
+    shorter = tables.replace(roster=tables.roster.where("PDATE < '2025-06-01'"))
+    later = dt.date.fromisoformat(str(AS_OF)) + dt.timedelta(days=1)
+    counts = dict(jobs.nightly_attendance_run(spark, shorter, scratch, later).collect())
+    assert counts["shift_facts"] == daily.shift_facts(shorter, as_of=later).count()
