@@ -38,6 +38,8 @@ CLASS_RATIO = 1.6
 NEAR, FAR = 0.4, 0.65
 #: The odds that two linked sets share no whole block are below exp(-SURE).
 SURE = 20
+#: Into how many levels the excesses of a head's members are cut.
+LEVELS = 8
 
 
 @lru_cache(None)
@@ -168,11 +170,48 @@ def _centred(members: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _rarest_first(centred: DataFrame) -> DataFrame:
+    """Put each member's differences in the order of how few members of its head have them."""
+    each = centred.select("id", "other", F.explode("differences").alias("shingle"))
+    counted = each.join(each.groupBy("other", "shingle").count(), ["other", "shingle"])
+    ordered = counted.groupBy("id", "other").agg(F.array_sort(F.collect_list(F.struct("count", "shingle"))).alias("ordered"))
+    return centred.drop("differences").join(
+        ordered.select("id", "other", F.col("ordered.shingle").alias("differences")), ["id", "other"]
+    )
+
+
+def _shared_differences(centred: DataFrame, percent: int) -> DataFrame:
+    """Index entries of near members, of which linked ones share one.
+
+    Two linked members share the more differences the higher their excesses
+    are. So excesses are cut into levels, each two levels have their own lists,
+    and a member enters only so many of its rarest differences that it shares
+    one with each linked member of the other level. Members of the lower level
+    are ``searched`` in the lists.
+    """
+    lowest = F.col("centre.excess")
+    step = F.floor((F.col("most") - lowest) / LEVELS) + 1
+    own = F.floor((F.col("excess") - lowest) / step)
+    partners = centred.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level"))
+    shares = F.ceil((F.col("excess") + lowest + F.col("level") * step) / (2 * (100 + percent)))
+    entered = F.size("differences") - F.greatest(shares, F.lit(1)) + 1
+    return partners.select(
+        "id", "size", "other",
+        (F.least("own", "level") * LEVELS + F.greatest("own", "level")).alias("levels"),
+        (F.col("own") <= F.col("level")).alias("searched"),
+        F.explode(F.slice("differences", F.lit(1), F.greatest(entered, F.lit(0)).cast("int"))).alias("shingle"),
+    )
+
+
 def _traits(compared: DataFrame, links: DataFrame, ids: DataFrame, percent: int):
     """What members that may still have unknown links share with these.
 
     Returns all links known so far, the groups they make, and index entries
-    (``list``, ``id``, ``size``, ``label``) of which linked members share one.
+    (``list``, ``id``, ``size``, ``searched``, ``label``): of two linked members
+    one is searched in a list that the other has too. The differences from any
+    head that both are near tell whether they are linked, so entries name the
+    head they are about (``head``, null if the member is far from it) and all
+    heads that the member is near (``near_to``).
     """
     groups = stored(connected_components(ids, links), "groups_around_heads")
     # Only heads with members outside their group leave pairs open.
@@ -182,7 +221,7 @@ def _traits(compared: DataFrame, links: DataFrame, ids: DataFrame, percent: int)
 
     # Whoever is linked to another member for sure is linked to the most usual one.
     centred = stored(_centred(members, percent), "differences")
-    centre = centred.groupBy("other").agg(F.min(F.struct("excess", "id")).alias("centre"))
+    centre = centred.groupBy("other").agg(F.min(F.struct("excess", "id")).alias("centre"), F.max("excess").alias("most"))
     centred = centred.join(centre, "other")
     sure = centred.where("excess + centre.excess <= 0 and id != centre.id")
     sure = stored(sure.select(F.col("id").alias("src"), F.col("centre.id").alias("dst")).distinct(), "sure_links")
@@ -190,13 +229,16 @@ def _traits(compared: DataFrame, links: DataFrame, ids: DataFrame, percent: int)
         links = links.unionByName(sure)
         groups = stored(connected_components(ids, links), "groups_around_centres")
 
-    # Other linked members share one of the first n-grams of these.
-    shares = F.greatest(F.ceil((F.col("excess") + F.col("centre.excess")) / (2 * (100 + percent))), F.lit(1))
-    first_ones = F.slice("differences", F.lit(1), F.greatest(F.size("differences") - shares + 1, F.lit(0)).cast("int"))
-    near = centred.select("id", "size", "other", F.lit(1).alias("kind"), F.explode(first_ones).alias("shingle"))
-    far = members.select("id", "size", "other", F.lit(2).alias("kind"), F.explode("beyond").alias("shingle"))
-    entries = near.unionByName(far).select("id", "size", F.xxhash64("other", "kind", "shingle").alias("list"))
-    return links, groups, entries.join(groups, "id")
+    near = _shared_differences(_rarest_first(centred), percent).withColumn("head", F.col("other"))
+    far = members.select(
+        "id", "size", "other", F.lit(-1).alias("levels"), F.lit(True).alias("searched"), F.explode("beyond").alias("shingle")
+    ).withColumn("head", F.lit(None).cast("long"))
+    entries = near.unionByName(far).select(
+        "id", "size", "searched", "head", F.xxhash64("other", F.col("levels").cast("long"), "shingle").alias("list")
+    )
+    near_heads = compared.where("apart is not null").select("id", "other").unionByName(ids.select("id", F.col("id").alias("other")))
+    near_heads = near_heads.groupBy("id").agg(F.collect_set("other").alias("near_to"))
+    return links, groups, entries.join(groups.join(near_heads, "id"), "id")
 
 
 def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -233,10 +275,16 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     in_two_groups = entries.groupBy("list").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b")
     entries = stored(entries.join(in_two_groups.select("list"), "list", "left_semi"), "open_lists")
     near_in_size = F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent
-    pairs = entries.alias("a").join(
-        entries.alias("b"), F.expr("a.list = b.list and a.id < b.id and a.label != b.label") & near_in_size
+    pairs = entries.where("searched").alias("a").join(
+        entries.alias("b"),
+        F.expr("a.list = b.list and a.label != b.label and (a.id < b.id or not b.searched)")
+        & near_in_size
+        # A pair is only looked for under the first head that both are near.
+        & F.expr("array_min(array_intersect(a.near_to, b.near_to)) <=> a.head"),
+    )
+    pairs = stored(
+        pairs.select(F.least("a.id", "b.id").alias("id"), F.greatest("a.id", "b.id").alias("other")).distinct(), "open_pairs"
     )
-    pairs = stored(pairs.select(F.col("a.id").alias("id"), F.col("b.id").alias("other")).distinct(), "open_pairs")
     if not pairs.isEmpty():
         more = stored(_compared(pairs, docs, words, percent).where("linked").select("id", "other"), "more_links")
         links = links.unionByName(more.toDF("src", "dst"))
