@@ -192,6 +192,39 @@ def attendance_rate_by_month(facts: DataFrame) -> DataFrame:
     )
 
 
+def with_department(people: DataFrame, employees: DataFrame) -> DataFrame:
+    """Add the department of the employee record with the same badge and name.
+
+    The smallest id decides when several records match.
+    """
+    dept = employees.groupBy(
+        F.col("employee_id").alias("_b"), F.col("name").alias("_n")
+    ).agg(F.min_by("department", "id").alias("department"))
+    same = (people["employee_id"] == dept["_b"]) & people["name"].eqNullSafe(dept["_n"])
+    return people.join(dept, same, "left").drop("_b", "_n")
+
+
+def attendance_rate_by_department_month(rates: DataFrame, employees: DataFrame) -> DataFrame:
+    """Roll up ``attendance_rate_by_month``; people weigh by their workdays."""
+    agg = with_department(rates, employees).groupBy("department", "month").agg(
+        F.sum("workdays").alias("workdays"), F.sum("attended_days").alias("attended_days")
+    )
+    return agg.withColumn("rate", F.col("attended_days").cast("double") / F.col("workdays"))
+
+
+def late_arrivals(in_out: DataFrame, grace_minutes: int = 10) -> DataFrame:
+    """Workday shifts begun later than planned plus a grace, per person and month.
+
+    ``late_minutes`` counts from the planned start, in whole minutes per shift.
+    """
+    late_by = micros_between("expected_in", "actual_in")
+    late = in_out.where(is_workday_row() & (late_by > grace_minutes * 60 * MICROS_PER_SECOND))
+    return late.groupBy("employee_id", "name", month_start("shift_date").alias("month")).agg(
+        F.count(F.lit(1)).cast("int").alias("late_shifts"),
+        F.sum(whole_minutes(late_by)).cast("long").alias("late_minutes"),
+    )
+
+
 def overtime_top_by_department(ot_month: DataFrame, employees: DataFrame, top: int = 5) -> DataFrame:
     """The ``top`` overtime earners per department and month.
 
@@ -199,15 +232,7 @@ def overtime_top_by_department(ot_month: DataFrame, employees: DataFrame, top: i
     (the smallest id when several match). Ranking keeps each group's best
     rows map-side before the shuffle.
     """
-    dept = employees.groupBy(
-        F.col("employee_id").alias("_b"), F.col("name").alias("_n")
-    ).agg(F.min_by("department", "id").alias("department"))
-    j = ot_month.where(F.col("total_minutes") > 0)
-    j = j.join(
-        dept,
-        (j["employee_id"] == dept["_b"]) & j["name"].eqNullSafe(dept["_n"]),
-        "left",
-    )
+    j = with_department(ot_month.where(F.col("total_minutes") > 0), employees)
     w = Window.partitionBy("department", "month").orderBy(
         F.col("total_minutes").desc(), F.col("employee_id").asc(), F.col("name").asc_nulls_last()
     )

@@ -384,6 +384,20 @@ def attendance_rate_by_month_run(spark, base_dir, as_of=RUN_DATE):
     return analytics.attendance_rate_by_month(daily.shift_facts(_t(spark, base_dir), as_of=as_of))
 
 
+def attendance_rate_by_department_month_run(spark, base_dir, as_of=RUN_DATE):
+    """Share of rostered workdays punched, per department and month."""
+    t = _t(spark, base_dir)
+    rates = analytics.attendance_rate_by_month(daily.shift_facts(t, as_of=as_of))
+    return analytics.attendance_rate_by_department_month(rates, t.employees)
+
+
+def late_arrivals_run(spark, base_dir, as_of=RUN_DATE, grace_minutes=10):
+    """Late shifts and minutes per person and month, judged by the current roster only."""
+    t = _t(spark, base_dir)
+    current = t.replace(roster=ingest.roster_upsert(t.roster))
+    return analytics.late_arrivals(daily.punch_in_out(daily.shift_facts(current, as_of=as_of)), grace_minutes)
+
+
 def overtime_top_by_department_run(spark, base_dir, as_of=RUN_DATE):
     """Top five overtime earners per department and month."""
     t = _t(spark, base_dir)
