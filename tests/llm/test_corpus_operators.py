@@ -172,6 +172,25 @@ def test_jaccard_groups_equal_brute_force(spark, n, percent):
     assert sorted(map(tuple, found)) == brute_groups(rows, n, percent)
 
 
+def test_jaccard_links_away_from_the_centre_of_a_family(spark):
+    """Branches of one text, most too far from it to be linked, each with close copies of its own."""
+    rng, rows = random.Random(3), []
+    base, spare = words(rng, 150), words(rng, 6)
+    for branch in range(60):
+        text = list(base)
+        for _ in range(branch % 12 + 2):
+            text[rng.randrange(0, 150, 3)] = rng.choice(spare)
+        for _ in range(3):
+            rows.append((len(rows), " ".join(text)))
+            text = list(text)
+            text[rng.randrange(150)] = rng.choice(spare)
+    rng.shuffle(rows)
+    found = jaccard.jaccard_groups(documents(spark, rows), 4, 85).collect()
+    expected = brute_groups(rows, 4, 85)
+    assert len({group for _, _, group in expected}) > 10
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_jaccard_odd_rows(spark):
     found = jaccard.jaccard_groups(documents(spark, ODD)).collect()
     assert len(found) == len(ODD)
