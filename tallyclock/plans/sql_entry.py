@@ -30,7 +30,11 @@ from ..operators.rules import (
 from ..sources.tables import Tables
 from .daily import daily_rows
 
-ROWS_VIEW = "tallyclock_daily_report_rows"
+
+def _rows_view(name: str) -> str:
+    """Each function reads a view of its own."""
+    return f"tallyclock_{name}_rows"
+
 
 _UNPUNCHED = {
     "actual_in": "CAST(NULL AS TIMESTAMP_NTZ)",
@@ -76,7 +80,8 @@ def _function_sql(name: str) -> str:
     returns = ", ".join(f"`{c}` {t}" for c, t in _COLUMNS)
     order = ", ".join(f"`{c}` ASC NULLS LAST" for c in _ORDER)
     plain = ", ".join(f"`{c}`" for c, _ in _COLUMNS)
-    like = "'%' || search_term || '%'"
+    # As in like_pattern: a backslash that escapes nothing is dropped.
+    like = r"'%' || regexp_replace(search_term, r'(\\[%_\\])|\\', '$1') || '%'"
     return f"""
 CREATE OR REPLACE TEMPORARY FUNCTION {name}(
   employee STRING DEFAULT NULL,
@@ -90,7 +95,7 @@ CREATE OR REPLACE TEMPORARY FUNCTION {name}(
 RETURNS TABLE ({returns}, total_records BIGINT)
 RETURN
   WITH picked AS (
-    SELECT {cols} FROM {ROWS_VIEW}
+    SELECT {cols} FROM {_rows_view(name)}
     WHERE (start_date IS NULL OR shift_date >= start_date)
       AND (end_date IS NULL OR shift_date <= end_date)
       AND (employee IS NULL OR employee_id = employee)
@@ -139,7 +144,7 @@ def register_report_function(
             .parquet(folder)
         )
         rows = spark.read.parquet(folder).drop("shift_month")
-    rows.createOrReplaceTempView(ROWS_VIEW)
+    rows.createOrReplaceTempView(_rows_view(name))
     spark.sql(_function_sql(name))
     return name
 
