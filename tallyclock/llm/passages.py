@@ -3,14 +3,15 @@
 A full suffix array has an entry per word of the corpus. Here only suffixes
 that start at a minimiser are kept: the position whose following words have the
 smallest hash in a sliding window. Two copies of a passage have their minimisers
-at the same places, so each passage keeps a suffix near its beginning. Suffixes
-are sorted by the words that follow, neighbours are compared, and the match is
-extended to both sides over the real words.
+at the same places, so each passage keeps a suffix near its beginning, and its
+copies meet under the words the suffix begins with. Where more than two
+documents meet, the whole runs of words around that beginning tell which of
+them belong together. Texts that meet are then compared over all their words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from .common import mixed, ngram_hashes, stored, with_texts, word_hashes, word_places
+from .common import ngram_hashes, stored, with_texts, word_hashes, word_places
 
 #: Positions of which one is kept, and words that decide which.
 WINDOW, KEY_WORDS = 16, 8
@@ -33,64 +34,78 @@ def minimisers(words: np.ndarray) -> np.ndarray:
     return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
 
-def _suffixes(docs: DataFrame, min_words: int) -> DataFrame:
-    """Kept suffixes with hashes of their first words (``head``) and of the next
-    ones (``tail``; fewer, or none, at the end of a text)."""
-    head_words = min_words - WINDOW + 1
+def _beginnings(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the kept suffixes start, and hashes of their first words.
+
+    Every run of ``min_words`` words holds such a beginning whole, at most
+    ``WINDOW - 1`` words after its own start.
+    """
+    if len(words) < min_words:
+        return np.array([], np.int64), words[:0]
+    heads = ngram_hashes(words, min_words - WINDOW + 1)
+    at = minimisers(words)
+    at = at[at < len(heads)]
+    return at, heads[at]
+
+
+def _hashes_by_document(docs: DataFrame, name: str, hashes: Callable[..., np.ndarray]) -> DataFrame:
+    """A row per document and different hash that ``hashes`` finds in its words.
+
+    Columns of ``docs`` after ``doc_id`` and ``text`` are passed on to ``hashes``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(0, len(batch), 1000):
-                ids, places, heads, tails = [], [], [], []
-                for doc_id, text in zip(batch.column(0)[k : k + 1000], batch.column(1)[k : k + 1000]):
-                    words = word_hashes(text.as_py())
-                    if len(words) < min_words:
-                        continue
-                    head = ngram_hashes(words, head_words)
-                    at = minimisers(words)
-                    at = at[at < len(head)]
-                    after = ngram_hashes(np.r_[words, np.zeros(min_words, np.uint64)], WINDOW - 1)
-                    # Of suffixes that begin alike one is enough; the others are found again below.
-                    _, once = np.unique(head[at] + mixed(after[at + head_words]), return_index=True)
-                    at = at[once]
-                    ids.append(np.full(len(at), doc_id.as_py()))
-                    places.append(at)
-                    heads.append(head[at])
-                    tails.append(after[at + head_words])
-                if ids:
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(np.concatenate(ids), pa.int64()),
-                            pa.array(np.concatenate(places).astype(np.int32)),
-                            pa.array(np.concatenate(heads).view(np.int64)),
-                            pa.array((np.concatenate(tails) >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-                        ],
-                        names=["doc_id", "at", "head", "tail"],
-                    )
-
-    rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
-    return rows.mapInArrow(run, "doc_id long, at int, head long, tail int")
-
-
-def _equal_runs(one: np.ndarray, other: np.ndarray, shifts: list[int], min_words: int) -> list[tuple[int, int]]:
-    """Word ranges of ``one`` that equal ``other`` moved by one of ``shifts``."""
-    found = []
-    for shift in shifts:
-        low, high = max(0, shift), min(len(one), len(other) + shift)
-        if high - low < min_words:  # a shift between other rows with the same ids
-            continue
-        differs = np.flatnonzero(one[low:high] != other[low - shift : high - shift]) + low
-        edges = np.r_[low - 1, differs, high]
-        long = np.flatnonzero(np.diff(edges) > min_words)
-        found += [(int(edges[i]) + 1, int(edges[i + 1])) for i in long]
-    return found
-
-
-def _everywhere(words: np.ndarray, ranges: list[tuple[int, int]], min_words: int) -> list[tuple[int, int]]:
-    """All places where runs of ``min_words`` words from ``ranges`` occur, merged."""
-    runs = ngram_hashes(words, min_words)
-    known = np.unique(np.concatenate([runs[low : high - min_words + 1] for low, high in ranges]))
-    inside = np.isin(runs, known)
+                ids, found = [], []
+                for doc_id, text, *more in zip(*(c[k : k + 1000] for c in batch.columns)):
+                    found.append(np.unique(hashes(word_hashes(text.as_py()), *more)))
+                    ids.append(np.full(len(found[-1]), doc_id.as_py(), np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(ids)), pa.array(np.concatenate(found).view(np.int64))], names=["doc_id", name]
+                )
+
+    return docs.mapInArrow(run, f"doc_id long, {name} long")
+
+
+def _groups(members: DataFrame, key: str) -> DataFrame:
+    """Keys that several documents have, with the lowest and highest of these."""
+    return (
+        members.groupBy(key)
+        .agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest"), F.count("*").alias("members"))
+        .where("lowest < highest")
+    )
+
+
+def _partners(docs: DataFrame, min_words: int) -> DataFrame:
+    """Pairs of documents that together show every repeated run of ``min_words`` words.
+
+    Each document that holds such a run is paired with another that holds it.
+    """
+
+    def runs_around(words: np.ndarray, wanted: pa.ListScalar) -> np.ndarray:
+        at, heads = _beginnings(words, min_words)
+        at = at[np.isin(heads, wanted.values.to_numpy().view(np.uint64))]
+        runs = ngram_hashes(words, min_words)
+        starts = np.unique(at[:, None] - np.arange(WINDOW))
+        return runs[starts[(starts >= 0) & (starts < len(runs))]]
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
+    heads = stored(_hashes_by_document(texts, "head", lambda words: _beginnings(words, min_words)[1]), "passage_beginnings")
+    shared = stored(_groups(heads, "head"), "shared_beginnings")
+    # Two documents can only have each other; among more, the beginning alone doesn't tell.
+    two = shared.where("members = 2")
+    couples = two.select("lowest", "highest").union(two.select("highest", "lowest")).toDF("doc_id", "other_id")
+    crowded = heads.join(shared.where("members > 2"), "head", "left_semi").groupBy("doc_id").agg(F.collect_set("head").alias("heads"))
+    runs = stored(_hashes_by_document(texts.join(crowded, "doc_id"), "run", runs_around), "passage_runs")
+    other = F.when(F.col("doc_id") == F.col("lowest"), F.col("highest")).otherwise(F.col("lowest"))
+    matched = runs.join(_groups(runs, "run"), "run").select("doc_id", other.alias("other_id"))
+    return stored(couples.unionByName(matched).distinct(), "passage_partners")
+
+
+def _shared_ranges(runs: np.ndarray, other_runs: np.ndarray, min_words: int) -> list[tuple[int, int]]:
+    """Word ranges, merged, of all ``runs`` that are among ``other_runs``."""
+    inside = np.isin(runs, other_runs)
     edges = np.flatnonzero(np.diff(np.r_[False, inside, False]))
     merged: list[tuple[int, int]] = []
     for low, high in zip(edges[::2].tolist(), (edges[1::2] + min_words - 1).tolist()):
@@ -112,47 +127,20 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     only its own document repeats doesn't count, nor do rows that repeat an id.
     """
     assert min_words >= WINDOW + 2 * KEY_WORDS
-    alike = W.partitionBy("head")
-    order = alike.orderBy("tail", "doc_id", "at")
-    place = F.struct("doc_id", "at")
-
-    def elsewhere(column):
-        return F.when(column["doc_id"] != F.col("doc_id"), column)
-
-    # The neighbour before or after; where that is in the same document, the
-    # first or last suffix with the same beginning.
-    neighbours = (
-        _suffixes(docs, min_words)
-        .withColumn("before", F.lag(place).over(order))
-        .withColumn("after", F.lead(place).over(order))
-        .where("before is not null or after is not null")
-        .withColumn("lowest", F.min(place).over(alike))
-        .withColumn("highest", F.max(place).over(alike))
-        .withColumn("match", F.coalesce(*(elsewhere(F.col(c)) for c in ("before", "after", "lowest", "highest"))))
-        .where("match is not null")
-    )
-    # Where a match lies doesn't matter, only how far the two copies are shifted.
-    pairs = stored(
-        neighbours.groupBy("doc_id", F.col("match.doc_id").alias("other_id")).agg(
-            F.collect_set(F.col("at") - F.col("match.at")).alias("shifts")
-        ),
-        "matching_suffixes",
-    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_id, last_text, last_words = None, None, None
+        last_id, last_text, last_runs = None, None, None
         for batch in batches:
             rows = []
-            for doc_id, other_id, shifts, text, other_text in zip(*batch.columns):
+            for doc_id, other_id, text, other_text in zip(*batch.columns):
                 key = other_id.as_py()
                 # Rows with the same partner follow each other.
-                if last_words is None or key != last_id or other_text != last_text:
-                    last_id, last_text, last_words = key, other_text, word_hashes(other_text.as_py())
+                if last_runs is None or key != last_id or other_text != last_text:
+                    last_id, last_text = key, other_text
+                    last_runs = ngram_hashes(word_hashes(other_text.as_py()), min_words)
                 whole = text.as_py()
-                words = word_hashes(whole)
-                found = _equal_runs(words, last_words, shifts.as_py(), min_words)
+                found = _shared_ranges(ngram_hashes(word_hashes(whole), min_words), last_runs, min_words)
                 if found:
-                    found = _everywhere(words, found, min_words)
                     places = word_places(whole, [w for low, high in found for w in (low, high - 1)])
                     rows += [
                         (doc_id.as_py(), key, *found[i], places[2 * i][0], places[2 * i + 1][1])
@@ -164,8 +152,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
                 names=["doc_id", "other_id", "first_word", "end_word", "start", "end"],
             )
 
-    texts = with_texts(pairs, docs, "doc_id", "other_id")
-    found = texts.select("doc_id", "other_id", "shifts", "doc_id_text", "other_id_text").mapInArrow(
+    texts = with_texts(_partners(docs, min_words), docs, "doc_id", "other_id")
+    found = texts.select("doc_id", "other_id", "doc_id_text", "other_id_text").mapInArrow(
         run, "doc_id long, other_id long, first_word long, end_word long, start long, end long"
     )
     # Merge what overlaps within a document.

@@ -222,6 +222,20 @@ def test_repeated_passages(spark):
     assert {r.doc_id for r in passages.repeated_passages(same_ids).collect()} <= {0, 1, 2}
 
 
+def test_passages_that_differ_only_around_common_words(spark):
+    """Many documents share 47 words; only the line before or after them tells which share 50."""
+    rng = random.Random(9)
+    common, rows = words(rng, 47), []
+    for holder in range(60):
+        line = words(rng, 5)
+        for _ in range(2):
+            whole = line + common if holder % 2 else common + line
+            rows.append((len(rows), " ".join(words(rng, 20) + whole + words(rng, 20))))
+    rng.shuffle(rows)
+    found = passages.repeated_passages(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.other_id, r.n_words) for r in found) == [(i, i ^ 1, 52) for i in range(120)]
+
+
 # --- top k -----------------------------------------------------------------------
 
 
