@@ -12,12 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyclock.llm import exact, jaccard, mixing, packing, quality
-from tallyclock.llm.common import stored, table
+from tallyclock.llm.common import full_text, stored, table
 
 #: Documents with a lower quality score are rejected.
 MIN_QUALITY = 0.7
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, which names a row even where it has no ``doc_id``.
+
+    It is the ``doc_id`` if there is one, and else a hash of the row above all usual ids.
+    """
+    hashed = F.xxhash64("doc_id", "source", full_text()).bitwiseAND(2**62 - 1) + 2**62
+    return docs.withColumn("_row", F.coalesce(F.col("doc_id").cast("long"), hashed))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that the quality classifier takes for good."""
     model = quality.fit_quality(docs, table(spark, folder, "labels"))
@@ -26,20 +35,25 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of identical texts."""
-    kept = exact.exact_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    kept = exact.exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_keep"), F.col("digest").alias("_digest"))
+    same = (exact.text_digest() == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_keep"))
+    return docs.join(kept, same, "left_semi")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group linked by similar sets of five-word runs."""
-    dropped = jaccard.jaccard_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    rows = with_row_ids(docs)
+    groups = jaccard.jaccard_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    rows = with_row_ids(docs)
+    mixed = mixing.mix_sources(rows.select(F.col("_row").alias("doc_id"), "source", "text"))
+    copies = mixed.where("copies > 0").select(F.col("doc_id").alias("_row"), "copies").distinct()
+    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
