@@ -19,12 +19,15 @@ MIN_QUALITY = 0.7
 
 
 def with_row_ids(docs: DataFrame) -> DataFrame:
-    """Add ``_row``, which names a row even where it has no ``doc_id``.
+    """Add ``_row``, which names a row even where its ``doc_id`` doesn't.
 
-    It is the ``doc_id`` if there is one, and else a hash of the row above all usual ids.
+    It is the ``doc_id`` if no other row has it, and else, or where it is null,
+    a hash of the row above all usual ids. Only equal rows share one.
     """
+    unclear = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("_id"), F.lit(True).alias("_unclear"))
+    rows = docs.join(stored(unclear, "unclear_ids"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     hashed = F.xxhash64("doc_id", "source", full_text()).bitwiseAND(2**62 - 1) + 2**62
-    return docs.withColumn("_row", F.coalesce(F.col("doc_id").cast("long"), hashed))
+    return rows.select(*docs.columns, F.when(F.col("_unclear"), hashed).otherwise(F.col("doc_id").cast("long")).alias("_row"))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,9 +38,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of identical texts."""
-    kept = exact.exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_keep"), F.col("digest").alias("_digest"))
-    same = (exact.text_digest() == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_keep"))
-    return docs.join(kept, same, "left_semi")
+    repeated = exact.exact_duplicates(docs).where("group_size > 1")
+    repeated = stored(repeated.select(F.col("digest").alias("_digest"), F.col("keep_id").alias("_keep")).distinct(), "repeated_texts")
+    rows = docs.withColumn("_digest", exact.text_digest())
+    single = rows.join(repeated, "_digest", "left_anti").select(*docs.columns)
+    # Several rows may have both the text and the id that stays.
+    chosen = rows.join(repeated, "_digest").where(F.col("doc_id").eqNullSafe(F.col("_keep")))
+    chosen = chosen.groupBy("_digest").agg(F.min(F.struct(*docs.columns)).alias("_first"))
+    return single.unionByName(chosen.select("_first.*"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -23,3 +23,17 @@ def test_documents_without_id_stay(spark):
     for stage in (pipeline.drop_exact_copies, pipeline.drop_near_copies, pipeline.mix):
         assert set(apply(spark, stage, rows)) == set(rows)
     assert apply(spark, pipeline.drop_near_copies, [*rows, near]) == sorted(rows, key=repr)
+
+
+def test_rows_that_share_an_id_are_judged_each_by_itself(spark):
+    rng = random.Random(2)
+    one, two, three = text(rng), text(rng), text(rng)
+    equal = [(1, "a", one)] * 3 + [(2, "a", two), (2, "b", two), (None, "a", three), (None, "a", three)]
+    assert apply(spark, pipeline.drop_exact_copies, equal) == [(1, "a", one), (2, "a", two), (None, "a", three)]
+
+    rows = [(1, "a", one), (5, "a", one + " more"), (5, "a", two), (5, "a", three), (5, "a", three + " more")]
+    kept = apply(spark, pipeline.drop_near_copies, rows)
+    assert len(kept) == 3 and {rows[0], rows[2]} < set(kept)
+
+    mixed = apply(spark, pipeline.mix, [(7, "a", text(rng)) for _ in range(5)])
+    assert len(mixed) == len(set(mixed)) == 5
