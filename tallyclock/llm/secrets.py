@@ -1,7 +1,7 @@
 """Finding credentials in texts, with a random forest against false findings.
 
-A generator proposes every long token that could be a key, a token or a
-password. Most are ordinary: long words, numbers, names. A random forest,
+One generator proposes every long token that could be a key, a token or a
+password, another whatever is given to a name such as password. Most are ordinary: long words, numbers, names. A random forest,
 trained on labelled findings, tells them apart by the candidate's length, how
 its characters change between letters, digits and signs, how much of it reads
 like words, where the document comes from, and the words next to it. Everything
@@ -18,20 +18,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import full_text, stored
-from .spans import spans
+from .spans import overlaps, spans
 
 #: Runs of key characters, long enough for a credential.
 CANDIDATE = r"(?:\G|(?<![A-Za-z0-9+/_-]))[A-Za-z0-9+/_-]{12,}+"
 #: Formats that only credentials have: an access key id, and a value given to a
 #: name such as password or token. They label findings where nobody has.
 KEY_FORMAT = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]{10,})$"
-SECRET_NAME = r"(?i)(password|passwd|secret|token|api_?key)[\x20]?[=:][\x20]?[\"']?$"
+GIVEN = r"(?i)(password|passwd|secret|token|api_?key)[\x20]?[=:][\x20]?[\"']?"
+SECRET_NAME = GIVEN + "$"
+#: A credential's name with its value: up to the closing quote, or without quotes
+#: up to white space or what ends a value in links and markup.
+NAMED = GIVEN.removesuffix(r"[\"']?") + r"(?:\"[^\"\r\n]++\"|'[^'\r\n]++'|[\"']?[^\s\"'&<>]++)"
 #: Letter triples that count as word-like; there are 17,576 at most.
 TRIPLES = 2_000
 NUMBERS = ("length", "changes", "digits", "capitals", "signs", "coverage")
 WORDS = ("path", "before", "after")
 
 
+def _named_values(text: Column) -> Column:
+    """Values given to credential names, of any length and with any signs."""
+
+    def value_of(span: Column) -> Column:
+        name = F.length(F.regexp_extract(span["value"], "^" + GIVEN, 0))
+        rest = F.substring(span["value"], name + 1, F.length(span["value"]))
+        # Without a closing quote, punctuation at the end belongs to the sentence.
+        value = F.regexp_replace(rest, r"[\"']$|(?<![\"'.,;:)\]}])[.,;:)\]}]+$", "")
+        start = span["start"] + name
+        return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"))
+
+    return F.filter(F.transform(spans(text, NAMED), value_of), lambda s: s["value"] != "")
+
+
 def candidates(docs: DataFrame) -> DataFrame:
     """Every candidate of every text, with its place and surroundings."""
     text = full_text()
@@ -44,14 +62,23 @@ def candidates(docs: DataFrame) -> DataFrame:
             ahead.alias("ahead"), F.substring(text, end + 1, F.lit(24)).alias("behind"),
         )
 
-    found = docs.select("doc_id", "source", F.explode(F.transform(spans(text, CANDIDATE), around)).alias("c"))
+    rows = docs.select("doc_id", "source", text.alias("text"), _named_values(text).alias("named"))
+    text = F.col("text")
+    tokens = F.filter(spans(text, CANDIDATE), lambda t: ~F.exists("named", lambda s: overlaps(s, t)))
+    found = rows.select("doc_id", "source", F.explode(F.transform(F.concat("named", tokens), around)).alias("c"))
     return found.select("doc_id", F.coalesce("source", F.lit("")).alias("path"), "c.*")
 
 
 def label_by_format(found: DataFrame) -> DataFrame:
-    """Label candidates by formats that leave no doubt, as ``label`` 1 or 0."""
-    sure = F.col("value").rlike(KEY_FORMAT) | F.col("ahead").rlike(SECRET_NAME)
-    return found.withColumn("label", sure.cast("double"))
+    """Label candidates by formats that leave no doubt, as ``label`` 1 or 0.
+
+    A short plain word without quotes, as in "secret: the", may be a password
+    or prose. Its label is null: nothing is learnt from it.
+    """
+    named = F.col("ahead").rlike(SECRET_NAME)
+    unclear = named & F.col("value").rlike(r"^\p{L}{1,11}$") & ~F.col("ahead").rlike("[\"']$")
+    sure = F.col("value").rlike(KEY_FORMAT) | named
+    return found.withColumn("label", F.when(~unclear, sure.cast("double")))
 
 
 def _triples(value: Column) -> Column:

@@ -308,6 +308,22 @@ def test_secrets(spark):
     assert secrets.find_secrets(documents(spark, []), judge).count() == 0
 
 
+def test_secrets_of_any_form_behind_their_name(spark):
+    """All passwords are made up for the test."""
+    rng = random.Random(10)
+    plain = "an extraordinarily uncomplicated internationalization of straightforwardness"
+    values = ["".join(rng.choice("abcXYZ0123456789&$!.#") for _ in range(rng.randrange(5, 16))) + "x" for _ in range(80)]
+    rows = [(i, f'{plain} password = "{v}" {plain}') for i, v in enumerate(values)]
+    rows += [(100, f'{plain} password = "Tr0ub4dor&3" {plain}'), (101, f"{plain} passwd: s3cr$t, {plain}"), (102, "password='two words 7'")]
+    docs = documents(spark, rows)
+    judge = secrets.fit_filter(secrets.label_by_format(secrets.candidates(docs.where("doc_id < 60"))))
+    found = {r.doc_id: r for r in secrets.find_secrets(docs, judge).collect()}
+    expected = dict(enumerate(values)) | {100: "Tr0ub4dor&3", 101: "s3cr$t", 102: "two words 7"}
+    assert {i: r.value for i, r in found.items()} == expected
+    texts = dict(rows)
+    assert all(texts[i][r.start : r.end] == r.value for i, r in found.items())
+
+
 # --- pages --------------------------------------------------------------------------------
 
 
