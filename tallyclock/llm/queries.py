@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact, jaccard, mixing, packing, passages, pii, quality, secrets, top_k, urls
+from . import centroids, exact, jaccard, mixing, packing, passages, pii, quality, secrets, simhash, top_k, urls
 from .common import stored, table
 
 ALLOWED = ["org/", "com/fr/"]
@@ -107,3 +107,17 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by similar sets of four-word runs."""
     return jaccard.jaccard_groups(table(spark, folder, "documents"), words=4, percent=85)
+
+
+def simhash_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by fingerprints that differ in at most three bits."""
+    groups = simhash.simhash_groups(table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def centroid_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each vector of 64 finite components, in steps of 1/1024."""
+    vectors = table(spark, folder, "embeddings").where(F.size("embedding") == 64)
+    clusters = centroids.centroid_clusters(vectors.select("vec_id", top_k.quantised(F.col("embedding"), 1024).alias("components")))
+    places = F.array_join(F.transform("centroid", lambda c: c.cast("string")), ",")
+    return clusters.withColumn("centroid_sha256", F.sha2(places.cast("binary"), 256)).drop("centroid")
