@@ -222,6 +222,7 @@ def summarize_punches(
     policy: Sequence[str] = DAILY_POLICY,
     strict: bool = False,
     bound_punches: bool = False,
+    punched_only: bool = False,
 ) -> DataFrame:
     """One row per rostered shift and policy: punch count, first and last punch.
 
@@ -229,7 +230,8 @@ def summarize_punches(
     ``punches=None`` summarizes the shifts with no punches at all. The
     result is grouped by the shift key plus ``policy`` columns; identical
     roster rows and identical policy rows multiply ``punch_count``, and a
-    shift with no punches keeps ``punch_count = 0``.
+    shift with no punches keeps ``punch_count = 0``, or has no row with
+    ``punched_only``.
 
     Plan: matched pairs and the bare shift rows are unioned and grouped once,
     which is a left join plus aggregate in a single shuffle with map-side
@@ -247,10 +249,11 @@ def summarize_punches(
             as_of,
         )
         matched = join_window_days(wdays, punches, bound_punches=bound_punches)
-        # Every shift, punched or not, from the same exploded rows: both
-        # branches share one roster scan and its exchanges.
-        bare = wdays.select(*SHIFT_KEY, no_time)
-        pairs = bare.unionByName(matched.select(*SHIFT_KEY, "punch_time"))
+        pairs = matched.select(*SHIFT_KEY, "punch_time")
+        if not punched_only:
+            # Every shift, punched or not, from the same exploded rows: both
+            # branches share one roster scan and its exchanges.
+            pairs = wdays.select(*SHIFT_KEY, no_time).unionByName(pairs)
     facts = (
         pairs
         .groupBy(*SHIFT_KEY)

@@ -1,27 +1,27 @@
-"""Batch jobs that write tables: nightly refresh, month-end close, restatement.
+"""Batch jobs that write tables: loads, nightly refresh, month-end close, restatement.
 
-Every table is replaced whole (or, for partitioned tables, partition by
-partition with dynamic overwrite), so a rerun gives the same result as the
-first run. The nightly run records a marker per finished table and resumes
-from the first unfinished one after a stop.
+Tables are published in one step (see ``sources.published``), whole or by
+partition, so a rerun gives the same result as the first run and a stop leaves
+no half-written table. The nightly run notes which version of each table it
+has finished and resumes from the first unfinished one after a stop.
 """
 
 from __future__ import annotations
 
 import posixpath
-from functools import partial
+import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timecalc import month_start
-from ..operators.matching import SHIFT_KEY, DAILY_POLICY, match_punches, punch_windows, roster_employees
+from ..operators.paging import page
 from ..sources import ingest
+from ..sources.published import MORE, PARTS, publish, published, versions
 from ..sources.tables import Tables
-from ..workspace import table_exists
 from . import daily, monthly
-
-FACT_KEY = SHIFT_KEY + list(DAILY_POLICY)
+from .summaries import count_in, start_summaries
 
 # Tables the nightly run writes, in order.
 NIGHTLY_TABLES = (
@@ -35,71 +35,65 @@ NIGHTLY_TABLES = (
 )
 
 
-def write_daily_report(report: DataFrame, path: str) -> None:
-    """Write the daily report partitioned by shift month."""
-    (
-        report.withColumn("shift_month", month_start("shift_date"))
-        .write.mode("overwrite")
-        .partitionBy("shift_month")
-        .parquet(path)
-    )
+def load_punches(raw: DataFrame, folder: str) -> DataFrame:
+    """Load ``folder``/punches, partitioned by date, and ``folder``/punch_quarantine."""
+    publish(ingest.punch_quarantine(raw), posixpath.join(folder, "punch_quarantine"))
+    return publish(ingest.punch_ingest(raw), posixpath.join(folder, "punches"), "punch_date")
 
 
-def write_monthly_calendars(calendars: DataFrame, path: str, whole: bool = False) -> None:
-    """Write month calendars partitioned by month.
+def load_leave_spans(tables: Tables, folder: str) -> DataFrame:
+    """Load ``folder``/leave_spans and ``folder``/leave_quarantine."""
+    publish(ingest.leave_span_quarantine(tables.employee_leaves, tables.employees), posixpath.join(folder, "leave_quarantine"))
+    spans = ingest.leave_span_load(tables.employee_leaves, tables.employees, tables.leaves)
+    return publish(spans, posixpath.join(folder, "leave_spans"))
+
+
+def load_employees(employees: DataFrame, folder: str) -> DataFrame:
+    """Load ``folder``/employees and ``folder``/employee_quarantine."""
+    publish(ingest.employee_quarantine(employees), posixpath.join(folder, "employee_quarantine"))
+    return publish(ingest.employee_load(employees), posixpath.join(folder, "employees"))
 
-    Replaces the months it holds, or with ``whole`` the entire table.
-    """
-    (
-        calendars.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if whole else "dynamic")
-        .partitionBy("month")
-        .parquet(path)
-    )
 
+def publish_daily_report(report: DataFrame, path: str) -> DataFrame:
+    """Publish the daily report partitioned by shift month."""
+    return publish(report.withColumn("shift_month", month_start("shift_date")), path, "shift_month").drop("shift_month")
 
-def write_shift_facts(facts: DataFrame, path: str, whole: bool = False) -> None:
-    """Write shift facts partitioned by date.
 
-    Replaces the dates they hold, or with ``whole`` the entire table.
+def publish_month(df: DataFrame, path: str, month) -> DataFrame:
+    """Publish one month's grid or calendar in a table partitioned by month.
+
+    Only that month is replaced, so months can be rebuilt alone. Returns the
+    month's rows in the order of people.
     """
-    (
-        facts.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if whole else "dynamic")
-        .partitionBy("shift_date")
-        .parquet(path)
-    )
+    month = F.lit(month).cast("date")
+    table = publish(df.withColumn("month", month), path, "month", PARTS)
+    return page(table.where(F.col("month") == month).drop("month"), monthly.PERSON_ORDER, None, None)
 
 
 def _nightly_builders(tables: Tables, as_of, base_facts):
-    """How each nightly table is built; ``base_facts()`` gives the shared summaries."""
+    """How each nightly table is built, and its partition column; ``base_facts()`` gives the shared summaries."""
     raw = tables.attendance
     return {
-        "punches": (lambda: ingest.punch_ingest(raw), lambda df, p: ingest.write_punches(df, p)),
-        "punch_quarantine": (lambda: ingest.punch_quarantine(raw), ingest.write_table),
-        "current_roster": (lambda: ingest.roster_upsert(tables.roster), ingest.write_table),
-        "leave_spans": (
-            lambda: ingest.leave_span_load(tables.employee_leaves, tables.employees, tables.leaves),
-            ingest.write_table,
-        ),
-        "shift_facts": (lambda: daily.with_cutoff(base_facts(), as_of), partial(write_shift_facts, whole=True)),
+        "punches": (lambda: ingest.punch_ingest(raw), "punch_date"),
+        "punch_quarantine": (lambda: ingest.punch_quarantine(raw), None),
+        "current_roster": (lambda: ingest.roster_upsert(tables.roster), None),
+        "leave_spans": (lambda: ingest.leave_span_load(tables.employee_leaves, tables.employees, tables.leaves), None),
+        "shift_facts": (lambda: daily.with_cutoff(base_facts(), as_of), "shift_date"),
         "daily_report": (
-            lambda: daily.daily_report(tables, as_of=as_of, facts=daily.with_cutoff(base_facts(), as_of)),
-            write_daily_report,
+            lambda: daily.daily_report(tables, as_of=as_of, facts=daily.with_cutoff(base_facts(), as_of)).withColumn(
+                "shift_month", month_start("shift_date")
+            ),
+            "shift_month",
         ),
         "monthly_calendars": (
             lambda: monthly.monthly_close_calendars(
                 monthly.day_rows(tables, whole_roster=True, facts=daily.monthly_grouping(base_facts()))
             ),
-            partial(write_monthly_calendars, whole=True),
+            "month",
         ),
     }
 
 
-def _marker_path(out_dir: str, as_of, table: str) -> str:
-    return posixpath.join(out_dir, "_runs", str(as_of), table)
-
-
 def nightly_attendance_run(
     spark: SparkSession,
     tables: Tables,
@@ -109,171 +103,73 @@ def nightly_attendance_run(
 ) -> DataFrame:
     """Load the raw tables and refresh every derived table for ``as_of``.
 
-    Tables whose marker for this run date exists are skipped, so a run that
-    stopped part-way resumes with the first unfinished table. Returns one row
-    per table with its row count. ``stop_after`` ends the run after that many
-    tables (used to rehearse a stop).
+    All run dates share the tables. The label of a table's version tells for
+    which run date it was built: a run that stopped part-way resumes with the
+    first table that doesn't hold its own date. Returns one row per table with
+    its row count. ``stop_after`` ends the run after that many tables (used to
+    rehearse a stop).
     """
-    summaries_path = posixpath.join(out_dir, "_work", str(as_of), "shift_summaries")
+    label = str(as_of)
+    summaries_path = posixpath.join(out_dir, "_work", label, "shift_summaries")
 
     def base_facts() -> DataFrame:
         # One punch matching for the whole run: summaries without a cutoff,
         # stored once, then cut for the daily tables and regrouped for the
         # monthly ones. A resumed run reads them back.
-        if not table_exists(spark, summaries_path):
-            daily.shift_facts(tables, as_of=False).write.mode("overwrite").parquet(summaries_path)
-        return spark.read.parquet(summaries_path)
+        stored = published(spark, summaries_path)
+        return publish(daily.shift_facts(tables, as_of=False), summaries_path) if stored is None else stored
+
+    def finished(name: str) -> DataFrame | None:
+        """The note of a table that this run date has written last."""
+        made_of = versions(spark, posixpath.join(out_dir, name))
+        note = published(spark, posixpath.join(out_dir, "_runs", label, name))
+        return note if made_of and made_of[-1].label == label else None
 
     builders = _nightly_builders(tables, as_of, base_facts)
+    notes = []
     done = 0
     for name in NIGHTLY_TABLES:
-        marker = _marker_path(out_dir, as_of, name)
-        if table_exists(spark, marker):
-            continue
-        if stop_after is not None and done >= stop_after:
-            break
-        build, write = builders[name]
-        path = posixpath.join(out_dir, name)
-        write(build(), path)
-        rows = spark.read.parquet(path).count()
-        spark.createDataFrame([(name, rows)], "table_name string, rows bigint").write.mode(
-            "overwrite"
-        ).parquet(marker)
-        done += 1
-    markers = [
-        _marker_path(out_dir, as_of, n)
-        for n in NIGHTLY_TABLES
-        if table_exists(spark, _marker_path(out_dir, as_of, n))
-    ]
-    if not markers:
-        return spark.createDataFrame([], "table_name string, rows bigint")
-    return spark.read.parquet(*markers)
-
-
-def late_punch_restatement(
-    tables: Tables,
-    received_before,
-    as_of,
-) -> DataFrame:
-    """Shift summaries restated after punches received on or after ``received_before``.
-
-    The first build uses punches received earlier. Late punches are matched
-    to roster windows to find the badge-days they touch; only those shifts
-    are recomputed over all punches, every other summary is kept. ``restated``
-    marks rows whose count, first or last punch changed (or that are new).
+        note = finished(name)
+        if note is None:
+            if stop_after is not None and done >= stop_after:
+                break
+            build, partition = builders[name]
+            rows = publish(build(), posixpath.join(out_dir, name), partition, label=label).count()
+            counted = spark.createDataFrame([(name, rows)], "table_name string, rows bigint")
+            note = publish(counted, posixpath.join(out_dir, "_runs", label, name))
+            done += 1
+        notes.append(note)
+    return reduce(DataFrame.unionByName, notes, spark.createDataFrame([], "table_name string, rows bigint"))
+
+
+def late_punch_restatement(tables: Tables, path: str, received_before, as_of) -> DataFrame:
+    """Keep the shift summaries at ``path`` and restate them after late punches.
+
+    The first build counts punches received before ``received_before``. The
+    others are then matched alone and counted into the shifts they touch.
+    ``restated`` marks the summaries they changed. Running it again changes
+    nothing.
     """
     cutoff = F.lit(received_before).cast("timestamp_ntz")
-    early = tables.attendance.where(F.col("received_at") < cutoff)
-    late = tables.attendance.where(~(F.col("received_at") < cutoff) | F.col("received_at").isNull())
-    first = daily.shift_facts(tables.replace(attendance=early), as_of=as_of)
-
-    windows = punch_windows(roster_employees(tables.roster, tables.employees)).select(
-        "employee_id", "shift_date", "window_start", "window_end"
-    )
-    touched = (
-        match_punches(windows, late, as_of=daily.as_of_or_today(as_of))
-        .select(F.col("employee_id").alias("_tb"), F.col("shift_date").alias("_td"))
-        .distinct()
-    )
-    roster_touched = tables.roster.join(
-        touched, (tables.roster["EMPID"] == touched["_tb"]) & (tables.roster["PDATE"] == touched["_td"]), "left_semi"
-    )
-    redone = daily.shift_facts(tables.replace(roster=roster_touched), as_of=as_of)
-    kept = first.join(
-        touched,
-        (first["employee_id"] == touched["_tb"]) & (first["shift_date"] == touched["_td"]),
-        "left_anti",
-    )
-    final = kept.unionByName(redone)
-    prev = first.select(
-        *[F.col(c).alias(f"_p_{c}") for c in FACT_KEY],
-        F.col("punch_count").alias("_p_n"),
-        F.col("first_punch").alias("_p_first"),
-        F.col("last_punch").alias("_p_last"),
-        F.lit(True).alias("_p_found"),
-    )
-    cond = None
-    for c in FACT_KEY:
-        term = final[c].eqNullSafe(prev[f"_p_{c}"])
-        cond = term if cond is None else cond & term
-    j = final.join(prev, cond, "left")
-    changed = (
-        F.col("_p_found").isNull()
-        | ~F.col("punch_count").eqNullSafe(F.col("_p_n"))
-        | ~F.col("first_punch").eqNullSafe(F.col("_p_first"))
-        | ~F.col("last_punch").eqNullSafe(F.col("_p_last"))
-    )
-    return j.select(*FACT_KEY, "punch_count", "first_punch", "last_punch", changed.alias("restated"))
-
+    early = F.coalesce(F.col("received_at") < cutoff, F.lit(False))
+    start_summaries(tables.replace(attendance=tables.attendance.where(early)), path, as_of)
+    label = "received-from-" + re.sub(r"\W", "-", str(received_before))
+    count_in(tables, tables.attendance.where(~early), path, as_of, label)
+    return published(tables.spark, path)
 
-def restate_shift_facts_table(restated: DataFrame, path: str) -> None:
-    """Overwrite only the shift-date partitions that hold restated rows."""
-    dates = [r[0] for r in restated.where("restated").select("shift_date").distinct().collect()]
-    if not dates:
-        return
-    part = restated.where(F.col("shift_date").isin(dates)).drop("restated")
-    write_shift_facts(part, path)
 
-
-def write_month_table(df: DataFrame, path: str, month) -> None:
-    """Write one month's grid or calendar into a table partitioned by month.
-
-    Only that month's partition is replaced, so months can be rebuilt alone.
-    """
-    (
-        df.withColumn("month", F.lit(month).cast("date"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(path)
-    )
-
-
-def merge_roster_tables(spark: SparkSession, incoming: DataFrame, folder: str) -> int:
+def merge_roster_tables(spark: SparkSession, incoming: DataFrame, folder: str) -> DataFrame:
     """Merge roster lines into ``folder``/current, keeping replaced lines in ``folder``/history.
 
-    The current roster is kept as numbered versions (partition ``version``);
-    readers take the highest. A merge writes the next version and appends to
-    the history only the replaced lines it does not hold yet, so merging the
-    same lines again changes neither table. Returns the new version number.
+    The history is extended first, by the replaced lines it does not hold yet.
+    So merging the same lines again, or again after a stop, changes neither
+    table. Returns the current roster.
     """
     current_path = posixpath.join(folder, "current")
     history_path = posixpath.join(folder, "history")
-    current = None
-    version = 0
-    if table_exists(spark, current_path):
-        versions = spark.read.parquet(current_path)
-        version = versions.select(F.max("version")).first()[0]
-        current = versions.where(F.col("version") == version).drop("version")
-    new_current, replaced = ingest.merge_roster(current, incoming)
-    if table_exists(spark, history_path):
-        old = spark.read.parquet(history_path)
-        replaced = replaced.exceptAll(old.select(*ingest.ROSTER_COLUMNS)).distinct()
-    replaced.write.mode("append").parquet(history_path)
-    new_current.withColumn("version", F.lit(version + 1)).write.mode("append").partitionBy(
-        "version"
-    ).parquet(current_path)
-    return version + 1
-
-
-def current_roster(spark: SparkSession, folder: str) -> DataFrame:
-    versions = spark.read.parquet(posixpath.join(folder, "current"))
-    latest = versions.select(F.max("version")).first()[0]
-    return versions.where(F.col("version") == latest).drop("version")
-
-
-def load_reference_tables(spark: SparkSession, tables: Tables, folder: str) -> None:
-    """Load employees, shift policies and leave spans, each with its quarantine."""
-    ingest.write_table(ingest.employee_load(tables.employees), posixpath.join(folder, "employees"))
-    ingest.write_table(
-        ingest.employee_quarantine(tables.employees), posixpath.join(folder, "employee_quarantine")
-    )
-    ingest.write_table(ingest.shift_policy_load(tables.shifts), posixpath.join(folder, "shift_policies"))
-    ingest.write_table(
-        ingest.leave_span_load(tables.employee_leaves, tables.employees, tables.leaves),
-        posixpath.join(folder, "leave_spans"),
-    )
-    ingest.write_table(
-        ingest.leave_span_quarantine(tables.employee_leaves, tables.employees),
-        posixpath.join(folder, "leave_quarantine"),
-    )
+    new_current, replaced = ingest.merge_roster(published(spark, current_path), incoming)
+    old = published(spark, history_path, replaced.schema)
+    if old is not None:
+        replaced = replaced.exceptAll(old).distinct()
+    publish(replaced, history_path, change=MORE)
+    return publish(new_current, current_path)

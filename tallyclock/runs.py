@@ -4,8 +4,9 @@ Every function takes ``(spark, base_dir)`` plus keyword parameters whose
 defaults are those of a scheduled run over the first half of 2025: the run
 date is 2025-07-15 (shifts on or after it collect no punches), monthly
 reports default to March 2025, and so on. Pass other values to run for
-another period. Results are lazy DataFrames except for the runs that write
-tables (streams, the nightly run), which return what they wrote.
+another period. Loads, reports kept as tables, streams and the nightly run
+write their tables under ``folder`` (by default a new one in the checkpoint
+folder) and return what they wrote; the other results are lazy DataFrames.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from .operators.matching import POLICY_COLUMNS, roster_employees, shift_policy_l
 from .plans import daily, jobs, monthly
 from .plans.sql_entry import register_report_function
 from .sources import ingest
+from .sources.published import PARTS, publish, published
 from .sources.tables import Tables, feed_path
 from .streaming import punch_feed
 from .workspace import new_run_folder
@@ -123,9 +125,10 @@ def daily_status_run(spark, base_dir, as_of=RUN_DATE):
 # --- daily report ------------------------------------------------------------------
 
 
-def daily_attendance_report_run(spark, base_dir, as_of=RUN_DATE):
-    """The whole daily report with the row count on every row."""
-    return daily.daily_report(_t(spark, base_dir), as_of=as_of)
+def daily_attendance_report_run(spark, base_dir, as_of=RUN_DATE, folder=None):
+    """The whole daily report with the row count on every row, as a table by shift month."""
+    folder = folder or new_run_folder(spark, "daily_attendance_report")
+    return jobs.publish_daily_report(daily.daily_report(_t(spark, base_dir), as_of=as_of), folder)
 
 
 def daily_report_page_run(spark, base_dir, as_of=RUN_DATE, limit=1000, offset=2000):
@@ -200,9 +203,10 @@ def monthly_totals_run(spark, base_dir, start=MONTH_START, end=MONTH_END):
     return monthly.monthly_totals(_days(spark, base_dir, start, end))
 
 
-def monthly_attendance_grid_run(spark, base_dir, start=MONTH_START, end=MONTH_END):
-    """The 31-column grid with total hours, absences and leave days."""
-    return monthly.monthly_grid(_days(spark, base_dir, start, end))
+def monthly_attendance_grid_run(spark, base_dir, start=MONTH_START, end=MONTH_END, folder=None):
+    """The 31-column grid with total hours, absences and leave days, as a table by month."""
+    folder = folder or new_run_folder(spark, "monthly_attendance_grid")
+    return jobs.publish_month(monthly.monthly_grid(_days(spark, base_dir, start, end)), folder, start)
 
 
 def monthly_grid_paged_run(spark, base_dir, start=MONTH_START, end=MONTH_END, limit=50, offset=100):
@@ -212,11 +216,12 @@ def monthly_grid_paged_run(spark, base_dir, start=MONTH_START, end=MONTH_END, li
     return monthly.monthly_grid_paged(rows, limit, offset, monthly.people(t, start, end))
 
 
-def attendance_calendar_run(spark, base_dir, start=MONTH_START, end=MONTH_END, limit=None, offset=0):
-    """Date-keyed calendar with totals and the person count."""
+def attendance_calendar_run(spark, base_dir, start=MONTH_START, end=MONTH_END, folder=None):
+    """Date-keyed calendar with totals and the person count, as a table by month."""
     t = _t(spark, base_dir)
-    rows = monthly.day_rows(t, start, end)
-    return monthly.attendance_calendar(rows, limit, offset, monthly.people(t, start, end))
+    folder = folder or new_run_folder(spark, "attendance_calendar")
+    calendar = monthly.attendance_calendar(monthly.day_rows(t, start, end), None, 0, monthly.people(t, start, end))
+    return jobs.publish_month(calendar, folder, start)
 
 
 def monthly_default_range_run(spark, base_dir, as_of="2025-04-20"):
@@ -244,27 +249,30 @@ def calendar_cross_month_run(spark, base_dir, start="2025-05-15", end="2025-06-1
     return monthly.attendance_calendar(rows, limit, offset, monthly.people(t, start, end))
 
 
-def monthly_close_calendars_run(spark, base_dir):
-    """Calendars of every person for every month of the roster."""
-    return monthly.monthly_close_calendars(monthly.day_rows(_t(spark, base_dir), whole_roster=True))
+def monthly_close_calendars_run(spark, base_dir, folder=None):
+    """Calendars of every person for every month of the roster; each replaces its month in the table."""
+    folder = folder or new_run_folder(spark, "monthly_close_calendars")
+    calendars = monthly.monthly_close_calendars(monthly.day_rows(_t(spark, base_dir), whole_roster=True))
+    return publish(calendars, folder, "month", PARTS)
 
 
 # --- loaders -----------------------------------------------------------------------
 
 
-def punch_ingest_run(spark, base_dir):
-    """Valid punches, one per punch id, badge trimmed, with the punch date."""
-    return ingest.punch_ingest(_t(spark, base_dir).attendance)
+def punch_ingest_run(spark, base_dir, folder=None):
+    """Load valid punches, one per punch id, badge trimmed, by punch date; rejected ones go to quarantine."""
+    return jobs.load_punches(_t(spark, base_dir).attendance, folder or new_run_folder(spark, "punch_ingest"))
 
 
-def punch_quarantine_run(spark, base_dir):
-    """Rejected punches with the reason."""
-    return ingest.punch_quarantine(_t(spark, base_dir).attendance)
+def punch_quarantine_run(spark, base_dir, folder=None):
+    """Rejected punches with the reason, as a table."""
+    folder = folder or new_run_folder(spark, "punch_quarantine")
+    return publish(ingest.punch_quarantine(_t(spark, base_dir).attendance), folder)
 
 
-def roster_upsert_run(spark, base_dir):
-    """The current roster: the latest publication of each badge and day."""
-    return ingest.roster_upsert(_t(spark, base_dir).roster)
+def roster_upsert_run(spark, base_dir, folder=None):
+    """Merge the roster into the current one; replaced lines go to its history."""
+    return jobs.merge_roster_tables(spark, _t(spark, base_dir).roster, folder or new_run_folder(spark, "roster_upsert"))
 
 
 def roster_change_log_run(spark, base_dir):
@@ -272,20 +280,20 @@ def roster_change_log_run(spark, base_dir):
     return ingest.roster_change_log(_t(spark, base_dir).roster)
 
 
-def employee_load_run(spark, base_dir):
-    """Employees with the number of records holding each badge."""
-    return ingest.employee_load(_t(spark, base_dir).employees)
+def employee_load_run(spark, base_dir, folder=None):
+    """Load employees with the number of records holding each badge."""
+    return jobs.load_employees(_t(spark, base_dir).employees, folder or new_run_folder(spark, "employee_load"))
 
 
-def leave_span_load_run(spark, base_dir):
-    """Leave spans that can cover days, with name and length."""
-    t = _t(spark, base_dir)
-    return ingest.leave_span_load(t.employee_leaves, t.employees, t.leaves)
+def leave_span_load_run(spark, base_dir, folder=None):
+    """Load leave spans that can cover days, with name and length; the others go to quarantine."""
+    return jobs.load_leave_spans(_t(spark, base_dir), folder or new_run_folder(spark, "leave_span_load"))
 
 
-def shift_policy_load_run(spark, base_dir):
-    """Policies by normalized code, flagging codes whose variants disagree."""
-    return ingest.shift_policy_load(_t(spark, base_dir).shifts)
+def shift_policy_load_run(spark, base_dir, folder=None):
+    """Load policies by normalized code, flagging codes whose variants disagree."""
+    folder = folder or new_run_folder(spark, "shift_policy_load")
+    return publish(ingest.shift_policy_load(_t(spark, base_dir).shifts), folder)
 
 
 # --- jobs that write ---------------------------------------------------------------
@@ -299,7 +307,7 @@ def punch_stream_ingest_run(spark, base_dir, folder=None):
     """Drain the punch feed as a stream into the punch table; returns the table."""
     folder = folder or new_run_folder(spark, "punch_stream_ingest")
     punches, _ = punch_feed.run_punch_ingest(spark, _punch_source(base_dir), folder)
-    return spark.read.parquet(punches).select(
+    return published(spark, punches).select(
         "punch_id", "employee_id", "datetime", "device_id", "punch_type", "received_at", "punch_date"
     )
 
@@ -308,14 +316,14 @@ def device_hourly_counts_stream_run(spark, base_dir, folder=None):
     """Keep hourly terminal counts current from the punch feed; returns the table."""
     folder = folder or new_run_folder(spark, "device_hourly_counts_stream")
     path = punch_feed.run_device_hourly(spark, _punch_source(base_dir), folder)
-    return spark.read.parquet(path).select("device_id", "hour", "punches", "badges", "late")
+    return published(spark, path).select("device_id", "hour", "punches", "badges", "late")
 
 
 def punch_stream_shift_facts_run(spark, base_dir, as_of=RUN_DATE, folder=None):
     """Keep shift summaries current from the punch feed; returns the table."""
     folder = folder or new_run_folder(spark, "punch_stream_shift_facts")
     path = punch_feed.run_shift_facts(spark, _t(spark, base_dir), _punch_source(base_dir), folder, as_of)
-    return spark.read.parquet(path).select(*daily.FACT_KEY, "punch_count", "first_punch", "last_punch")
+    return published(spark, path).select(*daily.FACT_KEY, "punch_count", "first_punch", "last_punch")
 
 
 def calendar_stream_refresh_run(spark, base_dir, start="2025-06-01", end="2025-06-30", folder=None):
@@ -324,12 +332,14 @@ def calendar_stream_refresh_run(spark, base_dir, start="2025-06-01", end="2025-0
     path = punch_feed.run_calendar_refresh(
         spark, _t(spark, base_dir), _punch_source(base_dir), folder, start, end
     )
-    return spark.read.parquet(path)
+    return published(spark, path)
 
 
-def late_punch_restatement_run(spark, base_dir, received_before="2025-04-01 00:00:00", as_of=RUN_DATE):
+def late_punch_restatement_run(spark, base_dir, received_before="2025-04-01 00:00:00", as_of=RUN_DATE, folder=None):
     """Shift summaries restated after late punches, flagging what changed."""
-    return jobs.late_punch_restatement(_t(spark, base_dir), received_before, as_of)
+    folder = folder or new_run_folder(spark, "late_punch_restatement")
+    restated = jobs.late_punch_restatement(_t(spark, base_dir), folder, received_before, as_of)
+    return restated.select(*daily.FACT_KEY, "punch_count", "first_punch", "last_punch", "restated")
 
 
 def nightly_attendance_run_run(spark, base_dir, as_of=RUN_DATE, out_dir=None):

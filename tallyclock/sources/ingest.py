@@ -1,9 +1,9 @@
 """Loading raw tables into clean, keyed tables.
 
-Each loader is a pure DataFrame transformation (so it can be tested and
-reused by the streaming jobs) plus a writer that replaces its target whole,
-which makes reruns idempotent: running a load twice, or again after a stop
-part-way, leaves the same table.
+Each loader is a pure DataFrame transformation, so it can be tested and
+reused by the streaming jobs. Jobs publish its result whole (see
+``published``): running a load twice, or again after a stop part-way, leaves
+the same table.
 """
 
 from __future__ import annotations
@@ -83,15 +83,6 @@ def punch_quarantine(raw: DataFrame) -> DataFrame:
     return quarantined_punches(validate_punches(raw))
 
 
-def write_punches(clean: DataFrame, path: str) -> None:
-    """Replace the punch table, partitioned by ``punch_date``."""
-    clean.write.mode("overwrite").partitionBy("punch_date").parquet(path)
-
-
-def write_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
-
 # --- roster ---------------------------------------------------------------
 
 ROSTER_COLUMNS = ["EMPID", "PDATE", "SHIFT", "INPUNCH", "OUTPUNCH", "published_at"]

@@ -2,22 +2,21 @@
 
 The punch feed is a folder (or glob) of Parquet files that terminals' exports
 land in; Structured Streaming reads it in file order. Each micro-batch is
-handled in ``foreachBatch`` with writes that are safe to repeat: when a
-batch is replayed after a restart, the same rows land in the same place and
+handled in ``foreachBatch`` and published in one step. When a batch is
+replayed after a restart, what it had published already is recognised and
 nothing is counted twice.
 
 * :func:`run_punch_ingest` validates, quarantines and de-duplicates against
-  the punch table (only the date partitions the batch touches), then
-  appends.
+  the punch table (only the date partitions the batch touches), then appends.
 * :func:`run_device_hourly` also refreshes hourly terminal counts, replacing
-  only the hour-date partitions the batch touched.
-* :func:`run_shift_facts` lands raw rows per batch id (a replayed batch
-  overwrites its own slot) and restates the shift summaries of the shift
-  dates whose windows the batch's punches fall in, however late they are.
-* :func:`run_calendar_refresh` rebuilds one month's calendar after each batch.
-
-Progress is checkpointed under the session's checkpoint folder, so a
-stopped job restarts where it left off.
+  only the dates the batch touched.
+* :func:`run_shift_facts` counts a batch's punches into the stored shift
+  summaries, however late they are; earlier punches are not read again.
+* :func:`run_calendar_refresh` does the same and then rebuilds one month's
+  calendar from the summaries.
+
+Progress is checkpointed beside the tables, so a stopped job restarts where
+it left off.
 """
 
 from __future__ import annotations
@@ -28,14 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.analytics import device_hourly_punch_counts
-from ..operators.matching import match_punches, punch_windows, roster_employees
 from ..plans import daily, monthly
+from ..plans.summaries import count_in, start_summaries
 from ..sources.ingest import clean_punches, quarantined_punches, validate_punches
+from ..sources.published import MORE, PARTS, publish, published
 from ..sources.schemas import ATTENDANCE
 from ..sources.tables import Tables
-from ..workspace import read_if_exists
-
-RAW_COLUMNS = [f.name for f in ATTENDANCE.fields]
 
 
 def punch_feed(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -61,15 +58,6 @@ def _dates(df: DataFrame, column: str) -> list:
     return [r[0] for r in df.select(column).distinct().collect()]
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
-
-
 def ingest_batch(batch: DataFrame, punches_path: str, quarantine_path: str) -> list:
     """Load one batch; returns the dates of its valid punches.
 
@@ -81,18 +69,16 @@ def ingest_batch(batch: DataFrame, punches_path: str, quarantine_path: str) -> l
     try:
         clean = clean_punches(validated)
         bad = quarantined_punches(validated)
-        existing = read_if_exists(spark, punches_path)
         dates = _dates(clean, "punch_date")
-        if existing is not None and dates:
-            seen = existing.where(F.col("punch_date").isin(dates)).select(F.col("punch_id").alias("_seen"))
-            clean = clean.join(seen, clean["punch_id"] == seen["_seen"], "left_anti")
-        if dates:
-            clean.write.mode("append").partitionBy("punch_date").parquet(punches_path)
-        old_bad = read_if_exists(spark, quarantine_path)
-        if old_bad is not None:
-            seen = old_bad.select(F.col("punch_id").alias("_seen"))
-            bad = bad.join(seen, bad["punch_id"] == seen["_seen"], "left_anti")
-        bad.write.mode("append").parquet(quarantine_path)
+        loaded = published(spark, punches_path, clean.schema)
+        if loaded is not None:
+            seen = loaded.where(F.col("punch_date").isin(dates)).select("punch_id")
+            clean = clean.join(seen, "punch_id", "left_anti").select(*clean.columns)
+        publish(clean, punches_path, "punch_date", MORE)
+        rejected = published(spark, quarantine_path, bad.schema)
+        if rejected is not None:
+            bad = bad.join(rejected.select("punch_id"), "punch_id", "left_anti").select(*bad.columns)
+        publish(bad, quarantine_path, change=MORE)
         return dates
     finally:
         validated.unpersist()
@@ -132,36 +118,14 @@ def run_device_hourly(
             return
         # Hours of a date only hold punches of that date: recount those
         # dates whole and replace their partitions.
-        punches = spark.read.parquet(punches_path).where(F.col("punch_date").isin(dates))
+        punches = published(spark, punches_path).where(F.col("punch_date").isin(dates))
         counts = device_hourly_punch_counts(punches).withColumn("hour_date", F.to_date("hour"))
-        _dynamic_overwrite(counts, hourly_path, "hour_date")
+        publish(counts, hourly_path, "hour_date", PARTS)
 
     _run(punch_feed(spark, source, max_files_per_trigger), handle, posixpath.join(folder, "_checkpoint"))
     return hourly_path
 
 
-def land_raw(batch: DataFrame, landing_path: str, batch_id: int) -> None:
-    """Store a batch's rows as received, under its batch id (replays overwrite)."""
-    _dynamic_overwrite(
-        batch.select(*RAW_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long")),
-        landing_path,
-        "batch_id",
-    )
-
-
-def raw_landed(spark: SparkSession, landing_path: str) -> DataFrame:
-    return spark.read.parquet(landing_path).select(*RAW_COLUMNS)
-
-
-def touched_shift_dates(tables: Tables, punches: DataFrame, as_of) -> list:
-    """Shift dates whose windows hold any of ``punches``."""
-    windows = punch_windows(roster_employees(tables.roster, tables.employees)).select(
-        "employee_id", "shift_date", "window_start", "window_end"
-    )
-    m = match_punches(windows, punches, as_of=as_of)
-    return _dates(m, "shift_date")
-
-
 def run_shift_facts(
     spark: SparkSession,
     tables: Tables,
@@ -171,27 +135,12 @@ def run_shift_facts(
     max_files_per_trigger: int | None = None,
 ) -> str:
     """Keep ``folder``/shift_facts equal to the shift summaries of all punches so far."""
-    landing = posixpath.join(folder, "landing")
     facts_path = posixpath.join(folder, "shift_facts")
-    empty = spark.createDataFrame([], ATTENDANCE)
-
-    if read_if_exists(spark, facts_path) is None:
-        # Every rostered shift starts with no punches.
-        start = daily.shift_facts(tables.replace(attendance=empty), as_of=as_of)
-        _dynamic_overwrite(start, facts_path, "shift_date")
+    # Every rostered shift starts with no punches.
+    start_summaries(tables.replace(attendance=spark.createDataFrame([], ATTENDANCE)), facts_path, as_of)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        land_raw(batch, landing, batch_id)
-        dates = touched_shift_dates(tables, batch.select(*RAW_COLUMNS), as_of)
-        if not dates:
-            return
-        t = tables.replace(
-            roster=tables.roster.where(F.col("PDATE").isin(dates)),
-            attendance=raw_landed(spark, landing),
-        )
-        # The date span of the touched shifts also bounds the punch scan.
-        facts = daily.shift_facts(t, as_of=as_of, start=min(dates), end=max(dates))
-        _dynamic_overwrite(facts, facts_path, "shift_date")
+        count_in(tables, batch, facts_path, as_of, f"batch-{batch_id}")
 
     _run(punch_feed(spark, source, max_files_per_trigger), handle, posixpath.join(folder, "_checkpoint"))
     return facts_path
@@ -206,15 +155,17 @@ def run_calendar_refresh(
     end,
     max_files_per_trigger: int | None = None,
 ) -> str:
-    """Rebuild ``folder``/calendar for [start, end] after every batch."""
-    landing = posixpath.join(folder, "landing")
+    """Keep the calendar for [start, end] in ``folder``/calendar current after every batch."""
+    facts_path = posixpath.join(folder, "shift_facts")
     calendar_path = posixpath.join(folder, "calendar")
+    in_range = F.col("PDATE").between(*monthly.month_bounds(start, end))
+    tables = tables.replace(roster=tables.roster.where(in_range))
+    start_summaries(tables.replace(attendance=spark.createDataFrame([], ATTENDANCE)), facts_path, False)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        land_raw(batch, landing, batch_id)
-        t = tables.replace(attendance=raw_landed(spark, landing))
-        rows = monthly.day_rows(t, start, end)
-        monthly.attendance_calendar(rows, None, 0).write.mode("overwrite").parquet(calendar_path)
+        count_in(tables, batch, facts_path, False, f"batch-{batch_id}")
+        rows = monthly.day_rows(tables, start, end, facts=daily.monthly_grouping(published(spark, facts_path)))
+        publish(monthly.attendance_calendar(rows, None, 0, monthly.people(tables, start, end)), calendar_path)
 
     _run(punch_feed(spark, source, max_files_per_trigger), handle, posixpath.join(folder, "_checkpoint"))
     return calendar_path

@@ -12,9 +12,10 @@ from golden import golden_tables
 from tallyclock.operators import analytics, clusters, quality
 from tallyclock.operators.graph import connected_components
 from tallyclock.operators.matching import match_punches, punch_windows, roster_employees
-from tallyclock.plans import daily, jobs, monthly
+from tallyclock.plans import daily, jobs, monthly, summaries
 from tallyclock.plans.sql_entry import register_report_function
 from tallyclock.sources import ingest
+from tallyclock.sources.published import published
 from tallyclock.sources.schemas import ATTENDANCE, EMPLOYEE_LEAVES, EMPLOYEES
 from tallyclock.sources.tables import Tables, feed_path
 from tallyclock.streaming import punch_feed
@@ -171,11 +172,11 @@ def test_stream_ingest_equals_batch_and_survives_restart(spark, tables, scratch)
     for i, path in enumerate(files[2:] + files[:1], start=2):
         os.link(path, os.path.join(landing, f"{i:03d}.parquet"))
     punch_feed.run_punch_ingest(spark, landing, scratch, max_files_per_trigger=1)
-    got = spark.read.parquet(punches).select(
+    got = published(spark, punches).select(
         "punch_id", "employee_id", "datetime", "device_id", "punch_type", "received_at", "punch_date"
     )
     assert _sorted(got) == _sorted(ingest.punch_ingest(tables.attendance))
-    bad = spark.read.parquet(quarantine)
+    bad = published(spark, quarantine)
     assert _sorted(bad) == _sorted(ingest.punch_quarantine(tables.attendance))
 
 
@@ -183,7 +184,7 @@ def test_stream_shift_facts_equal_batch(spark, tables, scratch):
     feed = _split_feed(spark, tables, 3)
     source = os.path.join(feed, "part*")
     path = punch_feed.run_shift_facts(spark, tables, source, scratch, AS_OF, max_files_per_trigger=1)
-    got = spark.read.parquet(path).select(*daily.FACT_KEY, "punch_count", "first_punch", "last_punch")
+    got = published(spark, path).select(*daily.FACT_KEY, "punch_count", "first_punch", "last_punch")
     expected = daily.shift_facts(tables, as_of=AS_OF).select(
         *daily.FACT_KEY, "punch_count", "first_punch", "last_punch"
     )
@@ -202,11 +203,40 @@ def test_nightly_run_resumes_after_a_stop(spark, tables, scratch):
     assert counts["punches"] == ingest.punch_ingest(tables.attendance).count()
 
 
-def test_restatement_equals_full_rebuild(tables):
-    restated = jobs.late_punch_restatement(tables, "2025-04-01 00:00:00", AS_OF)
-    full = daily.shift_facts(tables, as_of=AS_OF).select(*daily.FACT_KEY, "punch_count", "first_punch", "last_punch")
-    assert _sorted(restated.drop("restated")) == _sorted(full)
+def test_restatement_equals_full_rebuild(tables, scratch):
+    cols = [*daily.FACT_KEY, "punch_count", "first_punch", "last_punch"]
+    cut = "2025-04-01 00:00:00"
+    restated = jobs.late_punch_restatement(tables, scratch, cut, AS_OF)
+    assert _sorted(restated.select(*cols)) == _sorted(daily.shift_facts(tables, as_of=AS_OF).select(*cols))
+    early = daily.shift_facts(tables.replace(attendance=tables.attendance.where(f"received_at < '{cut}'")), as_of=AS_OF)
+    unchanged = restated.where("not restated").select(*cols)
+    assert unchanged.exceptAll(early.select(*cols)).count() == 0
+    assert restated.where("restated").select(*cols).intersectAll(early.select(*cols)).count() == 0
     assert restated.where("restated").count() > 0
+    # Late punches that have been counted are not counted again.
+    assert _sorted(jobs.late_punch_restatement(tables, scratch, cut, AS_OF)) == _sorted(restated)
+
+
+def test_late_punches_are_matched_alone(tables, scratch):
+    """Punches that the stored summaries hold are not read again."""
+    summaries.start_summaries(tables, scratch, AS_OF)
+    before = _sorted(published(tables.spark, scratch))
+    one = tables.attendance.join(daily.punch_matches(tables, AS_OF).select("punch_id").limit(1), "punch_id", "left_semi")
+    one = one.select(*tables.attendance.columns).limit(1)
+    summaries.count_in(tables.replace(attendance=None), one, scratch, AS_OF, "one")
+    after = published(tables.spark, scratch)
+    changed = after.where("restated").count()
+    assert 1 <= changed <= 3
+    assert len(set(before) - set(_sorted(after))) == changed and after.count() == len(before)
+
+
+def test_a_batch_that_comes_again_counts_once(spark, tables, scratch):
+    """A stop between publishing a batch and noting the stream's progress."""
+    summaries.start_summaries(tables.replace(attendance=tables.attendance.limit(0)), scratch, AS_OF)
+    for label in ("batch-0", "batch-0"):
+        summaries.count_in(tables, tables.attendance, scratch, AS_OF, label)
+    cols = [*daily.FACT_KEY, "punch_count", "first_punch", "last_punch"]
+    assert _sorted(published(spark, scratch).select(*cols)) == _sorted(daily.shift_facts(tables, as_of=AS_OF).select(*cols))
 
 
 def _brute_components(vertices, edges):
@@ -348,13 +378,11 @@ def test_golden_night_punch_counts_twice(spark):
 
 
 def test_roster_merge_is_idempotent_and_keeps_history(spark, tables, scratch):
-    v1 = jobs.merge_roster_tables(spark, tables.roster, scratch)
-    current1 = _sorted(jobs.current_roster(spark, scratch))
-    history1 = _sorted(spark.read.parquet(scratch + "/history"))
-    v2 = jobs.merge_roster_tables(spark, tables.roster, scratch)
-    assert (v1, v2) == (1, 2)
-    assert _sorted(jobs.current_roster(spark, scratch)) == current1
-    assert _sorted(spark.read.parquet(scratch + "/history")) == history1
+    current1 = _sorted(jobs.merge_roster_tables(spark, tables.roster, scratch))
+    history1 = _sorted(published(spark, scratch + "/history"))
+    assert _sorted(jobs.merge_roster_tables(spark, tables.roster, scratch)) == current1
+    assert _sorted(published(spark, scratch + "/current")) == current1
+    assert _sorted(published(spark, scratch + "/history")) == history1
     assert current1 == _sorted(ingest.roster_upsert(tables.roster))
     assert len(history1) > 0
 
@@ -363,14 +391,34 @@ def test_month_tables_replace_only_their_month(spark, tables, scratch):
     march = monthly.monthly_grid(monthly.day_rows(tables, "2025-03-01", "2025-03-31"))
     april = monthly.monthly_grid(monthly.day_rows(tables, "2025-04-01", "2025-04-30"))
     path = scratch + "/grids"
-    jobs.write_month_table(march, path, "2025-03-01")
-    jobs.write_month_table(april, path, "2025-04-01")
-    jobs.write_month_table(march, path, "2025-03-01")
-    stored = spark.read.parquet(path)
+    jobs.publish_month(march, path, "2025-03-01")
+    jobs.publish_month(april, path, "2025-04-01")
+    again = jobs.publish_month(march, path, "2025-03-01")
+    assert again.collect() == march.collect()
+    stored = published(spark, path)
     assert stored.where("month = DATE'2025-03-01'").count() == march.count()
     assert stored.where("month = DATE'2025-04-01'").count() == april.count()
 
 
+def test_a_run_for_another_date_in_between(spark, tables, scratch):
+    """A stopped nightly run doesn't take tables of another run date for its own."""
+    jobs.nightly_attendance_run(spark, tables, scratch, AS_OF, stop_after=5)
+    jobs.nightly_attendance_run(spark, tables, scratch, "2025-03-15")
+    jobs.nightly_attendance_run(spark, tables, scratch, AS_OF)
+    punched = published(spark, scratch + "/shift_facts").agg(F.sum("punch_count")).first()
+    assert punched == daily.shift_facts(tables, as_of=AS_OF).agg(F.sum("punch_count")).first()
+
+
+def test_first_batch_that_stops_half_way_leaves_no_repeats(spark, small_dir, scratch):
+    feed = feed_path(small_dir, "attendance")
+    clean = ingest.punch_ingest(spark.read.parquet(feed))
+    clean.limit(500).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy(
+        "punch_date"
+    ).parquet(f"{scratch}/punches/version=000000001.more.")
+    punches, _ = punch_feed.run_punch_ingest(spark, feed, scratch)
+    assert _sorted(published(spark, punches).select(*clean.columns)) == _sorted(clean)
+
+
 def test_people_count_equals_report_people(tables):
     for kw in ({}, {"search_term": "ka"}):
         rows = monthly.day_rows(tables, "2025-05-15", "2025-06-15", **kw)
@@ -442,11 +490,11 @@ def test_one_summary_serves_cutoff_and_monthly_grouping(tables):
 def test_nightly_tables_equal_direct_results(spark, tables, scratch):
     jobs.nightly_attendance_run(spark, tables, scratch, AS_OF)
     cols = [*daily.FACT_KEY, "punch_count", "first_punch", "last_punch"]
-    stored = spark.read.parquet(scratch + "/shift_facts").select(*cols)
+    stored = published(spark, scratch + "/shift_facts").select(*cols)
     assert _sorted(stored) == _sorted(daily.shift_facts(tables, as_of=AS_OF).select(*cols))
-    report = spark.read.parquet(scratch + "/daily_report").drop("shift_month")
+    report = published(spark, scratch + "/daily_report").drop("shift_month")
     assert _sorted(report) == _sorted(daily.daily_report(tables, as_of=AS_OF))
-    cal = spark.read.parquet(scratch + "/monthly_calendars")
+    cal = published(spark, scratch + "/monthly_calendars")
     direct = monthly.monthly_close_calendars(monthly.day_rows(tables, whole_roster=True))
     assert _sorted(cal.select(*direct.columns)) == _sorted(direct)
 
@@ -457,8 +505,8 @@ def test_hourly_counts_recover_hours_of_an_interrupted_batch(spark, small_dir, s
     punches, quarantine = f"{scratch}/punches", f"{scratch}/quarantine"
     punch_feed.ingest_batch(spark.read.parquet(feed), punches, quarantine)
     path = punch_feed.run_device_hourly(spark, feed, scratch)
-    want = analytics.device_hourly_punch_counts(spark.read.parquet(punches))
-    assert _sorted(spark.read.parquet(path).select(*want.columns)) == _sorted(want)
+    want = analytics.device_hourly_punch_counts(published(spark, punches))
+    assert _sorted(published(spark, path).select(*want.columns)) == _sorted(want)
 
 
 def test_half_written_summaries_are_rebuilt(spark, tables, scratch):
