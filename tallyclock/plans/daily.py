@@ -320,11 +320,30 @@ def daily_report_page(
     Sorted by ``shift_date``, then badge in binary order, then the other
     columns, NULLs last; a NULL limit means 1000 and a NULL offset 0.
     ``total_records`` is the unpaged count.
+
+    Unless punches decide which rows there are (see :func:`daily_report`), the
+    roster tells how many rows each date has, and so which dates the page is
+    made of. Only their punches are read and matched.
     """
-    report = daily_report(tables, as_of, employee, start, end, search_term, filter_by)
     limit = DEFAULT_DAILY_LIMIT if limit is None else limit
     offset = 0 if offset is None else offset
-    return page(report, DAILY_ORDER, limit, offset)
+    if employee is not None or (search_term is not None and filter_by == "status"):
+        report = daily_report(tables, as_of, employee, start, end, search_term, filter_by)
+        return page(report, DAILY_ORDER, limit, offset)
+    bare = daily_rows(tables.replace(attendance=None), as_of, None, start, end, search_term, filter_by)
+    # One row per date: the calendar bounds it, not the data.
+    counts = bare.groupBy("shift_date").count().orderBy("shift_date").collect()
+    dates, before, total = [], 0, 0
+    for date, n in counts:
+        if total + n > offset and total < offset + limit:
+            before = before if dates else total
+            dates.append(date)
+        total += n
+    if dates:
+        start, end = dates[0], dates[-1]
+    rows = daily_rows(tables, as_of, None, start, end, search_term, filter_by).select(*DAILY_COLUMNS)
+    rows = rows.withColumn("total_records", F.lit(total).cast("long"))
+    return page(rows, DAILY_ORDER, limit if dates else 0, offset - before)
 
 
 def daily_status_view(rows: DataFrame) -> DataFrame:

@@ -35,7 +35,9 @@ from ..operators.leave import overlay_leave, spans_overlapping
 from ..operators.matching import MONTHLY_POLICY, roster_employees, summarize_punches
 from ..operators.paging import page, with_total
 from ..operators.rules import net_micros
+from ..sources.published import publish
 from ..sources.tables import Tables
+from ..workspace import new_run_folder
 
 DAY_NUMBERS = [f"{d:02d}" for d in range(1, 32)]
 DEFAULT_MONTHLY_LIMIT = 50
@@ -128,6 +130,7 @@ def day_rows(
     search_term: str | None = None,
     whole_roster: bool = False,
     facts: DataFrame | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Day rows of a monthly report with cells and credits of all policies.
 
@@ -135,7 +138,8 @@ def day_rows(
     Monthly reports apply no as-of cutoff: every date in range collects
     punches. ``as_of`` only sets the default range. ``facts``: summaries
     grouped by break policy without a cutoff, computed already (see
-    ``daily.monthly_grouping``); they are cut to the range here.
+    ``daily.monthly_grouping``); they are cut to the range here. ``only``:
+    people (see :func:`people`) to whom shifts and punches are cut.
     """
     shifts = roster_employees(tables.roster, tables.employees)
     leaves = tables.employee_leaves
@@ -156,6 +160,11 @@ def day_rows(
         shifts = shifts.where(
             contains_ci("name", search_term) | contains_ci("employee_id", search_term)
         )
+    if only is not None:
+        shown = only.select(F.col("employee_id").alias("_badge"), F.col("name").alias("_name"))
+        same = (F.col("employee_id") == F.col("_badge")) & F.col("name").eqNullSafe(F.col("_name"))
+        shifts = shifts.join(shown, same, "left_semi")
+        punches = punches.join(only.select("employee_id"), "employee_id", "left_semi")
     if facts is None:
         facts = summarize_punches(
             shifts,
@@ -225,6 +234,25 @@ def people(
     return shifts.select("employee_id", "name").distinct()
 
 
+def page_rows(
+    tables: Tables,
+    start=None,
+    end=None,
+    limit: int | None = DEFAULT_MONTHLY_LIMIT,
+    offset: int | None = 0,
+    search_term: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Day rows of one page of people, and all people the report has.
+
+    The page is chosen from the roster and stored, so Spark knows how small it
+    is; then only its people's shifts and punches are read on.
+    """
+    everyone = people(tables, start, end, search_term=search_term)
+    shown = page(everyone, PERSON_ORDER, limit, offset or 0)
+    shown = publish(shown, new_run_folder(tables.spark, "report_page"))
+    return day_rows(tables, start, end, only=shown), everyone
+
+
 def _with_count(df: DataFrame, counted: DataFrame | None) -> DataFrame:
     if counted is None:
         return with_total(df, "total_count", "int")

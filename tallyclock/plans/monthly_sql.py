@@ -154,3 +154,25 @@ MONTHLY_CROSS_MONTH_SQL = _grid_sql("DATE '2025-05-15'", "DATE '2025-06-15'", "a
 ATTENDANCE_CALENDAR_SQL = _calendar_sql(*MARCH)
 
 CALENDAR_CROSS_MONTH_SQL = _calendar_sql("DATE '2025-05-15'", "DATE '2025-06-15'", "LIMIT 50 OFFSET 0")
+
+
+def _call_sql(call: str, report: str, cells: str, count: str) -> str:
+    return f"""
+SELECT '{call}' AS call, employee_id, name, {cells} AS cells, total_hours, total_absent, total_leave,
+  CAST({count} AS INTEGER) AS total_count
+FROM ({report})"""
+
+
+_GRID_CELLS = "map_from_entries(list_filter([" + ", ".join(f"('{d:02d}', \"{d:02d}\")" for d in range(1, 32)) + "], lambda e: e[2] IS NOT NULL))"
+_JUNE = ("DATE '2025-06-01'", "DATE '2025-06-30'")
+_SECOND = "employee_id = (SELECT employee_id FROM employees WHERE id = 2)"
+_KA = "(name ILIKE '%ka%' OR employee_id ILIKE '%ka%')"
+
+MONTHLY_REPORTS_SQL_ENTRY_SQL = " UNION ALL ".join(
+    [
+        _call_sql("grid", _grid_sql(*_JUNE, "all_us"), _GRID_CELLS, "NULL"),
+        _call_sql("employee", _grid_sql(*_JUNE, "all_us", where=_SECOND), _GRID_CELLS, "NULL"),
+        _call_sql("paged", _grid_sql(*_JUNE, "wd_us", where=_KA, paged="LIMIT 10 OFFSET 0"), _GRID_CELLS, "total_count"),
+        _call_sql("calendar", CALENDAR_CROSS_MONTH_SQL, "daily_attendance", "total_count"),
+    ]
+)

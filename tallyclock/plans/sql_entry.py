@@ -11,8 +11,9 @@ The business rules stay in the DataFrame code. The view carries each row
 twice over: as punched (the shift date is before the run date) and as
 unpunched (on or after it, when a shift collects no punches), so the
 function only chooses columns and filters; ``as_of`` therefore works for
-any run date. Paging is a ``row_number`` filter, which Spark plans as a
-top-k sort, and the total is a scalar subquery, not a global window.
+any run date. The number of rows per date tells which dates a page is made
+of; only their rows are sorted, date by date. The total is a scalar subquery,
+not a global window.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from ..operators.rules import (
     STATUS_LEAVE_PREFIX,
     STATUS_WEEKLY_OFF,
 )
+from ..sources.published import publish
 from ..sources.tables import Tables
 from .daily import daily_rows
 
@@ -48,6 +50,9 @@ _UNPUNCHED = {
     "total_ot": "'00:00'",
 }
 
+# As in like_pattern: a backslash that escapes nothing is dropped.
+LIKE_TERM = r"'%' || regexp_replace(search_term, r'(\\[%_\\])|\\', '$1') || '%'"
+
 _COLUMNS = [
     ("employee_id", "STRING"),
     ("name", "STRING"),
@@ -66,7 +71,7 @@ _COLUMNS = [
     ("total_ot", "STRING"),
 ]
 
-_ORDER = ["shift_date", "employee_id"] + [c for c, _ in _COLUMNS if c not in ("shift_date", "employee_id")]
+_ORDER = ["employee_id"] + [c for c, _ in _COLUMNS if c not in ("shift_date", "employee_id")]
 
 
 def _effective(col: str) -> str:
@@ -80,8 +85,6 @@ def _function_sql(name: str) -> str:
     returns = ", ".join(f"`{c}` {t}" for c, t in _COLUMNS)
     order = ", ".join(f"`{c}` ASC NULLS LAST" for c in _ORDER)
     plain = ", ".join(f"`{c}`" for c, _ in _COLUMNS)
-    # As in like_pattern: a backslash that escapes nothing is dropped.
-    like = r"'%' || regexp_replace(search_term, r'(\\[%_\\])|\\', '$1') || '%'"
     return f"""
 CREATE OR REPLACE TEMPORARY FUNCTION {name}(
   employee STRING DEFAULT NULL,
@@ -100,18 +103,24 @@ RETURN
       AND (end_date IS NULL OR shift_date <= end_date)
       AND (employee IS NULL OR employee_id = employee)
       AND (search_term IS NULL OR filter_by IS NULL OR filter_by IN ('all', 'status')
-           OR (filter_by = 'employee_id' AND coalesce(employee_id ILIKE {like}, false))
-           OR (filter_by = 'name' AND coalesce(name ILIKE {like}, false))
-           OR (filter_by = 'shift' AND coalesce(SHIFT ILIKE {like}, false)))
+           OR (filter_by = 'employee_id' AND coalesce(employee_id ILIKE {LIKE_TERM}, false))
+           OR (filter_by = 'name' AND coalesce(name ILIKE {LIKE_TERM}, false))
+           OR (filter_by = 'shift' AND coalesce(SHIFT ILIKE {LIKE_TERM}, false)))
   ),
   kept AS (
     SELECT * FROM picked
     WHERE (employee IS NULL OR punch_count >= 1)
       AND (search_term IS NULL OR filter_by IS NULL OR filter_by <> 'status'
-           OR coalesce(status ILIKE {like}, false))
+           OR coalesce(status ILIKE {LIKE_TERM}, false))
+  ),
+  dates AS (
+    SELECT shift_date AS _date, count(*) AS _n, sum(count(*)) OVER (ORDER BY shift_date) AS _upto
+    FROM kept GROUP BY shift_date
   ),
   numbered AS (
-    SELECT *, row_number() OVER (ORDER BY {order}) AS _rn FROM kept
+    SELECT kept.*, _upto - _n + row_number() OVER (PARTITION BY shift_date ORDER BY {order}) AS _rn
+    FROM kept JOIN dates ON shift_date = _date
+    WHERE _upto > coalesce(row_offset, 0) AND _upto - _n < coalesce(row_offset, 0) + coalesce(row_limit, 1000)
   )
   SELECT {plain}, (SELECT count(*) FROM kept) AS total_records
   FROM numbered
@@ -137,13 +146,7 @@ def register_report_function(
         *[c for c, _ in _COLUMNS], "status_unpunched"
     )
     if folder is not None:
-        (
-            rows.withColumn("shift_month", F.trunc("shift_date", "month"))
-            .write.mode("overwrite")
-            .partitionBy("shift_month")
-            .parquet(folder)
-        )
-        rows = spark.read.parquet(folder).drop("shift_month")
+        rows = publish(rows.withColumn("shift_month", F.trunc("shift_date", "month")), folder, "shift_month").drop("shift_month")
     rows.createOrReplaceTempView(_rows_view(name))
     spark.sql(_function_sql(name))
     return name

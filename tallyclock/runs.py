@@ -11,12 +11,15 @@ folder) and return what they wrote; the other results are lazy DataFrames.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from .operators import analytics, clusters, quality
 from .operators.matching import POLICY_COLUMNS, roster_employees, shift_policy_lookup as _policy_lookup
 from .plans import daily, jobs, monthly
+from .plans.monthly_sql_entry import register_monthly_functions
 from .plans.sql_entry import register_report_function
 from .sources import ingest
 from .sources.published import PARTS, publish, published
@@ -211,9 +214,8 @@ def monthly_attendance_grid_run(spark, base_dir, start=MONTH_START, end=MONTH_EN
 
 def monthly_grid_paged_run(spark, base_dir, start=MONTH_START, end=MONTH_END, limit=50, offset=100):
     """One page of the workdays-only grid with the person count."""
-    t = _t(spark, base_dir)
-    rows = monthly.day_rows(t, start, end)
-    return monthly.monthly_grid_paged(rows, limit, offset, monthly.people(t, start, end))
+    rows, people = monthly.page_rows(_t(spark, base_dir), start, end, limit, offset)
+    return monthly.monthly_grid_paged(rows, None, 0, people)
 
 
 def attendance_calendar_run(spark, base_dir, start=MONTH_START, end=MONTH_END, folder=None):
@@ -231,10 +233,8 @@ def monthly_default_range_run(spark, base_dir, as_of="2025-04-20"):
 
 def monthly_search_run(spark, base_dir, start=MONTH_START, end=MONTH_END, search_term="ka", limit=10, offset=0):
     """One page of the grid for people whose name or badge matches a term."""
-    t = _t(spark, base_dir)
-    rows = monthly.day_rows(t, start, end, search_term=search_term)
-    counted = monthly.people(t, start, end, search_term=search_term)
-    return monthly.monthly_grid_paged(rows, limit, offset, counted)
+    rows, people = monthly.page_rows(_t(spark, base_dir), start, end, limit, offset, search_term)
+    return monthly.monthly_grid_paged(rows, None, 0, people)
 
 
 def monthly_cross_month_run(spark, base_dir, start="2025-05-15", end="2025-06-15"):
@@ -244,9 +244,8 @@ def monthly_cross_month_run(spark, base_dir, start="2025-05-15", end="2025-06-15
 
 def calendar_cross_month_run(spark, base_dir, start="2025-05-15", end="2025-06-15", limit=50, offset=0):
     """First calendar page over a range spanning two months."""
-    t = _t(spark, base_dir)
-    rows = monthly.day_rows(t, start, end)
-    return monthly.attendance_calendar(rows, limit, offset, monthly.people(t, start, end))
+    rows, people = monthly.page_rows(_t(spark, base_dir), start, end, limit, offset)
+    return monthly.attendance_calendar(rows, None, 0, people)
 
 
 def monthly_close_calendars_run(spark, base_dir, folder=None):
@@ -256,6 +255,28 @@ def monthly_close_calendars_run(spark, base_dir, folder=None):
     return publish(calendars, folder, "month", PARTS)
 
 
+def monthly_reports_sql_entry_run(spark, base_dir, start="2025-06-01", end="2025-06-30", employee_key=2, search_term="ka"):
+    """Call the monthly reports through their SQL table functions, by name and by position."""
+    t = _t(spark, base_dir)
+    register_monthly_functions(spark, t, new_run_folder(spark, "month_days"))
+    badge = t.employees.where(F.col("id") == employee_key).select("employee_id").first()
+    days = ", ".join(f"'{d}', `{d}`" for d in monthly.DAY_NUMBERS)
+    grid = f"map_filter(map({days}), (day, cell) -> cell IS NOT NULL)"
+    calls = {
+        "grid": (grid, "NULL", "monthly_grid(:start, :end)"),
+        "employee": (grid, "NULL", "monthly_grid(start_date => :start, end_date => :end, employee => :employee)"),
+        "paged": (grid, "total_count", "monthly_grid_paged(:start, :end, search_term => :term, row_limit => 10)"),
+        "calendar": ("daily_attendance", "total_count", "attendance_calendar(DATE'2025-05-15', DATE'2025-06-15')"),
+    }
+    query = " UNION ALL ".join(
+        f"SELECT '{call}' AS call, employee_id, name, {cells} AS cells, total_hours, total_absent, total_leave,"
+        f" CAST({count} AS INT) AS total_count FROM {function}"
+        for call, (cells, count, function) in calls.items()
+    )
+    dates = {"start": date.fromisoformat(start), "end": date.fromisoformat(end)}
+    return spark.sql(query, args={**dates, "employee": badge[0] if badge else "", "term": search_term})
+
+
 # --- loaders -----------------------------------------------------------------------
 
 

@@ -67,17 +67,21 @@ def published(spark: SparkSession, path: str, schema: StructType | None = None)
     made_of = versions(spark, path)
     if not made_of:
         return None
-    parts: list[tuple[str, str]] = []
+    held: dict[str, set[str]] = {}
+    current: dict[str, set[str]] = {}
     for version in made_of:
-        held = [name for name in _folders(spark, version.folder) if "=" in name]
+        held[version.folder] = {name for name in _folders(spark, version.folder) if "=" in name}
         if version.change == PARTS:
-            parts = [(name, folder) for name, folder in parts if name not in held]
-        parts += [(name, version.folder) for name in held or [""]]
-    current = [posixpath.join(folder, name) for name, folder in parts]
+            current = {folder: names - held[version.folder] for folder, names in current.items()}
+        current[version.folder] = held[version.folder]
+    # A version that still counts whole is read as one folder.
+    places = []
+    for folder, names in current.items():
+        places += [folder] if names == held[folder] else [posixpath.join(folder, name) for name in sorted(names)]
     reader = spark.read.option("basePath", path)
     if schema is None:
-        return reader.parquet(*current).drop("version")
-    return reader.schema(schema).parquet(*current).select(*schema.names)
+        return reader.parquet(*places).drop("version")
+    return reader.schema(schema).parquet(*places).select(*schema.names)
 
 
 def publish(df: DataFrame, path: str, partition: str | None = None, change: str = WHOLE, label: str = "") -> DataFrame:
