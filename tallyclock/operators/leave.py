@@ -32,11 +32,13 @@ def covered_days(
     leaves: DataFrame,
     clip_start: Column | None = None,
     clip_end: Column | None = None,
+    once: bool = False,
 ) -> DataFrame:
     """One row per (span, covered day): ``emp_key``, ``day``, span columns.
 
     ``clip_start``/``clip_end`` bound the explosion to the reported dates;
-    days outside them can never meet a shift of the report.
+    days outside them can never meet a shift of the report. With ``once`` only
+    the span that starts first covers a day (of several, the smallest id).
     """
     s = leaves.where(
         F.col("leave_end_date").isNotNull()
@@ -50,12 +52,17 @@ def covered_days(
     if clip_end is not None:
         hi = F.least(hi, clip_end.cast("date"))
     s = s.withColumn("_lo", lo).withColumn("_hi", hi).where(F.col("_lo") <= F.col("_hi"))
-    return s.select(
+    days = s.select(
         F.col("employee_id").cast("long").alias("_leave_emp"),
         F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias("_leave_day"),
+        "leave_start_date",
         "leave_id",
         "leave_type_id",
     )
+    if once:
+        first = F.min(F.struct("leave_start_date", "leave_id", "leave_type_id")).alias("_first")
+        days = days.groupBy("_leave_emp", "_leave_day").agg(first).select("_leave_emp", "_leave_day", "_first.*")
+    return days.drop("leave_start_date")
 
 
 def overlay_leave(
@@ -64,13 +71,15 @@ def overlay_leave(
     leave_types: DataFrame | None = None,
     clip_start: Column | None = None,
     clip_end: Column | None = None,
+    once: bool = False,
 ) -> DataFrame:
     """Left-join every covering span (and its type name) to each shift row.
 
     Adds ``leave_id``, ``leave_type_id`` and, with ``leave_types``,
     ``leave_name``. A shift with no covering span keeps one row with NULLs.
+    With ``once`` a shift keeps one row also under several spans.
     """
-    days = covered_days(leaves, clip_start, clip_end)
+    days = covered_days(leaves, clip_start, clip_end, once)
     out = shifts_df.join(
         days,
         (shifts_df["emp_key"] == days["_leave_emp"])

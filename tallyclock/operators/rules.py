@@ -144,15 +144,24 @@ def excess_ot_micros() -> Column:
     ).otherwise(F.lit(0).cast("long"))
 
 
-def with_daily_measures(facts):
-    """Add in/out, net time and all overtime columns used by the daily report."""
+#: How overtime on workdays is worked out.
+OT_AFTER_GRACE, OT_EXCESS_HOURS = "after_grace", "excess_hours"
+
+
+def with_daily_measures(facts, ot_rule: str = OT_AFTER_GRACE):
+    """Add in/out, net time and all overtime columns used by the daily report.
+
+    ``ot_rule`` decides what ``regular_ot`` is: time past the planned end and
+    its grace, or worked time beyond the planned length.
+    """
+    regular = {OT_AFTER_GRACE: regular_ot_micros, OT_EXCESS_HOURS: excess_ot_micros}[ot_rule]
     return (
         facts.withColumn("actual_in", actual_in())
         .withColumn("actual_out", actual_out())
         .withColumn("_net", net_micros())
         .withColumn("duration", hhmm("_net"))
         .withColumn("_hundredths", hundredths_of_hour("_net"))
-        .withColumn("_reg", regular_ot_micros())
+        .withColumn("_reg", regular())
         .withColumn("_hol", holiday_ot_micros())
         .withColumn("_wko", weekly_off_ot_micros())
         .withColumn("regular_ot", hhmm("_reg"))

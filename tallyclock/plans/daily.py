@@ -22,6 +22,7 @@ from ..functions.timecalc import (
 from ..operators.leave import overlay_leave
 from ..operators.matching import (
     DAILY_POLICY,
+    POLICY_COLUMNS,
     SHIFT_KEY,
     match_punches,
     punch_windows,
@@ -30,6 +31,8 @@ from ..operators.matching import (
 )
 from ..operators.paging import page, with_total
 from ..operators.rules import (
+    OT_AFTER_GRACE,
+    OT_EXCESS_HOURS,
     break_seconds,
     daily_status,
     excess_ot_micros,
@@ -219,14 +222,14 @@ def _roster_date_bounds(tables: Tables):
     return bounds.getField("lo"), bounds.getField("hi")
 
 
-def leave_overlay(tables: Tables, facts: DataFrame, start=None, end=None) -> DataFrame:
-    """Facts with each covering leave span and its type name."""
+def leave_overlay(tables: Tables, facts: DataFrame, start=None, end=None, once: bool = False) -> DataFrame:
+    """Facts with each covering leave span (with ``once``, the first) and its type name."""
     lo, hi = _as_date(start), _as_date(end)
     if lo is None or hi is None:
         rlo, rhi = _roster_date_bounds(tables)
         lo = rlo if lo is None else lo
         hi = rhi if hi is None else hi
-    return overlay_leave(facts, tables.employee_leaves, tables.leaves, lo, hi)
+    return overlay_leave(facts, tables.employee_leaves, tables.leaves, lo, hi, once)
 
 
 def daily_rows(
@@ -238,28 +241,37 @@ def daily_rows(
     search_term: str | None = None,
     filter_by: str | None = None,
     facts: DataFrame | None = None,
+    leave_once: bool = False,
+    ot_rule: str = OT_AFTER_GRACE,
+    keep_unpunched: bool = False,
 ) -> DataFrame:
     """Every daily-report row with its status, before counting and paging.
 
     Keeps ``emp_key``, ``leave_id`` and ``leave_name`` next to the report
     columns for views that need them. ``facts``: shift summaries computed
     already for the same cutoff (see :func:`with_cutoff`); used as given.
+
+    ``leave_once`` lets only the span that starts first cover a shift.
+    ``ot_rule`` is :data:`OT_AFTER_GRACE` or :data:`OT_EXCESS_HOURS`.
+    ``keep_unpunched`` keeps an employee's shifts without punches.
     """
     if facts is None:
+        policy = POLICY_COLUMNS if ot_rule == OT_EXCESS_HOURS else DAILY_POLICY
         facts = shift_facts(
             tables,
             as_of=as_of,
+            policy=policy,
             employee=employee,
             start=start,
             end=end,
             search_term=search_term,
             filter_by=filter_by,
         )
-    rows = with_daily_measures(leave_overlay(tables, facts, start, end))
+    rows = with_daily_measures(leave_overlay(tables, facts, start, end, leave_once), ot_rule)
     rows = rows.withColumn(
         "status", daily_status(F.col("leave_id").isNotNull(), F.col("leave_name"))
     )
-    if employee is not None:
+    if employee is not None and not keep_unpunched:
         # The employee filter reads the punch side: unpunched days vanish.
         rows = rows.where(F.col("punch_count") >= 1)
     if search_term is not None and filter_by == "status":
@@ -276,9 +288,12 @@ def daily_report(
     search_term: str | None = None,
     filter_by: str | None = None,
     facts: DataFrame | None = None,
+    **options,
 ) -> DataFrame:
     """The unpaged daily report with ``total_records`` on every row.
 
+    Takes the ``options`` of :func:`daily_rows`.
+
     Which rows the report has does not depend on punches (every rostered
     shift appears once per covering leave span) unless it is filtered on the
     punch side (an employee) or on the status. In the other cases the count
@@ -286,7 +301,7 @@ def daily_report(
     the punch join.
     """
     rows = daily_rows(
-        tables, as_of, employee, start, end, search_term, filter_by, facts
+        tables, as_of, employee, start, end, search_term, filter_by, facts, **options
     ).select(*DAILY_COLUMNS)
     if search_term is not None and filter_by == "status":
         # Which rows pass depends on punches: store the (filtered, smaller)
@@ -298,7 +313,7 @@ def daily_report(
         # One badge: the punch scan is cut to that badge, recounting is cheap.
         return with_total(rows, "total_records", "long")
     skeleton = daily_rows(
-        tables.replace(attendance=None), as_of, None, start, end, search_term, filter_by
+        tables.replace(attendance=None), as_of, None, start, end, search_term, filter_by, **options
     )
     total = skeleton.select(F.count(F.lit(1))).scalar()
     return rows.withColumn("total_records", total)
@@ -314,9 +329,12 @@ def daily_report_page(
     offset: int | None = None,
     search_term: str | None = None,
     filter_by: str | None = None,
+    **options,
 ) -> DataFrame:
     """One page of the daily report in its fixed order.
 
+    All parameters and the ``options`` of :func:`daily_rows` apply together.
+
     Sorted by ``shift_date``, then badge in binary order, then the other
     columns, NULLs last; a NULL limit means 1000 and a NULL offset 0.
     ``total_records`` is the unpaged count.
@@ -328,9 +346,9 @@ def daily_report_page(
     limit = DEFAULT_DAILY_LIMIT if limit is None else limit
     offset = 0 if offset is None else offset
     if employee is not None or (search_term is not None and filter_by == "status"):
-        report = daily_report(tables, as_of, employee, start, end, search_term, filter_by)
+        report = daily_report(tables, as_of, employee, start, end, search_term, filter_by, **options)
         return page(report, DAILY_ORDER, limit, offset)
-    bare = daily_rows(tables.replace(attendance=None), as_of, None, start, end, search_term, filter_by)
+    bare = daily_rows(tables.replace(attendance=None), as_of, None, start, end, search_term, filter_by, **options)
     # One row per date: the calendar bounds it, not the data.
     counts = bare.groupBy("shift_date").count().orderBy("shift_date").collect()
     dates, before, total = [], 0, 0
@@ -341,7 +359,7 @@ def daily_report_page(
         total += n
     if dates:
         start, end = dates[0], dates[-1]
-    rows = daily_rows(tables, as_of, None, start, end, search_term, filter_by).select(*DAILY_COLUMNS)
+    rows = daily_rows(tables, as_of, None, start, end, search_term, filter_by, **options).select(*DAILY_COLUMNS)
     rows = rows.withColumn("total_records", F.lit(total).cast("long"))
     return page(rows, DAILY_ORDER, limit if dates else 0, offset - before)
 

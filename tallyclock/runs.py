@@ -16,9 +16,10 @@ from datetime import date
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from .operators import analytics, clusters, quality
+from .operators import analytics, clusters, quality, staffing
 from .operators.matching import POLICY_COLUMNS, roster_employees, shift_policy_lookup as _policy_lookup
-from .plans import daily, jobs, monthly
+from .operators.rules import OT_EXCESS_HOURS
+from .plans import daily, jobs, monthly, repaired
 from .plans.monthly_sql_entry import register_monthly_functions
 from .plans.sql_entry import register_report_function
 from .sources import ingest
@@ -174,6 +175,39 @@ def report_sql_entry_run(spark, base_dir, as_of=RUN_DATE):
     return spark.sql(f"SELECT * FROM {name}(as_of => DATE'{as_of}')")
 
 
+def daily_report_request_run(spark, base_dir, as_of=RUN_DATE, start=MONTH_START, end=MONTH_END, employee_key=2):
+    """Two requests with many parameters: a page of a search, and all shifts of one employee."""
+    t = _t(spark, base_dir)
+    options = {"leave_once": True, "ot_rule": OT_EXCESS_HOURS}
+    badge = t.employees.where(F.col("id") == employee_key).select("employee_id").scalar()
+    search = daily.daily_report_page(
+        t, as_of, None, start, end, limit=200, offset=100, search_term="ok", filter_by="status", **options
+    )
+    employee = daily.daily_report(t, as_of, badge, start, end, keep_unpunched=True, **options)
+    columns = [*daily.DAILY_COLUMNS, "total_records"]
+    return search.select(F.lit("search").alias("call"), *columns).unionByName(
+        employee.select(F.lit("employee").alias("call"), *columns)
+    )
+
+
+def repaired_daily_report_run(spark, base_dir, as_of=RUN_DATE, folder=None):
+    """The daily report from repaired inputs: one row per planned shift."""
+    folder = folder or new_run_folder(spark, "repaired_daily_report")
+    return repaired.repaired_daily_report(_t(spark, base_dir), folder, as_of)
+
+
+def absence_streaks_run(spark, base_dir, as_of=RUN_DATE):
+    """Absent workdays in a row per person."""
+    return staffing.absence_streaks(repaired.repaired_rows(_t(spark, base_dir), as_of), as_of)
+
+
+def staffing_coverage_by_hour_run(spark, base_dir, as_of=RUN_DATE):
+    """People planned and present per department and hour."""
+    t = _t(spark, base_dir)
+    folder = new_run_folder(spark, "staffing_coverage_by_hour")
+    return staffing.staffing_by_hour(publish(repaired.repaired_rows(t, as_of), folder), t.employees)
+
+
 # --- monthly -----------------------------------------------------------------------
 
 
