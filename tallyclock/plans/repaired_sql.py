@@ -74,3 +74,24 @@ at_work AS (
 )
 SELECT department, hour, count(DISTINCT emp_key) FILTER (planned) AS planned, count(DISTINCT emp_key) FILTER (NOT planned) AS present
 FROM at_work JOIN employees ON id = emp_key GROUP BY department, hour"""
+
+_MINUTES = "coalesce(sum(net_us // 60000000), 0) AS worked, sum(total_ot_minutes) AS ot"
+
+
+def _closed_sql(month: str, closes: str) -> str:
+    """A month's figures by the punches that had arrived when it closed."""
+    known = _ROWS.replace("AND datetime <= received_at", f"AND datetime <= received_at AND received_at < TIMESTAMP '{closes}'")
+    return f"""SELECT * FROM ({known}
+SELECT emp_key, employee_id, name, date_trunc('month', shift_date) AS month, {_MINUTES} FROM st
+WHERE date_trunc('month', shift_date) = DATE '{month}' GROUP BY ALL)"""
+
+
+PAYROLL_ADJUSTMENTS_SQL = f"""
+WITH closed AS ({" UNION ALL ".join(_closed_sql(f"2025-{m:02d}-01", f"2025-{m + 1:02d}-03") for m in range(1, 7))}),
+final AS ({_ROWS}
+  SELECT emp_key, date_trunc('month', shift_date) AS month, {_MINUTES} FROM st GROUP BY ALL
+)
+SELECT emp_key, employee_id, name, CAST(month AS DATE) AS month,
+  CAST(c.worked AS BIGINT) AS closed_worked_minutes, CAST(f.worked - c.worked AS BIGINT) AS worked_adjustment,
+  CAST(c.ot AS BIGINT) AS closed_ot_minutes, CAST(f.ot - c.ot AS BIGINT) AS ot_adjustment
+FROM closed c JOIN final f USING (emp_key, month) WHERE c.worked <> f.worked OR c.ot <> f.ot"""

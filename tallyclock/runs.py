@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from .operators import analytics, clusters, quality, staffing
 from .operators.matching import POLICY_COLUMNS, roster_employees, shift_policy_lookup as _policy_lookup
 from .operators.rules import OT_EXCESS_HOURS
-from .plans import daily, jobs, monthly, repaired
+from .plans import daily, jobs, monthly, payroll, repaired
 from .plans.monthly_sql_entry import register_monthly_functions
 from .plans.sql_entry import register_report_function
 from .sources import ingest
@@ -208,6 +208,11 @@ def staffing_coverage_by_hour_run(spark, base_dir, as_of=RUN_DATE):
     return staffing.staffing_by_hour(publish(repaired.repaired_rows(t, as_of), folder), t.employees)
 
 
+def payroll_adjustments_run(spark, base_dir, as_of=RUN_DATE, folder=None):
+    """What late punches change in months that have been closed and paid."""
+    return payroll.payroll_adjustments(_t(spark, base_dir), folder or new_run_folder(spark, "payroll_adjustments"), as_of)
+
+
 # --- monthly -----------------------------------------------------------------------
 
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyclock.operators.staffing import absence_streaks, staffing_by_hour
-from tallyclock.plans import daily, repaired
+from tallyclock.plans import daily, payroll, repaired
+from tallyclock.sources.published import published
 from tallyclock.sources.tables import Tables
 
 AS_OF = "2025-07-15"
@@ -89,3 +90,17 @@ def test_report_options_apply_together(tables):
     badge = ordered[0].employee_id
     own = daily.daily_report(tables, AS_OF, badge, *march, keep_unpunched=True, **options)
     assert own.count() == whole.where(F.col("employee_id") == badge).count()
+
+
+def test_closed_months_stay_and_adjustments_are_booked_once(tables, scratch):
+    """Punches of May and June arrive in three portions."""
+    two = tables.replace(roster=tables.roster.where("PDATE >= '2025-05-01'"))
+    early = two.replace(attendance=two.attendance.where("received_at < '2025-06-03'"))
+    payroll.payroll_adjustments(early, scratch, "2025-06-05")
+    may = rows(published(tables.spark, f"{scratch}/closed"))
+    assert {r[3].month for r in may} == {5}
+    first = rows(payroll.payroll_adjustments(two, scratch, AS_OF))
+    ledger = published(tables.spark, f"{scratch}/adjustments").count()
+    assert first and rows(payroll.payroll_adjustments(two, scratch, AS_OF)) == first
+    assert published(tables.spark, f"{scratch}/adjustments").count() == ledger
+    assert set(may) <= set(rows(published(tables.spark, f"{scratch}/closed")))
