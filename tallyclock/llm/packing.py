@@ -99,6 +99,17 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
+def text_ids(text: str, encoding, tokenizer_path: str) -> list[int]:
+    """Token ids of a text by ``encoding``, or by the tokenizer file itself where
+    a run of white space is too long for the encoding's pattern."""
+    try:
+        return encoding.encode(text, allowed_special="all")
+    except ValueError:
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(tokenizer_path).encode(text, add_special_tokens=False).ids
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0
 ) -> DataFrame:
@@ -159,8 +170,7 @@ def pack_documents(
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                tokens = encoding.encode(text.as_py() or "", allowed_special="all")
-                ids = np.array([*tokens, end_id], np.int32)
+                ids = np.array([*text_ids(text.as_py() or "", encoding, tokenizer_path), end_id], np.int32)
                 start, piece = 0, 0
                 stop = len(ids) % capacity or capacity
                 while start < len(ids):

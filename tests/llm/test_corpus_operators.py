@@ -57,6 +57,16 @@ def test_packing_round_trip(spark, tokenizer):
     assert packing.pack_documents(documents(spark, []), tokenizer).count() == 0
 
 
+def test_very_long_runs_of_blanks(spark, tokenizer):
+    """The fast encoding gives up on them."""
+    from tokenizers import Tokenizer
+
+    text = "a" + " " * 2_000_000 + "b"
+    packed = packing.pack_documents(documents(spark, [(1, text)]), tokenizer).orderBy("start").collect()
+    ids = [i for r in packed for i in r.token_ids]
+    assert ids == Tokenizer.from_file(tokenizer).encode(text, add_special_tokens=False).ids + [0]
+
+
 def test_best_two_fit_fills_bins():
     lengths = np.random.default_rng(3).integers(1, 101, 3000)
     bins = packing.best_two_fit(lengths, 100)
@@ -341,3 +351,21 @@ def test_judge_pages(spark):
     assert by[3][2:] == ("spam.com/bad", "block") and by[4] == ("fan.net", "", None, "block")
     assert by[5] == by[6] == ("", "", None, "allow") and by[7] == ("a.good.org", "", None, "allow")
     assert urls.judge_pages(pages.limit(0), ["org/"], []).count() == 0
+
+
+def test_distrust_travels_as_far_as_links_go(spark):
+    """A chain of 20 made-up hosts ends at a blocked one; a second chain ends nowhere."""
+    def page(i, name, n):
+        return (i, f"http://{name}{n}.{name}{n}x/", f'<a href="http://{name}{n + 1}.{name}{n + 1}x/">next</a>')
+
+    rows = [page(n, "bad", n) for n in range(20)] + [page(100 + n, "good", n) for n in range(20)]
+    pages = spark.createDataFrame([*rows, (99, "http://bad20.bad20x/", "")], "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in urls.judge_pages(pages, ["good20.good20x/"], ["bad20.bad20x/"]).collect()}
+    assert {found[n] for n in range(20)} == {"block"} and {found[100 + n] for n in range(20)} == {"allow"}
+
+
+def test_quality_without_labels_of_both_classes(spark):
+    docs = documents(spark, [(i, f"text number {i} with some words") for i in range(20)] + [(30, None)])
+    for labels, score in (([], 1), ([(i, 1) for i in range(9)], 1), ([(i, 0) for i in range(9)], 0)):
+        model = quality.fit_quality(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+        assert [r.s for r in docs.select(quality.quality_score(model).alias("s")).collect()] == pytest.approx([score] * 21, abs=1e-6)
