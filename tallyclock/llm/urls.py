@@ -60,12 +60,18 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return both.where("src != dst and src != '' and dst != ''").groupBy("src", "dst").agg(F.count("*").cast("double").alias("weight"))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, rounds: int, keep: float) -> DataFrame:
+#: Rounds between two looks at whether the ranks have settled.
+ROUNDS_A_LOOK = 4
+
+
+def spread(edges: DataFrame, seeds: DataFrame, keep: float, tolerance: float) -> DataFrame:
     """Trust and distrust of every host that either reaches.
 
     ``seeds`` has ``host``, ``kind`` (``trust`` or ``distrust``) and ``mass``,
     its share of all judged pages. In each round a host passes on ``keep`` of
     what it has, by the weight of its edges: trust forwards, distrust backwards.
+    Rounds end when the ranks of all hosts together change by less than
+    ``tolerance``; as ``keep`` is below 1, they always settle.
     """
     steps = edges.select("src", "dst", "weight", F.lit("trust").alias("kind")).unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight", F.lit("distrust").alias("kind"))
@@ -73,13 +79,18 @@ def spread(edges: DataFrame, seeds: DataFrame, rounds: int, keep: float) -> Data
     out = steps.groupBy("src", "kind").agg(F.sum("weight").alias("out"))
     steps = stored(steps.join(out, ["src", "kind"]).select("src", "dst", "kind", (F.col("weight") / F.col("out")).alias("share")), "host_steps")
     start = stored(seeds.select("host", "kind", "mass"), "host_seeds")
-    rank = start
-    for _ in range(rounds):
-        passed = steps.join(rank.withColumnRenamed("host", "src"), ["src", "kind"]).select(
-            F.col("dst").alias("host"), "kind", (F.col("mass") * F.col("share") * keep).alias("mass")
-        )
-        kept = start.select("host", "kind", (F.col("mass") * (1 - keep)).alias("mass"))
-        rank = stored(passed.unionByName(kept).groupBy("host", "kind").agg(F.sum("mass").alias("mass")), "host_ranks")
+    kept = start.select("host", "kind", (F.col("mass") * (1 - keep)).alias("mass"))
+    rank, change = start, 1.0
+    while change > tolerance:
+        before = rank
+        for _ in range(ROUNDS_A_LOOK):
+            passed = steps.join(rank.withColumnRenamed("host", "src"), ["src", "kind"]).select(
+                F.col("dst").alias("host"), "kind", (F.col("mass") * F.col("share") * keep).alias("mass")
+            )
+            rank = passed.unionByName(kept).groupBy("host", "kind").agg(F.sum("mass").alias("mass"))
+        rank = stored(rank, "host_ranks")
+        both = rank.unionByName(before.select("host", "kind", (-F.col("mass")).alias("mass"))).groupBy("host", "kind")
+        change = both.agg(F.abs(F.sum("mass")).alias("change")).agg(F.sum("change")).first()[0] or 0.0
     return rank.groupBy("host").agg(
         F.sum(F.when(F.col("kind") == "trust", F.col("mass")).otherwise(0.0)).alias("trust"),
         F.sum(F.when(F.col("kind") == "distrust", F.col("mass")).otherwise(0.0)).alias("distrust"),
@@ -87,7 +98,7 @@ def spread(edges: DataFrame, seeds: DataFrame, rounds: int, keep: float) -> Data
 
 
 def judge_pages(
-    pages: DataFrame, allow: list[str], block: list[str], rounds: int = 8, keep: float = 0.85, threshold: float = 0.75
+    pages: DataFrame, allow: list[str], block: list[str], keep: float = 0.85, threshold: float = 0.75, tolerance: float = 0.001
 ) -> DataFrame:
     """Give every page a verdict, ``allow`` or ``block``.
 
@@ -107,7 +118,7 @@ def judge_pages(
     seeds = stored(seeds, "judged_hosts")
     judged = seeds.agg(F.sum("n")).first()[0] or 1
     masses = seeds.select("host", "kind", (F.col("n") / judged).alias("mass"))
-    hosts = spread(host_edges(placed), masses, rounds, keep)
+    hosts = spread(host_edges(placed), masses, keep, tolerance)
     distrusted = F.col("distrust") > threshold * (F.col("trust") + F.col("distrust"))
     verdict = (
         F.when(F.col("kind") == "trust", "allow")
