@@ -103,7 +103,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> Quali
     ignored). At most ``sample`` labelled documents of each class are used,
     those with the smallest id hash: half for the dictionaries, of which 16
     short fragments each are gathered, half for the calibration, of which only
-    four numbers each are gathered. Needs documents of both classes.
+    four numbers each are gathered. Where only one class is labelled, its score,
+    0 or 1, is that of every text; without any labels the score is 1.
     """
     labelled = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", F.col("quality").cast("int"))
     order = F.xxhash64("doc_id", F.lit(7))
@@ -138,9 +139,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> Quali
     counts = {r["quality"]: r["count"] for r in labelled.groupBy("quality").count().collect()}
     x = np.array([r["x"] for r in held]).reshape(-1, 4)
     y = np.array([r["quality"] for r in held])
+    prior = counts.get(1, 0) / sum(counts.values()) if counts else 1.0
+    if len(set(y)) < 2:
+        level = np.log(max(prior, 1e-9) / max(1 - prior, 1e-9))
+        return QualityModel(good, bad, np.zeros(4), np.ones(4), np.array([level] + [0.0] * 14), prior)
     center, spread, weights = _calibrated(x, y)
-    prior = counts.get(1, 0) / max(1, sum(counts.values()))
-    seen = y.mean() if len(y) else 0.5
+    seen = y.mean()
     if 0 < prior < 1 and 0 < seen < 1:
         weights[0] += np.log(prior / (1 - prior)) - np.log(seen / (1 - seen))
     return QualityModel(good, bad, center, spread, weights, prior)
