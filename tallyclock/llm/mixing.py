@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -86,29 +86,24 @@ def _split_boundary(sized: DataFrame, budgets: DataFrame, level: int) -> DataFra
     )
 
 
-def mix_sources(
-    docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), max_repeat: float = 3.0
-) -> DataFrame:
-    """Say how often each document enters a mix with the given source weights.
+def document_hash(column: str = "doc_id") -> Column:
+    """Decides which documents of a source come first."""
+    return F.xxhash64(column)
 
-    ``docs`` has ``doc_id``, ``source`` and ``text``; other columns are
-    ignored. Returns a row per row of ``docs``: ``doc_id``, its ``size`` in
-    words (0 for a null text), ``source_size``, the source's ``target`` and
-    ``copies``, from 0 to ``max_repeat`` rounded up. Documents are taken
-    whole, so a source's taken words miss the target by half a document at
-    most, unless rows repeat an id: these share a hash and go together. An
-    empty table gives an empty mix. The choice depends on ids and sizes only,
-    so reruns agree.
+
+def copies() -> Column:
+    """How often a row with its ``hash`` and the limits of its source enters the mix."""
+    again = F.shiftrightunsigned("hash", 64 - BITS * LEVELS) < F.col("end")
+    return F.col("whole") + again.cast("int")
+
+
+def source_limits(sized: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), max_repeat: float = 3.0) -> DataFrame:
+    """What decides about the documents of each source: one row per ``source``.
+
+    ``sized`` has ``source``, ``size`` and ``hash`` of every document. Give each
+    document its source's row and :func:`copies` tells how often it is taken,
+    so texts needn't be moved.
     """
-    sized = stored(
-        docs.select(
-            "doc_id",
-            "source",
-            F.regexp_count(full_text(), F.lit(WORD)).cast("long").alias("size"),
-            F.xxhash64("doc_id").alias("hash"),
-        ),
-        "mix_sizes",
-    )
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     targets = stored(
@@ -122,15 +117,34 @@ def mix_sources(
     )
     # The last bucket is taken as well if that comes nearer to the target.
     end = F.col("bucket") + F.when(F.col("budget") * 2 > F.col("words"), 1).otherwise(0)
-    limits = stored(
-        targets.alias("t")
-        .join(budgets.alias("b"), F.expr("t.source <=> b.source"))
-        .select("t.source", "source_size", "target", "whole", end.alias("end")),
-        "mix_limits",
-    )
-    again = (F.shiftrightunsigned("hash", 64 - BITS * LEVELS) < F.col("end")).cast("int")
+    limits = targets.alias("t").join(budgets.alias("b"), F.expr("t.source <=> b.source"))
+    return stored(limits.select("t.source", "source_size", "target", "whole", end.alias("end")), "mix_limits")
+
+
+def with_sizes(docs: DataFrame, hashed: Column) -> DataFrame:
+    """``doc_id``, ``source``, ``size`` in words and ``hash`` of every document."""
+    size = F.regexp_count(full_text(), F.lit(WORD)).cast("long").alias("size")
+    return stored(docs.select("doc_id", "source", size, hashed.alias("hash")), "mix_sizes")
+
+
+def mix_sources(
+    docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), max_repeat: float = 3.0
+) -> DataFrame:
+    """Say how often each document enters a mix with the given source weights.
+
+    ``docs`` has ``doc_id``, ``source`` and ``text``; other columns are
+    ignored. Returns a row per row of ``docs``: ``doc_id``, its ``size`` in
+    words (0 for a null text), ``source_size``, the source's ``target`` and
+    ``copies``, from 0 to ``max_repeat`` rounded up. Documents are taken
+    whole, so a source's taken words miss the target by half a document at
+    most, unless rows repeat an id: these share a hash and go together. An
+    empty table gives an empty mix. The choice depends on ids and sizes only,
+    so reruns agree.
+    """
+    sized = with_sizes(docs, document_hash())
+    limits = source_limits(sized, weights, max_repeat)
     return (
         sized.alias("s")
         .join(limits.alias("l"), F.expr("s.source <=> l.source"))
-        .select("doc_id", "size", "source_size", "target", (F.col("whole") + again).alias("copies"))
+        .select("doc_id", "size", "source_size", "target", copies().alias("copies"))
     )
