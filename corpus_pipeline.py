@@ -38,14 +38,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of identical texts."""
-    repeated = exact.exact_duplicates(docs).where("group_size > 1")
-    repeated = stored(repeated.select(F.col("digest").alias("_digest"), F.col("keep_id").alias("_keep")).distinct(), "repeated_texts")
-    rows = docs.withColumn("_digest", exact.text_digest())
-    single = rows.join(repeated, "_digest", "left_anti").select(*docs.columns)
+    live = exact.update_index(docs.select("doc_id", exact.text_digest().alias("digest")))
+    # Text and id together, so the copies of one text are spread over all tasks.
+    kept = live.select(F.struct("digest", F.col("keep_id").alias("doc_id")).alias("_row"))
+    rows = docs.withColumn("_row", F.struct(exact.text_digest().alias("digest"), F.col("doc_id").cast("long").alias("doc_id")))
     # Several rows may have both the text and the id that stays.
-    chosen = rows.join(repeated, "_digest").where(F.col("doc_id").eqNullSafe(F.col("_keep")))
-    chosen = chosen.groupBy("_digest").agg(F.min(F.struct(*docs.columns)).alias("_first"))
-    return single.unionByName(chosen.select("_first.*"))
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -59,9 +57,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights."""
     rows = with_row_ids(docs)
-    mixed = mixing.mix_sources(rows.select(F.col("_row").alias("doc_id"), "source", "text"))
-    copies = mixed.where("copies > 0").select(F.col("doc_id").alias("_row"), "copies").distinct()
-    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    row_hash = mixing.document_hash("_row")
+    limits = mixing.source_limits(mixing.with_sizes(rows, row_hash)).withColumnRenamed("source", "_source")
+    # A row per source, however many documents there are, meets the texts where they are.
+    taken = rows.withColumn("hash", row_hash).join(limits, F.col("source").eqNullSafe(F.col("_source")))
+    return taken.select(*docs.columns, F.explode(F.array_repeat(F.lit(1), mixing.copies())).alias("_copy")).drop("_copy")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
