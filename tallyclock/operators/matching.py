@@ -131,6 +131,7 @@ def join_window_days(
     wdays: DataFrame,
     punches: DataFrame,
     bound_punches: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Inner join of :func:`window_days` rows with the punches inside them.
 
@@ -149,6 +150,7 @@ def join_window_days(
         F.col("employee_id").alias("_pbadge"),
         "punch_id",
         F.col("datetime").alias("punch_time"),
+        *carry,
     ).where(F.col("_pbadge").isNotNull() & F.col("punch_time").isNotNull())
     if bound_punches:
         # Two scalars from the (already cut) shift side become literal time
@@ -175,18 +177,19 @@ def match_punches(
     punches: DataFrame,
     as_of=None,
     bound_punches: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Pairs of (shift window, punch) with the punch inside the window.
 
     ``windows`` carries ``employee_id`` (the badge), ``shift_date``,
     ``window_start`` and ``window_end`` plus any payload columns; the result
-    adds ``punch_id`` and ``punch_time``. ``as_of`` (a date) keeps only shifts
+    adds ``punch_id``, ``punch_time`` and the punch columns in ``carry``. ``as_of`` (a date) keeps only shifts
     dated before it. With ``bound_punches`` the punch scan is limited to the
     span of the selected windows, which pays off when the roster was cut to a
     date range.
     """
     return join_window_days(
-        window_days(windows, as_of), punches, bound_punches=bound_punches
+        window_days(windows, as_of), punches, bound_punches=bound_punches, carry=carry
     )
 
 

@@ -16,7 +16,7 @@ shifts AS (
   SELECT DISTINCT upper(trim(shift_code, ' ')) AS shift_code, deduct_break, break_time, ot_starts_after FROM main.shifts
 ),
 clean AS (
-  SELECT DISTINCT ON (punch_id) punch_id, trim(employee_id, ' ') AS badge, datetime FROM main.attendance
+  SELECT DISTINCT ON (punch_id) punch_id, trim(employee_id, ' ') AS badge, datetime, received_at FROM main.attendance
   WHERE trim(employee_id, ' ') <> '' AND datetime >= TIMESTAMP '2020-01-01' AND datetime <= received_at
 ),
 badges AS (
@@ -75,6 +75,23 @@ at_work AS (
 SELECT department, hour, count(DISTINCT emp_key) FILTER (planned) AS planned, count(DISTINCT emp_key) FILTER (NOT planned) AS present
 FROM at_work JOIN employees ON id = emp_key GROUP BY department, hour"""
 
+NO_SHOW_ALERTS_STREAM_SQL = f"""WITH {_REPAIRED_TABLES},
+arrived AS (
+  SELECT employee_id, datetime, received_at FROM clean JOIN badges USING (badge)
+),
+planned AS (
+  SELECT EMPID AS employee_id, id AS emp_key, name, PDATE AS shift_date, SHIFT, INPUNCH AS expected_in, OUTPUNCH AS expected_out,
+         INPUNCH + INTERVAL 60 MINUTE AS alert_at
+  FROM tbl_shift_schedule JOIN employees ON employee_id = EMPID
+  WHERE coalesce(SHIFT, '') NOT IN ('HOLIDAY', 'WEEKLY OFF') AND INPUNCH IS NOT NULL AND OUTPUNCH IS NOT NULL
+    AND NOT EXISTS (FROM leave_days l WHERE l.employee_id = id AND l.day = PDATE)
+)
+SELECT p.*, min(received_at) AS resolved_at
+FROM planned p LEFT JOIN arrived a ON a.employee_id = p.employee_id
+  AND datetime BETWEEN expected_in - INTERVAL 5 HOUR AND expected_out + INTERVAL 5 HOUR
+WHERE alert_at <= (SELECT max(received_at) FROM main.attendance)
+GROUP BY ALL HAVING coalesce(min(received_at) > alert_at, true)"""
+
 _MINUTES = "coalesce(sum(net_us // 60000000), 0) AS worked, sum(total_ot_minutes) AS ot"
 
 

@@ -25,7 +25,7 @@ from .plans.sql_entry import register_report_function
 from .sources import ingest
 from .sources.published import PARTS, publish, published
 from .sources.tables import Tables, feed_path
-from .streaming import punch_feed
+from .streaming import no_shows, punch_feed
 from .workspace import new_run_folder
 
 # Run date of the scheduled run the defaults describe.
@@ -395,6 +395,12 @@ def calendar_stream_refresh_run(spark, base_dir, start="2025-06-01", end="2025-0
     return published(spark, path)
 
 
+def no_show_alerts_stream_run(spark, base_dir, folder=None):
+    """Planned shifts without a punch an hour after their start, kept current from the punch feed."""
+    folder = folder or new_run_folder(spark, "no_show_alerts_stream")
+    return no_shows.run_no_show_alerts(spark, _t(spark, base_dir), _punch_source(base_dir), folder)
+
+
 def late_punch_restatement_run(spark, base_dir, received_before="2025-04-01 00:00:00", as_of=RUN_DATE, folder=None):
     """Shift summaries restated after late punches, flagging what changed."""
     folder = folder or new_run_folder(spark, "late_punch_restatement")

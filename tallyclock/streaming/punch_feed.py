@@ -43,7 +43,8 @@ def punch_feed(spark: SparkSession, source: str, max_files_per_trigger: int | No
     return reader.parquet(source)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def drain(stream: DataFrame, handler, checkpoint: str) -> None:
+    """Hand every batch that is waiting to ``handler``, from where the last run ended."""
     q = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
@@ -97,7 +98,7 @@ def run_punch_ingest(
     def handle(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, punches_path, quarantine_path)
 
-    _run(punch_feed(spark, source, max_files_per_trigger), handle, posixpath.join(folder, "_checkpoint"))
+    drain(punch_feed(spark, source, max_files_per_trigger), handle, posixpath.join(folder, "_checkpoint"))
     return punches_path, quarantine_path
 
 
@@ -122,7 +123,7 @@ def run_device_hourly(
         counts = device_hourly_punch_counts(punches).withColumn("hour_date", F.to_date("hour"))
         publish(counts, hourly_path, "hour_date", PARTS)
 
-    _run(punch_feed(spark, source, max_files_per_trigger), handle, posixpath.join(folder, "_checkpoint"))
+    drain(punch_feed(spark, source, max_files_per_trigger), handle, posixpath.join(folder, "_checkpoint"))
     return hourly_path
 
 
@@ -142,7 +143,7 @@ def run_shift_facts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         count_in(tables, batch, facts_path, as_of, f"batch-{batch_id}")
 
-    _run(punch_feed(spark, source, max_files_per_trigger), handle, posixpath.join(folder, "_checkpoint"))
+    drain(punch_feed(spark, source, max_files_per_trigger), handle, posixpath.join(folder, "_checkpoint"))
     return facts_path
 
 
@@ -167,11 +168,12 @@ def run_calendar_refresh(
         rows = monthly.day_rows(tables, start, end, facts=daily.monthly_grouping(published(spark, facts_path)))
         publish(monthly.attendance_calendar(rows, None, 0, monthly.people(tables, start, end)), calendar_path)
 
-    _run(punch_feed(spark, source, max_files_per_trigger), handle, posixpath.join(folder, "_checkpoint"))
+    drain(punch_feed(spark, source, max_files_per_trigger), handle, posixpath.join(folder, "_checkpoint"))
     return calendar_path
 
 
 __all__ = [
+    "drain",
     "punch_feed",
     "run_punch_ingest",
     "run_device_hourly",

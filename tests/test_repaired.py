@@ -9,6 +9,7 @@ from tallyclock.operators.staffing import absence_streaks, staffing_by_hour
 from tallyclock.plans import daily, payroll, repaired
 from tallyclock.sources.published import published
 from tallyclock.sources.tables import Tables
+from tallyclock.streaming import no_shows
 
 AS_OF = "2025-07-15"
 ROW = "emp_key long, employee_id string, name string, shift_date date, SHIFT string, status string, " + ", ".join(
@@ -104,3 +105,18 @@ def test_closed_months_stay_and_adjustments_are_booked_once(tables, scratch):
     assert first and rows(payroll.payroll_adjustments(two, scratch, AS_OF)) == first
     assert published(tables.spark, f"{scratch}/adjustments").count() == ledger
     assert set(may) <= set(rows(published(tables.spark, f"{scratch}/closed")))
+
+
+def test_alerts_depend_neither_on_batches_nor_on_repeats(spark, tables, scratch):
+    """The feed comes in three parts, the last of them twice."""
+    few = tables.replace(roster=tables.roster.where("PDATE between '2025-03-01' and '2025-03-20'"))
+    found = []
+    for name, parts in (("whole", [None]), ("parts", [2, 0, 1, 1])):
+        shifts, clock = f"{scratch}/{name}/shifts", f"{scratch}/{name}/clock"
+        start = no_shows.watched_shifts(few).withColumn("first_received", F.lit(None).cast("timestamp_ntz"))
+        no_shows.publish(start, shifts, "shift_date")
+        for part in parts:
+            batch = few.attendance if part is None else few.attendance.where(F.col("punch_id") % 3 == part)
+            no_shows.note_arrivals(batch, few, shifts, clock)
+        found.append(rows(no_shows.no_show_alerts(spark, f"{scratch}/{name}")))
+    assert found[0] == found[1] and {r[-1] is None for r in found[0]} == {True, False}
