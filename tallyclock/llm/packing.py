@@ -10,7 +10,6 @@ shortest piece by the two unpacked pieces that fill its place more tightly.
 
 from __future__ import annotations
 
-import base64
 import json
 import zlib
 from collections.abc import Iterator
