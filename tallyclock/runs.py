@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from .operators import analytics, clusters, quality, staffing
 from .operators.matching import POLICY_COLUMNS, roster_employees, shift_policy_lookup as _policy_lookup
 from .operators.rules import OT_EXCESS_HOURS
-from .plans import daily, jobs, monthly, payroll, repaired
+from .plans import daily, jobs, monthly, payroll, reconciliation, repaired, retention, timesheets
 from .plans.monthly_sql_entry import register_monthly_functions
 from .plans.sql_entry import register_report_function
 from .sources import ingest
@@ -213,6 +213,31 @@ def payroll_adjustments_run(spark, base_dir, as_of=RUN_DATE, folder=None):
     return payroll.payroll_adjustments(_t(spark, base_dir), folder or new_run_folder(spark, "payroll_adjustments"), as_of)
 
 
+def payroll_export_run(spark, base_dir, as_of=RUN_DATE, folder=None):
+    """Monthly payroll figures per badge, every punch paid once."""
+    return timesheets.payroll_export(_t(spark, base_dir), folder or new_run_folder(spark, "payroll_export"), as_of)
+
+
+def working_time_breaches_run(spark, base_dir, as_of=RUN_DATE, min_rest_hours=11, max_week_hours=48):
+    """Rests between working days that were too short, and weeks with too much work."""
+    return timesheets.working_time_breaches(timesheets.paid_shifts(_t(spark, base_dir), as_of), min_rest_hours, max_week_hours)
+
+
+def shift_turnout_forecast_run(spark, base_dir, made_on="2025-06-16", days=14):
+    """Chance that each planned workday shift of the coming days is worked."""
+    return timesheets.shift_turnout_forecast(_t(spark, base_dir), made_on, days)
+
+
+def punch_reconciliation_run(spark, base_dir, as_of=RUN_DATE):
+    """What became of the raw punches, per day received and terminal."""
+    return reconciliation.punch_reconciliation(_t(spark, base_dir), as_of)
+
+
+def erase_leavers_run(spark, base_dir, as_of=RUN_DATE, retention_days=90, folder=None):
+    """Erase people who left longer ago than the retention period, and log it."""
+    return retention.erase_leavers(_t(spark, base_dir), folder or new_run_folder(spark, "erase_leavers"), as_of, retention_days)
+
+
 # --- monthly -----------------------------------------------------------------------
 
 

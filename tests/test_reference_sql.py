@@ -5,7 +5,7 @@ import pytest
 from compare import assert_same_rows, duck
 from tallyclock import runs
 from tallyclock.operators import analytics_sql, quality_sql
-from tallyclock.plans import daily_sql, jobs_sql, monthly_sql, repaired_sql
+from tallyclock.plans import daily_sql, jobs_sql, monthly_sql, repaired_sql, timesheets_sql
 from tallyclock.sources import ingest_sql
 
 ORDERED = {
@@ -22,7 +22,7 @@ ORDERED = {
 
 def _cases():
     out = {}
-    for mod in (daily_sql, monthly_sql, ingest_sql, analytics_sql, quality_sql, jobs_sql, repaired_sql):
+    for mod in (daily_sql, monthly_sql, ingest_sql, analytics_sql, quality_sql, jobs_sql, repaired_sql, timesheets_sql):
         for attr in dir(mod):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[: -len("_SQL")].lower()
@@ -71,6 +71,10 @@ ODD_SAMPLE = [
     "overlapping_leave_spans",
     "double_tap_collapse",
     "department_daily_attendance",
+    "payroll_export",
+    "working_time_breaches",
+    "punch_reconciliation",
+    "erase_leavers",
 ]
 
 
