@@ -2,10 +2,11 @@
 
 Strict patterns with their checks (address parts, check digits, digit counts)
 give the certain spans. Loose generators then propose further, overlapping
-spans, such as card numbers with a slip or phone numbers without a country
-code. Gradient-boosted trees judge these by their format and surroundings; they
-learn from the loose candidates of a sample, of which the strict patterns
-confirm some. All work runs as Spark expressions on each row.
+spans, such as card numbers with a slip, phone numbers without a country code
+or addresses with [at]. Gradient-boosted trees judge these by their format and
+surroundings. What sets strict formats apart is taken off before the trees look,
+so what they learn from certain findings holds for looser ones too. All work
+runs as Spark expressions on each row.
 """
 
 from __future__ import annotations
@@ -36,9 +37,16 @@ LOOSE = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++(?:@|\x20?[\[(]at[\])]\x20?)[A-Za-z0-9.-]*[A-Za-z0-9]",
     "number": r"(?<![0-9])[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,}+",
 }
-FEATURES = ("length", "digits", "groups", "dots", "dashes", "blanks", "at", "plus", "glued_before", "glued_after")
-#: Labelled candidates to learn from, and the share of false ones accepted above the threshold.
-SAMPLE, FALSE_SHARE = 20_000, 0.01
+FEATURES = ("length", "digits", "groups", "dots", "dashes", "blanks", "at", "reference", "glued_before", "glued_after")
+#: Words before a candidate that tell what it is: personal data, or the number of a thing.
+CONTACT = r"(?i)(?<![\p{L}\p{N}])(phone|tel|telephone|mobile|cell|call|fax|e-?mail|mail|card|visa)(\x20(number|no|nr))?[^\p{L}\p{N}]{0,4}$"
+REFERENCE = r"(?i)(?<![\p{L}\p{N}])(part|order|item|invoice|serial|model|version|isbn|article|ref|id)(\x20(number|no|nr))?[^\p{L}\p{N}]{0,4}$"
+#: Documents to learn from, about.
+SAMPLE = 20_000
+#: Candidates without any evidence are mostly false, but not surely: each counts this much.
+UNSURE = 0.1
+#: Weighted share of false candidates that the threshold lets through.
+FALSE_SHARE = 0.05
 
 
 def _digits(value: Column) -> Column:
@@ -78,17 +86,22 @@ def _candidates(text: Column) -> Column:
         value = span["value"]
         before = F.substring(text, span["start"].cast("int"), F.lit(1))
         after = F.substring(text, (span["end"] + 1).cast("int"), F.lit(1))
+        start = span["start"].cast("int")
+        ahead = F.substring(text, F.greatest(start - 23, F.lit(1)), F.least(start, F.lit(24)))
+        # Strict phone numbers have a country code and strict addresses an @: looser ones then look alike.
+        core = F.regexp_replace(value, r"^\+([0-9]{1,3}[\x20.-]+)?", "")
+        core = F.regexp_replace(core, r"\x20?[\[(]at[\])]\x20?", "@")
 
         def count(pattern: str) -> Column:
-            return F.regexp_count(value, F.lit(pattern))
+            return F.regexp_count(core, F.lit(pattern))
 
         features = (
-            F.length(value), count("[0-9]"), count("[0-9]+"), count(r"\."), count("-"), count(r"\x20"),
-            count("@"), count(r"^\+"),
+            F.length(core), count("[0-9]"), count("[0-9]+"), count(r"\."), count("-"), count(r"\x20"),
+            count("@"), ahead.rlike(REFERENCE).cast("int"),
             ((span["start"] > 0) & before.rlike(r"^[\p{L}0-9_=\"]")).cast("int"), after.rlike(r"^[\p{L}0-9_\"]").cast("int"),
         )
         named = (f.cast("double").alias(n) for n, f in zip(FEATURES, features))
-        return F.struct(span["start"].alias("start"), span["end"].alias("end"), *named)
+        return F.struct(span["start"].alias("start"), span["end"].alias("end"), ahead.rlike(CONTACT).alias("contact"), *named)
 
     return F.transform(F.concat(*(spans(text, p) for p in LOOSE.values())), described)
 
@@ -122,35 +135,41 @@ class CandidateJudge:
 def fit_judge(docs: DataFrame, sample: int = SAMPLE) -> CandidateJudge | None:
     """Learn which loose candidates are personal data.
 
-    Uses the candidates of the ``sample`` documents with personal-data
-    characters that have the smallest id hash; a candidate counts as true if a
-    strict span confirms it. Half of them fit the trees. On the other half the
-    threshold is set so that at most one in a hundred accepted is false.
-    Returns None where the sample lacks true or false candidates.
+    Uses the candidates of about ``sample`` documents with personal-data
+    characters, chosen by a hash of their id. A candidate is true if a strict
+    span confirms it or a word such as phone stands before it. It is surely
+    false if it belongs to a longer token or a word such as invoice stands
+    before it; others count as false with little weight. Half of the documents
+    fit the trees; on the other half the threshold is set by the share of false
+    candidates among those accepted. Returns None where the sample lacks true or
+    false candidates.
     """
     text = full_text()
-    chosen = (
-        docs.where(text.rlike("[0-9@]")).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    )
-    rows = docs.select("doc_id", text.alias("text")).join(chosen.distinct(), "doc_id", "left_semi")
+    eligible = docs.where(text.rlike("[0-9@]"))
+    part = int(1_000_000 * sample / max(eligible.count(), 1))
+    rows = eligible.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part).select("doc_id", text.alias("text"))
     strict = F.concat(*(strict_spans(F.col("text"), k) for k in KINDS))
-    labelled = (
-        rows.select("doc_id", strict.alias("strict"), F.explode(_candidates(F.col("text"))).alias("c"))
-        .select("doc_id", F.exists("strict", lambda s: overlaps(s, F.col("c"))).cast("double").alias("label"), "c.*")
-        .select("label", (F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(2)) == 0).alias("fits"), *FEATURES)
+    found = rows.select("doc_id", strict.alias("strict"), F.explode(_candidates(F.col("text"))).alias("c"))
+    surely_false = (F.col("c.reference") + F.col("c.glued_before") + F.col("c.glued_after")) > 0
+    true = F.exists("strict", lambda s: overlaps(s, F.col("c"))) | (F.col("c.contact") & ~surely_false)
+    labelled = found.select(
+        true.cast("double").alias("label"),
+        F.when(true | surely_false, 1.0).otherwise(UNSURE).alias("weight"),
+        (F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(2)) == 0).alias("fits"),
+        *(F.col(f"c.{name}") for name in FEATURES),
     )
     labelled = stored(labelled, "pii_candidates")
     seen = {(r["fits"], r["label"]) for r in labelled.select("fits", "label").distinct().collect()}
     if not {(True, 0.0), (True, 1.0), (False, 1.0)} <= seen:
         return None
     data = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(data.where("fits"))
+    model = GBTClassifier(maxIter=10, maxDepth=4, seed=1, weightCol="weight").fit(data.where("fits"))
     scored = model.transform(data.where("not fits")).select(
-        "label", F.floor(vector_to_array("rawPrediction")[1] * 100).alias("score")
+        "label", "weight", F.floor(vector_to_array("rawPrediction")[1] * 100).alias("score")
     )
     # Scores run from about -2 to 2, so there are a few hundred steps at most.
     down = W.orderBy(F.desc("score"))
-    steps = scored.groupBy("score").agg(F.sum(1 - F.col("label")).alias("false"), F.count("*").alias("all"))
+    steps = scored.groupBy("score").agg(F.sum((1 - F.col("label")) * F.col("weight")).alias("false"), F.sum("weight").alias("all"))
     accepted = steps.select("score", (F.sum("false").over(down) / F.sum("all").over(down)).alias("false_share"))
     lowest = accepted.where(F.col("false_share") <= FALSE_SHARE).agg(F.min("score")).first()[0]
     return None if lowest is None else CandidateJudge(model, lowest / 100)
