@@ -2,7 +2,7 @@
 
 Strict patterns with their checks (address parts, check digits, digit counts)
 give the certain spans. Loose generators then propose further, overlapping
-spans, such as card numbers with a slip, phone numbers without a country code
+spans, such as card numbers with dots, phone numbers without a country code
 or addresses with [at]. Gradient-boosted trees judge these by their format and
 surroundings. What sets strict formats apart is taken off before the trees look,
 so what they learn from certain findings holds for looser ones too. All work
@@ -37,7 +37,7 @@ LOOSE = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++(?:@|\x20?[\[(]at[\])]\x20?)[A-Za-z0-9.-]*[A-Za-z0-9]",
     "number": r"(?<![0-9])[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,}+",
 }
-FEATURES = ("length", "digits", "groups", "dots", "dashes", "blanks", "at", "reference", "glued_before", "glued_after")
+FEATURES = ("length", "digits", "groups", "dots", "dashes", "blanks", "at", "reference", "fails", "glued_before", "glued_after")
 #: Words before a candidate that tell what it is: personal data, or the number of a thing.
 CONTACT = r"(?i)(?<![\p{L}\p{N}])(phone|tel|telephone|mobile|cell|call|fax|e-?mail|mail|card|visa)(\x20(number|no|nr))?[^\p{L}\p{N}]{0,4}$"
 REFERENCE = r"(?i)(?<![\p{L}\p{N}])(part|order|item|invoice|serial|model|version|isbn|article|ref|id)(\x20(number|no|nr))?[^\p{L}\p{N}]{0,4}$"
@@ -92,12 +92,19 @@ def _candidates(text: Column) -> Column:
         core = F.regexp_replace(value, r"^\+([0-9]{1,3}[\x20.-]+)?", "")
         core = F.regexp_replace(core, r"\x20?[\[(]at[\])]\x20?", "@")
 
+        # A number as long as a card's with a wrong check digit, or four parts that are no address.
+        fails = (
+            F.when(F.length(_digits(value)).between(13, 19), ~_passes("card", span))
+            .when(value.rlike(r"^[0-9]+(\.[0-9]+){3}$"), ~_passes("ip", span))
+            .otherwise(F.lit(False))
+        )
+
         def count(pattern: str) -> Column:
             return F.regexp_count(core, F.lit(pattern))
 
         features = (
             F.length(core), count("[0-9]"), count("[0-9]+"), count(r"\."), count("-"), count(r"\x20"),
-            count("@"), ahead.rlike(REFERENCE).cast("int"),
+            count("@"), ahead.rlike(REFERENCE).cast("int"), fails.cast("int"),
             ((span["start"] > 0) & before.rlike(r"^[\p{L}0-9_=\"]")).cast("int"), after.rlike(r"^[\p{L}0-9_\"]").cast("int"),
         )
         named = (f.cast("double").alias(n) for n, f in zip(FEATURES, features))
@@ -138,8 +145,8 @@ def fit_judge(docs: DataFrame, sample: int = SAMPLE) -> CandidateJudge | None:
     Uses the candidates of about ``sample`` documents with personal-data
     characters, chosen by a hash of their id. A candidate is true if a strict
     span confirms it or a word such as phone stands before it. It is surely
-    false if it belongs to a longer token or a word such as invoice stands
-    before it; others count as false with little weight. Half of the documents
+    false if it belongs to a longer token, fails the check of its kind or a word
+    such as invoice stands before it; others count as false with little weight. Half of the documents
     fit the trees; on the other half the threshold is set by the share of false
     candidates among those accepted. Returns None where the sample lacks true or
     false candidates.
@@ -150,7 +157,7 @@ def fit_judge(docs: DataFrame, sample: int = SAMPLE) -> CandidateJudge | None:
     rows = eligible.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part).select("doc_id", text.alias("text"))
     strict = F.concat(*(strict_spans(F.col("text"), k) for k in KINDS))
     found = rows.select("doc_id", strict.alias("strict"), F.explode(_candidates(F.col("text"))).alias("c"))
-    surely_false = (F.col("c.reference") + F.col("c.glued_before") + F.col("c.glued_after")) > 0
+    surely_false = F.greatest("c.reference", "c.fails", "c.glued_before", "c.glued_after") > 0
     true = F.exists("strict", lambda s: overlaps(s, F.col("c"))) | (F.col("c.contact") & ~surely_false)
     labelled = found.select(
         true.cast("double").alias("label"),
@@ -172,7 +179,8 @@ def fit_judge(docs: DataFrame, sample: int = SAMPLE) -> CandidateJudge | None:
     steps = scored.groupBy("score").agg(F.sum((1 - F.col("label")) * F.col("weight")).alias("false"), F.sum("weight").alias("all"))
     accepted = steps.select("score", (F.sum("false").over(down) / F.sum("all").over(down)).alias("false_share"))
     lowest = accepted.where(F.col("false_share") <= FALSE_SHARE).agg(F.min("score")).first()[0]
-    return None if lowest is None else CandidateJudge(model, lowest / 100)
+    # Below zero the trees themselves hold a candidate to be false.
+    return None if lowest is None else CandidateJudge(model, max(lowest / 100, 0.0))
 
 
 def _kind(candidate: Column) -> Column:

@@ -305,19 +305,20 @@ def test_personal_data(spark):
 
 
 def test_looser_personal_data(spark):
-    """Held-out numbers and addresses that no strict format covers; part numbers and dates stay."""
+    """Held-out numbers and addresses that no strict format covers; part numbers, dates and wrong check digits stay."""
     rng = random.Random(11)
     number = lambda: f"({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}"
     name = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
     forms = [
         lambda: f"reach us at +1 {number()} today", lambda: f"phone {number()} today", lambda: f"write to {name()}@mail.example.org today",
+        lambda: f"paid by {rng.choice(['4111111111111111', '5500005555555559', '4111111111111112', '5500005555555551'])} today",
         lambda: f"part {rng.randrange(1000, 9999)}-{rng.randrange(1000, 9999)}-77 in stock", lambda: f"since 2024-0{rng.randrange(1, 9)}-1{rng.randrange(9)} only",
     ]
-    learnt = documents(spark, [(i, forms[i % 5]()) for i in range(1000)])
-    new = [f"reach us at {number()} today", f"write to {name()} [at] mail.example.org today", "part 4821-9934-77 in stock", "since 2023-04-12 only"]
+    learnt = documents(spark, [(i, forms[i % 6]()) for i in range(1200)])
+    new = [f"reach us at {number()} today", f"write to {name()} [at] mail.example.org today", "part 4821-9934-77 in stock", "since 2023-04-12 only", "paid by 4012888888881882 today"]
     held_out = documents(spark, [(5000 + i, text) for i, text in enumerate(new)])
     found = pii.personal_data(held_out, pii.fit_judge(learnt)).orderBy("doc_id").collect()
-    assert [[s.kind for s in r.added] for r in found] == [["phone"], ["email"], [], []]
+    assert [[s.kind for s in r.added] for r in found] == [["phone"], ["email"], [], [], []]
     assert new[0][found[0].added[0].start : found[0].added[0].end].startswith("(")
     assert not any(r[k] for r in found for k in pii.KINDS)
 
