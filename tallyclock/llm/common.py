@@ -43,14 +43,15 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def word_places(text: str, numbers: list[int]) -> list[tuple[int, int]]:
-    """First and end character of the words with the given numbers."""
+def word_places(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """First and end character of every word, in the order of ``word_hashes``."""
     data = text.encode("utf-8", "surrogatepass")
     codes = np.frombuffer(data, np.uint8)
     inside = (codes != 32) & ((codes < 9) | (codes > 13))
     edges = np.flatnonzero(np.diff(np.r_[False, inside, False]))
-    characters = np.r_[0, np.cumsum((codes & 0xC0) != 0x80)]
-    return [(int(characters[edges[2 * n]]), int(characters[edges[2 * n + 1]])) for n in numbers]
+    if len(data) != len(text):
+        edges = np.r_[0, np.cumsum((codes & 0xC0) != 0x80)][edges]
+    return edges[::2], edges[1::2]
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -65,20 +66,30 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(np.r_[np.uint64(1), np.full(n, base, np.uint64)])
 
 
-def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
-    """A 64-bit hash of every run of ``n`` words; empty when there are fewer.
+def _sums(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of the words weighed by powers of an odd number, and what undoes the powers.
 
-    Word hashes are weighed by powers of an odd number and summed up once, so
-    each run is a difference of two sums, whatever its length.
+    Each run of words is a difference of two sums, whatever its length.
     """
-    if len(words) < n:
-        return words[:0]
     room = 1 << len(words).bit_length()
     up, down = _powers(BASE, room), _powers(pow(BASE, -1, 1 << 64), room)
-    sums = np.r_[np.uint64(0), np.cumsum(words * up[: len(words)])]
+    return np.r_[np.uint64(0), np.cumsum(words * up[: len(words)])], down
+
+
+def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``n`` words; empty when there are fewer."""
+    if len(words) < n:
+        return words[:0]
+    sums, down = _sums(words)
     return mixed((sums[n:] - sums[: len(sums) - n]) * down[: len(sums) - n])
 
 
+def range_hashes(words: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the words from each ``first`` up to its ``end``."""
+    sums, down = _sums(words)
+    return mixed((sums[end] - sums[first]) * down[first])
+
+
 def with_texts(pairs: DataFrame, docs: DataFrame, one: str, other: str) -> DataFrame:
     """Add the texts of the documents that ``pairs`` names in two id columns.
 

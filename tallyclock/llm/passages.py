@@ -1,17 +1,20 @@
-"""Finding passages that repeat across documents with sparse suffix arrays.
+"""Finding passages that repeat across documents with a sparse suffix array.
 
 A full suffix array has an entry per word of the corpus. Here only suffixes
 that start at a minimiser are kept: the position whose following words have the
 smallest hash in a sliding window. Two copies of a passage have their minimisers
-at the same places, so each passage keeps a suffix near its beginning, and its
-copies meet under the words the suffix begins with. Where more than two
-documents meet, the whole runs of words around that beginning tell which of
-them belong together. Texts that meet are then compared over all their words.
+at the same places, so each passage keeps suffixes all along.
+
+The kept suffixes are sorted by the words they begin with, then by the words
+around these, and compared with their neighbours. Neighbours with equal
+surroundings match to the left and right as far as a passage must reach. Where
+only the beginnings match, a passage begins or ends nearby: there the match is
+extended word by word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from .common import ngram_hashes, stored, with_texts, word_hashes, word_places
+from .common import ngram_hashes, range_hashes, stored, word_hashes, word_places
 
 #: Positions of which one is kept, and words that decide which.
 WINDOW, KEY_WORDS = 16, 8
+#: Where a stretch of words lies: its words and characters, ends exclusive.
+PLACE = "first_word int, end_word int, start int, end int"
 
 
 def minimisers(words: np.ndarray) -> np.ndarray:
@@ -34,85 +39,119 @@ def minimisers(words: np.ndarray) -> np.ndarray:
     return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
 
-def _beginnings(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the kept suffixes start, and hashes of their first words.
-
-    Every run of ``min_words`` words holds such a beginning whole, at most
-    ``WINDOW - 1`` words after its own start.
-    """
-    if len(words) < min_words:
-        return np.array([], np.int64), words[:0]
-    heads = ngram_hashes(words, min_words - WINDOW + 1)
-    at = minimisers(words)
-    at = at[at < len(heads)]
-    return at, heads[at]
+def _batch(columns: list[np.ndarray], schema: str) -> pa.RecordBatch:
+    names, kinds = zip(*(c.split() for c in schema.split(", ")))
+    types = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_()}
+    return pa.RecordBatch.from_arrays([pa.array(c).cast(types[k]) for c, k in zip(columns, kinds)], names=list(names))
 
 
-def _hashes_by_document(docs: DataFrame, name: str, hashes: Callable[..., np.ndarray]) -> DataFrame:
-    """A row per document and different hash that ``hashes`` finds in its words.
+def _suffixes(texts: DataFrame, min_words: int) -> DataFrame:
+    """The kept suffixes of all texts.
 
-    Columns of ``docs`` after ``doc_id`` and ``text`` are passed on to ``hashes``.
+    ``head`` is a hash of the words a suffix begins with. Every run of
+    ``min_words`` words holds the whole head of some suffix. ``around`` is a
+    hash of all words that such runs can have, the suffix's surroundings.
     """
+    schema = f"doc_id long, head long, around long, {PLACE}"
+
+    def of_text(doc_id: int, text: str) -> list[np.ndarray]:
+        words = word_hashes(text)
+        heads = ngram_hashes(words, min_words - WINDOW + 1)
+        at = minimisers(words) if len(words) >= min_words else np.array([], np.int64)
+        at = at[at < len(heads)]
+        first, end = np.maximum(at - WINDOW + 1, 0), np.minimum(at + min_words, len(words))
+        starts, ends = word_places(text) if len(at) else (at, at)
+        around = range_hashes(words, first, end)
+        return [np.full(len(at), doc_id), heads[at].view(np.int64), around.view(np.int64), first, end, starts[first], ends[end - 1]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(0, len(batch), 1000):
-                ids, found = [], []
-                for doc_id, text, *more in zip(*(c[k : k + 1000] for c in batch.columns)):
-                    found.append(np.unique(hashes(word_hashes(text.as_py()), *more)))
-                    ids.append(np.full(len(found[-1]), doc_id.as_py(), np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(ids)), pa.array(np.concatenate(found).view(np.int64))], names=["doc_id", name]
-                )
+                found = [of_text(i.as_py(), t.as_py()) for i, t in zip(*(c[k : k + 1000] for c in batch.columns))]
+                yield _batch([np.concatenate(c) for c in zip(*found)], schema)
 
-    return docs.mapInArrow(run, f"doc_id long, {name} long")
+    return texts.mapInArrow(run, schema)
 
 
-def _groups(members: DataFrame, key: str) -> DataFrame:
-    """Keys that several documents have, with the lowest and highest of these."""
-    return (
-        members.groupBy(key)
-        .agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest"), F.count("*").alias("members"))
-        .where("lowest < highest")
-    )
+def _compare_neighbours(suffixes: DataFrame) -> DataFrame:
+    """Sort the suffixes and compare neighbours.
 
+    Returns stretches whose words another document, ``other_id``, has too, and
+    with ``is_open`` those that may share only a part with another document. Of
+    equal stretches that several documents have, one is open for all of them.
 
-def _partners(docs: DataFrame, min_words: int) -> DataFrame:
-    """Pairs of documents that together show every repeated run of ``min_words`` words.
+    The array is cut into even parts, one per task, so copies of one suffix may
+    lie in several. A stretch next to a cut is open, as its neighbour is unseen.
+    """
+    schema = f"doc_id long, other_id long, is_open boolean, {PLACE}"
 
-    Each document that holds such a run is paired with another that holds it.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = [b for b in batches if len(b)]
+        if not part:
+            return
+        doc_id, head, around, *place = (c.to_numpy() for c in pa.Table.from_batches(part).columns)
+        new_head = np.r_[True, head[1:] != head[:-1]]
+        new_stretch = new_head | np.r_[True, around[1:] != around[:-1]]
+        # Equal stretches are sorted by document: the first and last tell whether there are several.
+        first = np.flatnonzero(new_stretch)
+        low, high = doc_id[first], doc_id[np.r_[first[1:], len(head)] - 1]
+        begins = np.flatnonzero(new_head[first])
+        differ = np.diff(np.r_[begins, len(first)]) > 1
+        differ &= np.minimum.reduceat(low, begins) < np.maximum.reduceat(high, begins)
+        differ[[0, -1]] = True
+        stretch, group = np.cumsum(new_stretch) - 1, np.cumsum(new_head) - 1
+        low, high = low[stretch], high[stretch]
+        shared = low < high
+        is_open = differ[group] & (new_stretch | ~shared)
+        kept = shared | is_open
+        other = np.where(doc_id == low, high, low)
+        yield _batch([c[kept] for c in (doc_id, other, is_open, *place)], schema)
+
+    order = ["head", "around", "doc_id"]
+    return suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, schema)
+
+
+def _runs(texts: DataFrame, min_words: int) -> DataFrame:
+    """Every run of ``min_words`` words in the open ``stretches`` of each text.
+
+    ``last_id`` is the highest known id of a document with the same run.
     """
+    schema = f"doc_id long, last_id long, run long, {PLACE}"
+
+    def of_text(doc_id: int, text: str, stretches: pa.ListScalar) -> list[np.ndarray]:
+        first_word, end_word, last_id = (stretches.values.field(i).to_numpy() for i in range(3))
+        runs = ngram_hashes(word_hashes(text), min_words)
+        first = first_word[:, None] + np.arange(WINDOW)
+        inside = (first + min_words <= end_word[:, None]) & (first < len(runs))
+        last = np.full(len(runs), np.iinfo(np.int64).min)
+        np.maximum.at(last, first[inside], np.broadcast_to(last_id[:, None], first.shape)[inside])
+        first = np.unique(first[inside])
+        starts, ends = word_places(text)
+        return [
+            np.full(len(first), doc_id), last[first], runs[first].view(np.int64),
+            first, first + min_words, starts[first], ends[first + min_words - 1],
+        ]
 
-    def runs_around(words: np.ndarray, wanted: pa.ListScalar) -> np.ndarray:
-        at, heads = _beginnings(words, min_words)
-        at = at[np.isin(heads, wanted.values.to_numpy().view(np.uint64))]
-        runs = ngram_hashes(words, min_words)
-        starts = np.unique(at[:, None] - np.arange(WINDOW))
-        return runs[starts[(starts >= 0) & (starts < len(runs))]]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, len(batch), 1000):
+                rows = zip(*(c[k : k + 1000] for c in batch.columns))
+                found = [of_text(i.as_py(), t.as_py(), s) for i, t, s in rows]
+                yield _batch([np.concatenate(c) for c in zip(*found)], schema)
+
+    return texts.select("doc_id", "text", "stretches").mapInArrow(run, schema)
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
-    heads = stored(_hashes_by_document(texts, "head", lambda words: _beginnings(words, min_words)[1]), "passage_beginnings")
-    shared = stored(_groups(heads, "head"), "shared_beginnings")
-    # Two documents can only have each other; among more, the beginning alone doesn't tell.
-    two = shared.where("members = 2")
-    couples = two.select("lowest", "highest").union(two.select("highest", "lowest")).toDF("doc_id", "other_id")
-    crowded = heads.join(shared.where("members > 2"), "head", "left_semi").groupBy("doc_id").agg(F.collect_set("head").alias("heads"))
-    runs = stored(_hashes_by_document(texts.join(crowded, "doc_id"), "run", runs_around), "passage_runs")
-    other = F.when(F.col("doc_id") == F.col("lowest"), F.col("highest")).otherwise(F.col("lowest"))
-    matched = runs.join(_groups(runs, "run"), "run").select("doc_id", other.alias("other_id"))
-    return stored(couples.unionByName(matched).distinct(), "passage_partners")
-
-
-def _shared_ranges(runs: np.ndarray, other_runs: np.ndarray, min_words: int) -> list[tuple[int, int]]:
-    """Word ranges, merged, of all ``runs`` that are among ``other_runs``."""
-    inside = np.isin(runs, other_runs)
-    edges = np.flatnonzero(np.diff(np.r_[False, inside, False]))
-    merged: list[tuple[int, int]] = []
-    for low, high in zip(edges[::2].tolist(), (edges[1::2] + min_words - 1).tolist()):
-        if merged and low <= merged[-1][1]:
-            low = merged.pop()[0]
-        merged.append((low, high))
-    return merged
+
+def _extend(neighbours: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """Extend the matches of open stretches word by word, as far as another document has the same words."""
+    last_id = F.greatest("doc_id", "other_id").alias("last_id")
+    wanted = neighbours.where("is_open").groupBy("doc_id").agg(
+        F.collect_list(F.struct("first_word", "end_word", last_id)).alias("stretches")
+    )
+    runs = stored(_runs(texts.join(wanted, "doc_id"), min_words), "passage_runs")
+    repeated = runs.groupBy("run").agg(F.min("doc_id").alias("low"), F.max("last_id").alias("high")).where("low < high")
+    other = F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    return runs.join(repeated, "run").withColumn("other_id", other)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -121,53 +160,31 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Words are
     compared without regard to the case of A-Z. Returns a row per passage and
     document that holds it: ``doc_id``, ``start`` and ``end`` (characters, end
-    exclusive), ``n_words`` and ``other_id``, a document with the same passage.
-    Overlapping passages of a document are merged. Documents without such a
-    passage, with a null id or with a null text give no row. A passage that
-    only its own document repeats doesn't count, nor do rows that repeat an id.
+    exclusive), ``n_words`` and ``other_id``, a document with the same passage
+    or a part of it. Overlapping passages of a document are merged. Documents
+    without such a passage, with a null id or with a null text give no row. A
+    passage that only its own document repeats doesn't count, nor do rows that
+    repeat an id.
     """
     assert min_words >= WINDOW + 2 * KEY_WORDS
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_id, last_text, last_runs = None, None, None
-        for batch in batches:
-            rows = []
-            for doc_id, other_id, text, other_text in zip(*batch.columns):
-                key = other_id.as_py()
-                # Rows with the same partner follow each other.
-                if last_runs is None or key != last_id or other_text != last_text:
-                    last_id, last_text = key, other_text
-                    last_runs = ngram_hashes(word_hashes(other_text.as_py()), min_words)
-                whole = text.as_py()
-                found = _shared_ranges(ngram_hashes(word_hashes(whole), min_words), last_runs, min_words)
-                if found:
-                    places = word_places(whole, [w for low, high in found for w in (low, high - 1)])
-                    rows += [
-                        (doc_id.as_py(), key, *found[i], places[2 * i][0], places[2 * i + 1][1])
-                        for i in range(len(found))
-                    ]
-            columns = list(zip(*rows)) or [[]] * 6
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int64()) for c in columns],
-                names=["doc_id", "other_id", "first_word", "end_word", "start", "end"],
-            )
-
-    texts = with_texts(_partners(docs, min_words), docs, "doc_id", "other_id")
-    found = texts.select("doc_id", "other_id", "doc_id_text", "other_id_text").mapInArrow(
-        run, "doc_id long, other_id long, first_word long, end_word long, start long, end long"
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
+    neighbours = stored(_compare_neighbours(_suffixes(texts, min_words)), "passage_neighbours")
+    columns = ["doc_id", "other_id", "first_word", "end_word", "start", "end"]
+    whole = neighbours.where("doc_id != other_id").select(columns)
+    found = whole.unionByName(_extend(neighbours, texts, min_words).select(columns))
     # Merge what overlaps within a document.
-    reach = F.max("end_word").over(W.partitionBy("doc_id").orderBy("first_word", "end_word").rowsBetween(W.unboundedPreceding, -1))
+    in_order = W.partitionBy("doc_id").orderBy("first_word", "end_word")
+    reach = F.max("end_word").over(in_order.rowsBetween(W.unboundedPreceding, -1))
     opens = F.coalesce((F.col("first_word") > reach).cast("int"), F.lit(1))
-    number = F.sum("opens").over(W.partitionBy("doc_id").orderBy("first_word", "end_word").rowsBetween(W.unboundedPreceding, 0))
+    number = F.sum("opens").over(in_order.rowsBetween(W.unboundedPreceding, 0))
     return (
         found.withColumn("opens", opens)
         .withColumn("number", number)
         .groupBy("doc_id", "number")
         .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            (F.max("end_word") - F.min("first_word")).alias("n_words"),
+            F.min("start").cast("long").alias("start"),
+            F.max("end").cast("long").alias("end"),
+            (F.max("end_word") - F.min("first_word")).cast("long").alias("n_words"),
             F.min("other_id").alias("other_id"),
         )
         .drop("number")
