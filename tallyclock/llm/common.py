@@ -88,17 +88,3 @@ def range_hashes(words: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.nd
     """A 64-bit hash of the words from each ``first`` up to its ``end``."""
     sums, down = _sums(words)
     return mixed((sums[end] - sums[first]) * down[first])
-
-
-def with_texts(pairs: DataFrame, docs: DataFrame, one: str, other: str) -> DataFrame:
-    """Add the texts of the documents that ``pairs`` names in two id columns.
-
-    Only documents that some pair names are moved; they are written once and
-    read for both sides.
-    """
-    named = pairs.select(F.explode(F.array(one, other)).alias("doc_id")).distinct()
-    texts = stored(docs.select("doc_id", "text").join(named, "doc_id", "left_semi"), "paired_texts")
-    sides = [
-        texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"{c}_text")) for c in (one, other)
-    ]
-    return pairs.join(sides[0], one).join(sides[1], other)

@@ -28,7 +28,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from .common import mixed, ngram_hashes, stored, with_texts, word_hashes
+from .common import mixed, ngram_hashes, stored, word_hashes
 
 #: Sizes in a class differ by this factor; a class has one way to cut sets.
 CLASS_RATIO = 1.6
@@ -110,6 +110,24 @@ def _index_sets(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     )
 
 
+def _brought_together(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The texts of all pairs (``id``, ``other``), each ``other`` beside those it is compared with.
+
+    Rows with the same ``other`` and ``part`` are in one task, in order, and begin
+    with the text of ``other`` itself, where ``id`` is null. An id with many
+    partners is cut into parts of even size, so that it fills no task by itself.
+    """
+    parts = F.ceil(F.sqrt(F.col("members")) / 2).cast("int").alias("parts")
+    sizes = stored(pairs.groupBy("other").agg(F.count("*").alias("members")).select("other", parts), "partners")
+    members = pairs.join(sizes, "other").select("id", "other", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"), F.col("id").alias("doc_id"))
+    heads = sizes.select(
+        F.lit(None).cast("long").alias("id"), "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("other").alias("doc_id")
+    )
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(members.unionByName(heads), "doc_id")
+    # Nulls come first.
+    return texts.select("id", "other", "part", "text").repartition("other", "part").sortWithinPartitions("other", "part", "id")
+
+
 def _compared(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Compare pairs of ids (``id``, ``other``) exactly.
 
@@ -119,32 +137,36 @@ def _compared(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     enough n-grams that the second lacks to share one with every linked set.
     """
 
+    def compare(one: np.ndarray, other: np.ndarray) -> tuple:
+        shared = len(np.intersect1d(one, other, assume_unique=True))
+        total = len(one) + len(other) - shared
+        apart = beyond = None
+        if shared >= NEAR * total:
+            apart = np.setxor1d(one, other, assume_unique=True).view(np.int64)
+        if shared < FAR * total:
+            beyond = np.setdiff1d(one, other, assume_unique=True)
+            beyond = beyond[: len(one) * (100 - percent) // 100 + 1].view(np.int64)
+        return len(one), shared * 100 >= total * percent, apart, beyond
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_text, last_set = None, None
+        place, heads = None, []  # rows that repeat an id may give it several texts
         for batch in batches:
             rows = []
-            for text, other in zip(batch.column(2), batch.column(3)):
-                one = shingle_set(text.as_py(), words)
-                if other != last_text:  # rows with the same partner follow each other
-                    last_text, last_set = other, shingle_set(other.as_py(), words)
-                shared = len(np.intersect1d(one, last_set, assume_unique=True))
-                total = len(one) + len(last_set) - shared
-                apart = beyond = None
-                if shared >= NEAR * total:
-                    apart = np.setxor1d(one, last_set, assume_unique=True).view(np.int64)
-                if shared < FAR * total:
-                    beyond = np.setdiff1d(one, last_set, assume_unique=True)
-                    beyond = beyond[: len(one) * (100 - percent) // 100 + 1].view(np.int64)
-                rows.append((len(one), shared * 100 >= total * percent, apart, beyond))
-            columns = list(zip(*rows)) or [[]] * 4
-            kinds = pa.int64(), pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int64())
+            for doc_id, other, part, text in zip(*(c.to_pylist() for c in batch.columns)):
+                if (other, part) != place:
+                    place, heads = (other, part), []
+                one = shingle_set(text, words)
+                if doc_id is None:
+                    heads.append(one)
+                else:
+                    rows += [(doc_id, other, *compare(one, head)) for head in heads]
+            columns = list(zip(*rows)) or [[]] * 6
+            kinds = pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                names=["id", "other", "size", "linked", "apart", "beyond"],
+                [pa.array(c, k) for c, k in zip(columns, kinds)], names=["id", "other", "size", "linked", "apart", "beyond"]
             )
 
-    texts = with_texts(pairs, docs, "id", "other").select("id", "other", "id_text", "other_text")
-    return texts.mapInArrow(
+    return _brought_together(pairs, docs).mapInArrow(
         run, "id long, other long, size long, linked boolean, apart array<long>, beyond array<long>"
     )
 
