@@ -1,11 +1,14 @@
 """Finding credentials in texts, with a random forest against false findings.
 
 One generator proposes every long token that could be a key, a token or a
-password, another whatever is given to a name such as password. Most are ordinary: long words, numbers, names. A random forest,
-trained on labelled findings, tells them apart by the candidate's length, how
-its characters change between letters, digits and signs, how much of it reads
-like words, where the document comes from, and the words next to it. Everything
-runs as Spark expressions; only fitting gathers counts.
+password, another whatever is given to a name such as password. Most are
+ordinary: long words, numbers, placeholders, variables. A random forest, trained
+on labelled findings, tells them apart by the candidate's length, how its
+characters change between letters, digits and signs, how much of it reads like
+words, where the document comes from, and the words next to it. It sees keys
+with a name such as password once more without it, so what it learns from them
+holds for keys without a name too. Everything runs as Spark expressions; only
+fitting gathers counts.
 """
 
 from __future__ import annotations
@@ -22,17 +25,27 @@ from .spans import overlaps, spans
 
 #: Runs of key characters, long enough for a credential.
 CANDIDATE = r"(?:\G|(?<![A-Za-z0-9+/_-]))[A-Za-z0-9+/_-]{12,}+"
-#: Formats that only credentials have: an access key id, and a value given to a
-#: name such as password or token. They label findings where nobody has.
+#: Formats that only credentials have.
 KEY_FORMAT = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]{10,})$"
-GIVEN = r"(?i)(password|passwd|secret|token|api_?key)[\x20]?[=:][\x20]?[\"']?"
+#: A credential's name and what gives it a value, in prose, settings, code and JSON.
+GIVEN = r"(?i)(password|passwd|pwd|secret|token|api_?key)[\"']?[\x20\t]*(?:=>|:=|[=:])[\x20\t]*[\"']?"
 SECRET_NAME = GIVEN + "$"
+#: What stands for a value: variables, calls that read one, and words to be replaced.
+STAND_IN = (
+    r"(?i)^[$@%#]?\{|^\$\(|^\$[a-z_][a-z0-9_]*$|^%[a-z0-9_]+%$|^[<\[].*[>\]]$|^<[^>]*$|^[*.x]{3,}$|^(null|none|true|false)$"
+    r"|^(os\.|process\.|env[.(\[]|getenv|config[.(\[])"
+    r"|(?<![a-z])(example|sample|dummy|placeholder|change[_-]?(me|it|this)|redacted|your|todo|fixme)(?![a-z])"
+)
+#: Names of long values that are no secrets.
+HARMLESS_NAME = r"(?i)(?<![a-z])(commit|revision|checksum|digest|sha[0-9]*|md5|etag|uuid|build|version|order|isbn)[\"']?[\x20\t:=#]*[\"']?$"
+#: Tokens without a name that are surely ordinary: words, paths and numbers.
+ORDINARY = r"^([A-Za-z]+([/_+-]+[A-Za-z]+)*|[0-9/+_-]+)[/_+-]*$"
 #: A credential's name with its value: up to the closing quote, or without quotes
 #: up to white space or what ends a value in links and markup.
 NAMED = GIVEN.removesuffix(r"[\"']?") + r"(?:\"[^\"\r\n]++\"|'[^'\r\n]++'|[\"']?[^\s\"'&<>]++)"
 #: Letter triples that count as word-like; there are 17,576 at most.
 TRIPLES = 2_000
-NUMBERS = ("length", "changes", "digits", "capitals", "signs", "coverage")
+NUMBERS = ("length", "changes", "digits", "capitals", "signs", "others", "stand_in", "named", "coverage")
 WORDS = ("path", "before", "after")
 
 
@@ -70,15 +83,25 @@ def candidates(docs: DataFrame) -> DataFrame:
 
 
 def label_by_format(found: DataFrame) -> DataFrame:
-    """Label candidates by formats that leave no doubt, as ``label`` 1 or 0.
-
-    A short plain word without quotes, as in "secret: the", may be a password
-    or prose. Its label is null: nothing is learnt from it.
+    """Label candidates by evidence that leaves little doubt, as ``label`` 1 or 0.
+
+    True are key formats and values given to a credential's name. False are
+    placeholders and variables, also behind such a name, values with a harmless
+    name, and tokens without a name that have only letters or only digits. Null,
+    so that nothing is learnt from it, is the label of other tokens without a
+    name, which may be keys, and of a short plain word without quotes, which may
+    be a password or, as in "secret: the", prose.
     """
-    named = F.col("ahead").rlike(SECRET_NAME)
-    unclear = named & F.col("value").rlike(r"^\p{L}{1,11}$") & ~F.col("ahead").rlike("[\"']$")
-    sure = F.col("value").rlike(KEY_FORMAT) | named
-    return found.withColumn("label", F.when(~unclear, sure.cast("double")))
+    value, ahead = F.col("value"), F.col("ahead")
+    named = ahead.rlike(SECRET_NAME)
+    unclear = value.rlike(r"^\p{L}{1,11}$") & ~ahead.rlike("[\"']$")
+    label = (
+        F.when(value.rlike(KEY_FORMAT), 1.0)
+        .when(value.rlike(STAND_IN) | ahead.rlike(HARMLESS_NAME), 0.0)
+        .when(named & ~unclear, 1.0)
+        .when(~named & value.rlike(ORDINARY), 0.0)
+    )
+    return found.withColumn("label", label)
 
 
 def _triples(value: Column) -> Column:
@@ -93,6 +116,10 @@ def _features(found: DataFrame, dictionary: list[str]) -> DataFrame:
         return F.regexp_count(value, F.lit(pattern)) / F.length(value)
 
     triples = F.array_distinct(_triples(value))
+
+    def last_word(ahead: Column) -> Column:
+        return F.lower(F.regexp_extract(ahead, r"(\p{L}+)[^\p{L}]*$", 1))
+
     return found.select(
         "*",
         F.length("value").cast("double").alias("length"),
@@ -100,8 +127,12 @@ def _features(found: DataFrame, dictionary: list[str]) -> DataFrame:
         share("[0-9]").alias("digits"),
         share("[A-Z]").alias("capitals"),
         share("[+/_-]").alias("signs"),
+        share("[^A-Za-z0-9+/_-]").alias("others"),
+        value.rlike(STAND_IN).cast("double").alias("stand_in"),
+        F.col("ahead").rlike(SECRET_NAME).cast("double").alias("named"),
         (F.size(F.filter(triples, lambda t: t.isin(dictionary))) / F.size(triples)).alias("coverage"),
-        F.lower(F.regexp_extract("ahead", r"(\p{L}+)[^\p{L}]*$", 1)).alias("before"),
+        last_word(F.col("ahead")).alias("before"),
+        last_word(F.regexp_replace("ahead", SECRET_NAME, "")).alias("before_name"),
         F.lower(F.regexp_extract("behind", r"^[^\p{L}]*(\p{L}+)", 1)).alias("after"),
     )
 
@@ -121,14 +152,15 @@ def fit_filter(findings: DataFrame, sample: int = 20_000) -> SecretFilter | None
     """Train the forest on labelled findings.
 
     ``findings`` has the columns of ``candidates`` and ``label``. Of each label
-    at most ``sample`` findings are used, those with the smallest hash. Returns
-    None unless both labels occur.
+    about ``sample`` findings are used, chosen by a hash. Returns None unless
+    both labels occur.
     """
-    order = F.xxhash64("doc_id", "start", "value")
-    parts = [findings.where(F.col("label") == x).orderBy(order, "doc_id", "start").limit(sample) for x in (0.0, 1.0)]
-    chosen = stored(parts[0].unionByName(parts[1]), "labelled_findings")
-    if chosen.select("label").distinct().count() < 2:
+    counts = {r["label"]: r["count"] for r in findings.where("label is not null").groupBy("label").count().collect()}
+    if len(counts) < 2:
         return None
+    part = F.pmod(F.xxhash64("doc_id", "start", "value"), F.lit(1_000_000)) / 1_000_000
+    chosen = findings.where(F.when(F.col("label") == 1, part < sample / counts[1.0]).when(F.col("label") == 0, part < sample / counts[0.0]))
+    chosen = stored(chosen, "labelled_findings")
     common = (
         chosen.where("label = 0")
         .select(F.explode(_triples(F.col("value"))).alias("triple"))
@@ -141,7 +173,10 @@ def fit_filter(findings: DataFrame, sample: int = 20_000) -> SecretFilter | None
         VectorAssembler(inputCols=[*NUMBERS, "words"], outputCol="features"),
         RandomForestClassifier(numTrees=20, maxDepth=6, seed=1),
     ]
-    return SecretFilter(Pipeline(stages=stages).fit(_features(chosen, dictionary)), dictionary)
+    examples = _features(chosen, dictionary)
+    keys = examples.where("named = 1").where(F.col("value").rlike("^[A-Za-z0-9+/_-]{12,}$") & ~F.col("value").rlike(ORDINARY))
+    examples = examples.unionByName(keys.withColumns({"named": F.lit(0.0), "before": F.col("before_name")}))
+    return SecretFilter(Pipeline(stages=stages).fit(examples), dictionary)
 
 
 def find_secrets(docs: DataFrame, judge: SecretFilter | None, threshold: float = 0.5) -> DataFrame:

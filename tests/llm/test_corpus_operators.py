@@ -353,6 +353,27 @@ def test_secrets_of_any_form_behind_their_name(spark):
     assert all(texts[i][r.start : r.end] == r.value for i, r in found.items())
 
 
+def test_secrets_are_told_from_what_stands_for_them(spark):
+    """Held-out findings; all keys and passwords are made up for the test."""
+    rng = random.Random(12)
+    signs = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789"
+    key = lambda n: "".join(rng.choice(signs) for _ in range(n))
+    word = lambda: "".join(rng.choice(["ra", "to", "mi", "ne", "lo", "sa"]) for _ in range(rng.randrange(2, 5)))
+    forms = [
+        lambda: f'api_key = "{key(36)}"', lambda: f"{word()} token: {key(24)}", lambda: f'{{"password": "{key(14)}"}}',
+        lambda: f"password: ${{{word().upper()}_PASSWORD}}", lambda: f"secret = example-{word()}-{word()}", lambda: f"token => <{word()}-{word()}>",
+        lambda: f"an internationalization of {word()}{word()}{word()}{word()}", lambda: f"see {word()}/{word()}/{word()}/{word()} there",
+    ]
+    learnt = documents(spark, [(i, forms[i % 8]()) for i in range(1600)])
+    judge = secrets.fit_filter(secrets.label_by_format(secrets.candidates(learnt)))
+    values = [key(36) for _ in range(40)]
+    true = [("Authorization: Bearer {}", '{{"password": "{}"}}', "pwd   => '{}'", "the {} of")[i % 4].format(v) for i, v in enumerate(values)]
+    false = ["password: ${DB_PASSWORD}", "secret = example-placeholder-value", "token = <your-token-here>", "straightforwardness"] * 10
+    held_out = documents(spark, list(enumerate(true + false)))
+    found = {r.doc_id: r.value for r in secrets.find_secrets(held_out, judge).collect()}
+    assert found == dict(enumerate(values))
+
+
 # --- pages --------------------------------------------------------------------------------
 
 
