@@ -308,59 +308,69 @@ def approx_heavy_badges(raw: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def double_tap_collapse(clean: DataFrame, gap_seconds: int = 3) -> DataFrame:
-    """Merge reads of a badge that follow the previous read within ``gap_seconds``.
-
-    Chains extend a group. Work is partitioned by (badge, clock hour), so a
-    busy shared badge is spread over every hour it punches in; the only
-    links between hours are an hour's first read and the previous hour's
-    last read (an hour with no reads is a gap longer than any merge), joined
-    from a one-row-per-badge-hour table, and groups still open at the end of
-    an hour take their starter from a running maximum over that same small
-    table.
+def mark_taps(punches: DataFrame, gap_seconds: int = 3) -> DataFrame:
+    """Every read with ``starts`` and ``repeat``, and its ``punch_date``.
+
+    A read ``starts`` a group unless it follows the previous read of its badge
+    within ``gap_seconds``; it is a ``repeat`` if it is a further copy of a
+    punch. Work is partitioned by (badge, day), so a busy shared badge is
+    spread over all days, and joins on badge and day need not move the reads
+    again. Only reads just before midnight are looked up from the next day.
     """
     gap = gap_seconds * MICROS_PER_SECOND
-    key = F.struct("datetime", "punch_id", "device_id")
-    p = clean.select("punch_id", "employee_id", "datetime", "device_id", hour_start("datetime").alias("_h"))
-    hour_w = Window.partitionBy("employee_id", "_h").orderBy("datetime", "punch_id")
-    p = p.withColumn("_prev", F.lag("datetime").over(hour_w)).withColumn(
-        "_rn", F.row_number().over(hour_w)
-    )
-    last_of_hour = p.groupBy("employee_id", "_h").agg(F.max("datetime").alias("_last"))
-    prev_hour = last_of_hour.select(
-        F.col("employee_id").alias("_pb"),
-        (F.col("_h") + F.expr("INTERVAL 1 HOUR")).alias("_ph"),
-        F.col("_last").alias("_prev_hour_last"),
-    )
-    p = p.join(
-        prev_hour, (p["employee_id"] == prev_hour["_pb"]) & (p["_h"] == prev_hour["_ph"]), "left"
-    ).drop("_pb", "_ph")
-    prev = F.when(F.col("_rn") == 1, F.col("_prev_hour_last")).otherwise(F.col("_prev"))
-    p = p.withColumn(
-        "_start", prev.isNull() | (micros_between(prev, F.col("datetime")) > gap)
+    p = punches.withColumn("punch_date", F.to_date("datetime"))
+    next_day = F.date_add("punch_date", 1)
+    before = (
+        p.where(micros_between("datetime", next_day.cast("timestamp_ntz")) <= gap)
+        .groupBy("employee_id", next_day.alias("punch_date"))
+        .agg(F.max("datetime").alias("_before"))
     )
-    # Starter of the group of each read within its hour (NULL before the
-    # hour's first starter), and the last starter of each badge-hour.
-    running = hour_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    p = p.withColumn("_starter", F.max(F.when(F.col("_start"), key)).over(running))
-    hour_last_starter = p.groupBy("employee_id", "_h").agg(
-        F.max(F.when(F.col("_start"), key)).alias("_ls")
+    p = p.withColumn("_prev", F.lag("datetime").over(_reads_of_day())).withColumn(
+        "repeat", F.lag("punch_id").over(_reads_of_day()).eqNullSafe(F.col("punch_id"))
     )
-    carry_w = Window.partitionBy("employee_id").orderBy("_h").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    carry = hour_last_starter.withColumn("_carry", F.max("_ls").over(carry_w)).select(
-        F.col("employee_id").alias("_cb"), F.col("_h").alias("_ch"), "_carry"
-    )
-    p = p.join(carry, (p["employee_id"] == carry["_cb"]) & (p["_h"] == carry["_ch"]), "left")
-    p = p.withColumn("_group", F.coalesce("_starter", "_carry"))
-    g = p.groupBy("employee_id", "_group").agg(F.count(F.lit(1)).cast("int").alias("reads"))
-    return g.select(
+    prev = F.coalesce("_prev", "_before")
+    starts = prev.isNull() | (micros_between(prev, F.col("datetime")) > gap)
+    return p.join(before, ["employee_id", "punch_date"], "left").withColumn("starts", starts).drop("_prev", "_before")
+
+
+def _reads_of_day():
+    return Window.partitionBy("employee_id", "punch_date").orderBy("datetime", "punch_id")
+
+
+def double_tap_collapse(punches: DataFrame, gap_seconds: int = 3, count_reads: bool = True) -> DataFrame:
+    """Merge reads of a badge that follow the previous read within ``gap_seconds``.
+
+    Chains extend a group, over midnight too. Copies of a punch count once.
+    ``reads`` is the number of punches in the group; without ``count_reads``
+    it is left out. ``punch_date`` is the date of the group's first read.
+    """
+    day = ["employee_id", "punch_date"]
+    p = mark_taps(punches.select("punch_id", "employee_id", "datetime", "device_id"), gap_seconds)
+    first = F.col("starts") & ~F.col("repeat")
+    if not count_reads:
+        return p.where(first).select("punch_id", "employee_id", "datetime", "device_id", "punch_date")
+    running = _reads_of_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starter = F.last(F.when(first, F.struct("datetime", "punch_id", "device_id")), ignorenulls=True).over(running)
+    groups = p.withColumn("_group", starter).groupBy(*day, "_group").agg(
+        F.count_if(~F.col("repeat")).alias("reads"), F.max("datetime").alias("_last")
+    )
+    # Reads before a day's first starter belong to the last group of an earlier
+    # day. Only groups that reach midnight can be continued.
+    to_midnight = micros_between("_last", F.date_add("punch_date", 1).cast("timestamp_ntz"))
+    earlier = Window.partitionBy("employee_id").orderBy("punch_date", F.col("_group").asc_nulls_first())
+    edges = groups.where(F.col("_group").isNull() | (to_midnight <= gap_seconds * MICROS_PER_SECOND))
+    edges = edges.withColumn("_owner", F.last("_group", ignorenulls=True).over(earlier)).where(F.col("_group").isNull())
+    more = edges.groupBy("employee_id", "_owner").agg(F.sum("reads").alias("_more"))
+    more = more.select("employee_id", F.to_date("_owner.datetime").alias("punch_date"), F.col("_owner.punch_id").alias("_owner_id"), "_more")
+    joined = groups.where(F.col("_group").isNotNull()).join(more, day, "left")
+    continued = F.when(F.col("_group.punch_id") == F.col("_owner_id"), F.col("_more"))
+    return joined.select(
         F.col("_group.punch_id").alias("punch_id"),
         "employee_id",
         F.col("_group.datetime").alias("datetime"),
         F.col("_group.device_id").alias("device_id"),
-        "reads",
+        "punch_date",
+        (F.col("reads") + F.coalesce(continued, F.lit(0))).cast("int").alias("reads"),
     )
 
 

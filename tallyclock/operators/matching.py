@@ -146,11 +146,13 @@ def join_window_days(
     w = wdays.withColumn("_lo", F.when(live, F.col("window_start"))).withColumn(
         "_hi", F.when(live, F.col("window_end"))
     )
+    dated = "punch_date" in punches.columns
     p = punches.select(
         F.col("employee_id").alias("_pbadge"),
         "punch_id",
         F.col("datetime").alias("punch_time"),
         *carry,
+        *([F.col("punch_date").alias("_date")] if dated else []),
     ).where(F.col("_pbadge").isNotNull() & F.col("punch_time").isNotNull())
     if bound_punches:
         # Two scalars from the (already cut) shift side become literal time
@@ -164,12 +166,14 @@ def join_window_days(
                 (F.col("punch_time") >= F.lit(lo).cast("timestamp_ntz"))
                 & (F.col("punch_time") <= F.lit(hi).cast("timestamp_ntz"))
             )
-    p = p.withColumn("_pday", F.to_date("punch_time"))
+    # A date that came with the punches may be what they are partitioned by already.
+    p = p.withColumn("_pday", F.col("_date") if dated else F.to_date("punch_time"))
 
     # Adaptive execution splits the partition of a hot badge-day by itself.
     cond = (w["employee_id"] == p["_pbadge"]) & (w["_wday"] == p["_pday"])
     cond = cond & p["punch_time"].between(w["_lo"], w["_hi"])
-    return w.join(p, cond, "inner").drop("_wday", "_pday", "_pbadge", "_lo", "_hi")
+    found = w.join(p, cond, "inner").drop("_pday", "_pbadge", "_lo", "_hi", "_date")
+    return found.withColumnRenamed("_wday", "punch_date")
 
 
 def match_punches(
@@ -183,7 +187,7 @@ def match_punches(
 
     ``windows`` carries ``employee_id`` (the badge), ``shift_date``,
     ``window_start`` and ``window_end`` plus any payload columns; the result
-    adds ``punch_id``, ``punch_time`` and the punch columns in ``carry``. ``as_of`` (a date) keeps only shifts
+    adds ``punch_id``, ``punch_time``, ``punch_date`` and the punch columns in ``carry``. ``as_of`` (a date) keeps only shifts
     dated before it. With ``bound_punches`` the punch scan is limited to the
     span of the selected windows, which pays off when the roster was cut to a
     date range.

@@ -55,6 +55,20 @@ def unknown_badge_punches(attendance: DataFrame, employees: DataFrame) -> DataFr
     )
 
 
+def unpadded_badges(employees: DataFrame) -> DataFrame:
+    """What terminals may read of a legacy badge: ``employee_id`` without leading zeros, and its ``likely_badge``.
+
+    Readings that are somebody's badge themselves are left out.
+    """
+    known = _known_badges(employees)
+    cuts = F.sequence(F.lit(2), F.lit(BADGE_DIGITS))
+    short = known.where((F.length("_kb") == BADGE_DIGITS) & F.col("_kb").startswith("0")).select(
+        F.col("_kb").alias("likely_badge"), F.explode(F.transform(cuts, lambda at: F.substring("_kb", at, BADGE_DIGITS))).alias("employee_id")
+    )
+    short = short.where(F.col("employee_id").rlike("^[0-9]+$") & (F.lpad("employee_id", BADGE_DIGITS, "0") == F.col("likely_badge")))
+    return short.join(known, short["employee_id"] == known["_kb"], "left_anti")
+
+
 def unmatched_punches(attendance: DataFrame, roster: DataFrame, employees: DataFrame) -> DataFrame:
     """Punches of known badges that fall in no roster window of that badge."""
     known = _known_badges(employees)

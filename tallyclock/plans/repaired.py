@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.timecalc import norm_code
 from ..operators.analytics import double_tap_collapse
 from ..operators.matching import DAILY_POLICY
-from ..operators.quality import unknown_badge_punches
+from ..operators.quality import unpadded_badges
 from ..sources import ingest
 from ..sources.tables import Tables
 from . import daily, jobs
@@ -25,9 +25,12 @@ REPAIRED_COLUMNS = ["employee_id", "emp_key", *daily.DAILY_COLUMNS[1:]]
 
 
 def repaired_badges(clean: DataFrame, employees: DataFrame) -> DataFrame:
-    """Punches whose badge nobody holds moved to the likely badge, where there is one."""
-    likely = unknown_badge_punches(clean, employees).where("likely_badge is not null")
-    punches = clean.join(likely.select("employee_id", "likely_badge"), "employee_id", "left")
+    """Punches whose badge nobody holds moved to the likely badge, where there is one.
+
+    Loaded badges have no spaces around them, so only leading zeros can be
+    missing. Which readings that gives follows from the employees alone.
+    """
+    punches = clean.join(unpadded_badges(employees), "employee_id", "left")
     return punches.withColumn("employee_id", F.coalesce("likely_badge", "employee_id")).select(*clean.columns)
 
 
@@ -39,10 +42,11 @@ def current_plan(roster: DataFrame) -> DataFrame:
 def repaired_tables(tables: Tables, clean: DataFrame, spans: DataFrame) -> Tables:
     """``tables`` with a current roster, repaired punches and each policy once.
 
-    ``clean`` are loaded punches, ``spans`` loaded leave spans.
+    ``clean`` are valid punches, with or without copies, ``spans`` loaded leave
+    spans.
     """
     return tables.replace(
-        attendance=double_tap_collapse(repaired_badges(clean, tables.employees)),
+        attendance=double_tap_collapse(repaired_badges(clean, tables.employees), count_reads=False),
         roster=current_plan(tables.roster),
         shifts=tables.shifts.select(norm_code("shift_code").alias("shift_code"), *DAILY_POLICY).distinct(),
         employee_leaves=spans,
@@ -51,7 +55,7 @@ def repaired_tables(tables: Tables, clean: DataFrame, spans: DataFrame) -> Table
 
 def repaired_rows(tables: Tables, as_of) -> DataFrame:
     """One row per planned shift, employee record and policy, leave counted once."""
-    clean = ingest.punch_ingest(tables.attendance)
+    clean = ingest.valid_punches(ingest.validate_punches(tables.attendance))
     spans = ingest.leave_span_load(tables.employee_leaves, tables.employees, tables.leaves)
     return daily.daily_rows(repaired_tables(tables, clean, spans), as_of, leave_once=True).select(*REPAIRED_COLUMNS)
 

@@ -37,7 +37,8 @@ def planned_shifts(tables: Tables) -> DataFrame:
 
 def repaired_punches(tables: Tables) -> DataFrame:
     """Valid punches under their holder's badge, double taps merged."""
-    return double_tap_collapse(repaired_badges(ingest.punch_ingest(tables.attendance), tables.employees))
+    punches = ingest.valid_punches(ingest.validate_punches(tables.attendance))
+    return double_tap_collapse(repaired_badges(punches, tables.employees), count_reads=False)
 
 
 def _nulls_last(value: str | Column) -> list[Column]:
@@ -57,7 +58,10 @@ def count_once(matches: DataFrame) -> DataFrame:
     order = [is_rest_day_or_false("SHIFT"), *_nulls_last(away), *ties, F.col("shift_date")]
     names = [f"by_{i}" for i in range(len(order))]
     ranked = F.struct(*(c.alias(n) for c, n in zip(order, names)), F.struct(*PLANNED, "punch_time").alias("shift"))
-    return matches.groupBy("punch_id").agg(F.min(ranked).alias("best")).select("punch_id", "best.shift.*")
+    # A punch has one badge and one date, by which matches are partitioned already.
+    keys = [c for c in ("employee_id", "punch_date") if c in matches.columns]
+    best = matches.groupBy(*keys, "punch_id").agg(F.min(ranked).alias("best"))
+    return best.select("punch_id", "best.shift.*")
 
 
 def paid_shifts(tables: Tables, as_of) -> DataFrame:
@@ -164,8 +168,11 @@ def shift_turnout_forecast(tables: Tables, made_on, days: int = 14) -> DataFrame
     past = workdays(paid_shifts(known, made_on).where(F.col("shift_date") < made_on))
     coming = workdays(planned_shifts(tables).where((F.col("shift_date") >= made_on) & (F.col("shift_date") < F.date_add(made_on, days))))
 
+    # All three records add up the same counts per person and code.
+    counts = past.groupBy("on_leave", "code", "employee_id").agg(F.count_if(F.col("punch_count") > 0).alias("punched"), F.count("*").alias("shifts"))
+
     def record(name: str, *keys: str) -> DataFrame:
-        return past.groupBy(*keys).agg(F.count_if(F.col("punch_count") > 0).alias(f"{name}_punched"), F.count("*").alias(f"{name}_shifts"))
+        return counts.groupBy(*keys).agg(F.sum("punched").alias(f"{name}_punched"), F.sum("shifts").alias(f"{name}_shifts"))
 
     # Before there is any history, a shift is as likely to be worked as not.
     rate = F.lit(0.5)

@@ -49,25 +49,26 @@ def validate_punches(raw: DataFrame) -> DataFrame:
     return raw.select(*PUNCH_COLUMNS).withColumn("reason", punch_reason())
 
 
+def valid_punches(validated: DataFrame) -> DataFrame:
+    """Valid punches, badge trimmed, with ``punch_date``; copies of a punch are still there."""
+    return validated.where(F.col("reason").isNull()).select(
+        "punch_id",
+        F.trim(F.col("employee_id")).alias("employee_id"),
+        "datetime",
+        "device_id",
+        "punch_type",
+        "received_at",
+        F.to_date("datetime").alias("punch_date"),
+    )
+
+
 def clean_punches(validated: DataFrame) -> DataFrame:
     """Valid punches, one per ``punch_id``, badge trimmed, with ``punch_date``.
 
     Rows sharing a ``punch_id`` are copies of one punch, so any of them
     stands for all. Double taps keep their own ids and stay.
     """
-    return (
-        validated.where(F.col("reason").isNull())
-        .dropDuplicates(["punch_id"])
-        .select(
-            "punch_id",
-            F.trim(F.col("employee_id")).alias("employee_id"),
-            "datetime",
-            "device_id",
-            "punch_type",
-            "received_at",
-            F.to_date("datetime").alias("punch_date"),
-        )
-    )
+    return valid_punches(validated).dropDuplicates(["punch_id"])
 
 
 def quarantined_punches(validated: DataFrame) -> DataFrame:
