@@ -29,27 +29,44 @@ def absence_streaks(report: DataFrame, as_of) -> DataFrame:
     ).drop("attended")
 
 
-def _full_hours(start: str, end: str) -> Column:
-    """Full clock hours from ``start`` on and before ``end``; none if either is null."""
-    hour = F.expr("INTERVAL 1 HOUR")
-    first = F.when(hour_start(start) < F.col(start), hour_start(start) + hour).otherwise(F.col(start))
+def _days_with_hours(start: str, end: str) -> Column:
+    """Per date the full clock hours from ``start`` on and before ``end``, as bits 0 to 23; none if either is null."""
+    first = F.when(hour_start(start) < F.col(start), hour_start(start) + F.expr("INTERVAL 1 HOUR")).otherwise(F.col(start))
     last = F.col(end) - F.expr("INTERVAL 1 MICROSECOND")
-    return F.when(first <= last, F.sequence(first, last, hour))
+    dates = F.when(first <= last, F.sequence(F.to_date(first), F.to_date(last), F.expr("INTERVAL 1 DAY")))
+
+    def hours(date: Column) -> Column:
+        opens = F.when(date == F.to_date(first), F.hour(first)).otherwise(0)
+        closes = F.when(date == F.to_date(last), F.hour(last)).otherwise(23)
+        return F.call_function("shiftleft", F.lit(2), closes) - F.call_function("shiftleft", F.lit(1), opens)
+
+    return F.coalesce(F.transform(dates, lambda date: F.struct(date.alias("date"), hours(date).alias("hours"))), F.array())
 
 
 def staffing_by_hour(report: DataFrame, employees: DataFrame) -> DataFrame:
     """People planned and people present per department at every full hour.
 
     Several shifts of a person at one hour count once. A shift with a missing
-    punch is planned, but nobody is known to be present.
+    punch is planned, but nobody is known to be present. The hours of a person
+    and date travel as the bits of one number.
     """
-    planned = report.where(~is_rest_day_or_false("SHIFT")).select(
-        "emp_key", F.explode(_full_hours("expected_in", "expected_out")).alias("hour"), F.lit(1).alias("planned"), F.lit(0).alias("present")
+    none = F.lit(0)
+
+    def marked(days: Column, planned, present) -> Column:
+        return F.transform(days, lambda d: F.struct(d["date"].alias("date"), planned(d).alias("planned"), present(d).alias("present")))
+
+    planned = F.when(~is_rest_day_or_false("SHIFT"), _days_with_hours("expected_in", "expected_out"))
+    days = F.concat(
+        F.coalesce(marked(planned, lambda d: d["hours"], lambda d: none), F.array()),
+        marked(_days_with_hours("actual_in", "actual_out"), lambda d: none, lambda d: d["hours"]),
     )
-    present = report.select(
-        "emp_key", F.explode(_full_hours("actual_in", "actual_out")).alias("hour"), F.lit(0).alias("planned"), F.lit(1).alias("present")
+    people = report.select("emp_key", F.inline(days)).groupBy("emp_key", "date").agg(
+        F.bit_or("planned").alias("planned"), F.bit_or("present").alias("present")
     )
-    people = planned.unionByName(present).groupBy("emp_key", "hour").agg(F.max("planned").alias("planned"), F.max("present").alias("present"))
     departments = employees.select(F.col("id").alias("emp_key"), "department")
-    counts = people.join(departments, "emp_key", "left").groupBy("department", "hour")
-    return counts.agg(F.sum("planned").alias("planned"), F.sum("present").alias("present"))
+    hours = people.join(departments, "emp_key", "left").withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    planned, present = (F.getbit(c, F.col("at")).cast("long") for c in ("planned", "present"))
+    hours = hours.select("department", "date", "at", planned.alias("planned"), present.alias("present")).where("planned + present > 0")
+    counts = hours.groupBy("department", "date", "at").agg(F.sum("planned").alias("planned"), F.sum("present").alias("present"))
+    hour = F.col("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("at"))
+    return counts.select("department", hour.alias("hour"), "planned", "present")

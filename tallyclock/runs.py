@@ -204,8 +204,7 @@ def absence_streaks_run(spark, base_dir, as_of=RUN_DATE):
 def staffing_coverage_by_hour_run(spark, base_dir, as_of=RUN_DATE):
     """People planned and present per department and hour."""
     t = _t(spark, base_dir)
-    folder = new_run_folder(spark, "staffing_coverage_by_hour")
-    return staffing.staffing_by_hour(publish(repaired.repaired_rows(t, as_of), folder), t.employees)
+    return staffing.staffing_by_hour(repaired.repaired_rows(t, as_of), t.employees)
 
 
 def payroll_adjustments_run(spark, base_dir, as_of=RUN_DATE, folder=None):
@@ -518,7 +517,8 @@ def punch_delay_stats_run(spark, base_dir):
 
 def double_tap_collapse_run(spark, base_dir):
     """Reads of a badge within three seconds of the previous one merged into one punch."""
-    return analytics.double_tap_collapse(ingest.punch_ingest(_t(spark, base_dir).attendance))
+    punches = ingest.valid_punches(ingest.validate_punches(_t(spark, base_dir).attendance))
+    return analytics.double_tap_collapse(punches).drop("punch_date")
 
 
 def approx_daily_punchers_run(spark, base_dir):
@@ -595,7 +595,7 @@ def roster_without_employee_run(spark, base_dir):
 
 def buddy_punch_clusters_run(spark, base_dir):
     """Groups of badges that repeatedly punch together at one terminal."""
-    return clusters.buddy_punch_clusters(ingest.punch_ingest(_t(spark, base_dir).attendance))
+    return clusters.buddy_punch_clusters(ingest.valid_punches(ingest.validate_punches(_t(spark, base_dir).attendance)))
 
 
 def employee_identity_clusters_run(spark, base_dir):
