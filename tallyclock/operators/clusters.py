@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timecalc import MICROS_PER_SECOND
+from ..workspace import ensure_checkpoint_dir
 from .graph import connected_components
 
 # Reads of two badges at one terminal this close together count as together.
@@ -17,40 +18,25 @@ BUDDY_MIN_DAYS = 5
 def buddy_links(clean: DataFrame, seconds: int = BUDDY_SECONDS, min_days: int = BUDDY_MIN_DAYS) -> DataFrame:
     """Badge pairs (``a < b``) punching together at one terminal on ``min_days``+ days.
 
-    Reads are bucketed by terminal, day and ``seconds``-wide time slot; each
-    read meets only its own and the two neighbouring slots, so the join only
-    ever produces reads that are close in time.
+    Each read looks back over the last ``seconds`` at its terminal, so every
+    punch moves once, and pairs only arise between reads close in time. Copies
+    of a punch change nothing.
     """
     width = seconds * MICROS_PER_SECOND
-    p = clean.select(
-        "employee_id",
-        "device_id",
-        "punch_date",
-        "datetime",
-        F.call_function("div", F.timestamp_diff("MICROSECOND", F.lit("2000-01-01").cast("timestamp_ntz"), F.col("datetime")), F.lit(width)).alias("_slot"),
-    ).where(F.col("device_id").isNotNull())
-    a = p.select([F.col(c).alias(f"a_{c}") for c in p.columns])
-    b = p.select(
-        *[F.col(c).alias(f"b_{c}") for c in p.columns],
-        F.explode(F.array(F.col("_slot") - 1, F.col("_slot"), F.col("_slot") + 1)).alias("_near"),
-    )
-    pairs = a.join(
-        b,
-        (a["a_device_id"] == b["b_device_id"])
-        & (a["a_punch_date"] == b["b_punch_date"])
-        & (a["a__slot"] == b["_near"])
-        & (a["a_employee_id"] < b["b_employee_id"]),
-    ).where(
-        F.abs(F.timestamp_diff("MICROSECOND", F.col("a_datetime"), F.col("b_datetime"))) <= width
-    )
-    days = pairs.select(
-        F.col("a_employee_id").alias("a"), F.col("b_employee_id").alias("b"), F.col("a_punch_date").alias("d")
-    ).distinct()
-    return days.groupBy("a", "b").agg(F.count(F.lit(1)).alias("days")).where(F.col("days") >= min_days)
+    at = F.timestamp_diff("MICROSECOND", F.lit("2000-01-01").cast("timestamp_ntz"), F.col("datetime"))
+    reads = clean.where("device_id is not null and datetime is not null").select("employee_id", "device_id", "punch_date", at.alias("at"))
+    just_before = Window.partitionBy("device_id", "punch_date").orderBy("at").rangeBetween(-width, Window.currentRow)
+    met = reads.withColumn("met", F.collect_set("employee_id").over(just_before))
+    pairs = met.select("device_id", "punch_date", "employee_id", F.explode("met").alias("other")).where("employee_id != other")
+    pairs = pairs.select("device_id", "punch_date", F.least("employee_id", "other").alias("a"), F.greatest("employee_id", "other").alias("b"))
+    days = pairs.distinct().repartition("a", "b").groupBy("a", "b").agg(F.countDistinct("punch_date").alias("days"))
+    return days.where(F.col("days") >= min_days)
 
 
 def buddy_punch_clusters(clean: DataFrame) -> DataFrame:
-    links = buddy_links(clean)
+    ensure_checkpoint_dir(clean.sparkSession)
+    # Read several times below; few pairs meet on so many days.
+    links = buddy_links(clean).checkpoint()
     edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
     vertices = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
     comp = connected_components(vertices, edges)
