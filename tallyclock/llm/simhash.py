@@ -92,7 +92,7 @@ def close_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     looked_up = looked_up.select(key(F.col("turned").bitwiseOR(F.col("bit"))).alias("key"), F.col("turned").alias("one"), "bit")
     index = turned.select(key(F.col("turned")).alias("key"), F.col("turned").alias("other"), "start")
     differences = F.col("one").bitwiseXOR(F.col("other"))
-    found = looked_up.join(index, "key").where(
+    found = looked_up.join(index.hint("merge"), "key").where(
         (F.bit_count(differences.bitwiseAND((1 << 3 * WIDTH) - 1)) <= 2)
         & (F.bit_count(differences) <= max_bits)
         & ((F.col("bit") != 0) | (F.col("one") < F.col("other")))
@@ -111,12 +111,13 @@ def simhash_groups(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFr
     smallest ``doc_id`` that links reach, for every row of ``docs``. Null texts
     count as empty; all texts without words share fingerprint 0, which links like
     any other. Rows that repeat an id each get a row. A null id is never a
-    ``component_id`` unless its group has no other.
+    ``component_id`` unless its group has no other. No table passes through the
+    driver.
     """
     rows = stored(with_fingerprints(docs, words), "fingerprints")
     distinct = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "distinct_fingerprints")
     linked = connected_components(distinct.select(F.col("fingerprint").alias("id")), close_pairs(distinct, max_bits))
-    groups = distinct.join(linked.withColumnRenamed("id", "fingerprint"), "fingerprint")
+    groups = distinct.join(linked.withColumnRenamed("id", "fingerprint").hint("merge"), "fingerprint")
     ids = groups.groupBy("label").agg(F.min("least").alias("component_id"))
-    named = groups.join(ids, "label").select("fingerprint", "component_id")
-    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = groups.join(ids.hint("merge"), "label").select("fingerprint", "component_id")
+    return rows.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -5,7 +5,8 @@ then its smaller neighbours to the smallest vertex it knows, until each
 component is a star around its smallest vertex. The number of rounds grows
 with the logarithm of the longest chain, not with its length. Each round ends
 in a reliable checkpoint, so the plan stays short and a lost executor costs at
-most one round.
+most one round. Joins are merge joins: broadcast tables of many rounds would
+add up in the memory of the driver.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("m"))
     return (
-        both.join(least, "a")
+        both.join(least.hint("merge"), "a")
         .where(F.col("b") > F.col("a"))
         .select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
         .distinct()
@@ -30,7 +31,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("a").agg(F.min("b").alias("m"))
-    moved = edges.join(least, "a").where(F.col("b") > F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    moved = edges.join(least.hint("merge"), "a").where(F.col("b") > F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
 
 
@@ -62,6 +63,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return (
         vertices.select("id")
         .distinct()
-        .join(stars.select(F.col("a").alias("id"), "b"), "id", "left")
+        .join(stars.select(F.col("a").alias("id"), "b").hint("merge"), "id", "left")
         .select("id", F.coalesce("b", "id").alias("label"))
     )
