@@ -19,6 +19,7 @@ from ..operators.rules import VERY_LONG_ABOVE, VERY_SHORT_BELOW, with_daily_meas
 from ..sources import ingest
 from ..sources.published import PARTS, publish
 from ..sources.tables import Tables
+from ..workspace import stored
 from .repaired import current_plan, repaired_badges
 
 PLANNED = ["employee_id", "shift_date", "SHIFT", "expected_in", "expected_out"]
@@ -168,8 +169,9 @@ def shift_turnout_forecast(tables: Tables, made_on, days: int = 14) -> DataFrame
     past = workdays(paid_shifts(known, made_on).where(F.col("shift_date") < made_on))
     coming = workdays(planned_shifts(tables).where((F.col("shift_date") >= made_on) & (F.col("shift_date") < F.date_add(made_on, days))))
 
-    # All three records add up the same counts per person and code.
+    # All three records add up the same counts per person and code, so punches are matched once.
     counts = past.groupBy("on_leave", "code", "employee_id").agg(F.count_if(F.col("punch_count") > 0).alias("punched"), F.count("*").alias("shifts"))
+    counts = stored(counts, "turnout_counts")
 
     def record(name: str, *keys: str) -> DataFrame:
         return counts.groupBy(*keys).agg(F.sum("punched").alias(f"{name}_punched"), F.sum("shifts").alias(f"{name}_shifts"))

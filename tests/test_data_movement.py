@@ -6,8 +6,10 @@ import pytest
 
 from tallyclock.llm import simhash
 from tallyclock.operators import analytics, clusters, staffing
+from tallyclock.plans import timesheets
 from tallyclock.sources import ingest
 from tallyclock.sources.schemas import ATTENDANCE
+from tallyclock.sources.tables import Tables
 
 
 def moves(df):
@@ -34,6 +36,12 @@ def test_buddy_links_move_punches_once(punches):
     assert moves(clusters.buddy_links(punches)) == 2
 
 
+def test_forecast_matches_punches_once(spark, small_dir):
+    """The records it draws on come from stored counts, not from a matching each."""
+    forecast = timesheets.shift_turnout_forecast(Tables.load(spark, small_dir), "2025-06-16")
+    assert "punch_id" not in forecast._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hours_of_a_shift_move_together(spark):
     """A made-up shift of nine hours is one row per date, not one per hour."""
     at = dt.datetime(2025, 6, 1, 8)
