@@ -13,7 +13,8 @@ import posixpath
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.timecalc import month_start
+from ..functions.timecalc import month_start, norm_code
+from ..operators.matching import punch_windows
 from ..sources.published import MORE, publish, published, versions
 from ..sources.tables import Tables
 from .repaired import repaired_rows
@@ -36,6 +37,20 @@ def person_months(report: DataFrame) -> DataFrame:
     )
 
 
+def punches_near(tables: Tables) -> DataFrame:
+    """Those punches of ``tables`` that the windows of its shifts may hold, and those of the day before.
+
+    Whether a punch is a double tap depends on the seconds before it only.
+    """
+    shifts = tables.roster.select(
+        norm_code("SHIFT").alias("SHIFT"), F.col("PDATE").alias("shift_date"), F.col("INPUNCH").alias("expected_in"), F.col("OUTPUNCH").alias("expected_out")
+    )
+    start, end = F.min("window_start") - F.expr("INTERVAL 1 DAY"), F.max("window_end")
+    bounds = punch_windows(shifts).where("window_start <= window_end").agg(start.cast("string"), end.cast("string")).first()
+    # Without any window the bounds are null, and no punch is left.
+    return tables.attendance.where(F.col("datetime").between(*(F.lit(b).cast("timestamp_ntz") for b in bounds)))
+
+
 def close_months(tables: Tables, path: str, as_of) -> DataFrame:
     """Add every month that has closed before ``as_of`` and isn't in the table at ``path`` yet."""
     closes = F.col("month") + F.make_ym_interval(F.lit(0), F.lit(1)) + F.make_dt_interval(F.lit(CLOSING_DAY - 1))
@@ -49,6 +64,7 @@ def close_months(tables: Tables, path: str, as_of) -> DataFrame:
                 roster=tables.roster.where(month_start("PDATE") == F.lit(month)),
                 attendance=tables.attendance.where(F.col("received_at") < F.lit(moment).cast("timestamp_ntz")),
             )
+            known = known.replace(attendance=punches_near(known))
             publish(person_months(repaired_rows(known, as_of)), path, change=MORE, label=str(month))
     return published(tables.spark, path)
 

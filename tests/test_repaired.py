@@ -107,6 +107,16 @@ def test_closed_months_stay_and_adjustments_are_booked_once(tables, scratch):
     assert set(may) <= set(rows(published(tables.spark, f"{scratch}/closed")))
 
 
+def test_a_month_is_closed_from_its_own_punches(spark, tables):
+    """Made-up punches around a night shift of 1 June; those of other months aren't read."""
+    roster = spark.createDataFrame([("A", dt.date(2025, 6, 1), "N", at(1, 22), at(2, 6), at(1, 0))], tables.roster.schema)
+    times = [dt.datetime(2025, 5, 1, 8), at(1, 16, 59), at(1, 17), at(2, 11), at(2, 12), dt.datetime(2025, 7, 1, 8)]
+    punches = spark.createDataFrame([(i, "A", t, "D1", None, t) for i, t in enumerate(times)], tables.attendance.schema)
+    given = tables.replace(roster=roster, attendance=punches)
+    assert [r.punch_id for r in payroll.punches_near(given).orderBy("punch_id").collect()] == [1, 2, 3]
+    assert payroll.punches_near(given.replace(roster=roster.limit(0))).count() == 0
+
+
 def test_alerts_depend_neither_on_batches_nor_on_repeats(spark, tables, scratch):
     """The feed comes in three parts, the last of them twice."""
     few = tables.replace(roster=tables.roster.where("PDATE between '2025-03-01' and '2025-03-20'"))
