@@ -38,7 +38,7 @@ NIGHTLY_TABLES = (
 def load_punches(raw: DataFrame, folder: str) -> DataFrame:
     """Load ``folder``/punches, partitioned by date, and ``folder``/punch_quarantine."""
     publish(ingest.punch_quarantine(raw), posixpath.join(folder, "punch_quarantine"))
-    return publish(ingest.punch_ingest(raw), posixpath.join(folder, "punches"), "punch_date")
+    return publish(ingest.punch_ingest(raw), posixpath.join(folder, "punches"), "punch_date", gather=False)
 
 
 def load_leave_spans(tables: Tables, folder: str) -> DataFrame:
@@ -56,7 +56,7 @@ def load_employees(employees: DataFrame, folder: str) -> DataFrame:
 
 def publish_daily_report(report: DataFrame, path: str) -> DataFrame:
     """Publish the daily report partitioned by shift month."""
-    return publish(report.withColumn("shift_month", month_start("shift_date")), path, "shift_month").drop("shift_month")
+    return publish(report.withColumn("shift_month", month_start("shift_date")), path, "shift_month", gather=False).drop("shift_month")
 
 
 def publish_month(df: DataFrame, path: str, month) -> DataFrame:
@@ -134,7 +134,9 @@ def nightly_attendance_run(
             if stop_after is not None and done >= stop_after:
                 break
             build, partition = builders[name]
-            rows = publish(build(), posixpath.join(out_dir, name), partition, label=label).count()
+            # Months are few, and loaded punches lie together by date.
+            gather = partition == "shift_date"
+            rows = publish(build(), posixpath.join(out_dir, name), partition, label=label, gather=gather).count()
             counted = spark.createDataFrame([(name, rows)], "table_name string, rows bigint")
             note = publish(counted, posixpath.join(out_dir, "_runs", label, name))
             done += 1

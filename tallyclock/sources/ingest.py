@@ -26,6 +26,9 @@ REASON_OPEN_END = "open_end"
 REASON_INVERTED = "inverted"
 REASON_UNKNOWN_EMPLOYEE = "unknown_employee"
 
+#: Into how many parts the punches of a date are dealt, so that a busy date fills no task by itself.
+DATE_PARTS = 4
+
 PUNCH_COLUMNS = ["punch_id", "employee_id", "datetime", "device_id", "punch_type", "received_at"]
 
 
@@ -66,9 +69,13 @@ def clean_punches(validated: DataFrame) -> DataFrame:
     """Valid punches, one per ``punch_id``, badge trimmed, with ``punch_date``.
 
     Rows sharing a ``punch_id`` are copies of one punch, so any of them
-    stands for all. Double taps keep their own ids and stay.
+    stands for all. Double taps keep their own ids and stay. Copies are found
+    among the punches of a date, which lie in a few tasks afterwards, so a
+    table by date is written without moving them again.
     """
-    return valid_punches(validated).dropDuplicates(["punch_id"])
+    part = F.pmod(F.hash("punch_id"), F.lit(DATE_PARTS))
+    dealt = valid_punches(validated).withColumn("_part", part).repartition("punch_date", "_part")
+    return dealt.dropDuplicates(["punch_date", "_part", "punch_id"]).drop("_part")
 
 
 def quarantined_punches(validated: DataFrame) -> DataFrame:

@@ -84,10 +84,16 @@ def published(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.schema(schema).parquet(*places).select(*schema.names)
 
 
-def publish(df: DataFrame, path: str, partition: str | None = None, change: str = WHOLE, label: str = "") -> DataFrame:
-    """Publish ``df`` as the next version of the table at ``path`` and return the table."""
+def publish(df: DataFrame, path: str, partition: str | None = None, change: str = WHOLE, label: str = "", gather: bool = True) -> DataFrame:
+    """Publish ``df`` as the next version of the table at ``path`` and return the table.
+
+    With ``gather`` the rows of a partition are brought together first. That
+    isn't worth a move of all rows where there are few partitions, such as
+    months, or where each lies in few tasks already.
+    """
     number = max((v.number for v in _started(df.sparkSession, path)), default=0) + 1
     # Rows of a partition come together in files of a good size, split where it is large.
-    writer = df.hint("rebalance", F.col(partition)).write.partitionBy(partition) if partition else df.write
+    rows = df.hint("rebalance", F.col(partition)) if partition and gather else df
+    writer = rows.write.partitionBy(partition) if partition else rows.write
     writer.parquet(posixpath.join(path, f"{_PREFIX}{number:09d}.{change}.{label}"))
     return published(df.sparkSession, path, df.schema)

@@ -75,7 +75,7 @@ def ingest_batch(batch: DataFrame, punches_path: str, quarantine_path: str) -> l
         if loaded is not None:
             seen = loaded.where(F.col("punch_date").isin(dates)).select("punch_id")
             clean = clean.join(seen, "punch_id", "left_anti").select(*clean.columns)
-        publish(clean, punches_path, "punch_date", MORE)
+        publish(clean, punches_path, "punch_date", MORE, gather=loaded is not None)
         rejected = published(spark, quarantine_path, bad.schema)
         if rejected is not None:
             bad = bad.join(rejected.select("punch_id"), "punch_id", "left_anti").select(*bad.columns)

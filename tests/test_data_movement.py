@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyclock.llm import simhash
 from tallyclock.operators import analytics, clusters, staffing
@@ -32,6 +33,14 @@ def test_double_taps_move_punches_once(punches):
     assert sorted(r.reads for r in analytics.double_tap_collapse(punches).collect()) == [1, 1]
 
 
+def test_loaded_punches_move_once(punches):
+    """Copies are dropped where the punches of a date are written."""
+    clean = ingest.clean_punches(punches.withColumn("reason", F.lit(None).cast("string")))
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert moves(clean) == plan.count("Exchange hashpartitioning(punch_date") == 1
+    assert sorted(r.punch_id for r in clean.collect()) == [1, 2]
+
+
 def test_buddy_links_move_punches_once(punches):
     assert moves(clusters.buddy_links(punches)) == 2
 
