@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..dealing import dealt, dealt_by_date, parts_for
 from ..functions.timecalc import norm_code
 
 # Punches stamped before this date come from terminals whose clock was reset.
@@ -26,9 +27,6 @@ REASON_OPEN_END = "open_end"
 REASON_INVERTED = "inverted"
 REASON_UNKNOWN_EMPLOYEE = "unknown_employee"
 
-#: Into how many parts the punches of a date are dealt, so that a busy date fills no task by itself.
-DATE_PARTS = 4
-
 PUNCH_COLUMNS = ["punch_id", "employee_id", "datetime", "device_id", "punch_type", "received_at"]
 
 
@@ -73,9 +71,8 @@ def clean_punches(validated: DataFrame) -> DataFrame:
     among the punches of a date, which lie in a few tasks afterwards, so a
     table by date is written without moving them again.
     """
-    part = F.pmod(F.hash("punch_id"), F.lit(DATE_PARTS))
-    dealt = valid_punches(validated).withColumn("_part", part).repartition("punch_date", "_part")
-    return dealt.dropDuplicates(["punch_date", "_part", "punch_id"]).drop("_part")
+    punches = dealt_by_date(valid_punches(validated), parts_for(validated), "punch_date", "punch_id")
+    return punches.dropDuplicates(["punch_date", "_part", "punch_id"]).drop("_part")
 
 
 def quarantined_punches(validated: DataFrame) -> DataFrame:
@@ -96,6 +93,11 @@ def punch_quarantine(raw: DataFrame) -> DataFrame:
 ROSTER_COLUMNS = ["EMPID", "PDATE", "SHIFT", "INPUNCH", "OUTPUNCH", "published_at"]
 
 
+def _by_roster_day(lines: DataFrame) -> DataFrame:
+    """The lines of a badge and date in one task, in as many tasks as their number asks for."""
+    return dealt(lines.select(*ROSTER_COLUMNS), parts_for(lines), "EMPID", "PDATE")
+
+
 def roster_upsert(lines: DataFrame) -> DataFrame:
     """The current roster: per (badge, date) the latest publication's lines.
 
@@ -105,7 +107,7 @@ def roster_upsert(lines: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("EMPID", "PDATE")
     return (
-        lines.select(*ROSTER_COLUMNS)
+        _by_roster_day(lines)
         .withColumn("_latest", F.max("published_at").over(w))
         .where(F.col("published_at") == F.col("_latest"))
         .drop("_latest")
@@ -117,7 +119,7 @@ def roster_replaced(lines: DataFrame) -> DataFrame:
     """Lines superseded by a later publication: the roster history."""
     w = Window.partitionBy("EMPID", "PDATE")
     return (
-        lines.select(*ROSTER_COLUMNS)
+        _by_roster_day(lines)
         .withColumn("_latest", F.max("published_at").over(w))
         .where(F.col("published_at") < F.col("_latest"))
         .drop("_latest")

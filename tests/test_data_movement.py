@@ -5,11 +5,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tallyclock import dealing
 from tallyclock.llm import simhash
 from tallyclock.operators import analytics, clusters, staffing
 from tallyclock.plans import timesheets
 from tallyclock.sources import ingest
-from tallyclock.sources.schemas import ATTENDANCE
+from tallyclock.sources.schemas import ATTENDANCE, ROSTER
 from tallyclock.sources.tables import Tables
 
 
@@ -67,3 +68,13 @@ def test_fingerprint_groups_broadcast_nothing(spark):
     groups = simhash.simhash_groups(docs)
     groups.collect()
     assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
+
+
+def test_large_rosters_are_dealt_by_their_size(spark, monkeypatch):
+    """With one line to a task, made-up lines ask for more tasks than the session's eight."""
+    monkeypatch.setattr(dealing, "TASK_ROWS", 1)
+    at = dt.datetime(2025, 6, 1, 8)
+    lines = spark.createDataFrame([(f"B{i}", at.date(), "A", at, at, at) for i in range(300)], ROSTER)
+    current = ingest.roster_upsert(lines)
+    assert ", 300), REPARTITION_BY_NUM" in current._jdf.queryExecution().executedPlan().toString()
+    assert current.count() == 300
