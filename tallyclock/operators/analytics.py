@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..dealing import dealt
 from ..functions.timecalc import (
     HOLIDAY,
     MICROS_PER_HOUR,
@@ -243,9 +244,11 @@ def overtime_top_by_department(ot_month: DataFrame, employees: DataFrame, top: i
     )
 
 
-def device_hourly_punch_counts(clean: DataFrame) -> DataFrame:
+def device_hourly_punch_counts(clean: DataFrame, parts: int | None = None) -> DataFrame:
+    """Punches, badges and late punches per terminal and hour, whose punches are moved once to ``parts`` tasks."""
     late = micros_between("datetime", "received_at") > MICROS_PER_HOUR
-    return clean.groupBy("device_id", hour_start("datetime").alias("hour")).agg(
+    punches = dealt(clean.withColumn("hour", hour_start("datetime")), parts, "device_id", "hour")
+    return punches.groupBy("device_id", "hour").agg(
         F.count(F.lit(1)).alias("punches"),
         F.countDistinct("employee_id").alias("badges"),
         _count_if(late).alias("late"),
@@ -308,7 +311,7 @@ def approx_heavy_badges(raw: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def mark_taps(punches: DataFrame, gap_seconds: int = 3) -> DataFrame:
+def mark_taps(punches: DataFrame, gap_seconds: int = 3, parts: int | None = None) -> DataFrame:
     """Every read with ``starts`` and ``repeat``, and its ``punch_date``.
 
     A read ``starts`` a group unless it follows the previous read of its badge
@@ -316,6 +319,7 @@ def mark_taps(punches: DataFrame, gap_seconds: int = 3) -> DataFrame:
     punch. Work is partitioned by (badge, day), so a busy shared badge is
     spread over all days, and joins on badge and day need not move the reads
     again. Only reads just before midnight are looked up from the next day.
+    ``parts`` is the number of tasks that share the reads (see ``dealing``).
     """
     gap = gap_seconds * MICROS_PER_SECOND
     p = punches.withColumn("punch_date", F.to_date("datetime"))
@@ -325,6 +329,7 @@ def mark_taps(punches: DataFrame, gap_seconds: int = 3) -> DataFrame:
         .groupBy("employee_id", next_day.alias("punch_date"))
         .agg(F.max("datetime").alias("_before"))
     )
+    p = dealt(p, parts, "employee_id", "punch_date")
     p = p.withColumn("_prev", F.lag("datetime").over(_reads_of_day())).withColumn(
         "repeat", F.lag("punch_id").over(_reads_of_day()).eqNullSafe(F.col("punch_id"))
     )
@@ -337,15 +342,18 @@ def _reads_of_day():
     return Window.partitionBy("employee_id", "punch_date").orderBy("datetime", "punch_id")
 
 
-def double_tap_collapse(punches: DataFrame, gap_seconds: int = 3, count_reads: bool = True) -> DataFrame:
+def double_tap_collapse(
+    punches: DataFrame, gap_seconds: int = 3, count_reads: bool = True, parts: int | None = None
+) -> DataFrame:
     """Merge reads of a badge that follow the previous read within ``gap_seconds``.
 
     Chains extend a group, over midnight too. Copies of a punch count once.
     ``reads`` is the number of punches in the group; without ``count_reads``
     it is left out. ``punch_date`` is the date of the group's first read.
+    ``parts`` is the number of tasks that share the reads (see ``dealing``).
     """
     day = ["employee_id", "punch_date"]
-    p = mark_taps(punches.select("punch_id", "employee_id", "datetime", "device_id"), gap_seconds)
+    p = mark_taps(punches.select("punch_id", "employee_id", "datetime", "device_id"), gap_seconds, parts)
     first = F.col("starts") & ~F.col("repeat")
     if not count_reads:
         return p.where(first).select("punch_id", "employee_id", "datetime", "device_id", "punch_date")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..dealing import dealt, parts_for
 from ..functions.timecalc import MICROS_PER_HOUR, is_rest_day_or_false, micros_between, month_start, norm_code, whole_minutes
 from ..operators.analytics import double_tap_collapse
 from ..operators.leave import covered_days
@@ -39,7 +40,8 @@ def planned_shifts(tables: Tables) -> DataFrame:
 def repaired_punches(tables: Tables) -> DataFrame:
     """Valid punches under their holder's badge, double taps merged."""
     punches = ingest.valid_punches(ingest.validate_punches(tables.attendance))
-    return double_tap_collapse(repaired_badges(punches, tables.employees), count_reads=False)
+    parts = parts_for(tables.attendance)
+    return double_tap_collapse(repaired_badges(punches, tables.employees), count_reads=False, parts=parts)
 
 
 def _nulls_last(value: str | Column) -> list[Column]:
@@ -75,7 +77,9 @@ def paid_shifts(tables: Tables, as_of) -> DataFrame:
     shifts = planned_shifts(tables)
     counted = count_once(match_punches(punch_windows(shifts), repaired_punches(tables), as_of))
     bare = shifts.withColumn("punch_time", F.lit(None).cast("timestamp_ntz"))
-    facts = bare.unionByName(counted.drop("punch_id")).groupBy(*PLANNED).agg(
+    # What is summed up per badge and date afterwards need not be moved again.
+    both = dealt(bare.unionByName(counted.drop("punch_id")), parts_for(tables.attendance, tables.roster), "employee_id", "shift_date")
+    facts = both.groupBy(*PLANNED).agg(
         F.count("punch_time").alias("punch_count"), F.min("punch_time").alias("first_punch"), F.max("punch_time").alias("last_punch")
     )
     policy = F.min(F.struct("shift_code", *DAILY_POLICY)).alias("policy")

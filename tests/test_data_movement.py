@@ -78,3 +78,9 @@ def test_large_rosters_are_dealt_by_their_size(spark, monkeypatch):
     current = ingest.roster_upsert(lines)
     assert ", 300), REPARTITION_BY_NUM" in current._jdf.queryExecution().executedPlan().toString()
     assert current.count() == 300
+
+
+def test_double_taps_are_dealt_by_the_number_of_punches(punches):
+    reads = analytics.double_tap_collapse(punches, count_reads=False, parts=300)
+    assert ", 300), REPARTITION_BY_NUM" in reads._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.punch_id for r in reads.collect()) == [1, 2]
