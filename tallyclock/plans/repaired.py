@@ -13,6 +13,7 @@ import posixpath
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..dealing import parts_for
 from ..functions.timecalc import norm_code
 from ..operators.analytics import double_tap_collapse
 from ..operators.matching import DAILY_POLICY
@@ -46,7 +47,7 @@ def repaired_tables(tables: Tables, clean: DataFrame, spans: DataFrame) -> Table
     spans.
     """
     return tables.replace(
-        attendance=double_tap_collapse(repaired_badges(clean, tables.employees), count_reads=False),
+        attendance=double_tap_collapse(repaired_badges(clean, tables.employees), count_reads=False, parts=parts_for(tables.attendance)),
         roster=current_plan(tables.roster),
         shifts=tables.shifts.select(norm_code("shift_code").alias("shift_code"), *DAILY_POLICY).distinct(),
         employee_leaves=spans,
