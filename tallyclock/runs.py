@@ -16,6 +16,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from .dealing import parts_for
 from .operators import analytics, clusters, quality, staffing
 from .operators.matching import POLICY_COLUMNS, roster_employees, shift_policy_lookup as _policy_lookup
 from .operators.rules import OT_EXCESS_HOURS
@@ -507,7 +508,8 @@ def overtime_top_by_department_run(spark, base_dir, as_of=RUN_DATE):
 
 def device_hourly_punch_counts_run(spark, base_dir):
     """Valid punches per terminal and hour."""
-    return analytics.device_hourly_punch_counts(ingest.punch_ingest(_t(spark, base_dir).attendance))
+    raw = _t(spark, base_dir).attendance
+    return analytics.device_hourly_punch_counts(ingest.punch_ingest(raw), parts_for(raw))
 
 
 def punch_delay_stats_run(spark, base_dir):
@@ -517,8 +519,9 @@ def punch_delay_stats_run(spark, base_dir):
 
 def double_tap_collapse_run(spark, base_dir):
     """Reads of a badge within three seconds of the previous one merged into one punch."""
-    punches = ingest.valid_punches(ingest.validate_punches(_t(spark, base_dir).attendance))
-    return analytics.double_tap_collapse(punches).drop("punch_date")
+    raw = _t(spark, base_dir).attendance
+    punches = ingest.valid_punches(ingest.validate_punches(raw))
+    return analytics.double_tap_collapse(punches, parts=parts_for(raw)).drop("punch_date")
 
 
 def approx_daily_punchers_run(spark, base_dir):
