@@ -26,6 +26,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..dealing import parts_for
 from ..operators.analytics import device_hourly_punch_counts
 from ..plans import daily, monthly
 from ..plans.summaries import count_in, start_summaries
@@ -120,7 +121,7 @@ def run_device_hourly(
         # Hours of a date only hold punches of that date: recount those
         # dates whole and replace their partitions.
         punches = published(spark, punches_path).where(F.col("punch_date").isin(dates))
-        counts = device_hourly_punch_counts(punches).withColumn("hour_date", F.to_date("hour"))
+        counts = device_hourly_punch_counts(punches, parts_for(punches)).withColumn("hour_date", F.to_date("hour"))
         publish(counts, hourly_path, "hour_date", PARTS)
 
     drain(punch_feed(spark, source, max_files_per_trigger), handle, posixpath.join(folder, "_checkpoint"))

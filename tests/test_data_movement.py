@@ -1,6 +1,7 @@
 """Large tables move between tasks no more often than their results need."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,3 +85,9 @@ def test_double_taps_are_dealt_by_the_number_of_punches(punches):
     reads = analytics.double_tap_collapse(punches, count_reads=False, parts=300)
     assert ", 300), REPARTITION_BY_NUM" in reads._jdf.queryExecution().executedPlan().toString()
     assert sorted(r.punch_id for r in reads.collect()) == [1, 2]
+
+
+def test_hourly_counts_move_punches_once(punches):
+    assert moves(counts := analytics.device_hourly_punch_counts(punches)) <= 2
+    assert "employee_id" not in "".join(re.findall(r"hashpartitioning\(.*", counts._jdf.queryExecution().executedPlan().toString()))
+    assert [(r.punches, r.badges) for r in counts.collect()] == [(3, 2)]
