@@ -146,7 +146,7 @@ def register_report_function(
         *[c for c, _ in _COLUMNS], "status_unpunched"
     )
     if folder is not None:
-        rows = publish(rows.withColumn("shift_month", F.trunc("shift_date", "month")), folder, "shift_month").drop("shift_month")
+        rows = publish(rows.withColumn("shift_month", F.trunc("shift_date", "month")), folder, "shift_month", gather=False).drop("shift_month")
     rows.createOrReplaceTempView(_rows_view(name))
     spark.sql(_function_sql(name))
     return name
