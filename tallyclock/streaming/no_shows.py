@@ -13,10 +13,11 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..dealing import dealt_by_date, parts_for
 from ..operators.leave import covered_days
 from ..operators.matching import SHIFT_KEY, match_punches, punch_windows, roster_employees
 from ..plans.repaired import current_plan, repaired_badges
-from ..sources.ingest import leave_span_load, punch_ingest
+from ..sources.ingest import leave_span_load, valid_punches, validate_punches
 from ..sources.published import PARTS, publish, published
 from ..sources.tables import Tables
 from ..workspace import ensure_checkpoint_dir
@@ -39,7 +40,8 @@ def note_arrivals(batch: DataFrame, tables: Tables, shifts_path: str, clock_path
     spark = tables.spark
     ensure_checkpoint_dir(spark)
     shifts = published(spark, shifts_path)
-    punches = repaired_badges(punch_ingest(batch), tables.employees)
+    # Copies of a punch were received with it and needn't be dropped.
+    punches = repaired_badges(valid_punches(validate_punches(batch)), tables.employees)
     first, last = punches.agg(F.min("datetime"), F.max("datetime")).first()
     near = shifts.where(
         (F.col("window_end") >= F.lit(first).cast("timestamp_ntz")) & (F.col("window_start") <= F.lit(last).cast("timestamp_ntz"))
@@ -51,7 +53,9 @@ def note_arrivals(batch: DataFrame, tables: Tables, shifts_path: str, clock_path
     dates = [row.shift_date for row in found.select("shift_date").distinct().collect()]
     if dates:
         both = shifts.where(F.col("shift_date").isin(dates)).unionByName(found)
-        publish(both.groupBy(*columns).agg(F.min("first_received").alias("first_received")), shifts_path, "shift_date", PARTS)
+        both = dealt_by_date(both, parts_for(shifts, found), "shift_date", "employee_id").groupBy("_part", *columns)
+        noted = both.agg(F.min("first_received").alias("first_received")).drop("_part")
+        publish(noted, shifts_path, "shift_date", PARTS, gather=False)
     known = published(spark, clock_path)
     times = batch.select("received_at") if known is None else batch.select("received_at").unionByName(known)
     publish(times.agg(F.max("received_at").alias("received_at")), clock_path)
