@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..dealing import dealt_by_date, parts_for
 from ..operators.matching import DAILY_POLICY, SHIFT_KEY, punch_windows, summarize_punches
 from ..sources.published import PARTS, publish, published, versions
 from ..sources.tables import Tables
@@ -46,12 +47,13 @@ def punches_by_shift(tables: Tables, punches: DataFrame, as_of) -> DataFrame:
 def merge_summaries(stored: DataFrame, added: DataFrame) -> DataFrame:
     """Stored summaries with those of new punches counted in."""
     both = stored.select(*SUMMARY, "restated").unionByName(added.select(*SUMMARY, F.lit(True).alias("restated")))
-    return both.groupBy(*SUMMARY_KEY).agg(
+    both = dealt_by_date(both, parts_for(stored, added), "shift_date", "employee_id")
+    return both.groupBy("_part", *SUMMARY_KEY).agg(
         F.sum("punch_count").cast("int").alias("punch_count"),
         F.min("first_punch").alias("first_punch"),
         F.max("last_punch").alias("last_punch"),
         F.max("restated").alias("restated"),
-    )
+    ).drop("_part")
 
 
 def count_in(tables: Tables, punches: DataFrame, path: str, as_of, label: str) -> None:
@@ -69,4 +71,4 @@ def count_in(tables: Tables, punches: DataFrame, path: str, as_of, label: str) -
     dates = [row.shift_date for row in added.select("shift_date").distinct().collect()]
     if dates:
         stored = published(spark, path).where(F.col("shift_date").isin(dates))
-        publish(merge_summaries(stored, added), path, "shift_date", PARTS, label)
+        publish(merge_summaries(stored, added), path, "shift_date", PARTS, label, gather=False)

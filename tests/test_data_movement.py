@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyclock import dealing
 from tallyclock.llm import simhash
 from tallyclock.operators import analytics, clusters, staffing
-from tallyclock.plans import timesheets
+from tallyclock.plans import summaries, timesheets
 from tallyclock.sources import ingest
 from tallyclock.sources.schemas import ATTENDANCE, ROSTER
 from tallyclock.sources.tables import Tables
@@ -91,3 +91,17 @@ def test_hourly_counts_move_punches_once(punches):
     assert moves(counts := analytics.device_hourly_punch_counts(punches)) <= 2
     assert "employee_id" not in "".join(re.findall(r"hashpartitioning\(.*", counts._jdf.queryExecution().executedPlan().toString()))
     assert [(r.punches, r.badges) for r in counts.collect()] == [(3, 2)]
+
+
+def test_summaries_are_merged_where_they_are_written(spark):
+    """A made-up summary and its update meet in the task that writes their date."""
+    at = dt.datetime(2025, 6, 1, 8)
+    row = (
+        "employee_id string, emp_key long, name string, shift_date date, SHIFT string, expected_in timestamp_ntz, expected_out timestamp_ntz,"
+        " deduct_break string, break_time string, ot_starts_after string, punch_count int, first_punch timestamp_ntz, last_punch timestamp_ntz, restated boolean"
+    )
+    stored = spark.createDataFrame([("A", 1, "x", at.date(), "S", at, at, None, None, None, 1, at, at, False)], row)
+    merged = summaries.merge_summaries(stored, stored)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert moves(merged) == plan.count("Exchange hashpartitioning(shift_date") == 1
+    assert [(r.punch_count, r.restated) for r in merged.collect()] == [(2, True)]
