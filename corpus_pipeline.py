@@ -51,7 +51,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     rows = with_row_ids(docs)
     groups = jaccard.jaccard_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
     dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
+    # Stored ids are known to be few, so the texts needn't be moved to meet them.
+    return rows.join(stored(dropped, "near_copies"), "_row", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -123,7 +123,9 @@ def _brought_together(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     heads = sizes.select(
         F.lit(None).cast("long").alias("id"), "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("other").alias("doc_id")
     )
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(members.unionByName(heads), "doc_id")
+    # Spark knows how small a stored table is. If few texts are compared, only these are moved.
+    wanted = stored(members.unionByName(heads), "places_of_texts")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
     # Nulls come first.
     return texts.select("id", "other", "part", "text").repartition("other", "part").sortWithinPartitions("other", "part", "id")
 
@@ -218,28 +220,40 @@ def _shared_differences(centred: DataFrame, percent: int) -> DataFrame:
     shares = F.ceil((F.col("excess") + lowest + F.col("level") * step) / (2 * (100 + percent)))
     entered = F.size("differences") - F.greatest(shares, F.lit(1)) + 1
     return partners.select(
-        "id", "size", "other",
+        "id", "label", "size", "other",
         (F.least("own", "level") * LEVELS + F.greatest("own", "level")).alias("levels"),
         (F.col("own") <= F.col("level")).alias("searched"),
         F.explode(F.slice("differences", F.lit(1), F.greatest(entered, F.lit(0)).cast("int"))).alias("shingle"),
     )
 
 
-def _traits(compared: DataFrame, links: DataFrame, ids: DataFrame, percent: int):
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups (``id``, ``label``) that ``links`` (``src``, ``dst``) make of the given ones."""
+    known = groups.select(F.col("id").alias("src"), F.col("label").alias("dst"))
+    return connected_components(groups, known.unionByName(links))
+
+
+def _in_open_heads(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of heads whose members are not all in one group, with their ``label``.
+
+    Pairs are looked for among the members of a head, so the others leave none open.
+    """
+    labelled = members.join(groups, "id")
+    split = labelled.groupBy("other").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b")
+    return labelled.join(stored(split.select("other"), "open_heads"), "other", "left_semi")
+
+
+def _traits(compared: DataFrame, groups: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """What members that may still have unknown links share with these.
 
-    Returns all links known so far, the groups they make, and index entries
+    Returns the groups that all links known so far make, and index entries
     (``list``, ``id``, ``size``, ``searched``, ``label``): of two linked members
     one is searched in a list that the other has too. The differences from any
     head that both are near tell whether they are linked, so entries name the
     head they are about (``head``, null if the member is far from it) and all
     heads that the member is near (``near_to``).
     """
-    groups = stored(connected_components(ids, links), "groups_around_heads")
-    # Only heads with members outside their group leave pairs open.
-    own = groups.withColumnRenamed("label", "own")
-    apart = compared.select("id", "other").join(own, "id").join(groups.withColumnRenamed("id", "other"), "other")
-    members = compared.join(apart.where("own != label").select("other").distinct(), "other", "left_semi")
+    members = _in_open_heads(compared, groups).drop("label")
 
     # Whoever is linked to another member for sure is linked to the most usual one.
     centred = stored(_centred(members, percent), "differences")
@@ -248,19 +262,22 @@ def _traits(compared: DataFrame, links: DataFrame, ids: DataFrame, percent: int)
     sure = centred.where("excess + centre.excess <= 0 and id != centre.id")
     sure = stored(sure.select(F.col("id").alias("src"), F.col("centre.id").alias("dst")).distinct(), "sure_links")
     if not sure.isEmpty():
-        links = links.unionByName(sure)
-        groups = stored(connected_components(ids, links), "groups_around_centres")
+        groups = stored(_merged(groups, sure), "groups_around_centres")
 
+    members = _in_open_heads(members, groups)
+    centred = centred.join(members.select("id", "other", "label"), ["id", "other"])
     near = _shared_differences(_rarest_first(centred), percent).withColumn("head", F.col("other"))
     far = members.select(
-        "id", "size", "other", F.lit(-1).alias("levels"), F.lit(True).alias("searched"), F.explode("beyond").alias("shingle")
+        "id", "label", "size", "other", F.lit(-1).alias("levels"), F.lit(True).alias("searched"), F.explode("beyond").alias("shingle")
     ).withColumn("head", F.lit(None).cast("long"))
     entries = near.unionByName(far).select(
-        "id", "size", "searched", "head", F.xxhash64("other", F.col("levels").cast("long"), "shingle").alias("list")
+        "id", "label", "size", "searched", "head", F.xxhash64("other", F.col("levels").cast("long"), "shingle").alias("list")
     )
-    near_heads = compared.where("apart is not null").select("id", "other").unionByName(ids.select("id", F.col("id").alias("other")))
+    in_two_groups = entries.groupBy("list").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b")
+    entries = entries.join(in_two_groups.select("list"), "list", "left_semi")
+    near_heads = compared.where("apart is not null").select("id", "other").unionByName(groups.select("id", F.col("id").alias("other")))
     near_heads = near_heads.groupBy("id").agg(F.collect_set("other").alias("near_to"))
-    return links, groups, entries.join(groups.join(near_heads, "id"), "id")
+    return groups, stored(entries.join(near_heads, "id"), "open_lists")
 
 
 def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -292,10 +309,9 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     ids = heads.select(F.explode(F.array("id", "other")).alias("id")).distinct()
     compared = stored(_compared(heads, docs, words, percent), "compared_with_heads")
     links = compared.where("linked").select(F.col("id").alias("src"), F.col("other").alias("dst"))
-    links, groups, entries = _traits(compared, links, ids, percent)
+    groups = stored(connected_components(ids, links), "groups_around_heads")
+    groups, entries = _traits(compared, groups, percent)
 
-    in_two_groups = entries.groupBy("list").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b")
-    entries = stored(entries.join(in_two_groups.select("list"), "list", "left_semi"), "open_lists")
     near_in_size = F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent
     pairs = entries.where("searched").alias("a").join(
         entries.alias("b"),
@@ -309,8 +325,7 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     )
     if not pairs.isEmpty():
         more = stored(_compared(pairs, docs, words, percent).where("linked").select("id", "other"), "more_links")
-        links = links.unionByName(more.toDF("src", "dst"))
-        groups = stored(connected_components(ids, links), "groups_of_similar_sets")
+        groups = stored(_merged(groups, more.toDF("src", "dst")), "groups_of_similar_sets")
 
     labels = first.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         "set_id", F.coalesce("label", "first_id").alias("component_id")

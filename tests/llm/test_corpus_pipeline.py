@@ -37,3 +37,13 @@ def test_rows_that_share_an_id_are_judged_each_by_itself(spark):
 
     mixed = apply(spark, pipeline.mix, [(7, "a", text(rng)) for _ in range(5)])
     assert len(mixed) == len(set(mixed)) == 5
+
+
+def test_near_copies_are_dropped_where_the_texts_are(spark):
+    """A few ids come to the made-up texts, not the texts to them."""
+    rng = random.Random(3)
+    rows = [(i, "a", text(rng)) for i in range(5)]
+    rows.append((9, "a", rows[0][2] + " more"))
+    kept = pipeline.drop_near_copies(spark, spark.createDataFrame(rows, COLUMNS), "")
+    assert "hashpartitioning(_row" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 4]
