@@ -20,7 +20,7 @@ handling, which this inner equi-join allows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +44,9 @@ SHIFT_KEY = [
     "expected_out",
 ]
 
+# Columns of a roster line, which is the same shift for everyone holding its badge.
+LINE_KEY = [c for c in SHIFT_KEY if c not in ("emp_key", "name")]
+
 POLICY_COLUMNS = ("deduct_break", "break_time", "ot_starts_after", "break_time_applied")
 # Policy columns the daily report groups by.
 DAILY_POLICY = ("deduct_break", "break_time", "ot_starts_after")
@@ -51,6 +54,23 @@ DAILY_POLICY = ("deduct_break", "break_time", "ot_starts_after")
 MONTHLY_POLICY = ("deduct_break", "break_time")
 
 
+def roster_lines(roster: DataFrame) -> DataFrame:
+    """Roster rows under the names that reports use."""
+    return roster.select(
+        F.col("EMPID").alias("employee_id"),
+        F.col("PDATE").alias("shift_date"),
+        "SHIFT",
+        F.col("INPUNCH").alias("expected_in"),
+        F.col("OUTPUNCH").alias("expected_out"),
+        "published_at",
+    )
+
+
+def badge_holders(employees: DataFrame) -> DataFrame:
+    """Who holds which badge (``_badge``)."""
+    return employees.select(F.col("employee_id").alias("_badge"), F.col("id").cast("long").alias("emp_key"), "name")
+
+
 def roster_employees(roster: DataFrame, employees: DataFrame) -> DataFrame:
     """Roster rows joined to the employees holding their badge.
 
@@ -59,19 +79,7 @@ def roster_employees(roster: DataFrame, employees: DataFrame) -> DataFrame:
     repeated. The employee side is left to Spark's size-checked broadcast
     (or a sort-merge join when it is large).
     """
-    r = roster.select(
-        F.col("EMPID").alias("employee_id"),
-        F.col("PDATE").alias("shift_date"),
-        "SHIFT",
-        F.col("INPUNCH").alias("expected_in"),
-        F.col("OUTPUNCH").alias("expected_out"),
-        "published_at",
-    )
-    e = employees.select(
-        F.col("employee_id").alias("_badge"),
-        F.col("id").cast("long").alias("emp_key"),
-        "name",
-    )
+    r, e = roster_lines(roster), badge_holders(employees)
     return r.join(e, r["employee_id"] == e["_badge"], "inner").select(
         "employee_id",
         "emp_key",
@@ -132,11 +140,14 @@ def join_window_days(
     punches: DataFrame,
     bound_punches: bool = False,
     carry: Sequence[str] = (),
+    with_bounds: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Inner join of :func:`window_days` rows with the punches inside them.
 
     The join key is (badge, day); the time test is a residual. Rows with a
-    NULL day never match. See :func:`match_punches` for the parameters.
+    NULL day never match. ``with_bounds`` adds ``window_start`` and ``window_end``
+    to rows without them; the bounds are then not moved but worked out where
+    shifts and punches meet. See :func:`match_punches` for the other parameters.
     """
     # The time test reads bounds defined after the explode, so the NOT NULL
     # checks Catalyst derives from it stay above the explode and the roster
@@ -171,8 +182,12 @@ def join_window_days(
 
     # Adaptive execution splits the partition of a hot badge-day by itself.
     cond = (w["employee_id"] == p["_pbadge"]) & (w["_wday"] == p["_pday"])
-    cond = cond & p["punch_time"].between(w["_lo"], w["_hi"])
-    found = w.join(p, cond, "inner").drop("_pday", "_pbadge", "_lo", "_hi", "_date")
+    if with_bounds is None:
+        found = w.join(p, cond & p["punch_time"].between(w["_lo"], w["_hi"]), "inner")
+    else:
+        found = with_bounds(w.drop("window_start", "window_end", "_lo", "_hi").join(p, cond, "inner"))
+        found = found.where(F.col("punch_time").between(F.col("window_start"), F.col("window_end")))
+    found = found.drop("_pday", "_pbadge", "_lo", "_hi", "_date")
     return found.withColumnRenamed("_wday", "punch_date")
 
 
@@ -230,6 +245,7 @@ def summarize_punches(
     strict: bool = False,
     bound_punches: bool = False,
     punched_only: bool = False,
+    employees: DataFrame | None = None,
 ) -> DataFrame:
     """One row per rostered shift and policy: punch count, first and last punch.
 
@@ -240,36 +256,47 @@ def summarize_punches(
     shift with no punches keeps ``punch_count = 0``, or has no row with
     ``punched_only``.
 
+    With ``employees``, ``shifts_df`` is :func:`roster_lines` output instead.
+    Lines are then summarized by themselves, and the people holding their badges
+    joined afterwards, so names needn't be moved with every punch and shift.
+
     Plan: matched pairs and the bare shift rows are unioned and grouped once,
     which is a left join plus aggregate in a single shuffle with map-side
     partial aggregation. Policies are joined after grouping, already merged
     per distinct value set, so they add no shuffle.
     """
+    key = SHIFT_KEY if employees is None else LINE_KEY
     no_time = F.lit(None).cast(T.TimestampNTZType()).alias("punch_time")
     if punches is None:
         # The shifts alone: every summary with no punches (used to count
         # report rows, which do not depend on punches).
-        pairs = shifts_df.select(*SHIFT_KEY, no_time)
+        pairs = shifts_df.select(*key, no_time)
     else:
         wdays = window_days(
-            punch_windows(shifts_df, strict=strict).select(*SHIFT_KEY, "window_start", "window_end"),
+            punch_windows(shifts_df, strict=strict).select(*key, "window_start", "window_end"),
             as_of,
         )
-        matched = join_window_days(wdays, punches, bound_punches=bound_punches)
-        pairs = matched.select(*SHIFT_KEY, "punch_time")
+        matched = join_window_days(
+            wdays, punches, bound_punches=bound_punches, with_bounds=lambda found: punch_windows(found, strict=strict)
+        )
+        pairs = matched.select(*key, "punch_time")
         if not punched_only:
             # Every shift, punched or not, from the same exploded rows: both
             # branches share one roster scan and its exchanges.
-            pairs = wdays.select(*SHIFT_KEY, no_time).unionByName(pairs)
+            pairs = wdays.select(*key, no_time).unionByName(pairs)
     facts = (
         pairs
-        .groupBy(*SHIFT_KEY)
+        .groupBy(*key)
         .agg(
             F.count("punch_time").alias("_n"),
             F.min("punch_time").alias("first_punch"),
             F.max("punch_time").alias("last_punch"),
         )
     )
+    if employees is not None:
+        # Equal employee rows multiply the count, as equal roster rows do.
+        holders = badge_holders(employees).groupBy("_badge", "emp_key", "name").agg(F.count(F.lit(1)).alias("_holders"))
+        facts = facts.join(holders, facts["employee_id"] == holders["_badge"]).withColumn("_n", F.col("_n") * F.col("_holders"))
     pol = policies_by_code(shifts, policy)
     out = facts.join(pol, norm_code(facts["SHIFT"]) == pol["_code"], "left")
     return out.select(
@@ -286,6 +313,7 @@ __all__ = [
     "DAILY_POLICY",
     "MONTHLY_POLICY",
     "POLICY_COLUMNS",
+    "roster_lines",
     "roster_employees",
     "punch_windows",
     "match_punches",

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tallyclock import dealing
 from tallyclock.llm import simhash
 from tallyclock.operators import analytics, clusters, staffing
-from tallyclock.plans import summaries, timesheets
+from tallyclock.plans import daily, summaries, timesheets
 from tallyclock.sources import ingest
-from tallyclock.sources.schemas import ATTENDANCE, ROSTER
+from tallyclock.sources.schemas import ATTENDANCE, ROSTER, TABLE_SCHEMAS
 from tallyclock.sources.tables import Tables
+from tallyclock.workspace import stored
 
 
 def moves(df):
@@ -105,3 +106,25 @@ def test_summaries_are_merged_where_they_are_written(spark):
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert moves(merged) == plan.count("Exchange hashpartitioning(shift_date") == 1
     assert [(r.punch_count, r.restated) for r in merged.collect()] == [(2, True)]
+
+
+@pytest.fixture(scope="module")
+def twice(spark):
+    """A made-up shift with one punch; its roster line and its employee are stored twice."""
+    at = dt.datetime(2025, 6, 2, 8)
+    people = spark.createDataFrame([(1, "A", "Ann")] * 2, "id long, employee_id string, name string")
+    rows = {
+        "attendance": spark.createDataFrame([(1, "A", at, "D1", None, at)], ATTENDANCE),
+        "roster": spark.createDataFrame([("A", at.date(), "S", at, at.replace(hour=17), at)] * 2, ROSTER),
+    }
+    for name in ("shifts", "employee_leaves", "leaves"):
+        rows[name] = spark.createDataFrame([], TABLE_SCHEMAS[name])
+    # Spark knows how small stored tables are.
+    return Tables(**{name: stored(df, "test_" + name) for name, df in {"employees": people, **rows}.items()})
+
+
+def test_names_do_not_move_with_shifts(twice):
+    facts = daily.shift_facts(twice, as_of=False)
+    plan = facts._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "SHIFT#" in line and "name#" in line]
+    assert [(r.emp_key, r.name, r.punch_count) for r in facts.collect()] == [(1, "Ann", 4)]
