@@ -301,8 +301,8 @@ def daily_report(
     Which rows the report has does not depend on punches (every rostered
     shift appears once per covering leave span) unless it is filtered on the
     punch side (an employee) or on the status. In the other cases the count
-    comes from the same plan run without punches, so counting never repeats
-    the punch join.
+    comes from the same plan run without punches, or from the given ``facts``,
+    so counting never repeats the punch join.
     """
     rows = daily_rows(
         tables, as_of, employee, start, end, search_term, filter_by, facts, **options
@@ -317,7 +317,7 @@ def daily_report(
         # One badge: the punch scan is cut to that badge, recounting is cheap.
         return with_total(rows, "total_records", "long")
     skeleton = daily_rows(
-        tables.replace(attendance=None), as_of, None, start, end, search_term, filter_by, **options
+        tables.replace(attendance=None), as_of, None, start, end, search_term, filter_by, facts, **options
     )
     total = skeleton.select(F.count(F.lit(1))).scalar()
     return rows.withColumn("total_records", total)

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..dealing import dealt, parts_for
 from ..functions.timecalc import month_start
 from ..operators.paging import page
 from ..sources import ingest
@@ -70,6 +71,11 @@ def publish_month(df: DataFrame, path: str, month) -> DataFrame:
     return page(table.where(F.col("month") == month).drop("month"), monthly.PERSON_ORDER, None, None)
 
 
+def _by_person(facts: DataFrame) -> DataFrame:
+    """Stored summaries with those of a person in one task, where all their months are made."""
+    return dealt(facts, parts_for(facts), "employee_id", "name")
+
+
 def _nightly_builders(tables: Tables, as_of, base_facts):
     """How each nightly table is built, and its partition column; ``base_facts()`` gives the shared summaries."""
     raw = tables.attendance
@@ -87,7 +93,7 @@ def _nightly_builders(tables: Tables, as_of, base_facts):
         ),
         "monthly_calendars": (
             lambda: monthly.monthly_close_calendars(
-                monthly.day_rows(tables, whole_roster=True, facts=daily.monthly_grouping(base_facts()))
+                monthly.day_rows(tables, whole_roster=True, facts=daily.monthly_grouping(_by_person(base_facts())))
             ),
             "month",
         ),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyclock import dealing
 from tallyclock.llm import simhash
 from tallyclock.operators import analytics, clusters, staffing
-from tallyclock.plans import daily, summaries, timesheets
+from tallyclock.plans import daily, jobs, monthly, summaries, timesheets
 from tallyclock.sources import ingest
 from tallyclock.sources.schemas import ATTENDANCE, ROSTER, TABLE_SCHEMAS
 from tallyclock.sources.tables import Tables
@@ -128,3 +128,14 @@ def test_names_do_not_move_with_shifts(twice):
     plan = facts._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "Exchange" in line and "SHIFT#" in line and "name#" in line]
     assert [(r.emp_key, r.name, r.punch_count) for r in facts.collect()] == [(1, "Ann", 4)]
+
+
+def test_stored_summaries_move_once_for_calendars_and_never_for_the_report(twice):
+    facts = stored(daily.shift_facts(twice, as_of=False), "test_facts")
+    report = daily.daily_report(twice, as_of="2025-07-01", facts=facts)
+    assert moves(report) == 0
+    assert [(r.name, r.total_records) for r in report.collect()] == [("Ann", 1)]
+    days = monthly.day_rows(twice, whole_roster=True, facts=daily.monthly_grouping(jobs._by_person(facts)))
+    calendars = monthly.monthly_close_calendars(days)
+    assert moves(calendars) == 1
+    assert [(r.name, str(r.month)) for r in calendars.collect()] == [("Ann", "2025-06-01")]
