@@ -119,9 +119,9 @@ def shift_facts(
 
     ``as_of=None`` means today. Pass ``as_of=False`` for no cutoff at all.
     """
-    # Unless they select by name, people are joined to the summaries of roster lines.
-    named = any(value is not None for value in filters.values())
-    shifts = selected_shifts(tables, **filters) if named else roster_lines(tables.roster)
+    # Filters may be about people; without any, people are joined to the summaries of roster lines.
+    filtered = any(value is not None for value in filters.values())
+    shifts = selected_shifts(tables, **filters) if filtered else roster_lines(tables.roster)
     punches = tables.attendance
     if punches is not None and filters.get("employee") is not None:
         punches = punches.where(F.col("employee_id") == F.lit(filters["employee"]))
@@ -135,7 +135,7 @@ def shift_facts(
         policy=policy,
         strict=strict,
         bound_punches=bounded,
-        employees=None if named else tables.employees,
+        employees=None if filtered else tables.employees,
     )
 
 
